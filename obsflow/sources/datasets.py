@@ -1,0 +1,30 @@
+"""A dataset is a folder of captured tables, each stored as ``<name>.parquet``."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from obsflow import schemas
+
+TABLES = {
+    "poll_sites": schemas.SITES,
+    "api_responses": schemas.RESPONSES,
+    "topic_messages": schemas.MESSAGES,
+    "bronze_log": schemas.BRONZE,
+    "readings": schemas.SILVER,
+    "silver_stored": schemas.SILVER,
+    "gold_stored": schemas.GOLD,
+    "serving_stored": schemas.SERVING,
+    "staged_exports": {"export_id": "bigint", **schemas.STAGING},
+    "events": {
+        "event_id": "bigint",
+        "ts": "timestamp_ntz",
+        "user_id": "bigint",
+        "event_type": "string",
+        "value": "double",
+        "props": "string",
+    },
+}
+
+
+def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of the dataset, read with its known schema."""
+    return spark.read.schema(schemas.ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
