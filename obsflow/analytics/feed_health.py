@@ -12,13 +12,17 @@ from obsflow.functions.columns import floor_div
 from obsflow.operators.checks import duplicate_keys
 from obsflow.operators.payloads import flatten_observations
 from obsflow.operators.quality import is_valid
-from obsflow.operators.series import CHUNK_SPAN, with_earlier_max
-from obsflow.plans.bronze import offset_ranges
+from obsflow.operators.reuse import lookup_table
+from obsflow.operators.series import before, with_earlier_max
+from obsflow.operators.skew import split_hot_keys
+from obsflow.plans.bronze import last_offsets
 from obsflow.weather import LOCATION, MEASUREMENTS, OBSERVATION, POSITION, VERSION, WEATHER
 
 # A broker partition is ordered in chunks of this many offsets, so one of them can fill a cluster.
 OFFSET_CHUNK = 2**15
 
+HOT_LOCATION_ROWS = 20_000
+
 
 def duplicate_observations(readings: DataFrame) -> DataFrame:
     """The observations in more than one row, with their rows, messages and sets of values."""
@@ -86,26 +90,24 @@ def offset_gaps(raw_rows: DataFrame, chunk: int = OFFSET_CHUNK) -> DataFrame:
 
 def consumer_lag(messages: DataFrame, raw_rows: DataFrame) -> DataFrame:
     """Per broker partition, the messages beyond the highest offset that the raw log holds."""
-    stored = offset_ranges(raw_rows).selectExpr("kafka_partition", "last_offset AS stored_offset")
-    is_waiting = F.isnull("stored_offset") | (F.col("kafka_offset") > F.col("stored_offset"))
-    size = F.coalesce(F.when(is_waiting, F.col("size")), F.lit(0))
-    backlog = (
-        messages.withColumn("size", F.octet_length("message_value"))
-        .join(F.broadcast(stored), "kafka_partition", "left")
+    stored = lookup_table(last_offsets(raw_rows).withColumnRenamed("last_offset", "stored_offset"))
+    # Every stored partition gets a row without an offset, so that an idle one is reported too.
+    sized = messages.select(
+        *POSITION, "message_timestamp", F.octet_length("message_value").alias("size")
+    ).unionByName(stored.select("kafka_partition"), allowMissingColumns=True)
+    offset = F.col("kafka_offset")
+    is_waiting = F.coalesce(offset > F.col("stored_offset"), offset.isNotNull())
+    return (
+        sized.join(stored, "kafka_partition", "left")
         .groupBy("kafka_partition")
         .agg(
-            F.max("kafka_offset").alias("broker_offset"),
+            F.max(offset).alias("broker_offset"),
+            F.max("stored_offset").alias("stored_offset"),
             F.count_if(is_waiting).alias("backlog_messages"),
-            F.sum(size).alias("backlog_bytes"),
+            F.sum(F.coalesce(F.when(is_waiting, F.col("size")), F.lit(0))).alias("backlog_bytes"),
             F.min(F.when(is_waiting, F.col("message_timestamp"))).alias("oldest_waiting"),
         )
     )
-    totals = ["backlog_messages", "backlog_bytes"]
-    return (
-        backlog.join(stored, "kafka_partition", "full")
-        .fillna(0, totals)
-        .select("kafka_partition", "broker_offset", "stored_offset", *totals, "oldest_waiting")
-    )
 
 
 def lateness_bound_losses(
@@ -168,25 +170,39 @@ def observation_gaps(observations: DataFrame) -> DataFrame:
     return steps.where(micros_between("gap_start", "gap_end") > micros(HOUR))
 
 
+def _with_front(readings: DataFrame, hot_rows: int) -> DataFrame:
+    """Each message once, with ``front``: the latest weather of its location's earlier messages."""
+    columns = [*OBSERVATION, *VERSION]
+    ordinary, hot = split_hot_keys(readings.select(*columns), LOCATION, hot_rows)
+    earlier = before(Window.partitionBy(*LOCATION).orderBy(*VERSION))
+    messages = ordinary.repartition(*LOCATION).distinct()
+    messages = messages.withColumn("front", F.max("weather_time").over(earlier))
+    if hot is None:
+        return messages
+    minute = period_number("kafka_timestamp", MINUTE)
+    return messages.unionByName(
+        with_earlier_max(hot.distinct(), "front", F.col("weather_time"), LOCATION, VERSION, minute)
+    )
+
+
 def location_feed_health(
-    readings: DataFrame, stale_after: timedelta = HOUR, span: timedelta = CHUNK_SPAN
+    readings: DataFrame, stale_after: timedelta = HOUR, hot_rows: int = HOT_LOCATION_ROWS
 ) -> DataFrame:
-    """Per location: volume, redundancy, freshness, and messages overtaken by later weather."""
-    messages = with_earlier_max(
-        distinct_messages(readings, *OBSERVATION, "kafka_timestamp"),
-        "front",
-        F.col("weather_time"),
-        key=LOCATION,
-        order=VERSION,
-        chunk=period_number("kafka_timestamp", span),
-    )
+    """Per location: volume, redundancy, freshness, and messages overtaken by later weather.
+
+    A location with more than ``hot_rows`` rows is divided among tasks.
+    """
     newest_anywhere = readings.select(F.max("weather_time")).scalar()
     is_stale = micros_between("last_time", newest_anywhere) > micros(stale_after)
-    health = messages.groupBy(*LOCATION).agg(
-        F.count("*").alias("message_count"),
-        F.count_distinct("weather_time").alias("observation_count"),
-        F.min("weather_time").alias("first_time"),
-        F.max("weather_time").alias("last_time"),
-        F.count_if(F.col("weather_time") < F.col("front")).alias("out_of_order_count"),
+    health = (
+        _with_front(readings, hot_rows)
+        .groupBy(*LOCATION)
+        .agg(
+            F.count("*").alias("message_count"),
+            F.count_distinct("weather_time").alias("observation_count"),
+            F.min("weather_time").alias("first_time"),
+            F.max("weather_time").alias("last_time"),
+            F.count_if(F.col("weather_time") < F.col("front")).alias("out_of_order_count"),
+        )
     )
     return health.select(*health.columns[:-1], is_stale.alias("stale"), "out_of_order_count")

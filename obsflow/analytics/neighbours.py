@@ -3,20 +3,23 @@
 Distances are computed once per pair of distinct places and then joined to the hourly rows.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.analytics.selection import is_plausible
-from obsflow.functions.clock import HOUR, period_number
+from obsflow.functions.clock import HOUR, micros, period_number
 from obsflow.functions.columns import is_finite
 from obsflow.operators.reuse import materialize
-from obsflow.operators.spatial import link_groups, pairs_within
+from obsflow.operators.spatial import link_groups, nearest_within, pairs_within
 from obsflow.weather import LOCATION, STRONG_WIND_KMH
 
 NEIGHBOUR_KM = 25
 
 _A = ("latitude_a", "longitude_a")
 _B = ("latitude_b", "longitude_b")
+_HOURS = tuple(f"h{hour}" for hour in range(24))
 
 
 def _places(rows: DataFrame) -> DataFrame:
@@ -31,25 +34,63 @@ def _near(first: DataFrame, second: DataFrame, km: float) -> DataFrame:
     return pairs_within(first.toDF(*_A), _A, second.toDF(*_B), _B, km)
 
 
+def _daily_temperatures(gold: DataFrame) -> DataFrame:
+    """One row per location and day, whose struct ``hours`` has NaN for each missing hour."""
+    hour = F.pmod(period_number("hour_start", HOUR), F.lit(len(_HOURS)))
+    day_start = (F.unix_micros("hour_start") - hour * micros(HOUR)).alias("day_start")
+    temperatures = (
+        F.expr(f"coalesce(max(IF(hour = {index}, avg_temperature, NULL)), double('NaN')) AS {name}")
+        for index, name in enumerate(_HOURS)
+    )
+    days = gold.select(*LOCATION, day_start, hour.alias("hour"), "avg_temperature")
+    return days.groupBy(*LOCATION, "day_start").agg(F.struct(*temperatures).alias("hours"))
+
+
+def _median(ascending: Column) -> Column:
+    count = F.size(ascending)
+    lower, upper = (F.get(ascending, F.shiftright(end, 1)) for end in (count - 1, count))
+    return lower / 2 + upper / 2
+
+
 def neighbour_temperature_check(
     gold: DataFrame, km: float = NEIGHBOUR_KM, min_neighbours: int = 3, max_difference: float = 8
 ) -> DataFrame:
-    """Each hourly temperature against the median of the other locations within ``km``."""
-    kept = gold.where(is_finite("avg_temperature"))
-    places = _places(kept)
-    pairs = _near(places, places, km).where(F.struct(*_A) != F.struct(*_B))
-    medians = (
-        pairs.join(_temperatures(kept, _B, "neighbour"), list(_B))
-        .withColumnsRenamed(dict(zip(_A, LOCATION)))
-        .groupBy("hour_start", *LOCATION)
-        .agg(F.count("*").alias("neighbour_count"), F.median("neighbour").alias("neighbour_median"))
-        .where(F.col("neighbour_count") >= min_neighbours)
+    """Each hourly temperature against the median of the other locations within ``km``.
+
+    Temperatures reach the neighbours a day at a time, which makes the join 24 times smaller.
+    """
+    days = materialize(_daily_temperatures(gold.where(is_finite("avg_temperature"))), "days")
+    places = days.select(*LOCATION).distinct()
+    is_own = F.struct(*_A) == F.struct(*_B)
+    neighbourhoods = (
+        _near(places, places, km)
+        .join(days.withColumnsRenamed(dict(zip(LOCATION, _B))), list(_B))
+        .groupBy(*_A, "day_start")
+        .agg(
+            F.first(F.when(is_own, F.col("hours")), ignorenulls=True).alias("own"),
+            F.collect_list(F.when(~is_own, F.col("hours"))).alias("others"),
+        )
     )
+    by_hour = F.array(
+        *(F.expr(f"struct(own.{name} AS own, others.{name} AS others)") for name in _HOURS)
+    )
+    hour_start = F.timestamp_micros(F.col("day_start") + F.col("hour") * micros(HOUR))
+    others = F.col("others")
     difference = F.round(F.abs(F.col("avg_temperature") - F.col("neighbour_median")), 6)
     return (
-        _temperatures(kept, LOCATION, "avg_temperature")
-        .join(medians, ["hour_start", *LOCATION])
+        neighbourhoods.select(*_A, "day_start", F.posexplode(by_hour).alias("hour", "values"))
+        .select(
+            hour_start.alias("hour_start"),
+            *(F.col(name).alias(renamed) for name, renamed in zip(_A, LOCATION)),
+            F.col("values.own").alias("avg_temperature"),
+            F.sort_array(F.array_remove("values.others", math.nan)).alias("others"),
+        )
+        .where(is_finite("avg_temperature") & (F.size(others) >= min_neighbours))
+        .withColumns(
+            {"neighbour_count": F.size(others).cast("bigint"), "neighbour_median": _median(others)}
+        )
         .withColumn("suspect", difference > max_difference)
+        .drop("others")
     )
 
 
@@ -84,16 +125,11 @@ def site_nearest_location(sites: DataFrame, observations: DataFrame, km: float =
         F.max_by("temperature_2m", "weather_time").alias("temperature_2m"),
     )
     requested = sites.select("site_id", *LOCATION).toDF("site_id", *_A)
-    candidates = pairs_within(
+    nearest = nearest_within(
         requested.select(*_A).distinct(), _A, materialize(latest, "latest"), LOCATION, km
     )
-    metres = F.round(F.col("distance_km") * 1000).cast("bigint").alias("distance_m")
-    nearest = candidates.groupBy(*_A).agg(
-        F.min(F.struct(metres, *latest.columns)).alias("nearest")
-    )
-    columns = (*LOCATION, "distance_m", "weather_time", "temperature_2m")
     return requested.join(nearest, list(_A), "left").select(
-        "site_id", *(f"nearest.{name}" for name in columns)
+        "site_id", *LOCATION, "distance_m", "weather_time", "temperature_2m"
     )
 
 

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from obsflow import schemas
 from obsflow.analytics.selection import distinct_messages
 from obsflow.functions.clock import parse_event_time
-from obsflow.functions.jsontext import tag_strings, tagged, tagged_members, tagged_type, untagged
+from obsflow.functions.jsontext import (
+    blank_numbers,
+    tag_strings,
+    tagged,
+    tagged_members,
+    tagged_type,
+    untagged,
+)
 from obsflow.functions.zones import usable_zone
 from obsflow.operators.payloads import with_headline
 from obsflow.operators.reuse import with_column_once
@@ -16,16 +23,25 @@ from obsflow.weather import POSITION, ZONE
 def payload_schema_drift(raw_rows: DataFrame) -> DataFrame:
     """Every member name and JSON type found at the top of a payload or under ``current``.
 
-    ``known`` tells whether the fixed schema has a member of that name.
+    ``known`` tells whether the fixed schema has a member of that name. Payloads that differ
+    only in their numbers are counted together first, so few of them have to be taken apart.
     """
-    messages = distinct_messages(raw_rows, "kafka_timestamp", "raw_json")
-    roots = with_column_once(messages, "root", tagged_members(tag_strings("raw_json")))
+    shapes = (
+        distinct_messages(raw_rows, "kafka_timestamp", "raw_json")
+        .groupBy(blank_numbers("raw_json").alias("shape"))
+        .agg(
+            F.count("*").alias("message_count"),
+            F.min("kafka_timestamp").alias("first_seen"),
+            F.max("kafka_timestamp").alias("last_seen"),
+        )
+    )
+    roots = with_column_once(shapes, "root", tagged_members(tag_strings("shape")))
     current = F.get(F.filter("root", lambda member: member["key"] == tagged("current")), 0)
     levels = F.create_map(
         F.lit("root"), F.col("root"), F.lit("current"), tagged_members(current["value"])
     )
-    members = roots.select("kafka_timestamp", F.explode(levels).alias("parent", "members")).select(
-        "kafka_timestamp", "parent", F.inline("members")
+    members = roots.select("*", F.explode(levels).alias("parent", "members")).select(
+        "*", F.inline("members")
     )
 
     def is_among(parent: str, schema: schemas.Schema) -> Column:
@@ -38,9 +54,9 @@ def payload_schema_drift(raw_rows: DataFrame) -> DataFrame:
             tagged_type(F.col("value")).alias("json_type"),
         )
         .agg(
-            F.count("*").alias("message_count"),
-            F.min("kafka_timestamp").alias("first_seen"),
-            F.max("kafka_timestamp").alias("last_seen"),
+            F.sum("message_count").alias("message_count"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
         .withColumn(
             "known", is_among("root", schemas.PAYLOAD) | is_among("current", schemas.CURRENT)

@@ -123,24 +123,22 @@ def daily_weather_codes(observations: DataFrame, zone: str = ZONE) -> DataFrame:
 def daily_extreme_locations(gold: DataFrame, top: int = 10, zone: str = ZONE) -> DataFrame:
     """Each local day's ``top`` hottest, coldest and windiest locations, and when they peaked."""
 
-    def entry(category: str, value: str, is_usable: Column, sign: int) -> Column:
+    def peak(value: str, is_usable: Column, sign: int) -> Column:
         # The most extreme value has the lowest score in every category.
-        return F.struct(
-            F.lit(category).alias("category"),
-            F.when(is_usable, F.col(value) * sign).alias("score"),
-            F.col(value).alias("extreme_value"),
-        )
-
-    entries = F.array(
-        entry("hottest", "max_temperature", is_plausible("max_temperature"), -1),
-        entry("coldest", "min_temperature", is_plausible("min_temperature"), 1),
-        entry("windiest", "max_wind_speed", is_finite("max_wind_speed"), -1),
-    )
+        score = (F.col(value) * sign).alias("score")
+        entry = F.struct(score, "hour_start", F.col(value).alias("extreme_value"))
+        return F.min(F.when(is_usable, entry))
+
+    categories = {
+        "hottest": peak("max_temperature", is_plausible("max_temperature"), -1),
+        "coldest": peak("min_temperature", is_plausible("min_temperature"), 1),
+        "windiest": peak("max_wind_speed", is_finite("max_wind_speed"), -1),
+    }
     peaks = (
-        gold.select("hour_start", *LOCATION, F.inline(entries))
-        .where(F.isnotnull("score"))
-        .groupBy(clock.local_date("hour_start", zone).alias("local_date"), "category", *LOCATION)
-        .agg(F.min(F.struct("score", "hour_start", "extreme_value")).alias("peak"))
+        gold.groupBy(clock.local_date("hour_start", zone).alias("local_date"), *LOCATION)
+        .agg(*(value.alias(name) for name, value in categories.items()))
+        .unpivot(["local_date", *LOCATION], list(categories), "category", "peak")
+        .where(F.isnotnull("peak"))
     )
     contest = ["local_date", "category"]
     ranking = F.row_number().over(Window.partitionBy(*contest).orderBy("peak.score", *LOCATION))

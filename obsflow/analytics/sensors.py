@@ -43,8 +43,11 @@ def temperature_spikes(
         F.col("previous").alias("previous_temperature"),
         F.col("next").alias("next_temperature"),
     )
-    impossible = temperatures.where(~plausible).withColumn("reason", F.lit("range"))
-    return spikes.unionByName(impossible, allowMissingColumns=True)
+    # Parquet's statistics leave NaN out, so on the range alone a scan could skip those rows.
+    impossible = temperatures.where(F.isnan("temperature_2m") | ~plausible)
+    return spikes.unionByName(
+        impossible.withColumn("reason", F.lit("range")), allowMissingColumns=True
+    )
 
 
 def stuck_sensor_runs(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from obsflow.analytics.selection import is_plausible
 from obsflow.functions.clock import DAY, HOUR, QUARTER_HOUR, floor_time, micros, period_number
 from obsflow.functions.columns import floor_div
-from obsflow.operators.series import CHUNK, CHUNK_SPAN, collapse_runs, so_far
+from obsflow.operators.series import CHUNK, CHUNK_SPAN, collapse_runs, so_far, with_chunk
 from obsflow.weather import LOCATION, OBSERVATION
 
 # Aggregates that can be computed for parts of a window and then combined.
@@ -176,13 +176,9 @@ def smoothed_temperature(
     step = value * (1 - decay(F.col("previous_at"), at)) / decay(first_at, at)
     added = F.coalesce(F.sum(step).over(so_far(in_chunk)), F.lit(0.0)) * decay(first_at, at)
     rows = (
-        observations.where(is_plausible("temperature_2m"))
-        .select(
-            *LOCATION,
-            F.unix_micros("weather_time").alias("at"),
-            period_number("weather_time", span).alias(CHUNK),
-            value,
-        )
+        with_chunk(observations, period_number("weather_time", span))
+        .where(is_plausible("temperature_2m"))
+        .select(*LOCATION, CHUNK, F.unix_micros("weather_time").alias("at"), value)
         .withColumns(
             {
                 "previous_at": F.lag(at).over(in_chunk),

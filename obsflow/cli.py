@@ -1,4 +1,4 @@
-"""Run the jobs of a weather lake, or any query on a dataset of captured tables."""
+"""Run the jobs of a weather lake, or any query on a lake or a dataset of captured tables."""
 
 import argparse
 import inspect
@@ -15,8 +15,9 @@ from obsflow import schemas
 from obsflow.plans import bronze, export, gold, ingest, silver
 from obsflow.plans.audit import audit_layers
 from obsflow.plans.fetch import WeatherService, fetch_observations
-from obsflow.plans.layers import Lake
+from obsflow.plans.layers import PERIODS, Lake, Layout
 from obsflow.plans.refresh import refresh_layers, topic_to_silver
+from obsflow.plans.views import VIEWS, start_view
 from obsflow.queries.catalog import all_queries
 from obsflow.session import build_session
 from obsflow.sources.files import read_parquet
@@ -31,17 +32,22 @@ _SHOWN_ROWS = 100
 
 
 def _lake(spark: SparkSession, args: Arguments) -> Lake:
-    lake = Lake(spark, args.lake, replace(WEATHER, zone=args.zone))
-    if getattr(args, "kafka_servers", None):
-        lake.topic = KafkaTopic(spark, args.kafka_servers)
-    if getattr(args, "database", None):
-        lake.serving = JdbcServingTable(spark, args.database)
-    return lake
+    servers, database = getattr(args, "kafka_servers", None), getattr(args, "database", None)
+    max_messages = getattr(args, "max_batch_messages", None)
+    return Lake(
+        spark,
+        args.lake,
+        feed=replace(WEATHER, zone=args.zone),
+        layout=Layout(args.partition_by, args.table_format),
+        topic=KafkaTopic(spark, servers, max_batch_messages=max_messages) if servers else None,
+        serving=JdbcServingTable(spark, database) if database else None,
+        max_batch_files=args.max_batch_files,
+    )
 
 
 def _supervise(*jobs: StreamJob) -> None:
     """Block until one of the streams ends. Short waits leave room for signals to be handled."""
-    while not any(job.query.awaitTermination(1) for job in jobs):
+    while not any(job.wait(seconds=1) for job in jobs):
         pass
 
 
@@ -92,7 +98,7 @@ def _gold(spark: SparkSession, args: Arguments) -> None:
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
-    """Copy gold to the serving table."""
+    """Copy all of gold to the serving table."""
     lake = _lake(spark, args)
     export.export_gold(lake.gold.read(), lake.serving, args.zone)
 
@@ -102,6 +108,15 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     refresh_layers(_lake(spark, args), args.run_time)
 
 
+def _view(spark: SparkSession, args: Arguments) -> None:
+    """Keep a streaming view of the lake current, and show it when the stream ends."""
+    settings = {"sites": read_parquet(spark, schemas.SITES, args.sites)} if args.sites else {}
+    view, job = start_view(_lake(spark, args), args.name, args.mode, **settings)
+    with job:
+        _supervise(job)
+    view.read().show(_SHOWN_ROWS, truncate=False)
+
+
 def _audit(spark: SparkSession, args: Arguments) -> None:
     """Show row counts, and silver's schema, earliest rows and duplicated keys."""
     lake = _lake(spark, args)
@@ -139,6 +154,12 @@ def _rebuild_gold(spark: SparkSession, args: Arguments) -> None:
     gold.rebuild_gold(lake.bronze.read(), lake.gold, args.run_time, lake.feed)
 
 
+def _load_exports(spark: SparkSession, args: Arguments) -> None:
+    """Load a backlog of staged exports into the serving table, each whole or not at all."""
+    backlog = read_parquet(spark, schemas.STAGED_EXPORTS, args.backlog)
+    export.apply_staged_exports(backlog, _lake(spark, args).serving)
+
+
 def _republish(spark: SparkSession, args: Arguments) -> None:
     """Publish all of silver to the topic."""
     lake = _lake(spark, args)
@@ -146,7 +167,7 @@ def _republish(spark: SparkSession, args: Arguments) -> None:
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
-    """Run a query on a dataset, and show or store its result."""
+    """Run a query on a lake or a dataset, and show or store its result."""
     result = all_queries()[args.name](spark, args.data)
     if args.output:
         result.write.parquet(args.output)
@@ -171,6 +192,29 @@ def _mode(variable: str) -> argparse.ArgumentParser:
     return _option("--mode", default=default, help=f"{choices} (default: ${variable} or the first)")
 
 
+def _lake_options() -> argparse.ArgumentParser:
+    lake = _option("--lake", required=True, help="the folder that holds all layers")
+    lake.add_argument("--zone", default=WEATHER.zone, help="the feed's time zone")
+    lake.add_argument(
+        "--partition-by", choices=PERIODS, default=Layout.period, help="of silver and gold"
+    )
+    lake.add_argument(
+        "--table-format", default=Layout.table_format, help="of silver and gold, such as delta"
+    )
+    lake.add_argument("--max-batch-files", type=int, help="raw log files per micro-batch")
+    return lake
+
+
+def _kafka_options() -> argparse.ArgumentParser:
+    kafka = _option(
+        "--kafka-servers",
+        default=os.environ.get("KAFKA_BOOTSTRAP_SERVERS"),
+        help="use this broker and not a folder (default: $KAFKA_BOOTSTRAP_SERVERS)",
+    )
+    kafka.add_argument("--max-batch-messages", type=int, help="broker messages per micro-batch")
+    return kafka
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="obsflow", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -182,13 +226,7 @@ def _parser() -> argparse.ArgumentParser:
         )
         added.set_defaults(run=run)
 
-    lake = _option("--lake", required=True, help="the folder that holds all layers")
-    lake.add_argument("--zone", default=WEATHER.zone, help="the feed's time zone")
-    kafka = _option(
-        "--kafka-servers",
-        default=os.environ.get("KAFKA_BOOTSTRAP_SERVERS"),
-        help="use this broker and not a folder (default: $KAFKA_BOOTSTRAP_SERVERS)",
-    )
+    lake, kafka = _lake_options(), _kafka_options()
     database = _option(
         "--database", action="store_true", help="serve from the database in $WEATHER_DB_*"
     )
@@ -204,8 +242,12 @@ def _parser() -> argparse.ArgumentParser:
     service = _option("--url", required=True, help="the forecast endpoint of the service")
     service.add_argument("--sites", required=True, help="Parquet table of the sites to poll")
     service.add_argument("--tasks", type=int, default=WeatherService.tasks, help="parallel tasks")
+    view = _option("name", choices=VIEWS)
+    view.add_argument("--sites", help="Parquet table of the sites, for site-api-health")
+    readings = _option("--readings", required=True, help="Parquet table of flat observations")
+    backlog = _option("--backlog", required=True, help="Parquet table of staged exports")
     query = _option("name", choices=all_queries(), metavar="NAME")
-    query.add_argument("--data", required=True, help="the dataset's folder")
+    query.add_argument("--data", required=True, help="the folder of the lake or dataset")
     query.add_argument("--output", help="a new folder for the result as Parquet")
     listing = "\n".join(f"{name}\n    {inspect.getdoc(run)}" for name, run in all_queries().items())
 
@@ -217,12 +259,14 @@ def _parser() -> argparse.ArgumentParser:
     command("export", _export, lake, database)
     command("refresh", _refresh, lake, kafka, database, run_time)
     command("follow", _follow, lake, kafka)
+    command("view", _view, view, lake, kafka, _mode("VIEW_RUN_MODE"))
     command("audit", _audit, lake)
     command("catch-up", _catch_up, lake, kafka)
     command("compact", _compact, lake, _option("--output", required=True, help="the new log"))
     command("quarantine", _quarantine, lake)
-    command("repair", _repair, lake, run_time, _option("--readings", required=True))
+    command("repair", _repair, lake, run_time, readings)
     command("rebuild-gold", _rebuild_gold, lake, run_time)
+    command("load-exports", _load_exports, lake, database, backlog)
     command("republish", _republish, lake, kafka)
     command(
         "query", _query, query, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter
@@ -230,14 +274,20 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _check_settings(args: Arguments) -> None:
+    check_run_mode(getattr(args, "mode", CONTINUOUS))
+    if getattr(args, "database", False):
+        args.database = Database.from_environment()
+    if args.command == "view" and bool(args.sites) != (args.name == "site-api-health"):
+        raise ValueError("site-api-health needs --sites, and no other view takes it")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Check the settings, and only then start Spark and run the command."""
     parser = _parser()
     args = parser.parse_args(argv)
     try:
-        check_run_mode(getattr(args, "mode", CONTINUOUS))
-        if getattr(args, "database", False):
-            args.database = Database.from_environment()
+        _check_settings(args)
     except ValueError as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")

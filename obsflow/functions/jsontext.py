@@ -16,6 +16,8 @@ _END = "_end_of_text"
 _END_MARKER = f'{{"{_END}":true}}'
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_TAG = "s"
+# In JSON only a closing quote can follow a word character, so this never matches in a string.
+_NUMBER_AFTER_NAME = r'":(?<=\w":) ?-?(?:0|[1-9]\d*+)(?!\d)(?:(?<point>\.)\d++)?'
 
 
 def _parse_before_marker(text: ColumnOrName, element_type: str) -> Column:
@@ -32,15 +34,22 @@ def is_json(text: ColumnOrName) -> Column:
     return F.coalesce(complete, F.lit(False))
 
 
+def parse_marked(text: ColumnOrName, members: Schema) -> Column:
+    """The costly half of :func:`parse_object`: what was read of the text and of the marker."""
+    return _parse_before_marker(text, f"struct<{ddl({**members, _END: 'boolean'})}>")
+
+
+def checked_object(marked: Column) -> Column:
+    """The cheap half of :func:`parse_object`, which may be evaluated many times."""
+    return F.when((F.size(marked) == 2) & F.get(marked, 1)[_END], F.get(marked, 0))
+
+
 def parse_object(text: ColumnOrName, members: Schema) -> Column:
     """A struct with the given members, or null unless ``text`` is one well-formed JSON object.
 
     A member that is absent, null or a mistyped number is null and leaves its siblings intact.
     """
-    return let(
-        _parse_before_marker(text, f"struct<{ddl({**members, _END: 'boolean'})}>"),
-        lambda values: F.when((F.size(values) == 2) & F.get(values, 1)[_END], values[0]),
-    )
+    return let(parse_marked(text, members), checked_object)
 
 
 def string_value(variant: Column) -> Column:
@@ -53,6 +62,14 @@ def encode_json(members: Column) -> Column:
     return F.to_json(members, {"ignoreNullFields": "false"}).cast("binary")
 
 
+def blank_numbers(text: ColumnOrName) -> Column:
+    """JSON text with the members' numbers turned into ``10`` or ``1.0``, so that many are equal.
+
+    Names, types and well-formedness stay as they are.
+    """
+    return F.regexp_replace(text, _NUMBER_AFTER_NAME, '":1${point}0')
+
+
 def tag_strings(text: ColumnOrName) -> Column:
     """JSON text with a tag put before the content of every string, member names included.
 

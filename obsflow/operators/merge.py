@@ -44,12 +44,6 @@ def find_changes(
     )
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``stored`` with each row of ``changes`` added, or put in place of the row with its key."""
-    kept = stored.join(changes.select(*key), list(key), "left_anti")
-    return changes.select(*stored.columns).unionByName(kept)
-
-
 def _upsert(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], replace_when: Column, kept: Column
 ) -> DataFrame:

@@ -7,7 +7,13 @@ from obsflow import schemas
 from obsflow.feed import Feed
 from obsflow.functions.clock import format_wall_clock, parse_event_time
 from obsflow.functions.columns import ColumnOrName, names_where
-from obsflow.functions.jsontext import encode_json, is_json, parse_object, string_value
+from obsflow.functions.jsontext import (
+    checked_object,
+    encode_json,
+    is_json,
+    parse_marked,
+    string_value,
+)
 from obsflow.operators.quality import filter_valid
 from obsflow.operators.reuse import with_column_once
 from obsflow.weather import MEASUREMENTS, WEATHER, ZONE
@@ -33,7 +39,8 @@ def parse_json_payload(
     rows: DataFrame, text: ColumnOrName = "raw_json", members: schemas.Schema = schemas.PAYLOAD
 ) -> DataFrame:
     """Add the struct ``payload``, which is null unless ``text`` is a well-formed JSON object."""
-    return with_column_once(rows, "payload", parse_object(text, members))
+    parsed = with_column_once(rows, "payload", parse_marked(text, members))
+    return parsed.withColumn("payload", checked_object(F.col("payload")))
 
 
 def flatten_observations(

@@ -15,7 +15,8 @@ def _holds(rule: Rule) -> Column:
     value = F.col(rule.column)
     holds = value.isNotNull()
     if rule.low is not None:
-        holds &= value >= rule.low
+        # Naming NaN keeps the bound out of Parquet scans, which skip NaN and -0.0 as too low.
+        holds &= (value >= rule.low) | F.isnan(value)
     if rule.high is not None:
         holds &= value <= rule.high
     return holds

@@ -31,6 +31,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def lookup_table(rows: DataFrame, max_broadcast_rows: int = 100_000) -> DataFrame:
+    """Narrow ``rows``, computed once and broadcast if a count shows that they are few."""
+    stored = materialize(rows, "lookup")
+    return F.broadcast(stored) if stored.count() <= max_broadcast_rows else stored
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared scratch space and read them back.
 

@@ -35,6 +35,12 @@ def before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def with_chunk(rows: DataFrame, chunk: Column) -> DataFrame:
+    """Add the chunk of each row, for rows that are joined with a summary of their own chunks."""
+    # For a nullable column the join would filter one of its sides, and they could share no shuffle.
+    return rows.withColumn(CHUNK, F.coalesce(chunk, F.lit(0)))
+
+
 def with_earlier_max(
     rows: DataFrame,
     name: str,
@@ -48,7 +54,7 @@ def with_earlier_max(
     ``chunk`` must never fall as ``order`` rises. A struct that begins with the ordering
     columns makes this a ``lag``.
     """
-    chunked = rows.withColumn(CHUNK, chunk)
+    chunked = with_chunk(rows, chunk)
     earlier_chunks = before(Window.partitionBy(*key).orderBy(CHUNK))
     carried = (
         chunked.groupBy(*key, CHUNK)

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from obsflow.operators.reuse import materialize
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def split_hot_keys(
     rows: DataFrame, key: Sequence[str], limit: int
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -34,7 +39,6 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows:
 
     counts = tile_counts(left, "_left").join(tile_counts(right, "_right"), list(key))
     tile = [*key, "_left_tile", "_right_tile"]
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
@@ -44,7 +48,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows:
                 F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_tiles")).alias(f"{own}_tile"),
                 F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)).alias(f"{other}_tile"),
             )
-            .repartition(tasks, *tile)
+            .repartition(shuffle_tasks(rows), *tile)
         )
 
     joined = in_tiles(left, "_left", "_right").join(

@@ -5,6 +5,7 @@ special cases. Coordinates that are NaN or off the globe match nothing.
 """
 
 import math
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,10 +21,13 @@ from obsflow.functions.geo import (
 )
 from obsflow.operators.components import label_components
 from obsflow.operators.reuse import materialize
-from obsflow.operators.skew import tiled_join
+from obsflow.operators.skew import shuffle_tasks, tiled_join
 
 TILE_ROWS = 512
 
+# A search for the nearest row starts with a radius that holds about this many candidates.
+SEARCH_ROWS = 256
+
 _AXES = ("x", "y", "z")
 # A cube's three indices are packed into one bigint, 21 bits each.
 _STRIDES = (2**42, 2**21, 1)
@@ -72,6 +76,46 @@ def pairs_within(
     )
 
 
+def _search_radii(right: DataFrame, point: Point, km: float, search_rows: int) -> list[float]:
+    """Radii that grow fourfold up to ``km``, from one that suits the most crowded area."""
+    cubes = right.where(is_on_earth(point)).groupBy(_cube(point, 2 * chord_km(km))).count()
+    candidates = cubes.select(F.max("count")).first()[0] or 0
+    radii = [km]
+    while candidates > search_rows and radii[0] / 4 > _SMALLEST_EDGE_KM:
+        radii.insert(0, radii[0] / 4)
+        candidates /= 16
+    return radii
+
+
+def nearest_within(
+    left: DataFrame,
+    left_point: Point,
+    right: DataFrame,
+    right_point: Point,
+    km: float,
+    search_rows: int = SEARCH_ROWS,
+) -> DataFrame:
+    """Each left row that has a right row within ``km``, beside the nearest and its ``distance_m``.
+
+    Of rows equally near to the metre, the least by its columns wins. Where right rows crowd,
+    the search starts narrow and is widened only for the left rows that are still unanswered.
+    """
+    metres = F.round(F.col("distance_km") * 1000).cast("bigint").alias("distance_m")
+
+    def search(probes: DataFrame, radius: float) -> DataFrame:
+        pairs = pairs_within(probes, left_point, right, right_point, radius)
+        best = F.min(F.struct(metres, *right.columns)).alias("_best")
+        return pairs.groupBy(*left.columns).agg(best).select(*left.columns, "_best.*")
+
+    answers, unanswered = [], left
+    for radius in _search_radii(right, right_point, km, search_rows)[:-1]:
+        # A row just outside the radius could round to the same distance as one at its rim.
+        certain = search(unanswered, radius).where(F.col("distance_m") < radius * 1000 - 1)
+        answers.append(materialize(certain, "nearest"))
+        unanswered = unanswered.join(answers[-1], left.columns, "left_anti")
+    return reduce(lambda first, second: first.union(second), answers, search(unanswered, km))
+
+
 def _point_of(anchor: Column) -> Point:
     return anchor["latitude"], anchor["longitude"]
 
@@ -108,7 +152,9 @@ def _nearby_cells(cells: DataFrame, km: float, cell_edge: float) -> DataFrame:
     # Along each axis, any points of two linked cells are within two cells and one link.
     edge = 2 * (chord_km(km) + 2 * cell_edge) * _SLACK
     a_point, b_point = (_point_of(F.col(f"{side}.anchors")[0]) for side in "ab")
-    probes = _in_cubes_around(cells.select(F.struct("*").alias("a")), a_point, edge).withColumn(
+    # The cells take few bytes and much arithmetic, so a scan would give them too few tasks.
+    spread = cells.repartition(shuffle_tasks(cells), "cell", "step")
+    probes = _in_cubes_around(spread.select(F.struct("*").alias("a")), a_point, edge).withColumn(
         "_step", F.explode(F.array("a.step", F.col("a.step") + 1))
     )
     targets = cells.select(F.struct("*").alias("b")).withColumns(

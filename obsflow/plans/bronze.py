@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from obsflow import schemas
 from obsflow.functions.clock import local_date
 from obsflow.operators.payloads import decode_envelope
+from obsflow.operators.reuse import lookup_table
 from obsflow.sources.logs import AppendLog
 from obsflow.sources.tables import KeyedTable, Partitioning
 from obsflow.sources.topics import Topic
@@ -24,14 +25,9 @@ def start_bronze(
     return run_stream(decode_envelope(topic.read_stream()), bronze.append, checkpoint, mode)
 
 
-def offset_ranges(messages: DataFrame) -> DataFrame:
-    """``first_offset`` and ``last_offset`` per broker partition.
-
-    Its size is set by the topic's configuration and not by its traffic, so it may be broadcast.
-    """
-    return messages.groupBy("kafka_partition").agg(
-        F.min("kafka_offset").alias("first_offset"), F.max("kafka_offset").alias("last_offset")
-    )
+def last_offsets(messages: DataFrame) -> DataFrame:
+    """The highest offset of each broker partition, as ``last_offset``."""
+    return messages.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("last_offset"))
 
 
 def catch_up(messages: DataFrame, bronze: AppendLog) -> DataFrame:
@@ -40,16 +36,18 @@ def catch_up(messages: DataFrame, bronze: AppendLog) -> DataFrame:
     Returns the appended rows; ``fills_hole`` marks those below an offset the log already had.
     """
     stored = bronze.read()
+    retained = messages.groupBy("kafka_partition").agg(F.min("kafka_offset").alias("first_offset"))
+    bounds = lookup_table(retained.join(last_offsets(stored), "kafka_partition"))
     # The log reaches much further back than the broker, and only the overlap is shuffled.
     overlap = (
-        stored.join(F.broadcast(offset_ranges(messages)), "kafka_partition")
-        .where(F.col("kafka_offset").between(F.col("first_offset"), F.col("last_offset")))
+        stored.join(bounds, "kafka_partition")
+        .where(F.col("kafka_offset") >= F.col("first_offset"))
         .select(*POSITION)
         .distinct()
     )
     appended = bronze.append(decode_envelope(messages).join(overlap, list(POSITION), "left_anti"))
     fills_hole = F.coalesce(F.col("kafka_offset") < F.col("last_offset"), F.lit(False))
-    return appended.join(F.broadcast(offset_ranges(stored)), "kafka_partition", "left").select(
+    return appended.join(bounds, "kafka_partition", "left").select(
         *schemas.BRONZE, fills_hole.alias("fills_hole")
     )
 

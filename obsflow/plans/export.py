@@ -14,6 +14,8 @@ from obsflow.functions.compare import differs, source, target
 from obsflow.operators.checks import check_constraints, duplicate_keys
 from obsflow.operators.merge import match_rows
 from obsflow.sources.serving import PRIMARY_KEY, REQUIRED, ServingTable
+from obsflow.sources.tables import KeyedTable
+from obsflow.streaming.changes import for_changed_partitions
 from obsflow.weather import LOCATION, METRICS, ZONE
 
 logger = logging.getLogger(__name__)
@@ -67,10 +69,22 @@ def export_gold(
     return affected
 
 
+def export_changes(
+    gold: KeyedTable, serving: ServingTable, checkpoint: str, zone: str = ZONE
+) -> int:
+    """Export the partitions of gold written since the last call; return the rows affected."""
+    affected = []
+    for_changed_partitions(
+        gold, checkpoint, lambda rows: affected.append(export_gold(rows, serving, zone))
+    )
+    return sum(affected)
+
+
 def apply_staged_exports(backlog: DataFrame, serving: ServingTable) -> list[ExportOutcome]:
     """Load staging rows by ascending ``export_id``, committing or refusing each export whole.
 
-    All exports are checked in one pass. A refused one leaves no trace and stops no other.
+    All exports are checked in one pass, which yields one small report for each. A refused
+    export leaves no trace and stops no other.
     """
     outcomes = []
     for report in sorted(check_staged_rows(backlog, "export_id").collect()):

@@ -12,8 +12,8 @@ from obsflow.operators.merge import latest_per_key
 from obsflow.operators.payloads import flatten_observations
 from obsflow.operators.reuse import cached
 from obsflow.operators.rollup import hourly_metrics, stamp_updated_at, summarise_feed, with_hour
-from obsflow.sources.tables import KeyedTable, MergeCounts
-from obsflow.streaming.runner import AVAILABLE_NOW, run_stream
+from obsflow.sources.tables import KeyedTable, MergeResult
+from obsflow.streaming.changes import for_changed_partitions
 from obsflow.weather import WEATHER
 
 logger = logging.getLogger(__name__)
@@ -22,49 +22,46 @@ logger = logging.getLogger(__name__)
 TOLERANCE = 1e-9
 
 
+def _merge_metrics(
+    metrics: DataFrame, gold: KeyedTable, run_time: datetime | None, feed: Feed
+) -> MergeResult:
+    stamped = stamp_updated_at(metrics, run_time)
+    merged = gold.merge(stamped, has_changed(list(feed.metrics), TOLERANCE))
+    logger.info("Gold: %d inserted, %d updated", merged.inserted, merged.updated)
+    return merged
+
+
 def merge_hours(
     observations: DataFrame,
     gold: KeyedTable,
     run_time: datetime | None = None,
     feed: Feed = WEATHER,
-) -> MergeCounts:
+) -> MergeResult:
     """Merge the metrics of whole hours of silver into gold, which is created if missing.
 
     Only new rows and rows with a changed metric get the run time as ``updated_at``.
     """
-    metrics = stamp_updated_at(hourly_metrics(observations, feed), run_time)
-    counts = gold.merge(metrics, has_changed(list(feed.metrics), TOLERANCE))
-    logger.info("Gold: %d inserted, %d updated", counts.inserted, counts.updated)
-    return counts
+    return _merge_metrics(hourly_metrics(observations, feed), gold, run_time, feed)
 
 
 def run_gold(
     silver: DataFrame, gold: KeyedTable, run_time: datetime | None = None, feed: Feed = WEATHER
-) -> MergeCounts:
+) -> MergeResult:
     """Bring gold up to date with all of silver, and show its earliest rows in the log."""
-    counts = merge_hours(silver, gold, run_time, feed)
+    merged = merge_hours(silver, gold, run_time, feed)
     logger.info("Earliest gold rows:\n%s", as_text(ordered_preview(gold.read(), feed.hourly_key)))
-    return counts
+    return merged
 
 
-def update_changed_days(
+def update_gold(
     silver: KeyedTable,
     gold: KeyedTable,
     checkpoint: str,
     run_time: datetime | None = None,
     feed: Feed = WEATHER,
 ) -> None:
-    """Bring gold up to date, reading only the days of silver written since the last call.
-
-    The checkpoint remembers which of silver's files gold has seen, so the cost follows the
-    new data and not the history. Silver must not be written meanwhile.
-    """
-
-    def merge_days(rewritten: DataFrame, _name: str) -> None:
-        merge_hours(silver.read_partitions(silver.partitions_of(rewritten)), gold, run_time, feed)
-
-    rewritten = silver.read_rewritten().select(feed.time)
-    run_stream(rewritten, merge_days, checkpoint, AVAILABLE_NOW).wait()
+    """Bring gold up to date, reading only the partitions of silver written since the last call."""
+    for_changed_partitions(silver, checkpoint, lambda rows: merge_hours(rows, gold, run_time, feed))
 
 
 def apply_late_data(
@@ -73,7 +70,7 @@ def apply_late_data(
     gold: KeyedTable,
     run_time: datetime | None = None,
     feed: Feed = WEATHER,
-) -> MergeCounts:
+) -> MergeResult:
     """Merge observations of any age into silver and repair the gold hours they fall in.
 
     A minimum or maximum cannot be taken back, so those hours are recomputed from silver. They
@@ -81,10 +78,11 @@ def apply_late_data(
     between the two merges still repairs them.
     """
     with cached(latest_per_key(observations, feed.key, feed.version)) as newest:
-        silver.merge(newest, is_newer_version(feed.version))
+        merged = silver.merge(newest, is_newer_version(feed.version))
         hours = with_hour(newest, feed).select(*feed.hourly_key).distinct()
-        days = with_hour(silver.read_partitions(silver.partitions_of(newest)), feed)
-        return merge_hours(days.join(hours, list(feed.hourly_key), "semi"), gold, run_time, feed)
+        metrics = hourly_metrics(silver.read_partitions(merged.partitions), feed)
+        touched = metrics.join(hours, list(feed.hourly_key), "left_semi")
+        return _merge_metrics(touched, gold, run_time, feed)
 
 
 def hourly_metrics_of_log(raw_rows: DataFrame, feed: Feed = WEATHER) -> DataFrame:

@@ -1,33 +1,72 @@
 """The stored layers of the feed, and where a deployment keeps them."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import SparkSession
 
 from obsflow import schemas
 from obsflow.feed import Feed
-from obsflow.sources.files import scratch_folder
+from obsflow.sources.files import list_names, scratch_folder
 from obsflow.sources.logs import AppendLog
-from obsflow.sources.serving import FolderServingTable
-from obsflow.sources.tables import KeyedTable, by_day
-from obsflow.sources.topics import FolderTopic
+from obsflow.sources.serving import FolderServingTable, ServingTable
+from obsflow.sources.tables import DELTA_LOG, HOUR_FOLDER, FormatTable, KeyedTable, by_day, by_hour
+from obsflow.sources.topics import FolderTopic, Topic
 from obsflow.weather import POSITION, WEATHER
 
+PERIODS = {"day": by_day, "hour": by_hour}
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How silver and gold are stored. It is fixed for the life of a table.
+
+    Attributes:
+        period: ``day`` or ``hour``, on the feed's clock. A merge rewrites the periods in which
+            it changes a row, and all observations of a gold hour lie in one period.
+        table_format: ``parquet``, or a format that Spark has a source for, such as ``delta``.
+    """
+
+    period: str = "day"
+    table_format: str = "parquet"
+
+    def __post_init__(self):
+        if self.period not in PERIODS:
+            raise ValueError(f"The period must be {' or '.join(PERIODS)}, not {self.period!r}")
+
+    def table(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: schemas.Schema,
+        key: Sequence[str],
+        time: str,
+        zone: str,
+    ) -> KeyedTable:
+        """A table in this layout, partitioned by its key column ``time``."""
+        table = spark, path, schema, key, PERIODS[self.period](time, zone)
+        if self.table_format == "parquet":
+            return KeyedTable(*table)
+        return FormatTable(*table, table_format=self.table_format)
+
 
 def raw_log(spark: SparkSession, path: str, max_batch_files: int | None = None) -> AppendLog:
     """Bronze: every message as it came, with its broker position."""
     return AppendLog(spark, path, schemas.BRONZE, max_batch_files)
 
 
-def silver_table(spark: SparkSession, path: str, feed: Feed = WEATHER) -> KeyedTable:
-    """Silver: the newest valid version of each observation.
-
-    It is partitioned by local day, so all observations of an hour lie in one partition.
-    """
-    return KeyedTable(spark, path, schemas.SILVER, feed.key, by_day(feed.time, feed.zone))
+def silver_table(
+    spark: SparkSession, path: str, feed: Feed = WEATHER, layout: Layout = Layout()
+) -> KeyedTable:
+    """Silver: the newest valid version of each observation."""
+    return layout.table(spark, path, schemas.SILVER, feed.key, feed.time, feed.zone)
 
 
-def gold_table(spark: SparkSession, path: str, feed: Feed = WEATHER) -> KeyedTable:
+def gold_table(
+    spark: SparkSession, path: str, feed: Feed = WEATHER, layout: Layout = Layout()
+) -> KeyedTable:
     """Gold: the metrics of each hour and location."""
-    return KeyedTable(spark, path, schemas.GOLD, feed.hourly_key, by_day("hour_start", feed.zone))
+    return layout.table(spark, path, schemas.GOLD, feed.hourly_key, "hour_start", feed.zone)
 
 
 def quarantine_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -38,21 +77,42 @@ def quarantine_table(spark: SparkSession, path: str) -> KeyedTable:
 class Lake:
     """All layers under one root folder. Nothing is created until a job writes to it.
 
-    ``topic`` and ``serving`` are folders; assign a ``KafkaTopic`` or a ``JdbcServingTable``
-    to use a broker or a database.
+    The topic and the serving table are folders too, unless a ``KafkaTopic`` or a
+    ``JdbcServingTable`` is given. ``max_batch_files`` limits how much of the raw log one
+    micro-batch takes, which keeps a replay of a long history in steps that can be resumed.
     """
 
-    def __init__(self, spark: SparkSession, root: str, feed: Feed = WEATHER):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        feed: Feed = WEATHER,
+        layout: Layout = Layout(),
+        topic: Topic | None = None,
+        serving: ServingTable | None = None,
+        max_batch_files: int | None = None,
+    ):
+        self.spark = spark
         self.root = root
         self.feed = feed
         self.responses = AppendLog(spark, f"{root}/responses", schemas.RESPONSES)
         self.failures = AppendLog(spark, f"{root}/failed_responses", schemas.FAILED_RESPONSES)
-        self.topic = FolderTopic(spark, f"{root}/topic")
-        self.bronze = raw_log(spark, f"{root}/bronze")
+        self.topic = topic or FolderTopic(spark, f"{root}/topic")
+        self.bronze = raw_log(spark, f"{root}/bronze", max_batch_files)
         self.quarantine = quarantine_table(spark, f"{root}/quarantine")
-        self.silver = silver_table(spark, f"{root}/silver", feed)
-        self.gold = gold_table(spark, f"{root}/gold", feed)
-        self.serving = FolderServingTable(spark, f"{root}/serving")
+        self.silver = silver_table(spark, f"{root}/silver", feed, layout)
+        self.gold = gold_table(spark, f"{root}/gold", feed, layout)
+        self.serving = serving or FolderServingTable(spark, f"{root}/serving")
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "Lake | None":
+        """The lake at ``root`` in the layout that its tables have, or None if there is no lake."""
+        if not {"responses", "topic", "bronze", "silver", "gold"} & set(list_names(spark, root)):
+            return None
+        names = list_names(spark, f"{root}/silver") or list_names(spark, f"{root}/gold")
+        period = "hour" if any(name.startswith(f"{HOUR_FOLDER}=") for name in names) else "day"
+        table_format = "delta" if DELTA_LOG in names else "parquet"
+        return cls(spark, root, layout=Layout(period, table_format))
 
     def checkpoint(self, stream: str) -> str:
         """The checkpoint folder of the named stream."""

@@ -5,8 +5,8 @@ from contextlib import contextmanager
 from datetime import datetime
 
 from obsflow.plans.bronze import start_bronze
-from obsflow.plans.export import export_gold
-from obsflow.plans.gold import update_changed_days
+from obsflow.plans.export import export_changes
+from obsflow.plans.gold import update_gold
 from obsflow.plans.ingest import start_ingest
 from obsflow.plans.layers import Lake
 from obsflow.plans.silver import start_silver
@@ -17,7 +17,7 @@ def refresh_layers(lake: Lake, run_time: datetime | None = None) -> int:
     """Carry new responses through topic, bronze, silver and gold to the serving table.
 
     A stage that fails raises and so stops the later ones. Every stage resumes from its own
-    checkpoint or compares with its target, so the refresh can simply be run again. Returns
+    checkpoint, so the refresh reads only what is new and can simply be run again. Returns
     the number of serving rows affected.
     """
     checkpoint = lake.checkpoint
@@ -26,8 +26,8 @@ def refresh_layers(lake: Lake, run_time: datetime | None = None) -> int:
     ).wait()
     start_bronze(lake.topic, lake.bronze, checkpoint("bronze"), AVAILABLE_NOW).wait()
     start_silver(lake.bronze, lake.silver, checkpoint("silver"), AVAILABLE_NOW, lake.feed).wait()
-    update_changed_days(lake.silver, lake.gold, checkpoint("gold"), run_time, lake.feed)
-    return export_gold(lake.gold.read(), lake.serving, lake.feed.zone)
+    update_gold(lake.silver, lake.gold, checkpoint("gold"), run_time, lake.feed)
+    return export_changes(lake.gold, lake.serving, checkpoint("export"), lake.feed.zone)
 
 
 @contextmanager

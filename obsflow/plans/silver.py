@@ -12,7 +12,7 @@ from obsflow.operators.merge import latest_per_key
 from obsflow.operators.payloads import clean_observations, flatten_observations
 from obsflow.operators.quality import broken_rules, is_valid
 from obsflow.sources.logs import AppendLog
-from obsflow.sources.tables import KeyedTable, MergeCounts
+from obsflow.sources.tables import KeyedTable, MergeResult
 from obsflow.streaming.runner import CONTINUOUS, StreamJob, check_run_mode, run_stream
 from obsflow.weather import WEATHER
 
@@ -21,16 +21,16 @@ logger = logging.getLogger(__name__)
 
 def upsert_observations(
     observations: DataFrame, silver: KeyedTable, feed: Feed = WEATHER
-) -> MergeCounts:
+) -> MergeResult:
     """Merge valid observations into silver so that the newest version of each wins.
 
     Only a strictly newer version replaces a row. The table therefore ends up the same for any
     order, repetition or batching of the input, and an empty batch leaves it alone.
     """
     newest = latest_per_key(observations, feed.key, feed.version)
-    counts = silver.merge(newest, is_newer_version(feed.version))
-    logger.info("Silver: %d inserted, %d updated", counts.inserted, counts.updated)
-    return counts
+    merged = silver.merge(newest, is_newer_version(feed.version))
+    logger.info("Silver: %d inserted, %d updated", merged.inserted, merged.updated)
+    return merged
 
 
 def start_silver(

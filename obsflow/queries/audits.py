@@ -6,7 +6,7 @@ from obsflow.analytics import feed_health, payload_audit
 from obsflow.operators import checks
 from obsflow.plans.audit import audit_layers
 from obsflow.queries import sql_parts as sql
-from obsflow.sources.datasets import load
+from obsflow.queries.datasets import load
 from obsflow.weather import WEATHER
 
 

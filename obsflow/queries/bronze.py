@@ -8,7 +8,7 @@ from obsflow.operators import payloads
 from obsflow.plans import bronze
 from obsflow.plans.layers import scratch_lake
 from obsflow.queries import sql_parts as sql
-from obsflow.sources.datasets import load
+from obsflow.queries.datasets import load
 from obsflow.sources.files import scratch_folder
 from obsflow.streaming.replay import Replay, replay_with_restart
 from obsflow.streaming.runner import AVAILABLE_NOW

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from obsflow.analytics import sketches
 from obsflow.analytics.selection import newest_versions
 from obsflow.queries import sql_parts as sql
-from obsflow.sources.datasets import load
+from obsflow.queries.datasets import load
 from obsflow.sources.files import scratch_folder
 
 

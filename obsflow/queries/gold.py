@@ -11,7 +11,7 @@ from obsflow.operators import merge, rollup
 from obsflow.plans import gold
 from obsflow.plans.layers import scratch_lake
 from obsflow.queries import sql_parts as sql
-from obsflow.sources.datasets import load
+from obsflow.queries.datasets import load
 from obsflow.weather import METRICS, OBSERVATION, WEATHER, ZONE
 
 # Fixed run times, which make the stamps of these queries repeatable.

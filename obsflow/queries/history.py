@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from obsflow.analytics import history
 from obsflow.queries import sql_parts as sql
-from obsflow.sources.datasets import load
+from obsflow.queries.datasets import load
 
 
 def observation_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from obsflow.operators import payloads
 from obsflow.plans import ingest
 from obsflow.plans.layers import scratch_lake
 from obsflow.queries import sql_parts as sql
-from obsflow.sources.datasets import load
+from obsflow.queries.datasets import load
 from obsflow.weather import LOCATION, MEASUREMENTS, OBSERVATION
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from obsflow.analytics.selection import newest_versions
 from obsflow.models import clusters, conditions, fits, forecast, outliers
 from obsflow.queries import sql_parts as sql
-from obsflow.sources.datasets import load
+from obsflow.queries.datasets import load
 from obsflow.weather import OBSERVATION
 
 # Where training ends and the backtest begins.
@@ -80,6 +80,6 @@ SELECT {sql.local_date("weather_time")} AS local_date,
        regr_intercept(temperature_2m, elevation / 1000) AS sea_level_temperature,
        regr_slope(temperature_2m, elevation / 1000) AS degrees_per_km
 FROM {sql.on_earth("silver_stored")}
-WHERE temperature_2m BETWEEN -90 AND 60 AND isfinite(elevation)
+WHERE {sql.is_plausible("temperature_2m")} AND isfinite(elevation)
 GROUP BY ALL HAVING max(elevation) - min(elevation) >= 10
 """

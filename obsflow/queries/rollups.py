@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from obsflow.analytics import rollups
 from obsflow.analytics.selection import newest_versions
 from obsflow.queries import sql_parts as sql
-from obsflow.sources.datasets import load
+from obsflow.queries.datasets import load
 
 
 def hourly_metrics_own_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,10 +98,10 @@ def daily_extreme_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_EXTREME_LOCATIONS_SQL = f"""
 WITH entries AS (
     SELECT *, 'hottest' AS category, max_temperature AS extreme_value, -1 AS sign
-    FROM gold_stored WHERE max_temperature BETWEEN -90 AND 60
+    FROM gold_stored WHERE {sql.is_plausible("max_temperature")}
     UNION ALL
     SELECT *, 'coldest', min_temperature, 1
-    FROM gold_stored WHERE min_temperature BETWEEN -90 AND 60
+    FROM gold_stored WHERE {sql.is_plausible("min_temperature")}
     UNION ALL
     SELECT *, 'windiest', max_wind_speed, -1 FROM gold_stored WHERE isfinite(max_wind_speed)
 ), peaks AS (

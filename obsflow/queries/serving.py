@@ -13,8 +13,8 @@ from obsflow.plans import export
 from obsflow.plans.layers import scratch_lake
 from obsflow.plans.refresh import refresh_layers
 from obsflow.queries import sql_parts as sql
+from obsflow.queries.datasets import load
 from obsflow.queries.gold import FIRST_RUN, RUN_INTERVAL
-from obsflow.sources.datasets import load
 from obsflow.sources.serving import PRIMARY_KEY, FolderServingTable
 from obsflow.weather import METRICS, WEATHER, ZONE
 

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from obsflow import schemas
 from obsflow.functions import clock, compare
 from obsflow.operators import merge, payloads, quality
-from obsflow.operators.reuse import materialize
 from obsflow.plans import silver
 from obsflow.plans.layers import scratch_lake
 from obsflow.plans.refresh import topic_to_silver
 from obsflow.queries import sql_parts as sql
-from obsflow.sources.datasets import load
+from obsflow.queries.datasets import load
+from obsflow.sources.files import scratch_folder
+from obsflow.sources.tables import KeyedTable, by_day
 from obsflow.streaming.replay import Replay, replay_with_restart
 from obsflow.streaming.runner import AVAILABLE_NOW
 from obsflow.weather import OBSERVATION, POSITION, VERSION, WEATHER, ZONE
@@ -130,11 +131,13 @@ FROM readings r JOIN silver_stored s USING ({sql.OBSERVATION})
 
 
 def upsert_newest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the readings into stored silver, write it, and tell what happened to each row."""
+    """Merge the readings into stored silver, and write it with what happened to each row."""
     stored, readings = load(spark, data_dir, "silver_stored"), load(spark, data_dir, "readings")
-    merged = materialize(merge.upsert_newest(stored, readings, OBSERVATION, VERSION), "merged")
-    scratch_lake(spark).silver.write(merged)
-    return merged
+    schema = {**schemas.SILVER, merge.ACTION: "string"}
+    folder = scratch_folder(spark, "merged-silver")
+    table = KeyedTable(spark, folder, schema, OBSERVATION, by_day("weather_time", ZONE))
+    table.write(merge.upsert_newest(stored, readings, OBSERVATION, VERSION))
+    return table.read()
 
 
 UPSERT_NEWEST_SQL = f"""

@@ -165,9 +165,17 @@ def metrics_differ(first: str, second: str, tolerance: float = 0.0) -> str:
     return f"({' OR '.join(differences)})"
 
 
+def is_plausible(temperature: str) -> str:
+    """Whether a temperature occurs on Earth. Parquet statistics can let NaN pass a bare range."""
+    return f"(isfinite({temperature}) AND {temperature} BETWEEN -90 AND 60)"
+
+
 def on_earth(rows: str) -> str:
     """The rows whose coordinates are on the globe."""
-    return f"(SELECT * FROM {rows} WHERE abs(latitude) <= 90 AND abs(longitude) <= 180)"
+    return f"""(
+        SELECT * FROM {rows}
+        WHERE isfinite(latitude + longitude) AND abs(latitude) <= 90 AND abs(longitude) <= 180
+    )"""
 
 
 def distance_km(first: str, second: str) -> str:
@@ -179,8 +187,8 @@ def distance_km(first: str, second: str) -> str:
 
 
 NEWEST_READINGS = newest("readings")
-PLAUSIBLE_READINGS = f"(SELECT * FROM {NEWEST_READINGS} WHERE temperature_2m BETWEEN -90 AND 60)"
-PLAUSIBLE_GOLD = "(SELECT * FROM gold_stored WHERE avg_temperature BETWEEN -90 AND 60)"
+PLAUSIBLE_READINGS = f"(SELECT * FROM {NEWEST_READINGS} WHERE {is_plausible('temperature_2m')})"
+PLAUSIBLE_GOLD = f"(SELECT * FROM gold_stored WHERE {is_plausible('avg_temperature')})"
 ACCEPTED_RESPONSES = f"""(
     SELECT * FROM api_responses WHERE http_status < 400 AND {has_shape("response_body")}
 )"""

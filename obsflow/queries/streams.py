@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from obsflow.queries import sql_parts as sql
-from obsflow.sources.datasets import load
+from obsflow.queries.datasets import load
 from obsflow.sources.files import scratch_folder
 from obsflow.streaming import monitors, observations
 from obsflow.streaming.replay import Replay, replay_with_restart

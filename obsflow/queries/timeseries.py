@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from obsflow.analytics import sensors, timeseries
 from obsflow.analytics.selection import newest_versions
 from obsflow.queries import sql_parts as sql
-from obsflow.sources.datasets import load
+from obsflow.queries.datasets import load
 
 _IN_TIME_ORDER = f"in_order AS (PARTITION BY {sql.LOCATION} ORDER BY weather_time)"
 
@@ -117,7 +117,7 @@ WITH series AS (
     SELECT {sql.OBSERVATION}, temperature_2m, 'spike' AS reason,
            lag(temperature_2m) OVER in_order AS previous_temperature,
            lead(temperature_2m) OVER in_order AS next_temperature
-    FROM silver_stored WHERE temperature_2m BETWEEN -90 AND 60
+    FROM silver_stored WHERE {sql.is_plausible("temperature_2m")}
     WINDOW {_IN_TIME_ORDER}
     QUALIFY lag(weather_time) OVER in_order >= weather_time - INTERVAL 60 MINUTE
         AND lead(weather_time) OVER in_order <= weather_time + INTERVAL 60 MINUTE
@@ -127,7 +127,7 @@ WHERE round(temperature_2m - greatest(previous_temperature, next_temperature), 6
    OR round(least(previous_temperature, next_temperature) - temperature_2m, 6) > 8
 UNION ALL
 SELECT {sql.OBSERVATION}, temperature_2m, 'range', NULL, NULL
-FROM silver_stored WHERE isnan(temperature_2m) OR abs(temperature_2m + 15) > 75
+FROM silver_stored WHERE NOT {sql.is_plausible("temperature_2m")}
 """
 
 

@@ -73,4 +73,14 @@ _HOURLY = {
 }
 GOLD = {"hour_start": "timestamp", **_HOURLY}
 STAGING = {"hour_text": "string", **_HOURLY}
+STAGED_EXPORTS = {"export_id": "bigint", **STAGING}
 SERVING = {"local_hour": "timestamp_ntz", **_HOURLY}
+
+EVENTS = {
+    "event_id": "bigint",
+    "ts": "timestamp_ntz",
+    "user_id": "bigint",
+    "event_type": "string",
+    "value": "double",
+    "props": "string",
+}

@@ -2,7 +2,8 @@
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+# Used unless the launcher sets them.
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has the statistics that let a scan skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -11,11 +12,17 @@ _SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(job: str) -> SparkSession:
     """The active session, or else a new one. The master and resources come from the launcher."""
-    builder = SparkSession.builder.appName(f"obsflow {job}").config(map=_SETTINGS)
-    return SparkSession.getActiveSession() or builder.getOrCreate()
+    if active := SparkSession.getActiveSession():
+        return active
+    builder = SparkSession.builder.appName(f"obsflow {job}").config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
+    launched_with = spark.sparkContext.getConf()
+    for name, value in _DEFAULTS.items():
+        if not launched_with.contains(name):
+            spark.conf.set(name, value)
+    return spark

@@ -2,13 +2,13 @@
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow import schemas
 from obsflow.functions.clock import parse_wall_clock
 from obsflow.functions.compare import has_changed
-from obsflow.operators.merge import apply_changes, find_changes
+from obsflow.operators.merge import find_changes, latest_per_key
 from obsflow.operators.reuse import cached
 from obsflow.sources import files
 from obsflow.weather import LOCATION, METRICS
@@ -16,13 +16,17 @@ from obsflow.weather import LOCATION, METRICS
 PRIMARY_KEY = ("local_hour", *LOCATION)
 REQUIRED = ("observation_count", "updated_at")
 
-_SNAPSHOT = {**schemas.SERVING, "export_id": "bigint"}
-_SNAPSHOT_PREFIX = "snapshot-"
+_ROW = {**schemas.SERVING, "export_id": "bigint"}
+_STORED_ROW = {**_ROW, "local_date": "date", "commit_number": "bigint"}
+_COMMIT_PREFIX = "commit-"
 
 
 class ServingTable(Protocol):
     """A table that takes an export as one unit."""
 
+    def read(self) -> DataFrame:
+        """The current rows, one per primary key."""
+
     def upsert(self, rows: DataFrame, export_id: int) -> int:
         """Stage rows of ``schemas.STAGING``, merge them and return the number affected.
 
@@ -32,10 +36,11 @@ class ServingTable(Protocol):
 
 
 class FolderServingTable:
-    """A serving table for readers of Parquet: the highest-numbered snapshot folder is current.
+    """A serving table for deployments without a database.
 
-    Every export that changes something publishes a new snapshot. Earlier ones stay readable
-    until the storage's retention policy expires them.
+    An export commits by publishing one folder with the rows that it inserts or replaces, so
+    it costs what it changes and never touches what is stored. For each primary key, the row
+    of the latest commit is the current one.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -46,41 +51,59 @@ class FolderServingTable:
 
     def read(self) -> DataFrame:
         """The current rows, each with the ``export_id`` that last wrote it, if one did."""
-        return self._read_snapshot(self._current_number())
+        return self._current(self._committed_rows())
 
     def create(self, rows: DataFrame) -> None:
         """Start a new table from rows of ``schemas.SERVING``."""
-        first = rows.withColumn("export_id", F.lit(None).cast("bigint"))
-        files.publish_folder(first.select(*_SNAPSHOT), self._snapshot_path(1))
+        self._commit(rows.withColumn("export_id", F.lit(None).cast("bigint")), number=1)
 
     def upsert(self, rows: DataFrame, export_id: int) -> int:
         """Stage the rows afresh, merge them as one unit and return the number affected."""
-        number = self._current_number()
-        stored = self._read_snapshot(number)
+        number = self._last_commit() + 1
         with files.temporary_folder(self.spark, self.path, "staging") as staging:
-            rows.select(*schemas.STAGING).write.parquet(staging)
-            staged = files.read_parquet(self.spark, schemas.STAGING, staging).withColumns(
-                {
-                    "local_hour": parse_wall_clock("hour_text"),
-                    "export_id": F.lit(export_id).cast("bigint"),
-                }
+            staged, hours = self._stage(rows, staging)
+            first_day, last_day = (F.lit(hour).substr(1, 10).cast("date") for hour in hours)
+            overlap = self._committed_rows().where(F.col("local_date").between(first_day, last_day))
+            offered = staged.withColumn("export_id", F.lit(export_id).cast("bigint"))
+            changes = find_changes(
+                self._current(overlap), offered, PRIMARY_KEY, has_changed(METRICS)
             )
-            changes = find_changes(stored, staged, PRIMARY_KEY, has_changed(METRICS))
-            with cached(changes.select(*_SNAPSHOT)) as changes:
-                affected = changes.count()
-                if affected:
-                    merged = apply_changes(stored, changes, PRIMARY_KEY).hint("rebalance")
-                    files.publish_folder(merged, self._snapshot_path(number + 1))
+            with cached(changes.select(*_ROW)) as changes:
+                if affected := changes.count():
+                    self._commit(changes, number)
         return affected
 
-    def _current_number(self) -> int:
+    def _stage(self, rows: DataFrame, folder: str) -> tuple[DataFrame, tuple[str, str]]:
+        """Write the rows to the folder; return them as staged, and their first and last hour."""
+        hours = Observation()
+        bounds = F.min("hour_text").alias("first"), F.max("hour_text").alias("last")
+        rows.select(*schemas.STAGING).observe(hours, *bounds).write.parquet(folder)
+        staged = files.read_parquet(self.spark, schemas.STAGING, folder)
+        keyed = staged.withColumn("local_hour", parse_wall_clock("hour_text"))
+        return keyed, (hours.get["first"], hours.get["last"])
+
+    def _commit(self, rows: DataFrame, number: int) -> None:
+        """Publish the rows, or fail if another writer has taken this number since."""
+        stored = rows.withColumns(
+            {
+                "local_date": F.col("local_hour").cast("date"),
+                "commit_number": F.lit(number).cast("bigint"),
+            }
+        )
+        files.publish_folder(
+            stored.select(*_STORED_ROW).hint("rebalance", "local_date"),
+            f"{self.path}/{_COMMIT_PREFIX}{number:09d}",
+        )
+
+    def _last_commit(self) -> int:
         names = files.list_names(self.spark, self.path)
-        snapshots = (name for name in names if name.startswith(_SNAPSHOT_PREFIX))
-        return max((int(name.removeprefix(_SNAPSHOT_PREFIX)) for name in snapshots), default=0)
+        commits = (name for name in names if name.startswith(_COMMIT_PREFIX))
+        return max((int(name.removeprefix(_COMMIT_PREFIX)) for name in commits), default=0)
 
-    def _snapshot_path(self, number: int) -> str:
-        return f"{self.path}/{_SNAPSHOT_PREFIX}{number:09d}"
+    def _committed_rows(self) -> DataFrame:
+        paths = [self.path] if files.exists(self.spark, self.path) else []
+        return files.read_parquet(self.spark, _STORED_ROW, *paths)
 
-    def _read_snapshot(self, number: int) -> DataFrame:
-        paths = [self._snapshot_path(number)] if number else []
-        return files.read_parquet(self.spark, _SNAPSHOT, *paths)
+    @staticmethod
+    def _current(committed: DataFrame) -> DataFrame:
+        return latest_per_key(committed, PRIMARY_KEY, ["commit_number"]).select(*_ROW)

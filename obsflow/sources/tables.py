@@ -1,4 +1,4 @@
-"""Parquet tables with one row per key."""
+"""Partitioned tables with one row per key."""
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -6,12 +6,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.functions.clock import local_date
-from obsflow.operators.merge import ACTION, INSERTED, UPDATED, apply_changes, find_changes
+from obsflow.functions.clock import format_wall_clock, local_date
+from obsflow.operators.merge import ACTION, INSERTED, UPDATED, find_changes
 from obsflow.operators.reuse import cached
 from obsflow.schemas import Schema, ddl
 from obsflow.sources import files
 
+# The keys of this many changed rows are broadcast, so the rows that stay need no shuffle.
+MAX_BROADCAST_KEYS = 200_000
+
+HOUR_FOLDER = "clock_hour"
+DELTA_LOG = "_delta_log"
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -22,21 +28,28 @@ class Partitioning:
 
 
 def by_day(time: str, zone: str = "UTC") -> Partitioning:
-    """One folder per date of ``time``."""
+    """One folder per date of ``time`` on the zone's calendar."""
     return Partitioning("day", local_date(time, zone))
 
 
+def by_hour(time: str, zone: str = "UTC") -> Partitioning:
+    """One folder per hour on the zone's clock, for feeds whose days are too large to rewrite."""
+    to_the_hour = F.substring_index(format_wall_clock(time, zone), ":", 1)
+    return Partitioning(HOUR_FOLDER, F.translate(to_the_hour, " ", "T"))
+
+
 def by_hash(key: Sequence[str], buckets: int) -> Partitioning:
     """A fixed number of folders, for tables whose key holds no time."""
     return Partitioning("bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)))
 
 
 @dataclass(frozen=True)
-class MergeCounts:
-    """How many rows a merge wrote."""
+class MergeResult:
+    """How many rows a merge wrote, and the partitions that its input fell in."""
 
     inserted: int = 0
     updated: int = 0
+    partitions: frozenset[str] = frozenset()
 
 
 class KeyedTable:
@@ -44,9 +57,11 @@ class KeyedTable:
 
     It takes one writer at a time. Spark swaps rewritten partitions in only after every task
     has succeeded, so a failed job or a lost executor leaves the table as it was. The swap
-    itself goes folder by folder and is not atomic.
+    itself goes folder by folder; :class:`FormatTable` on Delta makes it atomic.
     """
 
+    table_format = "parquet"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -61,6 +76,7 @@ class KeyedTable:
         self.key = list(key)
         self._partition_name = partitioning.name
         self._partition = partitioning.value.alias(partitioning.name)
+        self._layout_checked = False
 
     def exists(self) -> bool:
         """Whether the table's folder is there."""
@@ -68,7 +84,8 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """All rows as they are now; none if the table does not exist."""
-        return files.read_parquet(self.spark, self.schema, *([self.path] if self.exists() else []))
+        self._check_layout()
+        return self._load([self.path] if self.exists() else [])
 
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
         """The partitions that ``rows`` belong in, with the number of rows for each."""
@@ -76,59 +93,74 @@ class KeyedTable:
 
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
         """The stored rows of these partitions. The rest of the table is not even listed."""
-        return files.read_parquet(self.spark, self.schema, *self._stored_folders(partitions))
+        self._check_layout()
+        return self._load(self._stored_folders(partitions))
 
-    def read_rewritten(self) -> DataFrame:
-        """A stream of all rows of each partition, again whenever the partition is rewritten."""
+    def read_written(self) -> DataFrame:
+        """A stream of the rows of each file that is written, so again after every rewrite."""
         files.make_folder(self.spark, self.path)
         reader = self.spark.readStream.schema(ddl(self.schema)).option("ignoreMissingFiles", True)
         return reader.parquet(self.path, recursiveFileLookup=True)
 
     def write(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions that they belong in."""
-        self._save(rows, "overwrite")
+        self._save(self._clustered(rows), "overwrite")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` without looking at the stored ones."""
+        self._save(self._clustered(rows), "append")
 
     def put(self, rows: DataFrame) -> None:
         """Store one row per key, in place of any row that has the key."""
         with cached(rows):
-            partitions = self.partitions_of(rows)
-            if partitions:
-                self._apply(rows, partitions)
+            if partitions := self.partitions_of(rows):
+                self._replace(rows, partitions, sum(partitions.values()))
 
-    def merge(self, rows: DataFrame, replace_when: Column) -> MergeCounts:
+    def merge(self, rows: DataFrame, replace_when: Column) -> MergeResult:
         """Insert new keys and replace stored rows for which ``replace_when`` holds.
 
         ``rows`` has one row per key. A missing table is created. Partitions in which nothing
         changes keep their files, so repeating a merge writes nothing.
         """
         with cached(rows):
-            partitions = self.partitions_of(rows)
-            if not partitions:
-                return MergeCounts()
-            if not self._stored_folders(partitions):
-                self.write(rows)
-                return MergeCounts(inserted=sum(partitions.values()))
-            stored = self.read_partitions(partitions)
+            offered = self.partitions_of(rows)
+            if not self._stored_folders(offered):
+                if offered:
+                    self.write(rows)
+                return MergeResult(sum(offered.values()), 0, frozenset(offered))
+            stored = self.read_partitions(offered)
             with cached(find_changes(stored, rows, self.key, replace_when)) as changes:
                 counts = self._count_by_partition(changes, ACTION)
+                inserted, updated = (
+                    sum(count for _, action, count in counts if action == wanted)
+                    for wanted in (INSERTED, UPDATED)
+                )
                 if counts:
-                    self._apply(changes, {partition for partition, _, _ in counts})
-        return MergeCounts(
-            inserted=sum(count for _, action, count in counts if action == INSERTED),
-            updated=sum(count for _, action, count in counts if action == UPDATED),
-        )
+                    changed = {partition for partition, _, _ in counts}
+                    self._replace(changes, changed, inserted + updated)
+        return MergeResult(inserted, updated, frozenset(offered))
 
-    def append_missing(self, rows: DataFrame) -> None:
-        """Append one row for each key that is not stored yet, and rewrite nothing.
+    def append_missing(self, rows: DataFrame) -> frozenset[str]:
+        """Append one row for each key that is not stored yet; return the partitions of ``rows``.
 
-        Here a key column may be null; null equals only null.
+        Nothing is rewritten. Here a key column may be null; null equals only null.
         """
         with cached(rows.select(*self.schema).dropDuplicates(self.key)) as distinct:
-            partitions = self.partitions_of(distinct)
-            if partitions:
+            if partitions := self.partitions_of(distinct):
                 stored = self.read_partitions(partitions)
                 same_key = [distinct[name].eqNullSafe(stored[name]) for name in self.key]
-                self._save(distinct.join(stored, same_key, "left_anti"), "append")
+                self.append(distinct.join(stored, same_key, "left_anti"))
+        return frozenset(partitions)
+
+    def _replace(self, changes: DataFrame, partitions: Collection[str], change_count: int) -> None:
+        stored, keys = self.read_partitions(partitions), changes.select(*self.key)
+        if change_count <= MAX_BROADCAST_KEYS:
+            kept = stored.join(F.broadcast(keys), self.key, "left_anti")
+            kept = kept.select(*self.schema, self._partition)
+            self._save(self._clustered(changes).union(kept), "overwrite")
+        else:
+            kept = stored.join(keys, self.key, "left_anti")
+            self.write(changes.select(*self.schema).unionByName(kept))
 
     def _count_by_partition(self, rows: DataFrame, *columns: str) -> list[tuple]:
         counts = rows.groupBy(self._partition, *columns).count()
@@ -139,15 +171,56 @@ class KeyedTable:
         folders = (f"{self.path}/{self._partition_name}={value}" for value in sorted(partitions))
         return [folder for folder in folders if files.exists(self.spark, folder)]
 
-    def _apply(self, changes: DataFrame, partitions: Collection[str]) -> None:
-        self.write(apply_changes(self.read_partitions(partitions), changes, self.key))
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        return files.read_parquet(self.spark, self.schema, *folders)
 
-    def _save(self, rows: DataFrame, mode: str) -> None:
+    def _clustered(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-        (
-            rows.select(*self.schema, self._partition)
-            .hint("rebalance", self._partition_name)
-            .write.partitionBy(self._partition_name)
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode=mode)
-        )
+        return rows.select(*self.schema, self._partition).hint("rebalance", self._partition_name)
+
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        self._check_layout()
+        writer = rows.write.partitionBy(self._partition_name)
+        writer.save(self.path, self.table_format, mode, partitionOverwriteMode="dynamic")
+
+    def _check_layout(self) -> None:
+        """Refuse a table that was written another way, as a merge would not find its rows."""
+        if self._layout_checked:
+            return
+        for name in files.list_names(self.spark, self.path):
+            other_partitioning = "=" in name and not name.startswith(f"{self._partition_name}=")
+            if other_partitioning or (name == DELTA_LOG and self.table_format != "delta"):
+                raise ValueError(f"{self.path} has another layout: it holds {name}")
+        self._layout_checked = True
+
+
+class FormatTable(KeyedTable):
+    """A keyed table that is read through its format's own source, as Delta tables must be.
+
+    Delta commits the rewritten partitions as one transaction, so readers may run beside the
+    writer and a crash in the middle of a commit loses nothing.
+    """
+
+    def __init__(self, *table, table_format: str):
+        super().__init__(*table)
+        self.table_format = table_format
+
+    def read(self) -> DataFrame:
+        """All rows as they are now; none if the table does not exist."""
+        return self._scan(F.lit(True))
+
+    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        """The stored rows of these partitions."""
+        return self._scan(F.col(self._partition_name).isin(sorted(partitions)))
+
+    def read_written(self) -> DataFrame:
+        """A stream of the rows of each file that is written. The table must exist."""
+        reader = self.spark.readStream.options(ignoreChanges=True, ignoreMissingFiles=True)
+        return reader.load(self.path, self.table_format).select(*self.schema)
+
+    def _scan(self, condition: Column) -> DataFrame:
+        self._check_layout()
+        if not self.exists():
+            return self._load([])
+        rows = self.spark.read.load(self.path, self.table_format)
+        return rows.where(condition).select(*self.schema)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from obsflow import schemas
 from obsflow.functions.clock import HOUR, MINUTE, floor_time, period_number, shift
 from obsflow.functions.columns import floor_div
-from obsflow.functions.compare import source, target
 from obsflow.operators.payloads import decode_envelope, flatten_observations, with_headline
 from obsflow.operators.quality import is_valid
 from obsflow.operators.reuse import cached
+from obsflow.operators.skew import shuffle_tasks
 from obsflow.plans.ingest import OK, gate_payloads, is_answered, with_outcome
 from obsflow.sources.tables import KeyedTable, Partitioning, by_day
 from obsflow.streaming.view import StreamView
@@ -32,8 +32,7 @@ class AggregateView(StreamView):
 
     def apply(self, batch: DataFrame) -> None:
         # Spark 4.1 fails to cache a batch that claims a sort order. Coalescing drops the claim.
-        partitions = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self._table.put(batch.coalesce(partitions))
+        self._table.put(batch.coalesce(shuffle_tasks(batch)))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -203,16 +202,14 @@ class DeliveryCheck(StreamView):
 
     def apply(self, batch: DataFrame) -> None:
         with cached(batch):
-            self._messages.append_missing(batch.where("response_id IS NULL"))
             ends = F.array(shift("seen_at", -self._tolerance), shift("seen_at", self._tolerance))
             days = self._verdicts.partitions_of(batch.select(F.explode(ends).alias("seen_at")))
+            # A repeated batch appends its messages again, which changes no verdict.
+            self._messages.append(batch.where("response_id IS NULL"))
             waiting = self._verdicts.read_partitions(days).where("NOT delivered").drop("delivered")
             responses = batch.where("response_id IS NOT NULL").unionByName(waiting).distinct()
             messages = self._messages.read_partitions(days)
-            self._verdicts.merge(
-                mark_delivered(responses, messages, self._tolerance),
-                source("delivered") & ~target("delivered"),
-            )
+            self._verdicts.put(mark_delivered(responses, messages, self._tolerance))
 
     def read(self) -> DataFrame:
         return self._verdicts.read().select("response_id", "site_id", "delivered")

@@ -7,15 +7,15 @@ touches.
 
 from datetime import timedelta
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow import schemas
-from obsflow.functions.clock import HOUR, QUARTER_HOUR, floor_time, shift
+from obsflow.functions.clock import HOUR, QUARTER_HOUR, floor_time, local_date, shift
 from obsflow.functions.columns import is_finite
-from obsflow.functions.compare import has_changed, is_newer_version
+from obsflow.functions.compare import is_newer_version
 from obsflow.operators.merge import latest_per_key
-from obsflow.operators.reuse import cached
 from obsflow.operators.series import join_spans
 from obsflow.plans.gold import apply_late_data
 from obsflow.plans.layers import gold_table, silver_table
@@ -28,6 +28,10 @@ def _silver_columns(*names: str) -> schemas.Schema:
     return {name: schemas.SILVER[name] for name in names}
 
 
+def _days_after(days: frozenset[str], count: int) -> frozenset[str]:
+    return frozenset(str(np.datetime64(day) + count) for day in days)
+
+
 class HourlyGold(StreamView):
     """Hourly metrics in which a correction replaces the earlier version's contribution."""
 
@@ -113,23 +117,23 @@ class WindAlerts(StreamView):
         return stream.select(*self._WIND)
 
     def apply(self, batch: DataFrame) -> None:
-        with cached(latest_per_key(batch, OBSERVATION, VERSION)) as newest:
-            self._winds.merge(newest, is_newer_version(VERSION))
-            reach = F.explode(F.array(shift("weather_time", -HOUR), shift("weather_time", HOUR)))
-            days = self._winds.partitions_of(newest.select(reach.alias("weather_time")))
-            touched = self._in_windows(newest).select(*self._WINDOW).distinct()
-            alerts = self._recount(days).join(touched, self._WINDOW, "left_semi")
-            self._alerts.merge(alerts, has_changed(["windy_count", "max_wind_speed"]))
+        newest = latest_per_key(batch, OBSERVATION, VERSION)
+        if touched := self._winds.merge(newest, is_newer_version(VERSION)).partitions:
+            # A window that starts late in a day reaches into the next.
+            days = touched | _days_after(touched, -1)
+            self._alerts.write(self._recount(days))
 
     def read(self) -> DataFrame:
         return self._alerts.read().where("windy_count > 0")
 
-    def _recount(self, days: dict[str, int]) -> DataFrame:
-        """The counts of the windows that have windy observations or have had an alert."""
-        windy = self._in_windows(self._winds.read_partitions(days).where(self._is_windy))
+    def _recount(self, days: frozenset[str]) -> DataFrame:
+        """The counts of the days' windows that have windy observations or have had an alert."""
+        winds = self._winds.read_partitions(days | _days_after(days, 1))
+        windy = self._in_windows(winds.where(self._is_windy))
         alerted = self._alerts.read_partitions(days).select(*self._WINDOW)
         return (
-            windy.unionByName(alerted, allowMissingColumns=True)
+            windy.where(local_date("window_start", "UTC").isin(sorted(days)))
+            .unionByName(alerted, allowMissingColumns=True)
             .groupBy(*self._WINDOW)
             .agg(
                 F.count("wind_speed_10m").alias("windy_count"),
@@ -179,8 +183,7 @@ class FeedSessions(StreamView):
         return stream.select(*self._MESSAGE)
 
     def apply(self, batch: DataFrame) -> None:
-        self._messages.append_missing(batch)
-        messages = self._messages.read_partitions(self._messages.partitions_of(batch))
+        messages = self._messages.read_partitions(self._messages.append_missing(batch))
         hour = floor_time("kafka_timestamp", HOUR).alias("broker_hour")
         self._activity.write(
             messages.groupBy(*LOCATION, hour).agg(

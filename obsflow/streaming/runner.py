@@ -1,9 +1,12 @@
 """Starting, draining and stopping checkpointed micro-batch streams."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 CONTINUOUS = "continuous"
 AVAILABLE_NOW = "available-now"
@@ -20,12 +23,16 @@ def check_run_mode(mode: str) -> None:
 
 
 class StreamJob:
-    """A running stream. As a context manager it stops the stream when the block ends."""
+    """A running stream. As a context manager it stops the stream when the block ends.
 
-    def __init__(self, writer, handle: BatchHandler):
+    If the batch handler fails, the methods that wait raise its error as it was raised.
+    """
+
+    def __init__(self, writer: DataStreamWriter, handle: BatchHandler):
         self._handle = handle
         self._busy = threading.Lock()
         self._stopping = False
+        self._failure: Exception | None = None
         self.query = writer.foreachBatch(self._run_batch).start()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -34,17 +41,33 @@ class StreamJob:
         with self._busy:
             if self._stopping:
                 raise InterruptedError("The stream is stopping; its next run takes this batch")
-            self._handle(batch, f"{query_id}-{batch_id:09d}")
+            try:
+                self._handle(batch, f"{query_id}-{batch_id:09d}")
+            except Exception as error:
+                self._failure = error
+                raise
+
+    @contextmanager
+    def _handler_errors(self) -> Iterator[None]:
+        try:
+            yield
+        except StreamingQueryException:
+            if self._failure:
+                raise self._failure from None
+            raise
 
     def catch_up(self) -> None:
         """Block until all input that had arrived before the call is processed."""
-        # The first wait can be ended by a poll that began before that input was there.
-        self.query.processAllAvailable()
-        self.query.processAllAvailable()
-
-    def wait(self) -> None:
-        """Block until the stream ends, and raise its error if it failed."""
-        self.query.awaitTermination()
+        with self._handler_errors():
+            # The first wait can be ended by a poll that began before that input was there.
+            self.query.processAllAvailable()
+            self.query.processAllAvailable()
+
+    def wait(self, seconds: float | None = None) -> bool:
+        """Block until the stream ends or ``seconds`` have passed, and tell whether it ended."""
+        with self._handler_errors():
+            self.query.awaitTermination(seconds)
+        return not self.query.isActive
 
     def stop(self) -> None:
         """Let the batch in hand finish, so that no write is cut short, and then stop."""
