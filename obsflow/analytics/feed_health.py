@@ -12,7 +12,7 @@ from obsflow.functions.columns import floor_div
 from obsflow.operators.checks import duplicate_keys
 from obsflow.operators.payloads import flatten_observations
 from obsflow.operators.quality import is_valid
-from obsflow.operators.reuse import lookup_table
+from obsflow.operators.reuse import KEY_HASH, lookup_table, shuffle_once
 from obsflow.operators.series import before, with_earlier_max
 from obsflow.operators.skew import split_hot_keys
 from obsflow.plans.bronze import last_offsets
@@ -170,18 +170,14 @@ def observation_gaps(observations: DataFrame) -> DataFrame:
     return steps.where(micros_between("gap_start", "gap_end") > micros(HOUR))
 
 
-def _with_front(readings: DataFrame, hot_rows: int) -> DataFrame:
-    """Each message once, with ``front``: the latest weather of its location's earlier messages."""
-    columns = [*OBSERVATION, *VERSION]
-    ordinary, hot = split_hot_keys(readings.select(*columns), LOCATION, hot_rows)
-    earlier = before(Window.partitionBy(*LOCATION).orderBy(*VERSION))
-    messages = ordinary.repartition(*LOCATION).distinct()
-    messages = messages.withColumn("front", F.max("weather_time").over(earlier))
-    if hot is None:
-        return messages
-    minute = period_number("kafka_timestamp", MINUTE)
-    return messages.unionByName(
-        with_earlier_max(hot.distinct(), "front", F.col("weather_time"), LOCATION, VERSION, minute)
+def _feed_health(messages: DataFrame, *location: str) -> DataFrame:
+    """Summarise distinct messages that have ``front``, the latest weather sent before them."""
+    return messages.groupBy(*location).agg(
+        F.count("*").alias("message_count"),
+        F.count_distinct("weather_time").alias("observation_count"),
+        F.min("weather_time").alias("first_time"),
+        F.max("weather_time").alias("last_time"),
+        F.count_if(F.col("weather_time") < F.col("front")).alias("out_of_order_count"),
     )
 
 
@@ -190,19 +186,20 @@ def location_feed_health(
 ) -> DataFrame:
     """Per location: volume, redundancy, freshness, and messages overtaken by later weather.
 
-    A location with more than ``hot_rows`` rows is divided among tasks.
+    A location with more than ``hot_rows`` rows is divided among tasks by minute of broker time.
     """
-    newest_anywhere = readings.select(F.max("weather_time")).scalar()
+    ordinary, hot = split_hot_keys(readings.select(*OBSERVATION, *VERSION), LOCATION, hot_rows)
+    time = F.col("weather_time")
+    earlier = before(Window.partitionBy(KEY_HASH, *LOCATION).orderBy(*VERSION))
+    messages = shuffle_once(ordinary, LOCATION).distinct()
+    health = _feed_health(
+        messages.withColumn("front", F.max(time).over(earlier)), KEY_HASH, *LOCATION
+    ).drop(KEY_HASH)
+    if hot is not None:
+        minute = period_number("kafka_timestamp", MINUTE)
+        messages = with_earlier_max(hot.distinct(), "front", time, LOCATION, VERSION, minute)
+        health = health.union(_feed_health(messages, *LOCATION))
+
+    newest_anywhere = readings.select(F.max(time)).scalar()
     is_stale = micros_between("last_time", newest_anywhere) > micros(stale_after)
-    health = (
-        _with_front(readings, hot_rows)
-        .groupBy(*LOCATION)
-        .agg(
-            F.count("*").alias("message_count"),
-            F.count_distinct("weather_time").alias("observation_count"),
-            F.min("weather_time").alias("first_time"),
-            F.max("weather_time").alias("last_time"),
-            F.count_if(F.col("weather_time") < F.col("front")).alias("out_of_order_count"),
-        )
-    )
     return health.select(*health.columns[:-1], is_stale.alias("stale"), "out_of_order_count")

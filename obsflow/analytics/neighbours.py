@@ -22,28 +22,24 @@ _B = ("latitude_b", "longitude_b")
 _HOURS = tuple(f"h{hour}" for hour in range(24))
 
 
-def _places(rows: DataFrame) -> DataFrame:
-    return materialize(rows.select(*LOCATION).distinct(), "places")
-
-
-def _temperatures(gold: DataFrame, point: tuple[str, str], name: str) -> DataFrame:
-    return gold.select("hour_start", *LOCATION, "avg_temperature").toDF("hour_start", *point, name)
-
-
 def _near(first: DataFrame, second: DataFrame, km: float) -> DataFrame:
     return pairs_within(first.toDF(*_A), _A, second.toDF(*_B), _B, km)
 
 
 def _daily_temperatures(gold: DataFrame) -> DataFrame:
-    """One row per location and day, whose struct ``hours`` has NaN for each missing hour."""
+    """One row per location and day, whose struct ``hours`` has NaN for each missing hour.
+
+    Joining neighbours a day at a time takes 24 times fewer rows through the shuffles.
+    """
     hour = F.pmod(period_number("hour_start", HOUR), F.lit(len(_HOURS)))
     day_start = (F.unix_micros("hour_start") - hour * micros(HOUR)).alias("day_start")
     temperatures = (
         F.expr(f"coalesce(max(IF(hour = {index}, avg_temperature, NULL)), double('NaN')) AS {name}")
         for index, name in enumerate(_HOURS)
     )
-    days = gold.select(*LOCATION, day_start, hour.alias("hour"), "avg_temperature")
-    return days.groupBy(*LOCATION, "day_start").agg(F.struct(*temperatures).alias("hours"))
+    hours = gold.select(*LOCATION, day_start, hour.alias("hour"), "avg_temperature")
+    days = hours.groupBy(*LOCATION, "day_start").agg(F.struct(*temperatures).alias("hours"))
+    return materialize(days, "daily-temperatures")
 
 
 def _median(ascending: Column) -> Column:
@@ -55,11 +51,8 @@ def _median(ascending: Column) -> Column:
 def neighbour_temperature_check(
     gold: DataFrame, km: float = NEIGHBOUR_KM, min_neighbours: int = 3, max_difference: float = 8
 ) -> DataFrame:
-    """Each hourly temperature against the median of the other locations within ``km``.
-
-    Temperatures reach the neighbours a day at a time, which makes the join 24 times smaller.
-    """
-    days = materialize(_daily_temperatures(gold.where(is_finite("avg_temperature"))), "days")
+    """Each hourly temperature against the median of the other locations within ``km``."""
+    days = _daily_temperatures(gold.where(is_finite("avg_temperature")))
     places = days.select(*LOCATION).distinct()
     is_own = F.struct(*_A) == F.struct(*_B)
     neighbourhoods = (
@@ -98,16 +91,19 @@ def neighbour_correlation(
     gold: DataFrame, km: float = NEIGHBOUR_KM, min_hours: int = 24
 ) -> DataFrame:
     """How closely the hourly temperatures of each two locations within ``km`` move together."""
-    kept = gold.where(is_plausible("avg_temperature"))
-    places = _places(kept)
+    days = _daily_temperatures(gold.where(is_plausible("avg_temperature")))
+    places = days.select(*LOCATION).distinct()
+    series = days.select(*LOCATION, "day_start", F.array("hours.*"))
     both_vary = (F.max("a") - F.min("a") >= 1e-6) & (F.max("b") - F.min("b") >= 1e-6)
     # Spark's corr() divides by zero for a constant series before any guard can see it.
     correlation = F.covar_pop("a", "b") / (F.stddev_pop("a") * F.stddev_pop("b"))
     return (
         _near(places, places, km)
         .where(F.struct(*_A) < F.struct(*_B))
-        .join(_temperatures(kept, _A, "a"), list(_A))
-        .join(_temperatures(kept, _B, "b"), ["hour_start", *_B])
+        .join(series.toDF(*_A, "day_start", "a"), list(_A))
+        .join(series.toDF(*_B, "day_start", "b"), [*_B, "day_start"])
+        .select(*_A, *_B, F.inline(F.arrays_zip("a", "b")))
+        .where(~F.isnan("a") & ~F.isnan("b"))
         .groupBy(*_A, *_B)
         .agg(
             F.count("*").alias("hour_count"),
@@ -138,11 +134,13 @@ def site_hourly_interpolation(
 ) -> DataFrame:
     """Hourly temperature at each site, weighting locations by inverse squared distance."""
     kept = gold.where(is_plausible("avg_temperature"))
+    places = materialize(kept.select(*LOCATION).distinct(), "places")
+    sources = kept.select(*LOCATION, "hour_start", "avg_temperature")
     weight = F.pow(F.greatest("distance_km", F.lit(min_km)), -2)
     estimates = (
-        _near(sites.select(*LOCATION).distinct(), _places(kept), km)
+        _near(sites.select(*LOCATION).distinct(), places, km)
         .withColumn("weight", weight)
-        .join(_temperatures(kept, _B, "source"), list(_B))
+        .join(sources.toDF(*_B, "hour_start", "source"), list(_B))
         .groupBy(*_A, "hour_start")
         .agg(
             F.count("*").alias("source_count"),

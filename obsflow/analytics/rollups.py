@@ -53,6 +53,24 @@ def daily_rollup(gold: DataFrame, zone: str = ZONE) -> DataFrame:
     )
 
 
+def degree_days(gold: DataFrame, base: float = 18, zone: str = ZONE) -> DataFrame:
+    """Per location and local day, how far temperatures lay below and above ``base`` on average.
+
+    These heating and cooling degree days follow energy demand. Hours weigh the same, and
+    ``hour_count`` tells how much of the day had a plausible temperature.
+    """
+    excess = F.col("avg_temperature") - base
+    return (
+        gold.where(is_plausible("avg_temperature"))
+        .groupBy(clock.local_date("hour_start", zone).alias("local_date"), *LOCATION)
+        .agg(
+            F.avg(F.greatest(-excess, F.lit(0.0))).alias("heating_degree_days"),
+            F.avg(F.greatest(excess, F.lit(0.0))).alias("cooling_degree_days"),
+            F.count("*").alias("hour_count"),
+        )
+    )
+
+
 def _map_cell(degrees: int) -> Column:
     """The square of whole degrees that holds the location; that of 360 holds everything."""
     if degrees == 360:

@@ -22,9 +22,9 @@ def _with_percentiles(groups, value: str, percents: tuple[int, ...], accuracy: i
 
 def metric_quantiles(observations: DataFrame, zone: str = ZONE, accuracy: int = 1000) -> DataFrame:
     """Per local day, the distribution of the finite temperatures, humidities and winds."""
-    values = observations.withColumn("local_date", local_date("weather_time", zone)).unpivot(
-        "local_date", ["temperature_2m", "relative_humidity_2m", "wind_speed_10m"], "metric", "value"
-    )
+    metrics = ["temperature_2m", "relative_humidity_2m", "wind_speed_10m"]
+    dated = observations.withColumn("local_date", local_date("weather_time", zone))
+    values = dated.unpivot("local_date", metrics, "metric", "value")
     groups = values.where(is_finite("value")).groupBy("local_date", "metric")
     count = F.count("*").alias("value_count")
     return _with_percentiles(groups, "value", (5, 50, 95), accuracy, count)

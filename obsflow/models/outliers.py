@@ -42,8 +42,9 @@ def unusual_observation_scores(observations: DataFrame, threshold: float = 5.0)
     # The square root makes wind speeds roughly symmetric around their median.
     wind = F.sqrt("wind_speed_10m")
     coded = observations.withColumn("code", F.struct("weather_code"))
+    plausible = F.when(is_plausible("temperature_2m"), temperature)
     by_location = observations.groupBy(*LOCATION).agg(
-        _quartiles(F.when(is_plausible("temperature_2m"), temperature)).alias("temperature_quartiles")
+        _quartiles(plausible).alias("temperature_quartiles")
     )
     by_code = coded.groupBy("code").agg(
         _quartiles(humidity).alias("humidity_quartiles"),

@@ -16,6 +16,7 @@ from obsflow.functions.jsontext import (
 )
 from obsflow.operators.quality import filter_valid
 from obsflow.operators.reuse import with_column_once
+from obsflow.operators.skew import spread
 from obsflow.weather import MEASUREMENTS, WEATHER, ZONE
 
 _HEADLINE = {
@@ -39,7 +40,7 @@ def parse_json_payload(
     rows: DataFrame, text: ColumnOrName = "raw_json", members: schemas.Schema = schemas.PAYLOAD
 ) -> DataFrame:
     """Add the struct ``payload``, which is null unless ``text`` is a well-formed JSON object."""
-    parsed = with_column_once(rows, "payload", parse_marked(text, members))
+    parsed = with_column_once(spread(rows), "payload", parse_marked(text, members))
     return parsed.withColumn("payload", checked_object(F.col("payload")))
 
 

@@ -1,6 +1,6 @@
 """Ways to compute something once and use it several times."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from obsflow.sources.files import scratch_folder
 
+KEY_HASH = "_key_hash"
+
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly expression that later filters will test.
@@ -18,6 +20,15 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def shuffle_once(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Bring each key's rows together for all windows and aggregates that group by ``KEY_HASH``.
+
+    Spark normalises floating-point keys differently for the two, and on the key alone it would
+    shuffle again at every change from one to the other.
+    """
+    return rows.withColumn(KEY_HASH, F.xxhash64(*key)).repartition(KEY_HASH)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` while the block runs. Lost blocks are recomputed from their lineage."""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from obsflow.functions.clock import micros, micros_between, period_number, shift
-from obsflow.operators.reuse import materialize
+from obsflow.operators.reuse import KEY_HASH, materialize, shuffle_once
 
 CHUNK = "_chunk"
 CHUNK_SPAN = timedelta(hours=6)
@@ -145,12 +145,15 @@ def collapse_runs(
     Returns the key, ``same``, ``start_time``, ``end_time`` and the totals. Runs are found
     within chunks; only a chunk's first and last run can go on in another.
     """
-    in_order = Window.partitionBy(*key, CHUNK).orderBy("start_time")
-    at_edge = F.lag(time).over(in_order).isNull() | F.lead(time).over(in_order).isNull()
-    instants = rows.withColumns(
-        {CHUNK: period_number(time, span), "start_time": F.col(time), "end_time": F.col(time)}
-    ).withColumn("_at_edge", at_edge)
-    runs = join_spans(instants, [*key, CHUNK], max_gap, {**totals, "_at_edge": F.max}, same)
+    piece = [KEY_HASH, *key, CHUNK]
+    in_order = Window.partitionBy(*piece).orderBy("start_time")
+    first, last = (step("start_time").over(in_order).isNull() for step in (F.lag, F.lead))
+    instants = (
+        shuffle_once(rows.withColumn(CHUNK, period_number(time, span)), [*key, CHUNK])
+        .withColumns({"start_time": F.col(time), "end_time": F.col(time)})
+        .withColumn("_at_edge", first | last)
+    )
+    runs = join_spans(instants, piece, max_gap, {**totals, "_at_edge": F.max}, same)
     stitched = join_spans(runs.where("_at_edge"), key, max_gap, totals, same, different=[CHUNK])
     return runs.where("NOT _at_edge").select(*stitched.columns).union(stitched)
 

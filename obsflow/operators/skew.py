@@ -1,4 +1,4 @@
-"""Dealing with keys that hold too many rows to be handled in one piece."""
+"""Dividing work that would otherwise fall to too few tasks."""
 
 from collections.abc import Sequence
 
@@ -7,12 +7,31 @@ from pyspark.sql import functions as F
 
 from obsflow.operators.reuse import materialize
 
+# In bytes as stored: what is worth a task, and Spark's least size of a split.
+_TASK_BYTES = 2**17
+_SPLIT_BYTES = 2**22
+
 
 def shuffle_tasks(rows: DataFrame) -> int:
     """The session's number of shuffle partitions."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Give a small input enough tasks for costly work on each row. A large one is not shuffled.
+
+    Payloads compress so well that a file too small for Spark to split can be slow to parse.
+    """
+    if rows.isStreaming:
+        return rows
+    size = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _TASK_BYTES)
+    if tasks > 1 and size <= cores * _SPLIT_BYTES and 2 * len(rows.inputFiles()) < tasks:
+        return rows.repartition(tasks)
+    return rows
+
+
 def split_hot_keys(
     rows: DataFrame, key: Sequence[str], limit: int
 ) -> tuple[DataFrame, DataFrame | None]:

@@ -44,6 +44,16 @@ def merge_hours(
     return _merge_metrics(hourly_metrics(observations, feed), gold, run_time, feed)
 
 
+def build_gold(
+    observations: DataFrame,
+    gold: KeyedTable,
+    run_time: datetime | None = None,
+    feed: Feed = WEATHER,
+) -> None:
+    """Write the metrics of all observations in one pass, replacing the partitions they cover."""
+    gold.write(stamp_updated_at(hourly_metrics(observations, feed), run_time))
+
+
 def run_gold(
     silver: DataFrame, gold: KeyedTable, run_time: datetime | None = None, feed: Feed = WEATHER
 ) -> MergeResult:
@@ -93,5 +103,5 @@ def hourly_metrics_of_log(raw_rows: DataFrame, feed: Feed = WEATHER) -> DataFram
 def rebuild_gold(
     raw_rows: DataFrame, gold: KeyedTable, run_time: datetime | None = None, feed: Feed = WEATHER
 ) -> None:
-    """Replace the days of gold that the whole raw log covers, without using silver."""
+    """Replace the partitions of gold that the whole raw log covers, without using silver."""
     gold.write(stamp_updated_at(hourly_metrics_of_log(raw_rows, feed), run_time))

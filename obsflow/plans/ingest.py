@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from obsflow.operators.payloads import encode_json_payload, validate_payload_shape
 from obsflow.operators.reuse import cached, materialize
+from obsflow.operators.skew import spread
 from obsflow.sources.logs import AppendLog
 from obsflow.sources.topics import Topic
 from obsflow.streaming.runner import CONTINUOUS, StreamJob, run_stream
@@ -122,4 +123,4 @@ def publish_whole_runs(responses: DataFrame, topic: Topic, failures: AppendLog)
 
 def republish_observations(observations: DataFrame, topic: Topic, zone: str = ZONE) -> None:
     """Publish stored observations as payloads, to fill another consumer of the topic."""
-    topic.publish(observations.select(encode_json_payload(zone).alias("message_value")))
+    topic.publish(spread(observations).select(encode_json_payload(zone).alias("message_value")))

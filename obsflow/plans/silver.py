@@ -47,12 +47,11 @@ def start_silver(
     time rejects its message, or stops the stream if ``strict``.
     """
     check_run_mode(mode)
-    return run_stream(
-        clean_observations(bronze.read_stream(), feed, strict),
-        lambda batch, _name: upsert_observations(batch, silver, feed),
-        checkpoint,
-        mode,
-    )
+
+    def upsert_batch(raw_rows: DataFrame, _name: str) -> None:
+        upsert_observations(clean_observations(raw_rows, feed, strict), silver, feed)
+
+    return run_stream(bronze.read_stream(), upsert_batch, checkpoint, mode)
 
 
 def rejected_messages(raw_rows: DataFrame, feed: Feed = WEATHER) -> DataFrame:

@@ -14,6 +14,7 @@ from obsflow.queries import (
     ingest,
     models,
     neighbours,
+    polling,
     rollups,
     serving,
     silver,
@@ -24,7 +25,7 @@ from obsflow.queries import (
 Query = Callable[[SparkSession, str], DataFrame]
 
 _LAYER_MODULES = (ingest, bronze, silver, gold, serving, streams)
-_REPORT_MODULES = (audits, history, rollups, timeseries, neighbours, estimates, models)
+_REPORT_MODULES = (audits, polling, history, rollups, timeseries, neighbours, estimates, models)
 
 
 def all_queries() -> dict[str, Query]:

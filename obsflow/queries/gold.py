@@ -44,7 +44,7 @@ SELECT *, TIMESTAMPTZ '{FIRST_RUN}' AS updated_at FROM {sql.hourly("silver_store
 def hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create gold from silver, stamped with the present time, and return it."""
     table = scratch_lake(spark).gold
-    gold.merge_hours(load(spark, data_dir, "silver_stored"), table)
+    gold.build_gold(load(spark, data_dir, "silver_stored"), table)
     return table.read()
 
 
@@ -106,7 +106,7 @@ def repair_late_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = scratch_lake(spark)
     stored = load(spark, data_dir, "silver_stored")
     lake.silver.write(stored)
-    gold.merge_hours(stored, lake.gold, FIRST_RUN)
+    gold.build_gold(stored, lake.gold, FIRST_RUN)
 
     repair_time = FIRST_RUN + RUN_INTERVAL
     gold.apply_late_data(load(spark, data_dir, "readings"), lake.silver, lake.gold, repair_time)

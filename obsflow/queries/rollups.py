@@ -48,6 +48,19 @@ FROM gold_stored GROUP BY ALL
 """
 
 
+def degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's daily heating and cooling degree days, from a base of 18 degrees."""
+    return rollups.degree_days(load(spark, data_dir, "gold_stored"))
+
+
+DEGREE_DAYS_SQL = f"""
+SELECT {sql.local_date("hour_start")} AS local_date, {sql.LOCATION},
+       avg(greatest(18 - avg_temperature, 0)) AS heating_degree_days,
+       avg(greatest(avg_temperature - 18, 0)) AS cooling_degree_days, count(*) AS hour_count
+FROM {sql.PLAUSIBLE_GOLD} GROUP BY ALL
+"""
+
+
 def grid_cell_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly temperature of the readings in one-degree cells, ten-degree cells and overall."""
     return rollups.grid_cell_rollup(newest_versions(load(spark, data_dir, "readings")))

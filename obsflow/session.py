@@ -2,6 +2,12 @@
 
 from pyspark.sql import SparkSession
 
+_FIXED = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression slows the planning of each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Used unless the launcher sets them.
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -19,8 +25,7 @@ def build_session(job: str) -> SparkSession:
     """The active session, or else a new one. The master and resources come from the launcher."""
     if active := SparkSession.getActiveSession():
         return active
-    builder = SparkSession.builder.appName(f"obsflow {job}").config("spark.ui.enabled", "false")
-    spark = builder.getOrCreate()
+    spark = SparkSession.builder.appName(f"obsflow {job}").config(map=_FIXED).getOrCreate()
     launched_with = spark.sparkContext.getConf()
     for name, value in _DEFAULTS.items():
         if not launched_with.contains(name):

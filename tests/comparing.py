@@ -1,6 +1,7 @@
-"""Comparing Spark results with DuckDB's."""
+"""Comparing results with each other, with Python's and with DuckDB's."""
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -11,12 +12,12 @@ TOLERANCE = 1e-9
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with a view for each Parquet table in the folder."""
+    """A DuckDB connection with a table for each Parquet table in the folder."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
     for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
+        connection.execute(f"CREATE TABLE {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
@@ -39,7 +40,8 @@ def _rows(table: pa.Table) -> list[tuple]:
     return sorted(zip(*columns), key=sort_key)
 
 
-def _same(first, second) -> bool:
+def same_value(first, second) -> bool:
+    """Equality under which NaN equals NaN and floats may differ in their last digits."""
     if isinstance(first, float) and isinstance(second, float):
         both_nan = math.isnan(first) and math.isnan(second)
         return both_nan or math.isclose(first, second, rel_tol=TOLERANCE, abs_tol=TOLERANCE)
@@ -52,15 +54,17 @@ def assert_same_tables(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
     for actual_row, expected_row in zip(_rows(actual), _rows(expected)):
-        assert all(map(_same, actual_row, expected_row)), f"{actual_row} != {expected_row}"
+        assert all(map(same_value, actual_row, expected_row)), f"{actual_row} != {expected_row}"
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
-    """The DataFrames hold the same rows in any order."""
-    assert_same_tables(actual.toArrow(), expected.toArrow())
+def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[dict]) -> None:
+    """The result holds the expected rows in any order. Extra keys of a row are ignored."""
+    table = actual.toArrow()
+    if isinstance(expected, DataFrame):
+        expected = expected.select(*actual.columns).toArrow().to_pylist()
+    assert_same_tables(table, pa.Table.from_pylist(list(expected), table.schema))
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
-    """The DataFrame holds what the statement returns over the folder's tables."""
-    with connect(data_dir) as connection:
-        assert_same_tables(actual.toArrow(), connection.execute(sql).to_arrow_table())
+def assert_matches_sql(actual: DataFrame, sql: str, connection: duckdb.DuckDBPyConnection) -> None:
+    """The result holds what the statement returns."""
+    assert_same_tables(actual.toArrow(), connection.sql(sql).to_arrow_table())
