@@ -1,18 +1,24 @@
 """Completeness, order and redundancy of the feed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from obsflow.analytics.selection import distinct_messages, newest_versions
+from obsflow.analytics.selection import newest_versions
 from obsflow.functions.clock import HOUR, MINUTE, floor_time, micros, micros_between, period_number
 from obsflow.functions.columns import floor_div
-from obsflow.operators.checks import duplicate_keys
+from obsflow.functions.offsets import BLOCK, count_messages, offset_block
 from obsflow.operators.payloads import flatten_observations
 from obsflow.operators.quality import is_valid
-from obsflow.operators.reuse import KEY_HASH, lookup_table, shuffle_once
+from obsflow.operators.reuse import (
+    KEY_HASH,
+    broadcast_if_few,
+    lookup_table,
+    materialize,
+    shuffle_once,
+)
 from obsflow.operators.series import before, with_earlier_max
 from obsflow.operators.skew import split_hot_keys
 from obsflow.plans.bronze import last_offsets
@@ -26,11 +32,19 @@ HOT_LOCATION_ROWS = 20_000
 
 def duplicate_observations(readings: DataFrame) -> DataFrame:
     """The observations in more than one row, with their rows, messages and sets of values."""
-    return duplicate_keys(
-        readings,
-        OBSERVATION,
-        F.count_distinct(*POSITION).alias("message_count"),
-        F.count_distinct(F.struct(*MEASUREMENTS)).alias("variant_count"),
+    # Two distinct counts beside a plain one would triple the rows. This only doubles them.
+    sets = [(*OBSERVATION, *POSITION), (*OBSERVATION, *MEASUREMENTS)]
+    is_message = F.isnotnull("kafka_offset")
+    return (
+        readings.groupingSets(sets, *OBSERVATION, *POSITION, *MEASUREMENTS)
+        .count()
+        .groupBy(*OBSERVATION)
+        .agg(
+            F.sum(F.when(is_message, F.col("count"))).alias("row_count"),
+            F.count_if(is_message).alias("message_count"),
+            F.count_if(~is_message).alias("variant_count"),
+        )
+        .where(F.col("row_count") > 1)
     )
 
 
@@ -67,24 +81,44 @@ def layer_reconciliation(raw_rows: DataFrame) -> DataFrame:
     )
 
 
+def _offset_runs(raw_rows: DataFrame) -> DataFrame:
+    """Disjoint runs of stored offsets, with the offset and time of the ``first`` and ``last``.
+
+    A block of offsets without a hole is one run. Only the rows of the others are read again.
+    """
+    messages = raw_rows.withColumn("offset_block", offset_block())
+
+    def end(offset: Callable, time_at: Callable) -> Column:
+        time = time_at("kafka_timestamp", "kafka_offset")
+        return F.struct(offset("kafka_offset").alias("offset"), time.alias("time"))
+
+    ends = end(F.min, F.min_by).alias("first"), end(F.max, F.max_by).alias("last")
+    is_whole = count_messages() == F.max("kafka_offset") - F.min("kafka_offset") + 1
+    blocks = materialize(messages.groupBy(*BLOCK).agg(*ends, is_whole.alias("whole")), "blocks")
+    holed = broadcast_if_few(blocks.where("NOT whole").select(*BLOCK))
+    singles = messages.join(holed, list(BLOCK), "left_semi").groupBy(*POSITION).agg(*ends)
+    columns = ["kafka_partition", "first", "last"]
+    return blocks.where("whole").select(columns).union(singles.select(columns))
+
+
 def offset_gaps(raw_rows: DataFrame, chunk: int = OFFSET_CHUNK) -> DataFrame:
     """The ranges of offsets that the log lacks between its stored ones, per broker partition."""
-    messages = with_earlier_max(
-        distinct_messages(raw_rows, "kafka_timestamp"),
+    runs = with_earlier_max(
+        _offset_runs(raw_rows),
         "previous",
-        F.struct("kafka_offset", "kafka_timestamp"),
+        F.col("last"),
         key=["kafka_partition"],
-        order=["kafka_offset"],
-        chunk=floor_div("kafka_offset", chunk),
+        order=["first.offset"],
+        chunk=floor_div("first.offset", chunk),
     )
-    lower, higher = F.col("previous.kafka_offset"), F.col("kafka_offset")
-    return messages.where(lower + 1 < higher).select(
+    lower, higher = F.col("previous.offset"), F.col("first.offset")
+    return runs.where(lower + 1 < higher).select(
         "kafka_partition",
         (lower + 1).alias("first_missing"),
         (higher - 1).alias("last_missing"),
         (higher - lower - 1).alias("missing_count"),
-        F.col("previous.kafka_timestamp").alias("before_timestamp"),
-        F.col("kafka_timestamp").alias("after_timestamp"),
+        F.col("previous.time").alias("before_timestamp"),
+        F.col("first.time").alias("after_timestamp"),
     )
 
 
@@ -134,9 +168,10 @@ def lateness_bound_losses(
         key=["kafka_partition"],
         order=["kafka_offset"],
         chunk=floor_div("kafka_offset", chunk),
+        summarised=readings,
     )
 
-    def losses(minutes: int):
+    def losses(minutes: int) -> Column:
         is_late = micros_between("weather_time", "front") > micros(minutes * MINUTE)
         return F.struct(
             F.lit(minutes).alias("bound_minutes"),

@@ -99,7 +99,7 @@ def conditions_as_known(readings: DataFrame) -> DataFrame:
     location depend on the length of the history and not on its traffic.
     """
     known_from = F.unix_micros(ceil_time("kafka_timestamp", HOUR)).alias("known_from")
-    candidates = readings.groupBy(*LOCATION, known_from).agg(
+    candidates = readings.groupBy(known_from, *LOCATION).agg(
         F.max(F.struct("weather_time", *VERSION, *MEASUREMENTS)).alias("candidate"),
         F.max(F.unix_micros("kafka_timestamp")).alias("last_sent"),
     )

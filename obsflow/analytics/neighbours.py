@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from obsflow.analytics.selection import is_plausible
 from obsflow.functions.clock import HOUR, micros, period_number
 from obsflow.functions.columns import is_finite
-from obsflow.operators.reuse import materialize
+from obsflow.operators.reuse import materialize, with_column_once
 from obsflow.operators.spatial import link_groups, nearest_within, pairs_within
 from obsflow.weather import LOCATION, STRONG_WIND_KMH
 
-NEIGHBOUR_KM = 25
+NEIGHBOUR_KM = 25.0
 
 _A = ("latitude_a", "longitude_a")
 _B = ("latitude_b", "longitude_b")
@@ -70,15 +70,19 @@ def neighbour_temperature_check(
     hour_start = F.timestamp_micros(F.col("day_start") + F.col("hour") * micros(HOUR))
     others = F.col("others")
     difference = F.round(F.abs(F.col("avg_temperature") - F.col("neighbour_median")), 6)
-    return (
+    hours = (
         neighbourhoods.select(*_A, "day_start", F.posexplode(by_hour).alias("hour", "values"))
         .select(
             hour_start.alias("hour_start"),
             *(F.col(name).alias(renamed) for name, renamed in zip(_A, LOCATION)),
             F.col("values.own").alias("avg_temperature"),
-            F.sort_array(F.array_remove("values.others", math.nan)).alias("others"),
+            "values.others",
         )
-        .where(is_finite("avg_temperature") & (F.size(others) >= min_neighbours))
+        .where(is_finite("avg_temperature"))
+    )
+    return (
+        with_column_once(hours, "others", F.sort_array(F.array_remove(others, math.nan)))
+        .where(F.size(others) >= min_neighbours)
         .withColumns(
             {"neighbour_count": F.size(others).cast("bigint"), "neighbour_median": _median(others)}
         )

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow import schemas
-from obsflow.analytics.selection import distinct_messages
 from obsflow.functions.clock import parse_event_time
 from obsflow.functions.jsontext import (
     blank_numbers,
@@ -14,9 +13,11 @@ from obsflow.functions.jsontext import (
     tagged_type,
     untagged,
 )
+from obsflow.functions.offsets import BLOCK, count_messages, offset_block
 from obsflow.functions.zones import usable_zone
 from obsflow.operators.payloads import with_headline
 from obsflow.operators.reuse import with_column_once
+from obsflow.operators.skew import spread
 from obsflow.weather import POSITION, ZONE
 
 
@@ -26,14 +27,22 @@ def payload_schema_drift(raw_rows: DataFrame) -> DataFrame:
     ``known`` tells whether the fixed schema has a member of that name. Payloads that differ
     only in their numbers are counted together first, so few of them have to be taken apart.
     """
+    totals = [
+        F.sum("message_count").alias("message_count"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    ]
     shapes = (
-        distinct_messages(raw_rows, "kafka_timestamp", "raw_json")
-        .groupBy(blank_numbers("raw_json").alias("shape"))
+        spread(raw_rows)
+        .withColumns({"shape": blank_numbers("raw_json"), "offset_block": offset_block()})
+        .groupBy("shape", *BLOCK)
         .agg(
-            F.count("*").alias("message_count"),
+            count_messages().alias("message_count"),
             F.min("kafka_timestamp").alias("first_seen"),
             F.max("kafka_timestamp").alias("last_seen"),
         )
+        .groupBy("shape")
+        .agg(*totals)
     )
     roots = with_column_once(shapes, "root", tagged_members(tag_strings("shape")))
     current = F.get(F.filter("root", lambda member: member["key"] == tagged("current")), 0)
@@ -53,11 +62,7 @@ def payload_schema_drift(raw_rows: DataFrame) -> DataFrame:
             untagged("key").alias("member_name"),
             tagged_type(F.col("value")).alias("json_type"),
         )
-        .agg(
-            F.sum("message_count").alias("message_count"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
+        .agg(*totals)
         .withColumn(
             "known", is_among("root", schemas.PAYLOAD) | is_among("current", schemas.CURRENT)
         )

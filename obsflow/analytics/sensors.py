@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.analytics.selection import is_plausible
-from obsflow.functions.clock import HOUR, micros, micros_between
+from obsflow.functions.clock import HOUR
 from obsflow.functions.columns import is_finite, let
 from obsflow.operators.reuse import materialize, with_column_once
 from obsflow.operators.series import CHUNK_SPAN, collapse_runs, with_adjacent
@@ -60,10 +60,10 @@ def stuck_sensor_runs(
     values = ["temperature_2m", "relative_humidity_2m", "wind_speed_10m"]
     counted = observations.withColumn("observation_count", F.lit(1))
     totals = {"observation_count": F.sum}
-    runs = collapse_runs(counted, LOCATION, "weather_time", values, max_gap, totals, span)
-    return runs.where(micros_between("start_time", "end_time") >= micros(min_duration)).select(
-        *LOCATION, "start_time", "end_time", *values, "observation_count"
+    runs = collapse_runs(
+        counted, LOCATION, "weather_time", values, max_gap, totals, span, min_duration
     )
+    return runs.select(*LOCATION, "start_time", "end_time", *values, "observation_count")
 
 
 def _is_normal(value: Column, mean: Column, deviation: Column, sigmas: float) -> Column:

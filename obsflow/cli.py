@@ -6,8 +6,8 @@ import logging
 import os
 import signal
 from collections.abc import Callable, Sequence
-from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from zoneinfo import available_timezones
 
 from pyspark.sql import SparkSession
 
@@ -15,16 +15,16 @@ from obsflow import schemas
 from obsflow.plans import bronze, export, gold, ingest, silver
 from obsflow.plans.audit import audit_layers
 from obsflow.plans.fetch import WeatherService, fetch_observations
-from obsflow.plans.layers import PERIODS, Lake, Layout
+from obsflow.plans.layers import PERIODS, Lake, lake_settings
 from obsflow.plans.refresh import refresh_layers, topic_to_silver
 from obsflow.plans.views import VIEWS, start_view
-from obsflow.queries.catalog import all_queries
+from obsflow.queries.catalog import all_queries, settings_of
 from obsflow.session import build_session
 from obsflow.sources.files import read_parquet
 from obsflow.sources.jdbc import Database, JdbcServingTable
 from obsflow.sources.topics import KafkaTopic
 from obsflow.streaming.runner import CONTINUOUS, RUN_MODES, StreamJob, check_run_mode
-from obsflow.weather import WEATHER
+from obsflow.weather import ZONE
 
 Arguments = argparse.Namespace
 
@@ -34,15 +34,21 @@ _SHOWN_ROWS = 100
 def _lake(spark: SparkSession, args: Arguments) -> Lake:
     servers, database = getattr(args, "kafka_servers", None), getattr(args, "database", None)
     max_messages = getattr(args, "max_batch_messages", None)
-    return Lake(
+    feed, layout = lake_settings(
+        spark, args.lake, zone=args.zone, period=args.partition_by, table_format=args.table_format
+    )
+    lake = Lake(
         spark,
         args.lake,
-        feed=replace(WEATHER, zone=args.zone),
-        layout=Layout(args.partition_by, args.table_format),
+        feed,
+        layout,
         topic=KafkaTopic(spark, servers, max_batch_messages=max_messages) if servers else None,
         serving=JdbcServingTable(spark, database) if database else None,
         max_batch_files=args.max_batch_files,
     )
+    if args.command != "audit":
+        lake.record_settings()
+    return lake
 
 
 def _supervise(*jobs: StreamJob) -> None:
@@ -63,7 +69,7 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     lake = _lake(spark, args)
     checkpoint = lake.checkpoint("ingest")
     with ingest.start_ingest(
-        lake.responses, lake.topic, lake.failures, checkpoint, args.mode
+        lake.responses, lake.topic, lake.failures, checkpoint, args.mode, args.interval
     ) as job:
         _supervise(job)
 
@@ -71,7 +77,8 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 def _bronze(spark: SparkSession, args: Arguments) -> None:
     """Append the topic's messages to the raw log."""
     lake = _lake(spark, args)
-    with bronze.start_bronze(lake.topic, lake.bronze, lake.checkpoint("bronze"), args.mode) as job:
+    checkpoint = lake.checkpoint("bronze")
+    with bronze.start_bronze(lake.topic, lake.bronze, checkpoint, args.mode, args.interval) as job:
         _supervise(job)
 
 
@@ -80,14 +87,14 @@ def _silver(spark: SparkSession, args: Arguments) -> None:
     lake = _lake(spark, args)
     checkpoint = args.checkpoint or lake.checkpoint("silver")
     with silver.start_silver(
-        lake.bronze, lake.silver, checkpoint, args.mode, lake.feed, args.strict
+        lake.bronze, lake.silver, checkpoint, args.mode, lake.feed, args.strict, args.interval
     ) as job:
         _supervise(job)
 
 
 def _follow(spark: SparkSession, args: Arguments) -> None:
     """Run the bronze and silver streams side by side until stopped."""
-    with topic_to_silver(_lake(spark, args)) as jobs:
+    with topic_to_silver(_lake(spark, args), args.interval) as jobs:
         _supervise(*jobs)
 
 
@@ -100,7 +107,7 @@ def _gold(spark: SparkSession, args: Arguments) -> None:
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Copy all of gold to the serving table."""
     lake = _lake(spark, args)
-    export.export_gold(lake.gold.read(), lake.serving, args.zone)
+    export.export_gold(lake.gold.read(), lake.serving, lake.feed.zone)
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
@@ -111,7 +118,7 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
 def _view(spark: SparkSession, args: Arguments) -> None:
     """Keep a streaming view of the lake current, and show it when the stream ends."""
     settings = {"sites": read_parquet(spark, schemas.SITES, args.sites)} if args.sites else {}
-    view, job = start_view(_lake(spark, args), args.name, args.mode, **settings)
+    view, job = start_view(_lake(spark, args), args.name, args.mode, args.interval, **settings)
     with job:
         _supervise(job)
     view.read().show(_SHOWN_ROWS, truncate=False)
@@ -163,12 +170,12 @@ def _load_exports(spark: SparkSession, args: Arguments) -> None:
 def _republish(spark: SparkSession, args: Arguments) -> None:
     """Publish all of silver to the topic."""
     lake = _lake(spark, args)
-    ingest.republish_observations(lake.silver.read(), lake.topic, args.zone)
+    ingest.republish_observations(lake.silver.read(), lake.topic, lake.feed.zone)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a query on a lake or a dataset, and show or store its result."""
-    result = all_queries()[args.name](spark, args.data)
+    result = all_queries()[args.name](spark, args.data, **args.settings)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -180,6 +187,36 @@ def _instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
+def _flag(text: str) -> bool:
+    if text.lower() not in ("true", "false"):
+        raise ValueError(f"Expected true or false, not {text!r}")
+    return text.lower() == "true"
+
+
+def _query_settings(name: str, assignments: Sequence[str]) -> dict[str, object]:
+    """Each ``NAME=VALUE`` as an argument of the query, with the type of that one's default."""
+    defaults, settings = settings_of(all_queries()[name]), {}
+    for assignment in assignments:
+        setting, _, text = assignment.partition("=")
+        if setting not in defaults:
+            raise ValueError(f"{name} takes {', '.join(defaults) or 'no settings'}, not {setting}")
+        kind = type(defaults[setting])
+        settings[setting] = {datetime: _instant, bool: _flag}.get(kind, kind)(text)
+    return settings
+
+
+def _query_listing() -> str:
+    lines = []
+    for name, query in all_queries().items():
+        settings = (f" [{setting}={default}]" for setting, default in settings_of(query).items())
+        lines += [name + "".join(settings), f"    {inspect.getdoc(query)}"]
+    return "\n".join(lines)
+
+
 def _option(*names: str, **settings) -> argparse.ArgumentParser:
     holder = argparse.ArgumentParser(add_help=False)
     holder.add_argument(*names, **settings)
@@ -194,13 +231,10 @@ def _mode(variable: str) -> argparse.ArgumentParser:
 
 def _lake_options() -> argparse.ArgumentParser:
     lake = _option("--lake", required=True, help="the folder that holds all layers")
-    lake.add_argument("--zone", default=WEATHER.zone, help="the feed's time zone")
-    lake.add_argument(
-        "--partition-by", choices=PERIODS, default=Layout.period, help="of silver and gold"
-    )
-    lake.add_argument(
-        "--table-format", default=Layout.table_format, help="of silver and gold, such as delta"
-    )
+    fixed = lake.add_argument_group("settings of a new lake, which it then keeps")
+    fixed.add_argument("--zone", help=f"the feed's time zone (default: {ZONE})")
+    fixed.add_argument("--partition-by", choices=PERIODS, help="of tables (default: day)")
+    fixed.add_argument("--table-format", help="of tables, such as delta (default: parquet)")
     lake.add_argument("--max-batch-files", type=int, help="raw log files per micro-batch")
     return lake
 
@@ -233,6 +267,9 @@ def _parser() -> argparse.ArgumentParser:
     run_time = _option(
         "--run-time", type=_instant, default=datetime.now(UTC), help="ISO time (default: now)"
     )
+    pace = _option(
+        "--interval", type=_seconds, default="10", help="least seconds per batch (default: 10)"
+    )
     replay = _option(
         "--checkpoint",
         default=os.environ.get("SILVER_CHECKPOINT_PATH"),
@@ -249,17 +286,19 @@ def _parser() -> argparse.ArgumentParser:
     query = _option("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="the folder of the lake or dataset")
     query.add_argument("--output", help="a new folder for the result as Parquet")
-    listing = "\n".join(f"{name}\n    {inspect.getdoc(run)}" for name, run in all_queries().items())
+    query.add_argument(
+        "--set", dest="settings", action="append", metavar="NAME=VALUE", help="a query's setting"
+    )
 
     command("fetch", _fetch, lake, service, run_time)
-    command("ingest", _ingest, lake, kafka, _mode("INGEST_RUN_MODE"))
-    command("bronze", _bronze, lake, kafka, _mode("BRONZE_RUN_MODE"))
-    command("silver", _silver, lake, replay, _mode("SILVER_RUN_MODE"))
+    command("ingest", _ingest, lake, kafka, pace, _mode("INGEST_RUN_MODE"))
+    command("bronze", _bronze, lake, kafka, pace, _mode("BRONZE_RUN_MODE"))
+    command("silver", _silver, lake, replay, pace, _mode("SILVER_RUN_MODE"))
     command("gold", _gold, lake, run_time)
     command("export", _export, lake, database)
     command("refresh", _refresh, lake, kafka, database, run_time)
-    command("follow", _follow, lake, kafka)
-    command("view", _view, view, lake, kafka, _mode("VIEW_RUN_MODE"))
+    command("follow", _follow, lake, kafka, pace)
+    command("view", _view, view, lake, kafka, pace, _mode("VIEW_RUN_MODE"))
     command("audit", _audit, lake)
     command("catch-up", _catch_up, lake, kafka)
     command("compact", _compact, lake, _option("--output", required=True, help="the new log"))
@@ -268,9 +307,8 @@ def _parser() -> argparse.ArgumentParser:
     command("rebuild-gold", _rebuild_gold, lake, run_time)
     command("load-exports", _load_exports, lake, database, backlog)
     command("republish", _republish, lake, kafka)
-    command(
-        "query", _query, query, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter
-    )
+    as_written = argparse.RawDescriptionHelpFormatter
+    command("query", _query, query, epilog=_query_listing(), formatter_class=as_written)
     return parser
 
 
@@ -278,6 +316,10 @@ def _check_settings(args: Arguments) -> None:
     check_run_mode(getattr(args, "mode", CONTINUOUS))
     if getattr(args, "database", False):
         args.database = Database.from_environment()
+    if getattr(args, "zone", None) and args.zone not in available_timezones():
+        raise ValueError(f"Unknown time zone: {args.zone}")
+    if args.command == "query":
+        args.settings = _query_settings(args.name, args.settings or [])
     if args.command == "view" and bool(args.sites) != (args.name == "site-api-health"):
         raise ValueError("site-api-health needs --sites, and no other view takes it")
 

@@ -21,7 +21,10 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
     Spark keeps only each task's best row per key before it shuffles, so a key that holds
     much of the input costs no more to move than any other.
     """
-    newest_first = Window.partitionBy(*key).orderBy(*map(F.desc, version))
+    # Rows arrive roughly in time order, so a sort that begins with a time has the least to do.
+    types = dict(rows.dtypes)
+    time_first = sorted(key, key=lambda name: not types[name].startswith("timestamp"))
+    newest_first = Window.partitionBy(*time_first).orderBy(*map(F.desc, version))
     ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 

@@ -1,5 +1,9 @@
 """Between JSON payloads and flat observations. Each operator serves batches and streams."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +16,7 @@ from obsflow.functions.jsontext import (
     encode_json,
     is_json,
     parse_marked,
+    parse_object,
     string_value,
 )
 from obsflow.operators.quality import filter_valid
@@ -22,8 +27,9 @@ from obsflow.weather import MEASUREMENTS, WEATHER, ZONE
 _HEADLINE = {
     **schemas.LOCATION,
     "timezone": "string",
-    "current": "struct<time variant, temperature_2m double>",
+    "current": f"struct<time variant, {schemas.ddl(schemas.MEASUREMENTS)}>",
 }
+_NAMES = {"current": "map<string,string>"}
 
 
 def decode_envelope(messages: DataFrame) -> DataFrame:
@@ -68,7 +74,7 @@ def clean_observations(raw_log: DataFrame, feed: Feed = WEATHER, strict: bool =
 
 
 def with_headline(rows: DataFrame, text: ColumnOrName) -> DataFrame:
-    """Add where and when a payload says it is from, and its temperature, without judging them.
+    """Add where and when a payload says it is from, and its measurements, without judging them.
 
     ``time_text`` is the time as sent, or null unless that is a JSON string.
     """
@@ -78,10 +84,20 @@ def with_headline(rows: DataFrame, text: ColumnOrName) -> DataFrame:
         "payload.longitude",
         "payload.timezone",
         string_value(F.col("payload.current.time")).alias("time_text"),
-        "payload.current.temperature_2m",
+        *(f"payload.current.{name}" for name in MEASUREMENTS),
     )
 
 
+def names_measurements(text: ColumnOrName, names: Sequence[str] = MEASUREMENTS) -> Column:
+    """Whether ``current`` names these measurements, for rows that have them as columns.
+
+    A value proves its name, so ``text`` is parsed again only where one of them is null.
+    """
+    has_values = reduce(and_, map(F.isnotnull, names))
+    missing = F.array_except(F.lit(list(names)), F.map_keys(parse_object(text, _NAMES)["current"]))
+    return has_values | F.array_size(missing).eqNullSafe(0)
+
+
 def validate_payload_shape(rows: DataFrame, text: ColumnOrName) -> DataFrame:
     """Add ``shape_ok``, ``problem`` and ``missing_names``.
 
@@ -95,7 +111,7 @@ def validate_payload_shape(rows: DataFrame, text: ColumnOrName) -> DataFrame:
         .when(current.isNull(), "no_current")
         .when(F.col("missing_names").isNotNull(), "missing_names")
     )
-    parsed = parse_json_payload(rows, text, {"current": "map<string,string>"})
+    parsed = parse_json_payload(rows, text, _NAMES)
     named = parsed.withColumn("missing_names", F.nullif(missing, F.lit("")))
     return with_column_once(named, "problem", problem).select(
         *rows.columns, F.isnull("problem").alias("shape_ok"), "problem", "missing_names"

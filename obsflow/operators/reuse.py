@@ -10,6 +10,9 @@ from obsflow.sources.files import scratch_folder
 
 KEY_HASH = "_key_hash"
 
+# This many rows of a few numbers each take some tens of megabytes as a broadcast.
+MAX_BROADCAST_KEYS = 500_000
+
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly expression that later filters will test.
@@ -42,10 +45,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def lookup_table(rows: DataFrame, max_broadcast_rows: int = 100_000) -> DataFrame:
-    """Narrow ``rows``, computed once and broadcast if a count shows that they are few."""
-    stored = materialize(rows, "lookup")
-    return F.broadcast(stored) if stored.count() <= max_broadcast_rows else stored
+def broadcast_if_few(rows: DataFrame, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Narrow stored ``rows``, to be broadcast if a count shows that they are few."""
+    return F.broadcast(rows) if rows.count() <= limit else rows
+
+
+def lookup_table(rows: DataFrame, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Narrow ``rows``, computed once and broadcast if they are few."""
+    return broadcast_if_few(materialize(rows, "lookup"), limit)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

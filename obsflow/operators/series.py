@@ -48,16 +48,19 @@ def with_earlier_max(
     key: Sequence[str],
     order: Sequence[str],
     chunk: Column,
+    summarised: DataFrame | None = None,
 ) -> DataFrame:
     """Add the greatest ``value`` among the key's earlier rows, or null for its first row.
 
     ``chunk`` must never fall as ``order`` rises. A struct that begins with the ordering
-    columns makes this a ``lag``.
+    columns makes this a ``lag``. Each chunk's greatest value is taken from ``summarised``, if
+    there are rows that give the same values more cheaply than ``rows`` do.
     """
     chunked = with_chunk(rows, chunk)
     earlier_chunks = before(Window.partitionBy(*key).orderBy(CHUNK))
     carried = (
-        chunked.groupBy(*key, CHUNK)
+        (chunked if summarised is None else with_chunk(summarised, chunk))
+        .groupBy(*key, CHUNK)
         .agg(F.max(value).alias("_chunk_max"))
         .select(*key, CHUNK, F.max("_chunk_max").over(earlier_chunks).alias("_carried"))
     )
@@ -139,23 +142,34 @@ def collapse_runs(
     max_gap: timedelta,
     totals: Totals,
     span: timedelta = CHUNK_SPAN,
+    min_duration: timedelta = timedelta(0),
 ) -> DataFrame:
     """One row per maximal run of rows that agree in ``same`` and are at most ``max_gap`` apart.
 
-    Returns the key, ``same``, ``start_time``, ``end_time`` and the totals. Runs are found
-    within chunks; only a chunk's first and last run can go on in another.
+    Returns the key, ``same``, ``start_time``, ``end_time`` and the totals of the runs that last
+    ``min_duration``. Runs are found within chunks. Only a chunk's first and last run can go on
+    in another, so only those meet the rest of their series.
     """
     piece = [KEY_HASH, *key, CHUNK]
     in_order = Window.partitionBy(*piece).orderBy("start_time")
     first, last = (step("start_time").over(in_order).isNull() for step in (F.lag, F.lead))
+    at_edge = F.col("_at_edge")
+    lasts = micros_between("start_time", "end_time") >= micros(min_duration)
     instants = (
         shuffle_once(rows.withColumn(CHUNK, period_number(time, span)), [*key, CHUNK])
         .withColumns({"start_time": F.col(time), "end_time": F.col(time)})
         .withColumn("_at_edge", first | last)
     )
-    runs = join_spans(instants, piece, max_gap, {**totals, "_at_edge": F.max}, same)
-    stitched = join_spans(runs.where("_at_edge"), key, max_gap, totals, same, different=[CHUNK])
-    return runs.where("NOT _at_edge").select(*stitched.columns).union(stitched)
+    runs = (
+        join_spans(instants, piece, max_gap, {**totals, "_at_edge": F.max}, same)
+        .where(at_edge | lasts)
+        .withColumn("_inside", F.when(~at_edge, F.col(CHUNK)))
+    )
+    scope = [*key, "_inside"]
+    stitched = join_spans(
+        shuffle_once(runs, scope), [KEY_HASH, *scope], max_gap, totals, same, different=[CHUNK]
+    )
+    return stitched.where(lasts).drop(KEY_HASH, "_inside")
 
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:

@@ -27,7 +27,8 @@ def spread(rows: DataFrame) -> DataFrame:
     size = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _TASK_BYTES)
-    if tasks > 1 and size <= cores * _SPLIT_BYTES and 2 * len(rows.inputFiles()) < tasks:
+    # The size is tested first, as the files of a large input are too many to name.
+    if tasks > 1 and 2 * size < tasks * _SPLIT_BYTES and 2 * len(rows.inputFiles()) < tasks:
         return rows.repartition(tasks)
     return rows
 

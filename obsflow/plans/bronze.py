@@ -1,5 +1,7 @@
 """From the topic to the raw log, and the upkeep of that log."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,19 +12,24 @@ from obsflow.operators.reuse import lookup_table
 from obsflow.sources.logs import AppendLog
 from obsflow.sources.tables import KeyedTable, Partitioning
 from obsflow.sources.topics import Topic
-from obsflow.streaming.runner import CONTINUOUS, StreamJob, check_run_mode, run_stream
+from obsflow.streaming.runner import AT_ONCE, CONTINUOUS, StreamJob, check_run_mode, run_stream
 from obsflow.weather import POSITION
 
 
 def start_bronze(
-    topic: Topic, bronze: AppendLog, checkpoint: str, mode: str = CONTINUOUS
+    topic: Topic,
+    bronze: AppendLog,
+    checkpoint: str,
+    mode: str = CONTINUOUS,
+    interval: timedelta = AT_ONCE,
 ) -> StreamJob:
     """Append every message of the topic to the raw log, unparsed and exactly once.
 
     Each batch becomes a segment named after it, so a batch repeated after a crash adds nothing.
     """
     check_run_mode(mode)
-    return run_stream(decode_envelope(topic.read_stream()), bronze.append, checkpoint, mode)
+    messages = decode_envelope(topic.read_stream())
+    return run_stream(messages, bronze.append, checkpoint, mode, interval)
 
 
 def last_offsets(messages: DataFrame) -> DataFrame:

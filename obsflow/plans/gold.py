@@ -4,13 +4,14 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from obsflow.feed import Feed
 from obsflow.functions.compare import has_changed, is_newer_version
 from obsflow.operators.checks import as_text, ordered_preview
 from obsflow.operators.merge import latest_per_key
 from obsflow.operators.payloads import flatten_observations
-from obsflow.operators.reuse import cached
+from obsflow.operators.reuse import MAX_BROADCAST_KEYS, cached
 from obsflow.operators.rollup import hourly_metrics, stamp_updated_at, summarise_feed, with_hour
 from obsflow.sources.tables import KeyedTable, MergeResult
 from obsflow.streaming.changes import for_changed_partitions
@@ -89,7 +90,9 @@ def apply_late_data(
     """
     with cached(latest_per_key(observations, feed.key, feed.version)) as newest:
         merged = silver.merge(newest, is_newer_version(feed.version))
-        hours = with_hour(newest, feed).select(*feed.hourly_key).distinct()
+        hours = with_hour(newest, feed).select(*feed.hourly_key)
+        # Spark applies a broadcast semi-join before it aggregates, so other hours are not shuffled.
+        hours = F.broadcast(hours) if merged.offered <= MAX_BROADCAST_KEYS else hours.distinct()
         metrics = hourly_metrics(silver.read_partitions(merged.partitions), feed)
         touched = metrics.join(hours, list(feed.hourly_key), "left_semi")
         return _merge_metrics(touched, gold, run_time, feed)

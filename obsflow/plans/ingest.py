@@ -1,6 +1,7 @@
 """From fetched responses to the topic."""
 
 import logging
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from obsflow.operators.reuse import cached, materialize
 from obsflow.operators.skew import spread
 from obsflow.sources.logs import AppendLog
 from obsflow.sources.topics import Topic
-from obsflow.streaming.runner import CONTINUOUS, StreamJob, run_stream
+from obsflow.streaming.runner import AT_ONCE, CONTINUOUS, StreamJob, run_stream
 from obsflow.weather import ZONE
 
 logger = logging.getLogger(__name__)
@@ -89,7 +90,12 @@ def publish_responses(
 
 
 def start_ingest(
-    responses: AppendLog, topic: Topic, failures: AppendLog, checkpoint: str, mode: str = CONTINUOUS
+    responses: AppendLog,
+    topic: Topic,
+    failures: AppendLog,
+    checkpoint: str,
+    mode: str = CONTINUOUS,
+    interval: timedelta = AT_ONCE,
 ) -> StreamJob:
     """Publish the responses that reach the log, each batch of them once."""
     return run_stream(
@@ -97,6 +103,7 @@ def start_ingest(
         lambda batch, name: publish_responses(batch, topic, failures, name),
         checkpoint,
         mode,
+        interval,
     )
 
 

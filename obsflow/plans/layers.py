@@ -1,13 +1,16 @@
 """The stored layers of the feed, and where a deployment keeps them."""
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
 from obsflow import schemas
 from obsflow.feed import Feed
-from obsflow.sources.files import list_names, scratch_folder
+from obsflow.functions.clock import DAY, HOUR
+from obsflow.sources import files
 from obsflow.sources.logs import AppendLog
 from obsflow.sources.serving import FolderServingTable, ServingTable
 from obsflow.sources.tables import DELTA_LOG, HOUR_FOLDER, FormatTable, KeyedTable, by_day, by_hour
@@ -16,10 +19,13 @@ from obsflow.weather import POSITION, WEATHER
 
 PERIODS = {"day": by_day, "hour": by_hour}
 
+_SETTINGS_FILE = "settings.json"
+_LAKE_ENTRIES = {_SETTINGS_FILE, "responses", "topic", "bronze", "silver", "gold"}
+
 
 @dataclass(frozen=True)
 class Layout:
-    """How silver and gold are stored. It is fixed for the life of a table.
+    """How silver, gold and the views are stored. It is fixed for the life of a table.
 
     Attributes:
         period: ``day`` or ``hour``, on the feed's clock. A merge rewrites the periods in which
@@ -34,6 +40,11 @@ class Layout:
         if self.period not in PERIODS:
             raise ValueError(f"The period must be {' or '.join(PERIODS)}, not {self.period!r}")
 
+    @property
+    def span(self) -> timedelta:
+        """The usual length of a period."""
+        return HOUR if self.period == "hour" else DAY
+
     def table(
         self,
         spark: SparkSession,
@@ -74,6 +85,32 @@ def quarantine_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schemas.QUARANTINE, POSITION, by_day("kafka_timestamp"))
 
 
+def _stored_settings(spark: SparkSession, root: str) -> dict[str, str]:
+    """The settings that the lake has recorded, or else those that its tables show."""
+    if files.exists(spark, f"{root}/{_SETTINGS_FILE}"):
+        return json.loads(files.read_text(spark, f"{root}/{_SETTINGS_FILE}"))
+    names = files.list_names(spark, f"{root}/silver") or files.list_names(spark, f"{root}/gold")
+    shown = {}
+    if any(name.startswith(f"{HOUR_FOLDER}=") for name in names):
+        shown["period"] = "hour"
+    if DELTA_LOG in names:
+        shown["table_format"] = "delta"
+    return shown
+
+
+def lake_settings(spark: SparkSession, root: str, **chosen: str | None) -> tuple[Feed, Layout]:
+    """The feed and layout of the lake at ``root``.
+
+    A new lake gets the chosen ``zone``, ``period`` and ``table_format``. An existing one keeps
+    its own and refuses others, as they decide which partition a stored row is looked for in.
+    """
+    settings = _stored_settings(spark, root)
+    for name, value in chosen.items():
+        if value and settings.setdefault(name, value) != value:
+            raise ValueError(f"The {name} of the lake at {root} is {settings[name]}, not {value}")
+    return replace(WEATHER, zone=settings.pop("zone", WEATHER.zone)), Layout(**settings)
+
+
 class Lake:
     """All layers under one root folder. Nothing is created until a job writes to it.
 
@@ -95,6 +132,7 @@ class Lake:
         self.spark = spark
         self.root = root
         self.feed = feed
+        self.layout = layout
         self.responses = AppendLog(spark, f"{root}/responses", schemas.RESPONSES)
         self.failures = AppendLog(spark, f"{root}/failed_responses", schemas.FAILED_RESPONSES)
         self.topic = topic or FolderTopic(spark, f"{root}/topic")
@@ -106,13 +144,17 @@ class Lake:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Lake | None":
-        """The lake at ``root`` in the layout that its tables have, or None if there is no lake."""
-        if not {"responses", "topic", "bronze", "silver", "gold"} & set(list_names(spark, root)):
+        """The lake at ``root`` with the zone and layout that it has, or None if there is none."""
+        if _LAKE_ENTRIES.isdisjoint(files.list_names(spark, root)):
             return None
-        names = list_names(spark, f"{root}/silver") or list_names(spark, f"{root}/gold")
-        period = "hour" if any(name.startswith(f"{HOUR_FOLDER}=") for name in names) else "day"
-        table_format = "delta" if DELTA_LOG in names else "parquet"
-        return cls(spark, root, layout=Layout(period, table_format))
+        return cls(spark, root, *lake_settings(spark, root))
+
+    def record_settings(self) -> None:
+        """Store the zone and layout, unless that was done before, so later runs need not say."""
+        path = f"{self.root}/{_SETTINGS_FILE}"
+        if not files.exists(self.spark, path):
+            settings = {"zone": self.feed.zone, **asdict(self.layout)}
+            files.publish_text(self.spark, path, json.dumps(settings, indent=2))
 
     def checkpoint(self, stream: str) -> str:
         """The checkpoint folder of the named stream."""
@@ -121,4 +163,4 @@ class Lake:
 
 def scratch_lake(spark: SparkSession) -> Lake:
     """Empty layers in the shared scratch space, which last until the application ends."""
-    return Lake(spark, scratch_folder(spark, "lake"))
+    return Lake(spark, files.scratch_folder(spark, "lake"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from obsflow.plans.bronze import start_bronze
 from obsflow.plans.export import export_changes
@@ -10,7 +10,7 @@ from obsflow.plans.gold import update_gold
 from obsflow.plans.ingest import start_ingest
 from obsflow.plans.layers import Lake
 from obsflow.plans.silver import start_silver
-from obsflow.streaming.runner import AVAILABLE_NOW, CONTINUOUS, StreamJob
+from obsflow.streaming.runner import AT_ONCE, AVAILABLE_NOW, StreamJob
 
 
 def refresh_layers(lake: Lake, run_time: datetime | None = None) -> int:
@@ -31,11 +31,15 @@ def refresh_layers(lake: Lake, run_time: datetime | None = None) -> int:
 
 
 @contextmanager
-def topic_to_silver(lake: Lake) -> Iterator[tuple[StreamJob, StreamJob]]:
+def topic_to_silver(
+    lake: Lake, interval: timedelta = AT_ONCE
+) -> Iterator[tuple[StreamJob, StreamJob]]:
     """Keep the bronze and the silver stream running side by side until the block ends."""
     checkpoint = lake.checkpoint
     with (
-        start_bronze(lake.topic, lake.bronze, checkpoint("bronze"), CONTINUOUS) as bronze,
-        start_silver(lake.bronze, lake.silver, checkpoint("silver"), feed=lake.feed) as silver,
+        start_bronze(lake.topic, lake.bronze, checkpoint("bronze"), interval=interval) as bronze,
+        start_silver(
+            lake.bronze, lake.silver, checkpoint("silver"), feed=lake.feed, interval=interval
+        ) as silver,
     ):
         yield bronze, silver

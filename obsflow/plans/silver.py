@@ -1,6 +1,7 @@
 """From the raw log to the table of observations."""
 
 import logging
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from obsflow.operators.payloads import clean_observations, flatten_observations
 from obsflow.operators.quality import broken_rules, is_valid
 from obsflow.sources.logs import AppendLog
 from obsflow.sources.tables import KeyedTable, MergeResult
-from obsflow.streaming.runner import CONTINUOUS, StreamJob, check_run_mode, run_stream
+from obsflow.streaming.runner import AT_ONCE, CONTINUOUS, StreamJob, check_run_mode, run_stream
 from obsflow.weather import WEATHER
 
 logger = logging.getLogger(__name__)
@@ -40,6 +41,7 @@ def start_silver(
     mode: str = CONTINUOUS,
     feed: Feed = WEATHER,
     strict: bool = False,
+    interval: timedelta = AT_ONCE,
 ) -> StreamJob:
     """Follow the raw log and upsert its valid messages. No message is too late.
 
@@ -51,7 +53,7 @@ def start_silver(
     def upsert_batch(raw_rows: DataFrame, _name: str) -> None:
         upsert_observations(clean_observations(raw_rows, feed, strict), silver, feed)
 
-    return run_stream(bronze.read_stream(), upsert_batch, checkpoint, mode)
+    return run_stream(bronze.read_stream(), upsert_batch, checkpoint, mode, interval)
 
 
 def rejected_messages(raw_rows: DataFrame, feed: Feed = WEATHER) -> DataFrame:

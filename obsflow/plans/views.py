@@ -1,13 +1,14 @@
 """The streaming views of a lake, each fed by the layers that it watches."""
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
 from obsflow.operators.payloads import clean_observations
 from obsflow.plans.layers import Lake
 from obsflow.streaming import monitors, observations
-from obsflow.streaming.runner import CONTINUOUS, StreamJob
+from obsflow.streaming.runner import AT_ONCE, CONTINUOUS, StreamJob
 from obsflow.streaming.view import StreamView
 
 
@@ -37,9 +38,11 @@ VIEWS: dict[str, tuple[type[StreamView], list[Callable[[Lake], DataFrame]]]] = {
 
 
 def start_view(
-    lake: Lake, name: str, mode: str = CONTINUOUS, **settings
+    lake: Lake, name: str, mode: str = CONTINUOUS, interval: timedelta = AT_ONCE, **settings
 ) -> tuple[StreamView, StreamJob]:
     """Keep the named view current in the lake's ``views`` folder; ``settings`` go to the view."""
     view_class, inputs = VIEWS[name]
-    view = view_class(lake.spark, f"{lake.root}/views/{name}", **settings)
-    return view, view.start(*(stream_of(lake) for stream_of in inputs), mode=mode)
+    path = f"{lake.root}/views/{name}"
+    view = view_class(lake.spark, path, feed=lake.feed, layout=lake.layout, **settings)
+    streams = (stream_of(lake) for stream_of in inputs)
+    return view, view.start(*streams, mode=mode, interval=interval)

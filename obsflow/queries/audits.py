@@ -7,7 +7,7 @@ from obsflow.operators import checks
 from obsflow.plans.audit import audit_layers
 from obsflow.queries import sql_parts as sql
 from obsflow.queries.datasets import load
-from obsflow.weather import WEATHER
+from obsflow.weather import WEATHER, ZONE
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,9 +159,11 @@ FROM members GROUP BY ALL
 """
 
 
-def event_time_audit(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def event_time_audit(
+    spark: SparkSession, data_dir: str, zone: str = ZONE, strict: bool = False
+) -> DataFrame:
     """The messages whose time is unreadable, or is misread because their own zone is ignored."""
-    return payload_audit.event_time_audit(load(spark, data_dir, "bronze_log"), strict=strict)
+    return payload_audit.event_time_audit(load(spark, data_dir, "bronze_log"), zone, strict)
 
 
 EVENT_TIME_AUDIT_SQL = f"""

@@ -38,6 +38,12 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def settings_of(query: Query) -> dict[str, object]:
+    """The query's optional arguments with their defaults."""
+    _spark, _data_dir, *optional = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in optional}
+
+
 def equivalent_sql(query: Query) -> str | None:
     """The DuckDB statement of the query's result, if it has one."""
     return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow import schemas
-from obsflow.functions.jsontext import parse_object
 from obsflow.operators import payloads
 from obsflow.plans import ingest
 from obsflow.plans.layers import scratch_lake
@@ -119,11 +118,10 @@ def republish_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all of silver as payloads, and return the messages with their parsed values."""
     topic = scratch_lake(spark).topic
     ingest.republish_observations(load(spark, data_dir, "silver_stored"), topic)
-    current = parse_object("raw_json", {"current": "map<string,string>"})["current"]
     return payloads.flatten_observations(payloads.decode_envelope(topic.read())).select(
         *schemas.PLACE,
         "weather_time",
         *MEASUREMENTS,
-        F.map_contains_key(current, "weather_code").alias("has_code_member"),
+        payloads.names_measurements("raw_json", ["weather_code"]).alias("has_code_member"),
         F.col("raw_json").alias("message_json"),
     )

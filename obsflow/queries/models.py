@@ -8,21 +8,25 @@ from obsflow.analytics.selection import newest_versions
 from obsflow.models import clusters, conditions, fits, forecast, outliers
 from obsflow.queries import sql_parts as sql
 from obsflow.queries.datasets import load
-from obsflow.weather import OBSERVATION
+from obsflow.weather import OBSERVATION, ZONE
 
-# Where training ends and the backtest begins.
+# Where training ends and the backtest begins, unless the caller says otherwise.
 FORECAST_SPLIT = datetime(2026, 10, 25, tzinfo=UTC)
 RAIN_SPLIT = datetime(2026, 10, 31, tzinfo=UTC)
 
 
-def forecast_next_hour_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_next_hour_temperature(
+    spark: SparkSession, data_dir: str, train_before: datetime = FORECAST_SPLIT
+) -> DataFrame:
     """Learn from early gold to forecast temperature an hour ahead, and backtest on the rest."""
-    return forecast.backtest_forecast(load(spark, data_dir, "gold_stored"), FORECAST_SPLIT)
+    return forecast.backtest_forecast(load(spark, data_dir, "gold_stored"), train_before)
 
 
-def rain_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def rain_next_hour(
+    spark: SparkSession, data_dir: str, train_before: datetime = RAIN_SPLIT
+) -> DataFrame:
     """Learn from early silver the chance of precipitation in an hour, and apply it to the rest."""
-    return conditions.rain_next_hour(load(spark, data_dir, "silver_stored"), RAIN_SPLIT)
+    return conditions.rain_next_hour(load(spark, data_dir, "silver_stored"), train_before)
 
 
 def impute_weather_code(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +36,9 @@ def impute_weather_code(spark: SparkSession, data_dir: str) -> DataFrame:
     return conditions.impute_weather_code(silver, readings.join(silver, list(OBSERVATION), "anti"))
 
 
-def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold's locations in five clusters of similar temperature, humidity and wind."""
-    return clusters.climate_clusters(load(spark, data_dir, "gold_stored"))
+def climate_clusters(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """Gold's locations in clusters of similar temperature, humidity and wind."""
+    return clusters.climate_clusters(load(spark, data_dir, "gold_stored"), count)
 
 
 def unusual_observation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +72,9 @@ FROM terms JOIN fitted USING ({sql.LOCATION}) GROUP BY ALL
 """
 
 
-def elevation_lapse_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def elevation_lapse_model(spark: SparkSession, data_dir: str, zone: str = ZONE) -> DataFrame:
     """Per day and one-degree cell, how silver's temperature changes with elevation."""
-    return fits.elevation_lapse_model(load(spark, data_dir, "silver_stored"))
+    return fits.elevation_lapse_model(load(spark, data_dir, "silver_stored"), zone=zone)
 
 
 ELEVATION_LAPSE_MODEL_SQL = f"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from obsflow.analytics import neighbours
+from obsflow.analytics.neighbours import NEIGHBOUR_KM
 from obsflow.queries import sql_parts as sql
 from obsflow.queries.datasets import load
 
@@ -37,9 +38,11 @@ def _least_reachable_sql(nodes: str, links: str) -> str:
     )"""
 
 
-def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each gold hour's temperature against the median of the locations within 25 km."""
-    return neighbours.neighbour_temperature_check(load(spark, data_dir, "gold_stored"))
+def neighbour_temperature_check(
+    spark: SparkSession, data_dir: str, km: float = NEIGHBOUR_KM
+) -> DataFrame:
+    """Each gold hour's temperature against the median of the locations within ``km``."""
+    return neighbours.neighbour_temperature_check(load(spark, data_dir, "gold_stored"), km)
 
 
 NEIGHBOUR_TEMPERATURE_CHECK_SQL = f"""
@@ -54,9 +57,11 @@ GROUP BY a.hour_start, a.latitude, a.longitude, a.avg_temperature HAVING count(*
 """
 
 
-def neighbour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely the temperatures of locations within 25 km of each other move together."""
-    return neighbours.neighbour_correlation(load(spark, data_dir, "gold_stored"))
+def neighbour_correlation(
+    spark: SparkSession, data_dir: str, km: float = NEIGHBOUR_KM
+) -> DataFrame:
+    """How closely the temperatures of locations within ``km`` of each other move together."""
+    return neighbours.neighbour_correlation(load(spark, data_dir, "gold_stored"), km)
 
 
 NEIGHBOUR_CORRELATION_SQL = f"""
@@ -72,10 +77,10 @@ GROUP BY ALL HAVING count(*) >= 24
 """
 
 
-def site_nearest_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site with the nearest stored location within 50 km, and its latest observation."""
+def site_nearest_location(spark: SparkSession, data_dir: str, km: float = 50.0) -> DataFrame:
+    """Each site with the nearest stored location within ``km``, and its latest observation."""
     sites, silver = load(spark, data_dir, "poll_sites"), load(spark, data_dir, "silver_stored")
-    return neighbours.site_nearest_location(sites, silver)
+    return neighbours.site_nearest_location(sites, silver, km)
 
 
 SITE_NEAREST_LOCATION_SQL = f"""
@@ -92,10 +97,12 @@ QUALIFY row_number() OVER (PARTITION BY site_id ORDER BY distance_m, b.latitude,
 """
 
 
-def site_hourly_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly temperature at every site, estimated from the locations within 25 km."""
+def site_hourly_interpolation(
+    spark: SparkSession, data_dir: str, km: float = NEIGHBOUR_KM
+) -> DataFrame:
+    """Hourly temperature at every site, estimated from the locations within ``km``."""
     sites, gold = load(spark, data_dir, "poll_sites"), load(spark, data_dir, "gold_stored")
-    return neighbours.site_hourly_interpolation(sites, gold)
+    return neighbours.site_hourly_interpolation(sites, gold, km)
 
 
 SITE_HOURLY_INTERPOLATION_SQL = f"""
@@ -109,9 +116,9 @@ GROUP BY ALL
 """
 
 
-def storm_systems(spark: SparkSession, data_dir: str) -> DataFrame:
+def storm_systems(spark: SparkSession, data_dir: str, km: float = NEIGHBOUR_KM) -> DataFrame:
     """The windy gold hours, grouped into systems that touch in space and time."""
-    return neighbours.storm_systems(load(spark, data_dir, "gold_stored"))
+    return neighbours.storm_systems(load(spark, data_dir, "gold_stored"), km)
 
 
 STORM_SYSTEMS_SQL = f"""
@@ -131,9 +138,9 @@ FROM windy w JOIN labels USING (id) JOIN windy origin ON origin.id = label
 """
 
 
-def merge_nearby_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_nearby_locations(spark: SparkSession, data_dir: str, km: float = 1.0) -> DataFrame:
     """Each location of the readings with the canonical one among those it drifted from or to."""
-    return neighbours.merge_nearby_locations(load(spark, data_dir, "readings"))
+    return neighbours.merge_nearby_locations(load(spark, data_dir, "readings"), km)
 
 
 MERGE_NEARBY_LOCATIONS_SQL = f"""

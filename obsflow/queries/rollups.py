@@ -6,6 +6,7 @@ from obsflow.analytics import rollups
 from obsflow.analytics.selection import newest_versions
 from obsflow.queries import sql_parts as sql
 from obsflow.queries.datasets import load
+from obsflow.weather import ZONE
 
 
 def hourly_metrics_own_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +26,9 @@ GROUP BY ALL
 """
 
 
-def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_rollup(spark: SparkSession, data_dir: str, zone: str = ZONE) -> DataFrame:
     """Gold rolled up to local days."""
-    return rollups.daily_rollup(load(spark, data_dir, "gold_stored"))
+    return rollups.daily_rollup(load(spark, data_dir, "gold_stored"), zone)
 
 
 def _weighted_mean_sql(name: str) -> str:
@@ -48,9 +49,11 @@ FROM gold_stored GROUP BY ALL
 """
 
 
-def degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's daily heating and cooling degree days, from a base of 18 degrees."""
-    return rollups.degree_days(load(spark, data_dir, "gold_stored"))
+def degree_days(
+    spark: SparkSession, data_dir: str, base: float = 18.0, zone: str = ZONE
+) -> DataFrame:
+    """Each location's daily heating and cooling degree days, from a base temperature."""
+    return rollups.degree_days(load(spark, data_dir, "gold_stored"), base, zone)
 
 
 DEGREE_DAYS_SQL = f"""
@@ -80,9 +83,9 @@ GROUP BY ALL
 """
 
 
-def daily_weather_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_weather_codes(spark: SparkSession, data_dir: str, zone: str = ZONE) -> DataFrame:
     """Each location's prevailing weather code per day, with counts by kind of weather."""
-    return rollups.daily_weather_codes(load(spark, data_dir, "silver_stored"))
+    return rollups.daily_weather_codes(load(spark, data_dir, "silver_stored"), zone)
 
 
 DAILY_WEATHER_CODES_SQL = f"""
@@ -103,9 +106,11 @@ FROM counted GROUP BY local_date, {sql.LOCATION}
 """
 
 
-def daily_extreme_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten hottest, coldest and windiest locations."""
-    return rollups.daily_extreme_locations(load(spark, data_dir, "gold_stored"))
+def daily_extreme_locations(
+    spark: SparkSession, data_dir: str, top: int = 10, zone: str = ZONE
+) -> DataFrame:
+    """Each day's hottest, coldest and windiest locations."""
+    return rollups.daily_extreme_locations(load(spark, data_dir, "gold_stored"), top, zone)
 
 
 DAILY_EXTREME_LOCATIONS_SQL = f"""

@@ -158,10 +158,10 @@ FROM gold_stored GROUP BY ALL HAVING count(*) > 1
 """
 
 
-def gold_serving_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_serving_drift(spark: SparkSession, data_dir: str, zone: str = ZONE) -> DataFrame:
     """The rows that are missing from, extra in or different in the serving table."""
     gold, serving = load(spark, data_dir, "gold_stored"), load(spark, data_dir, "serving_stored")
-    return export.serving_drift(gold, serving)
+    return export.serving_drift(gold, serving, zone)
 
 
 _CHANGED_METRICS = ", ".join(

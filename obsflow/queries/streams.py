@@ -130,7 +130,7 @@ WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND time_text IS NOT NULL
 def stream_site_api_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retries and failed fetches per site and hour, counted as the responses stream in."""
     sites = load(spark, data_dir, "poll_sites")
-    view = monitors.SiteApiHealth(spark, scratch_folder(spark, "site-api-health"), sites)
+    view = monitors.SiteApiHealth(spark, scratch_folder(spark, "site-api-health"), sites=sites)
     return _replay(spark, data_dir, view, "api_responses")
 
 

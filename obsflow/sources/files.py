@@ -2,8 +2,8 @@
 
 import posixpath
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Collection, Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 from obsflow.schemas import Schema, ddl
 
 
+def _path_class(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -30,12 +34,35 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"Cannot create {path}")
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """The names in a folder, or none if it is missing."""
+def list_names(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """The names in a folder that begin with ``prefix``, newest first; none if it is missing."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    entries = {status.getPath().getName(): status for status in file_system.listStatus(location)}
+    names = (name for name in entries if name.startswith(prefix))
+    return sorted(names, key=lambda name: -entries[name].getModificationTime())
+
+
+def folder_sizes(spark: SparkSession, folders: Collection[str]) -> dict[str, int]:
+    """The bytes under each of the folders that exists. They lie on one file system."""
+    if not folders:
+        return {}
+    file_system, _ = _locate(spark, min(folders))
+    return {
+        folder: file_system.getContentSummary(location).getLength()
+        for folder, location in zip(folders, map(_path_class(spark), folders))
+        if file_system.exists(location)
+    }
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, unless the new name is taken."""
+    file_system, location = _locate(spark, target)
+    if file_system.exists(location):
+        raise FileExistsError(f"Another writer has created {target}")
+    if not file_system.rename(_path_class(spark)(source), location):
+        raise OSError(f"Cannot move {source} to {target}")
 
 
 def read_parquet(spark: SparkSession, schema: Schema, *paths: str) -> DataFrame:
@@ -46,6 +73,11 @@ def read_parquet(spark: SparkSession, schema: Schema, *paths: str) -> DataFrame:
     return spark.read.schema(ddl(schema)).parquet(*paths, recursiveFileLookup=True)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    return spark.read.text(path, wholetext=True).first().value
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
     """A new path under ``parent`` that Spark's readers skip, removed when the block ends."""
@@ -63,13 +95,18 @@ def publish_folder(rows: DataFrame, path: str) -> None:
     Like Spark's stream checkpoints, this relies on a file system that renames atomically.
     """
     spark = rows.sparkSession
-    file_system, location = _locate(spark, path)
     with temporary_folder(spark, posixpath.dirname(path), "pending") as pending:
         rows.write.parquet(pending)
-        if file_system.exists(location):
-            raise FileExistsError(f"Another writer has published {path}")
-        if not file_system.rename(_locate(spark, pending)[1], location):
-            raise OSError(f"Cannot publish {path}")
+        move(spark, pending, path)
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small text file that appears at ``path`` whole or not at all."""
+    with temporary_folder(spark, posixpath.dirname(path), "pending") as pending:
+        file_system, location = _locate(spark, f"{pending}/text")
+        with closing(file_system.create(location)) as stream:
+            stream.write(text.encode())
+        move(spark, f"{pending}/text", path)
 
 
 def _shared_root(spark: SparkSession) -> str:

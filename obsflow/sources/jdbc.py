@@ -48,6 +48,11 @@ class Database:
         host, port, name, user, password = (environment[name] for name in _VARIABLES)
         return cls(f"jdbc:postgresql://{host}:{port}/{name}", user, password)
 
+    @property
+    def is_postgresql(self) -> bool:
+        """Whether the database speaks PostgreSQL's dialect."""
+        return self.url.startswith("jdbc:postgresql:")
+
     def options(self) -> dict[str, str]:
         """The settings as options of Spark's JDBC source."""
         return dict(url=self.url, user=self.user, password=self.password, driver=self.jdbc_class)
@@ -74,11 +79,16 @@ class JdbcServingTable:
     batch_size: int = 10_000
 
     def read(self) -> DataFrame:
-        """The rows of the serving table."""
+        """The rows of the serving table, fetched in parallel by bands of longitude."""
         rows = self.spark.read.load(
             format="jdbc",
             dbtable=_quoted(self.table),
             customSchema=f"`{self.hour_column}` timestamp_ntz",
+            partitionColumn="longitude",
+            lowerBound=-180,
+            upperBound=180,
+            numPartitions=self.connections,
+            fetchsize=self.batch_size,
             **self.database.options(),
         )
         return rows.withColumnRenamed(self.hour_column, "local_hour")
@@ -111,8 +121,7 @@ class JdbcServingTable:
 
     def create_statement(self) -> str:
         """The SQL that creates the serving table with its constraints."""
-        is_postgresql = self.database.url.startswith("jdbc:postgresql:")
-        types = _POSTGRESQL_TYPES if is_postgresql else _STANDARD_TYPES
+        types = _POSTGRESQL_TYPES if self.database.is_postgresql else _STANDARD_TYPES
         columns = ", ".join(
             f"{self._column(name)} {types[sql_type]}"
             + (" NOT NULL" if name in PRIMARY_KEY + REQUIRED else "")
@@ -122,7 +131,14 @@ class JdbcServingTable:
         return f"CREATE TABLE {_quoted(self.table)} ({columns}, PRIMARY KEY ({key}))"
 
     def merge_statement(self, staging: str) -> str:
-        """The SQL that inserts new keys and replaces the rows whose metrics differ."""
+        """The SQL that inserts new keys and replaces the rows whose metrics differ.
+
+        A task whose executor is lost just after its commit is run again and stages its rows
+        twice. PostgreSQL drops those copies; elsewhere they fail the export, harmlessly.
+        """
+        staged = _quoted(staging)
+        if self.database.is_postgresql:
+            staged = f"(SELECT DISTINCT * FROM {staged})"
         old = {name: f"t.{self._column(name)}" for name in schemas.SERVING}
         new = {name: f"s.{_quoted(name)}" for name in schemas.SERVING}
         new["local_hour"] = 'CAST(s."hour_text" AS TIMESTAMP)'
@@ -135,7 +151,7 @@ class JdbcServingTable:
             f"{self._column(name)} = {new[name]}" for name in new if name not in PRIMARY_KEY
         )
         return (
-            f"MERGE INTO {_quoted(self.table)} t USING {_quoted(staging)} s ON {same_key}"
+            f"MERGE INTO {_quoted(self.table)} t USING {staged} s ON {same_key}"
             f" WHEN MATCHED AND ({changed}) THEN UPDATE SET {assignments}"
             f" WHEN NOT MATCHED THEN INSERT ({', '.join(map(self._column, new))})"
             f" VALUES ({', '.join(new.values())})"

@@ -96,8 +96,7 @@ class FolderServingTable:
         )
 
     def _last_commit(self) -> int:
-        names = files.list_names(self.spark, self.path)
-        commits = (name for name in names if name.startswith(_COMMIT_PREFIX))
+        commits = files.list_names(self.spark, self.path, _COMMIT_PREFIX)
         return max((int(name.removeprefix(_COMMIT_PREFIX)) for name in commits), default=0)
 
     def _committed_rows(self) -> DataFrame:

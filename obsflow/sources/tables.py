@@ -1,6 +1,9 @@
 """Partitioned tables with one row per key."""
 
-from collections.abc import Collection, Sequence
+import math
+import secrets
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,16 +11,29 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.clock import format_wall_clock, local_date
 from obsflow.operators.merge import ACTION, INSERTED, UPDATED, find_changes
-from obsflow.operators.reuse import cached
+from obsflow.operators.reuse import MAX_BROADCAST_KEYS, cached
+from obsflow.operators.skew import shuffle_tasks
 from obsflow.schemas import Schema, ddl
 from obsflow.sources import files
 
-# The keys of this many changed rows are broadcast, so the rows that stay need no shuffle.
-MAX_BROADCAST_KEYS = 200_000
+# Up to this size, stored rows are cheaper to shuffle or rewrite than to work around.
+SMALL_BYTES = 2**25
+
+# Up to this many rows take less time to write than their files take to create.
+_FEW_ROWS = 200_000
 
 HOUR_FOLDER = "clock_hour"
 DELTA_LOG = "_delta_log"
 
+# Where Spark keeps rewritten partitions until it has swapped them in.
+_STAGING_PREFIX = ".spark-staging-"
+
+Counts = Counter[str]
+"""The number of rows for each partition."""
+
+Sizes = Mapping[str, float]
+"""The bytes of each stored partition."""
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -45,19 +61,21 @@ def by_hash(key: Sequence[str], buckets: int) -> Partitioning:
 
 @dataclass(frozen=True)
 class MergeResult:
-    """How many rows a merge wrote, and the partitions that its input fell in."""
+    """How many rows a merge was offered and wrote, and the partitions that its input fell in."""
 
+    offered: int = 0
     inserted: int = 0
     updated: int = 0
     partitions: frozenset[str] = frozenset()
 
 
 class KeyedTable:
-    """A partitioned Parquet table that is changed by rewriting only the partitions concerned.
+    """A partitioned Parquet table that is changed by writing only to the partitions concerned.
 
     It takes one writer at a time. Spark swaps rewritten partitions in only after every task
     has succeeded, so a failed job or a lost executor leaves the table as it was. The swap
-    itself goes folder by folder; :class:`FormatTable` on Delta makes it atomic.
+    itself goes folder by folder: after a crash in the middle of it, :meth:`recover` and a
+    repeat of the change give the right table. :class:`FormatTable` on Delta makes it atomic.
     """
 
     table_format = "parquet"
@@ -77,6 +95,7 @@ class KeyedTable:
         self._partition_name = partitioning.name
         self._partition = partitioning.value.alias(partitioning.name)
         self._layout_checked = False
+        self._recovered = False
 
     def exists(self) -> bool:
         """Whether the table's folder is there."""
@@ -87,14 +106,10 @@ class KeyedTable:
         self._check_layout()
         return self._load([self.path] if self.exists() else [])
 
-    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
-        """The partitions that ``rows`` belong in, with the number of rows for each."""
-        return dict(self._count_by_partition(rows))
-
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
         """The stored rows of these partitions. The rest of the table is not even listed."""
         self._check_layout()
-        return self._load(self._stored_folders(partitions))
+        return self._load([self._folder(partition) for partition in self._sizes(partitions)])
 
     def read_written(self) -> DataFrame:
         """A stream of the rows of each file that is written, so again after every rewrite."""
@@ -102,86 +117,166 @@ class KeyedTable:
         reader = self.spark.readStream.schema(ddl(self.schema)).option("ignoreMissingFiles", True)
         return reader.parquet(self.path, recursiveFileLookup=True)
 
+    def partitions_of(self, rows: DataFrame) -> Counts:
+        """The partitions that ``rows`` belong in, with the number of rows for each."""
+        return Counter(dict(self._count_by_partition(rows)))
+
+    def belongs_in(self, partitions: Collection[str]) -> Column:
+        """Whether a row's partition is one of these."""
+        return self._partition.cast("string").isin(sorted(partitions))
+
     def write(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions that they belong in."""
-        self._save(self._clustered(rows), "overwrite")
+        self._overwrite(self._clustered(rows))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without looking at the stored ones."""
-        self._save(self._clustered(rows), "append")
+        self._append(self._clustered(rows))
 
     def put(self, rows: DataFrame) -> None:
         """Store one row per key, in place of any row that has the key."""
+        self.recover()
         with cached(rows):
-            if partitions := self.partitions_of(rows):
-                self._replace(rows, partitions, sum(partitions.values()))
+            if counts := self.partitions_of(rows):
+                self._rewrite(rows, counts, rows, counts.total())
 
     def merge(self, rows: DataFrame, replace_when: Column) -> MergeResult:
         """Insert new keys and replace stored rows for which ``replace_when`` holds.
 
-        ``rows`` has one row per key. A missing table is created. Partitions in which nothing
-        changes keep their files, so repeating a merge writes nothing.
+        ``rows`` has one row per key and is not computed from this table. A missing table is
+        created. Partitions in which nothing changes keep their files, so repeating a merge
+        writes nothing, and a large partition that is only offered new keys is appended to.
         """
+        self.recover()
         with cached(rows):
             offered = self.partitions_of(rows)
-            if not self._stored_folders(offered):
-                if offered:
-                    self.write(rows)
-                return MergeResult(sum(offered.values()), 0, frozenset(offered))
-            stored = self.read_partitions(offered)
-            with cached(find_changes(stored, rows, self.key, replace_when)) as changes:
-                counts = self._count_by_partition(changes, ACTION)
-                inserted, updated = (
-                    sum(count for _, action, count in counts if action == wanted)
-                    for wanted in (INSERTED, UPDATED)
-                )
-                if counts:
-                    changed = {partition for partition, _, _ in counts}
-                    self._replace(changes, changed, inserted + updated)
-        return MergeResult(inserted, updated, frozenset(offered))
+            inserted, updated = offered, Counter()
+            if sizes := self._sizes(offered):
+                inserted, updated = self._merge_stored(rows, replace_when, offered, sizes)
+            elif offered:
+                self._overwrite(self._clustered(rows, offered))
+        return MergeResult(offered.total(), inserted.total(), updated.total(), frozenset(offered))
 
     def append_missing(self, rows: DataFrame) -> frozenset[str]:
         """Append one row for each key that is not stored yet; return the partitions of ``rows``.
 
         Nothing is rewritten. Here a key column may be null; null equals only null.
         """
-        with cached(rows.select(*self.schema).dropDuplicates(self.key)) as distinct:
-            if partitions := self.partitions_of(distinct):
-                stored = self.read_partitions(partitions)
-                same_key = [distinct[name].eqNullSafe(stored[name]) for name in self.key]
-                self.append(distinct.join(stored, same_key, "left_anti"))
-        return frozenset(partitions)
-
-    def _replace(self, changes: DataFrame, partitions: Collection[str], change_count: int) -> None:
-        stored, keys = self.read_partitions(partitions), changes.select(*self.key)
-        if change_count <= MAX_BROADCAST_KEYS:
+        self.recover()
+        with cached(rows.select(*self.schema).dropDuplicates(self.key)) as missing:
+            offered = self.partitions_of(missing)
+            if sizes := self._sizes(offered):
+                stored = self._possible_matches(missing, offered, sizes)
+                same_key = [missing[name].eqNullSafe(stored[name]) for name in self.key]
+                missing = missing.join(stored, same_key, "left_anti")
+            if offered:
+                self._append(self._clustered(missing, offered))
+        return frozenset(offered)
+
+    def recover(self) -> None:
+        """Put back a partition that is missing because the last writer died while swapping it.
+
+        Spark removes the old folder just before it moves the finished new one in. A writer
+        calls this before it computes a change from the stored rows.
+        """
+        if self._recovered:
+            return
+        for name in files.list_names(self.spark, self.path, _STAGING_PREFIX):
+            staging = f"{self.path}/{name}"
+            if files.exists(self.spark, f"{staging}/_SUCCESS"):
+                for folder in files.list_names(self.spark, staging, f"{self._partition_name}="):
+                    if not files.exists(self.spark, f"{self.path}/{folder}"):
+                        files.move(self.spark, f"{staging}/{folder}", f"{self.path}/{folder}")
+        self._recovered = True
+
+    def _merge_stored(
+        self, rows: DataFrame, replace_when: Column, offered: Counts, sizes: Sizes
+    ) -> tuple[Counts, Counts]:
+        """Merge rows that fall in stored partitions; return the inserted and the updated."""
+        inserted, updated, appended = Counter(), Counter(), Counter()
+        stored = self._possible_matches(rows, offered, sizes)
+        with cached(find_changes(stored, rows, self.key, replace_when)) as changes:
+            for partition, action, count in self._count_by_partition(changes, ACTION):
+                (inserted if action == INSERTED else updated)[partition] = count
+            for partition, size in sizes.items():
+                if size > SMALL_BYTES and inserted[partition] == offered[partition]:
+                    appended[partition] = offered[partition]
+            if rewritten := inserted + updated - appended:
+                replaced = changes.where(F.col(ACTION) == UPDATED)
+                new_rows = changes.where(~self.belongs_in(appended))
+                self._rewrite(new_rows, rewritten, replaced, updated.total())
+        if appended:
+            self._append(self._clustered(rows.where(self.belongs_in(appended)), appended))
+        return inserted, updated
+
+    def _possible_matches(self, rows: DataFrame, offered: Counts, sizes: Sizes) -> DataFrame:
+        """The stored rows that can share a key with ``rows``.
+
+        Spark cannot broadcast the side of a join whose unmatched rows are wanted, and would
+        shuffle whole partitions for the smallest batch. A few keys pick out their rows first.
+        """
+        stored = self.read_partitions(sizes)
+        if offered.total() > MAX_BROADCAST_KEYS or sum(sizes.values()) <= SMALL_BYTES:
+            return stored
+        key_hash = F.xxhash64(*self.key)
+        wanted = F.broadcast(rows.select(key_hash.alias("_wanted")))
+        return stored.join(wanted, key_hash == F.col("_wanted"), "left_semi")
+
+    def _rewrite(
+        self, rows: DataFrame, counts: Counts, replaced: DataFrame, replaced_count: int
+    ) -> None:
+        """Write the partitions of ``rows`` anew, with them and without the ``replaced`` keys."""
+        stored, keys = self.read_partitions(counts), replaced.select(*self.key)
+        if replaced_count <= MAX_BROADCAST_KEYS:
             kept = stored.join(F.broadcast(keys), self.key, "left_anti")
             kept = kept.select(*self.schema, self._partition)
-            self._save(self._clustered(changes).union(kept), "overwrite")
+            self._overwrite(self._clustered(rows, counts).union(kept))
         else:
             kept = stored.join(keys, self.key, "left_anti")
-            self.write(changes.select(*self.schema).unionByName(kept))
+            self.write(rows.select(*self.schema).unionByName(kept))
 
     def _count_by_partition(self, rows: DataFrame, *columns: str) -> list[tuple]:
         counts = rows.groupBy(self._partition, *columns).count()
         as_text = F.col(self._partition_name).cast("string")
         return counts.withColumn(self._partition_name, as_text).collect()
 
-    def _stored_folders(self, partitions: Collection[str]) -> list[str]:
-        folders = (f"{self.path}/{self._partition_name}={value}" for value in sorted(partitions))
-        return [folder for folder in folders if files.exists(self.spark, folder)]
+    def _folder(self, partition: str) -> str:
+        return f"{self.path}/{self._partition_name}={partition}"
+
+    def _sizes(self, partitions: Collection[str]) -> Sizes:
+        """The bytes of each of these partitions that is stored."""
+        by_folder = {self._folder(partition): partition for partition in sorted(partitions)}
+        sizes = files.folder_sizes(self.spark, by_folder)
+        return {by_folder[folder]: size for folder, size in sizes.items()}
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
         return files.read_parquet(self.spark, self.schema, *folders)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-        return rows.select(*self.schema, self._partition).hint("rebalance", self._partition_name)
-
-    def _save(self, rows: DataFrame, mode: str) -> None:
+    def _clustered(self, rows: DataFrame, counts: Counts | None = None) -> DataFrame:
+        """The rows arranged so that a small partition gets one file and a large one many tasks."""
+        placed = rows.select(*self.schema, self._partition)
+        if counts and counts.total() <= _FEW_ROWS:
+            # Rebalancing would leave one task to create the files of all partitions in turn.
+            tasks = min(len(counts), shuffle_tasks(rows))
+            return placed.repartition(tasks, self._partition_name)
+        return placed.hint("rebalance", self._partition_name)
+
+    def _overwrite(self, rows: DataFrame) -> None:
+        self.recover()
+        self._recovered = False
+        self._save(rows, "overwrite", partitionOverwriteMode="dynamic")
+        self._recovered = True
+
+    def _append(self, rows: DataFrame) -> None:
+        self.recover()
+        # Appends share a work folder by default, and would commit what a crashed one left in it.
+        own_work_folder = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+        self._save(rows, "append", **own_work_folder)
+
+    def _save(self, rows: DataFrame, mode: str, **options) -> None:
         self._check_layout()
         writer = rows.write.partitionBy(self._partition_name)
-        writer.save(self.path, self.table_format, mode, partitionOverwriteMode="dynamic")
+        writer.save(self.path, self.table_format, mode, **options)
 
     def _check_layout(self) -> None:
         """Refuse a table that was written another way, as a merge would not find its rows."""
@@ -198,7 +293,7 @@ class FormatTable(KeyedTable):
     """A keyed table that is read through its format's own source, as Delta tables must be.
 
     Delta commits the rewritten partitions as one transaction, so readers may run beside the
-    writer and a crash in the middle of a commit loses nothing.
+    writer.
     """
 
     def __init__(self, *table, table_format: str):
@@ -218,6 +313,10 @@ class FormatTable(KeyedTable):
         reader = self.spark.readStream.options(ignoreChanges=True, ignoreMissingFiles=True)
         return reader.load(self.path, self.table_format).select(*self.schema)
 
+    def _sizes(self, partitions: Collection[str]) -> Sizes:
+        """Only the format knows where its rows are, so any partition may be stored and large."""
+        return dict.fromkeys(partitions, math.inf) if self.exists() else {}
+
     def _scan(self, condition: Column) -> DataFrame:
         self._check_layout()
         if not self.exists():

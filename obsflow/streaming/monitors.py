@@ -1,21 +1,27 @@
 """Views that watch the fetches and the topic."""
 
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsflow import schemas
 from obsflow.functions.clock import HOUR, MINUTE, floor_time, period_number, shift
 from obsflow.functions.columns import floor_div
-from obsflow.operators.payloads import decode_envelope, flatten_observations, with_headline
+from obsflow.operators.payloads import (
+    decode_envelope,
+    flatten_observations,
+    names_measurements,
+    with_headline,
+)
 from obsflow.operators.quality import is_valid
 from obsflow.operators.reuse import cached
 from obsflow.operators.skew import shuffle_tasks
-from obsflow.plans.ingest import OK, gate_payloads, is_answered, with_outcome
-from obsflow.sources.tables import KeyedTable, Partitioning, by_day
+from obsflow.plans.ingest import OK, is_answered, with_outcome
+from obsflow.sources.tables import KeyedTable, Partitioning
 from obsflow.streaming.view import StreamView
-from obsflow.weather import LOCATION, WEATHER
+from obsflow.weather import LOCATION
 
 
 class AggregateView(StreamView):
@@ -25,22 +31,22 @@ class AggregateView(StreamView):
     """
 
     output_mode = "update"
-
-    def __init__(self, path: str, table: KeyedTable):
-        super().__init__(path)
-        self._table = table
+    _totals: KeyedTable
 
     def apply(self, batch: DataFrame) -> None:
         # Spark 4.1 fails to cache a batch that claims a sort order. Coalescing drops the claim.
-        self._table.put(batch.coalesce(shuffle_tasks(batch)))
+        self._totals.put(batch.coalesce(shuffle_tasks(batch)))
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._totals.read()
 
 
+@dataclass(kw_only=True)
 class QualityCounters(AggregateView):
     """Valid, unparsed and rejected messages of a topic per window of broker time."""
 
+    window: timedelta = 5 * MINUTE
+
     _COUNTERS = {
         "window_start": "timestamp",
         "message_count": "bigint",
@@ -49,18 +55,14 @@ class QualityCounters(AggregateView):
         "rejected_count": "bigint",
     }
 
-    def __init__(self, spark: SparkSession, path: str, window: timedelta = 5 * MINUTE):
-        table = KeyedTable(
-            spark, f"{path}/counters", self._COUNTERS, ["window_start"], by_day("window_start")
-        )
-        super().__init__(path, table)
-        self._window = window
+    def __post_init__(self):
+        self._totals = self._table("counters", self._COUNTERS, ["window_start"], "window_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        valid, parsed = is_valid(WEATHER.rules), F.col("is_object")
+        valid, parsed = is_valid(self.feed.rules), F.col("is_object")
         return (
-            flatten_observations(decode_envelope(stream))
-            .groupBy(floor_time("kafka_timestamp", self._window).alias("window_start"))
+            flatten_observations(decode_envelope(stream), zone=self.feed.zone)
+            .groupBy(floor_time("kafka_timestamp", self.window).alias("window_start"))
             .agg(
                 F.count("*").alias("message_count"),
                 F.count_if(valid).alias("valid_count"),
@@ -70,10 +72,13 @@ class QualityCounters(AggregateView):
         )
 
 
+@dataclass(kw_only=True)
 class SiteApiHealth(AggregateView):
     """Retries and failed fetches per site and hour, with the site's name."""
 
-    _KEY = ["site_id", "hour_start"]
+    sites: DataFrame
+
+    _KEY = ("site_id", "hour_start")
     _HEALTH = {
         "site_id": "bigint",
         "hour_start": "timestamp",
@@ -85,10 +90,8 @@ class SiteApiHealth(AggregateView):
         "last_answer_at": "timestamp",
     }
 
-    def __init__(self, spark: SparkSession, path: str, sites: DataFrame):
-        table = KeyedTable(spark, f"{path}/health", self._HEALTH, self._KEY, by_day("hour_start"))
-        super().__init__(path, table)
-        self._names = sites.select("site_id", "site_name")
+    def __post_init__(self):
+        self._totals = self._table("health", self._HEALTH, self._KEY, "hour_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -104,9 +107,10 @@ class SiteApiHealth(AggregateView):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        super().apply(batch.join(self._names, "site_id", "left"))
+        super().apply(batch.join(self.sites.select("site_id", "site_name"), "site_id", "left"))
 
 
+@dataclass(kw_only=True)
 class PollOutcomes(AggregateView):
     """Each poll's outcome: that of its first good attempt, or else of its last attempt."""
 
@@ -121,13 +125,16 @@ class PollOutcomes(AggregateView):
     _IDS_PER_RANGE = 2**24
     _FOLDERS = 251
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __post_init__(self):
         # Ids rise with time, so a batch falls in few ranges and rewrites few folders.
         folder = F.pmod(floor_div("poll_id", self._IDS_PER_RANGE), F.lit(self._FOLDERS))
-        table = KeyedTable(
-            spark, f"{path}/outcomes", self._OUTCOME, ["poll_id"], Partitioning("bucket", folder)
+        self._totals = KeyedTable(
+            self.spark,
+            f"{self.path}/outcomes",
+            self._OUTCOME,
+            ["poll_id"],
+            Partitioning("bucket", folder),
         )
-        super().__init__(path, table)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         attempt = F.struct("attempt", "response_id", "site_id", "received_at", "outcome")
@@ -168,6 +175,7 @@ def mark_delivered(responses: DataFrame, messages: DataFrame, tolerance: timedel
     )
 
 
+@dataclass(kw_only=True)
 class DeliveryCheck(StreamView):
     """Whether each accepted response appeared on the topic at about the time it was fetched.
 
@@ -175,41 +183,43 @@ class DeliveryCheck(StreamView):
     a response is looked at again whenever a batch brings rows from around its time.
     """
 
+    tolerance: timedelta = 5 * MINUTE
+
     _SIGHTING = {**schemas.LOCATION, "time_text": "string", "seen_at": "timestamp"}
     _RESPONSE = {"response_id": "bigint", "site_id": "bigint", **_SIGHTING}
+    _VERDICT = {**_RESPONSE, "delivered": "boolean"}
 
-    def __init__(self, spark: SparkSession, path: str, tolerance: timedelta = 5 * MINUTE):
-        if tolerance > 12 * HOUR:
-            raise ValueError("The tolerance must be at most twelve hours")
-        super().__init__(path)
-        self._tolerance = tolerance
-        day = by_day("seen_at")
-        self._messages = KeyedTable(
-            spark, f"{path}/messages", self._SIGHTING, list(self._SIGHTING), day
-        )
-        verdict = {**self._RESPONSE, "delivered": "boolean"}
-        self._verdicts = KeyedTable(spark, f"{path}/verdicts", verdict, ["response_id"], day)
+    def __post_init__(self):
+        if 2 * self.tolerance > self.layout.span:
+            raise ValueError(f"The tolerance must be at most half of one {self.layout.period}")
+        self._messages = self._table("messages", self._SIGHTING, [*self._SIGHTING], "seen_at")
+        self._verdicts = self._table("verdicts", self._VERDICT, ["response_id"], "seen_at")
 
     def prepare(self, responses: DataFrame, messages: DataFrame) -> DataFrame:
-        accepted, _ = gate_payloads(responses)
-        fetched = accepted.selectExpr(
+        fetched = responses.where(is_answered()).selectExpr(
             "response_id", "site_id", "response_body AS raw_json", "received_at AS seen_at"
         )
         sent = decode_envelope(messages).selectExpr("raw_json", "kafka_timestamp AS seen_at")
-        both = with_headline(fetched.unionByName(sent, allowMissingColumns=True), "raw_json")
-        is_identified = " AND ".join(f"{name} IS NOT NULL" for name in _IDENTITY)
-        return both.where(is_identified).select(*self._RESPONSE)
+        return fetched.unionByName(sent, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame) -> None:
-        with cached(batch):
-            ends = F.array(shift("seen_at", -self._tolerance), shift("seen_at", self._tolerance))
-            days = self._verdicts.partitions_of(batch.select(F.explode(ends).alias("seen_at")))
+        is_message = F.isnull("response_id")
+        sightings = (
+            with_headline(batch, "raw_json")
+            .where(" AND ".join(f"{name} IS NOT NULL" for name in _IDENTITY))
+            .where(is_message | names_measurements("raw_json"))
+            .select(*self._RESPONSE)
+        )
+        ends = F.array(shift("seen_at", -self.tolerance), shift("seen_at", self.tolerance))
+        self._verdicts.recover()
+        with cached(sightings):
+            near = self._verdicts.partitions_of(sightings.select(F.explode(ends).alias("seen_at")))
             # A repeated batch appends its messages again, which changes no verdict.
-            self._messages.append(batch.where("response_id IS NULL"))
-            waiting = self._verdicts.read_partitions(days).where("NOT delivered").drop("delivered")
-            responses = batch.where("response_id IS NOT NULL").unionByName(waiting).distinct()
-            messages = self._messages.read_partitions(days)
-            self._verdicts.put(mark_delivered(responses, messages, self._tolerance))
+            self._messages.append(sightings.where(is_message))
+            waiting = self._verdicts.read_partitions(near).where("NOT delivered").drop("delivered")
+            responses = sightings.where(~is_message).unionByName(waiting).distinct()
+            messages = self._messages.read_partitions(near)
+            self._verdicts.put(mark_delivered(responses, messages, self.tolerance))
 
     def read(self) -> DataFrame:
         return self._verdicts.read().select("response_id", "site_id", "delivered")

@@ -1,25 +1,26 @@
 """Views over a stream of flat observations.
 
 Remembering every observation in the state store would make it grow without bound. These views
-keep what they must remember in tables partitioned by day, and read only the days a batch
-touches.
+keep what they must remember in tables partitioned by time, and read only the periods that a
+batch touches.
 """
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsflow import schemas
-from obsflow.functions.clock import HOUR, QUARTER_HOUR, floor_time, local_date, shift
+from obsflow.functions.clock import HOUR, QUARTER_HOUR, floor_time, shift
 from obsflow.functions.columns import is_finite
 from obsflow.functions.compare import is_newer_version
 from obsflow.operators.merge import latest_per_key
 from obsflow.operators.series import join_spans
 from obsflow.plans.gold import apply_late_data
 from obsflow.plans.layers import gold_table, silver_table
-from obsflow.sources.tables import KeyedTable, by_day, by_hash
+from obsflow.sources.tables import KeyedTable, by_hash
 from obsflow.streaming.view import StreamView
 from obsflow.weather import LOCATION, MEASUREMENTS, OBSERVATION, POSITION, STRONG_WIND_KMH, VERSION
 
@@ -28,54 +29,58 @@ def _silver_columns(*names: str) -> schemas.Schema:
     return {name: schemas.SILVER[name] for name in names}
 
 
-def _days_after(days: frozenset[str], count: int) -> frozenset[str]:
-    return frozenset(str(np.datetime64(day) + count) for day in days)
+def _shifted(periods: frozenset[str], count: int) -> frozenset[str]:
+    """The days or hours that come ``count`` after these, which are named in ISO form."""
+    return frozenset(str(np.datetime64(period) + count) for period in periods)
 
 
+@dataclass(kw_only=True)
 class HourlyGold(StreamView):
     """Hourly metrics in which a correction replaces the earlier version's contribution."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(path)
-        self._silver = silver_table(spark, f"{path}/silver")
-        self._gold = gold_table(spark, f"{path}/gold")
+    def __post_init__(self):
+        self._silver = silver_table(self.spark, f"{self.path}/silver", self.feed, self.layout)
+        self._gold = gold_table(self.spark, f"{self.path}/gold", self.feed, self.layout)
 
     def apply(self, batch: DataFrame) -> None:
-        apply_late_data(batch, self._silver, self._gold)
+        apply_late_data(batch, self._silver, self._gold, feed=self.feed)
 
     def read(self) -> DataFrame:
         return self._gold.read()
 
 
+@dataclass(kw_only=True)
 class CurrentConditions(StreamView):
-    """Each location's most recent observation, in its newest version."""
+    """Each location's most recent observation, in its newest version.
 
-    _RECENCY = ("weather_time", *VERSION)
+    A batch brings news of most locations, so the table is rewritten in one pass and not merged.
+    """
+
+    buckets: int = 8
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
-        super().__init__(path)
+    def __post_init__(self):
+        folders = by_hash(LOCATION, self.buckets)
         self._conditions = KeyedTable(
-            spark, f"{path}/conditions", schemas.SILVER, LOCATION, by_hash(LOCATION, buckets)
+            self.spark, f"{self.path}/conditions", schemas.SILVER, LOCATION, folders
         )
 
     def apply(self, batch: DataFrame) -> None:
-        most_recent = latest_per_key(batch, LOCATION, self._RECENCY)
-        self._conditions.merge(most_recent, is_newer_version(self._RECENCY))
+        self._conditions.recover()
+        known = batch.unionByName(self._conditions.read())
+        self._conditions.write(latest_per_key(known, LOCATION, ("weather_time", *VERSION)))
 
     def read(self) -> DataFrame:
         return self._conditions.read()
 
 
+@dataclass(kw_only=True)
 class DistinctReadings(StreamView):
     """An append-only output that holds each combination of observation and values once."""
 
     _READING = _silver_columns(*OBSERVATION, *MEASUREMENTS)
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(path)
-        self._readings = KeyedTable(
-            spark, f"{path}/readings", self._READING, list(self._READING), by_day("weather_time")
-        )
+    def __post_init__(self):
+        self._readings = self._table("readings", self._READING, [*self._READING], "weather_time")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*self._READING)
@@ -87,6 +92,7 @@ class DistinctReadings(StreamView):
         return self._readings.read()
 
 
+@dataclass(kw_only=True)
 class WindAlerts(StreamView):
     """The one-hour windows, starting every quarter hour, in which a location had strong wind.
 
@@ -94,8 +100,10 @@ class WindAlerts(StreamView):
     its consumers can see the withdrawal.
     """
 
+    threshold: float = STRONG_WIND_KMH
+
     _WIND = _silver_columns(*OBSERVATION, "wind_speed_10m", *VERSION)
-    _WINDOW = [*LOCATION, "window_start"]
+    _WINDOW = (*LOCATION, "window_start")
     _ALERT = {
         **schemas.LOCATION,
         "window_start": "timestamp",
@@ -103,15 +111,9 @@ class WindAlerts(StreamView):
         "max_wind_speed": "double",
     }
 
-    def __init__(self, spark: SparkSession, path: str, threshold: float = STRONG_WIND_KMH):
-        super().__init__(path)
-        self._is_windy = is_finite("wind_speed_10m") & (F.col("wind_speed_10m") >= threshold)
-        self._winds = KeyedTable(
-            spark, f"{path}/winds", self._WIND, OBSERVATION, by_day("weather_time")
-        )
-        self._alerts = KeyedTable(
-            spark, f"{path}/alerts", self._ALERT, self._WINDOW, by_day("window_start")
-        )
+    def __post_init__(self):
+        self._winds = self._table("winds", self._WIND, OBSERVATION, "weather_time")
+        self._alerts = self._table("alerts", self._ALERT, self._WINDOW, "window_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*self._WIND)
@@ -119,26 +121,24 @@ class WindAlerts(StreamView):
     def apply(self, batch: DataFrame) -> None:
         newest = latest_per_key(batch, OBSERVATION, VERSION)
         if touched := self._winds.merge(newest, is_newer_version(VERSION)).partitions:
-            # A window that starts late in a day reaches into the next.
-            days = touched | _days_after(touched, -1)
-            self._alerts.write(self._recount(days))
+            self._alerts.recover()
+            # A window that starts late in a period reaches into the next.
+            self._alerts.write(self._recount(touched | _shifted(touched, -1)))
 
     def read(self) -> DataFrame:
         return self._alerts.read().where("windy_count > 0")
 
-    def _recount(self, days: frozenset[str]) -> DataFrame:
-        """The counts of the days' windows that have windy observations or have had an alert."""
-        winds = self._winds.read_partitions(days | _days_after(days, 1))
-        windy = self._in_windows(winds.where(self._is_windy))
-        alerted = self._alerts.read_partitions(days).select(*self._WINDOW)
+    def _recount(self, periods: frozenset[str]) -> DataFrame:
+        """The counts of the periods' windows that have windy observations or have had an alert."""
+        wind = F.col("wind_speed_10m")
+        winds = self._winds.read_partitions(periods | _shifted(periods, 1))
+        windy = self._in_windows(winds.where(is_finite(wind) & (wind >= self.threshold)))
+        alerted = self._alerts.read_partitions(periods).select(*self._WINDOW)
         return (
-            windy.where(local_date("window_start", "UTC").isin(sorted(days)))
+            windy.where(self._alerts.belongs_in(periods))
             .unionByName(alerted, allowMissingColumns=True)
             .groupBy(*self._WINDOW)
-            .agg(
-                F.count("wind_speed_10m").alias("windy_count"),
-                F.max("wind_speed_10m").alias("max_wind_speed"),
-            )
+            .agg(F.count(wind).alias("windy_count"), F.max(wind).alias("max_wind_speed"))
         )
 
     @staticmethod
@@ -148,6 +148,7 @@ class WindAlerts(StreamView):
         return observations.withColumn("window_start", F.explode(F.array(*starts)))
 
 
+@dataclass(kw_only=True)
 class FeedSessions(StreamView):
     """Each location's periods in which no message came more than ``max_gap`` after the last.
 
@@ -156,7 +157,10 @@ class FeedSessions(StreamView):
     late message that bridges two sessions needs no stored row to be taken back.
     """
 
+    max_gap: timedelta = 1.5 * HOUR
+
     _MESSAGE = _silver_columns(*OBSERVATION, *VERSION)
+    _HOUR = (*LOCATION, "broker_hour")
     _ACTIVITY = {
         **schemas.LOCATION,
         "broker_hour": "timestamp",
@@ -166,18 +170,11 @@ class FeedSessions(StreamView):
         "latest_weather_time": "timestamp",
     }
 
-    def __init__(self, spark: SparkSession, path: str, max_gap: timedelta = 1.5 * HOUR):
-        if max_gap < HOUR:
+    def __post_init__(self):
+        if self.max_gap < HOUR:
             raise ValueError("max_gap must be at least an hour")
-        super().__init__(path)
-        self._max_gap = max_gap
-        self._messages = KeyedTable(
-            spark, f"{path}/messages", self._MESSAGE, POSITION, by_day("kafka_timestamp")
-        )
-        hour_key = [*LOCATION, "broker_hour"]
-        self._activity = KeyedTable(
-            spark, f"{path}/activity", self._ACTIVITY, hour_key, by_day("broker_hour")
-        )
+        self._messages = self._table("messages", self._MESSAGE, POSITION, "kafka_timestamp")
+        self._activity = self._table("activity", self._ACTIVITY, self._HOUR, "broker_hour")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*self._MESSAGE)
@@ -196,7 +193,7 @@ class FeedSessions(StreamView):
 
     def read(self) -> DataFrame:
         totals = {"message_count": F.sum, "latest_weather_time": F.max}
-        sessions = join_spans(self._activity.read(), LOCATION, self._max_gap, totals)
+        sessions = join_spans(self._activity.read(), LOCATION, self.max_gap, totals)
         return sessions.withColumnsRenamed(
             {"start_time": "session_start", "end_time": "session_end"}
         )

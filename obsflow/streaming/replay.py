@@ -46,13 +46,18 @@ def replay_with_restart(start: Callable[[str], StreamJob], *inputs: Replay) -> N
     """Run a job, which ``start`` begins in a given run mode, over its replayed inputs.
 
     The job runs continuously until one portion of each input is left, is stopped, and then
-    drains the rest from its checkpoint.
+    drains the rest from its checkpoint. The inputs have equally many portions, at least two.
     """
+
+    def deliver() -> None:
+        for replay in inputs:
+            replay.deliver()
+
+    deliver()
     with start(CONTINUOUS) as job:
-        while early := [replay for replay in inputs if replay.portions_left > 1]:
-            for replay in early:
-                replay.deliver()
+        job.catch_up()
+        while inputs[0].portions_left > 1:
+            deliver()
             job.catch_up()
-    for replay in inputs:
-        replay.deliver()
+    deliver()
     start(AVAILABLE_NOW).wait()

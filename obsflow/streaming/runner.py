@@ -3,6 +3,7 @@
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ CONTINUOUS = "continuous"
 AVAILABLE_NOW = "available-now"
 RUN_MODES = (CONTINUOUS, AVAILABLE_NOW)
 
+AT_ONCE = timedelta(0)
+
 BatchHandler = Callable[[DataFrame, str], object]
 """Takes a batch and its name. After a crash it gets the same batch under the same name."""
 
@@ -88,15 +91,18 @@ def run_stream(
     handle: BatchHandler,
     checkpoint: str,
     mode: str = CONTINUOUS,
+    interval: timedelta = AT_ONCE,
     output_mode: str = "append",
 ) -> StreamJob:
     """Start passing the stream's batches to ``handle``, resuming from ``checkpoint``.
 
-    ``continuous`` runs micro-batches until stopped. ``available-now`` ends once the input
-    that was waiting at the start is processed.
+    ``continuous`` runs micro-batches until stopped, at most one per ``interval``.
+    ``available-now`` ends once the input that was waiting at the start is processed.
     """
     check_run_mode(mode)
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if mode == AVAILABLE_NOW:
         writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{interval.total_seconds():f} seconds")
     return StreamJob(writer, handle)

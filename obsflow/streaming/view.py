@@ -1,30 +1,46 @@
 """The common shape of a result that a stream keeps current."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from dataclasses import KW_ONLY, dataclass
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from obsflow.streaming.runner import CONTINUOUS, StreamJob, run_stream
+from obsflow.feed import Feed
+from obsflow.plans.layers import Layout
+from obsflow.schemas import Schema
+from obsflow.sources.tables import KeyedTable
+from obsflow.streaming.runner import AT_ONCE, CONTINUOUS, StreamJob, run_stream
+from obsflow.weather import WEATHER
 
 
+@dataclass
 class StreamView(ABC):
     """A result with its tables and its checkpoint under one folder.
 
-    No view has a watermark: however late a row comes, it counts.
+    No view has a watermark: however late a row comes, it counts. A batch costs as much as the
+    periods of ``layout`` that it touches, so a large feed wants hours and not days.
     """
 
-    output_mode = "append"
+    spark: SparkSession
+    path: str
+    _: KW_ONLY
+    feed: Feed = WEATHER
+    layout: Layout = Layout()
 
-    def __init__(self, path: str):
-        self.path = path
+    output_mode = "append"
 
-    def start(self, *streams: DataFrame, mode: str = CONTINUOUS) -> StreamJob:
+    def start(
+        self, *streams: DataFrame, mode: str = CONTINUOUS, interval: timedelta = AT_ONCE
+    ) -> StreamJob:
         """Follow the input, from where the view's last run left off."""
         return run_stream(
             self.prepare(*streams),
             lambda batch, _name: self.apply(batch),
             f"{self.path}/checkpoint",
             mode,
+            interval,
             self.output_mode,
         )
 
@@ -39,3 +55,7 @@ class StreamView(ABC):
     @abstractmethod
     def read(self) -> DataFrame:
         """The result after the batches so far."""
+
+    def _table(self, name: str, schema: Schema, key: Sequence[str], time: str) -> KeyedTable:
+        """A table of this view, partitioned by the UTC period of ``time``."""
+        return self.layout.table(self.spark, f"{self.path}/{name}", schema, key, time, "UTC")

@@ -1,6 +1,7 @@
 """The command line, run in the tests' Spark session."""
 
 import signal
+from datetime import datetime
 
 import pytest
 
@@ -15,6 +16,7 @@ from tests.building import (
     readings,
     response,
     responses,
+    utc,
     values_of,
 )
 
@@ -37,6 +39,7 @@ def run(spark, lake, monkeypatch):
         (["silver", "--mode", "once"], {}, "continuous or available-now"),
         (["export", "--database"], {"WEATHER_DB_HOST": ""}, "WEATHER_DB_HOST"),
         (["view", "site-api-health"], {}, "--sites"),
+        (["gold", "--zone", "Mars/Olympus"], {}, "Unknown time zone"),
     ],
 )
 def test_bad_settings_are_refused_before_spark_starts(
@@ -91,6 +94,31 @@ def test_views_and_queries_run_on_a_lake(spark, lake, run, tmp_path, awkward_dat
     assert load(spark, lake.root, "readings").count() == 1
 
 
+def test_a_lake_keeps_the_settings_of_its_first_run(spark, lake, run):
+    run("ingest", *NOW, "--zone", "Asia/Kolkata", "--partition-by", "hour")
+    with pytest.raises(ValueError, match="is Asia/Kolkata, not UTC"):
+        run("refresh", "--zone", "UTC")
+    run("refresh")
+    run("export")
+    assert {path.parent.name for path in data_files(lake.gold.path)} == {"clock_hour=2026-09-22T12"}
+    assert values_of(lake.serving.read(), "local_hour") == [datetime(2026, 9, 22, 12)]
+    (observed,) = values_of(load(spark, lake.root, "readings"), "weather_time")
+    assert observed == utc("2026-09-22T06:45")
+
+
+def test_a_query_takes_its_own_settings_and_no_others(spark, awkward_dataset, tmp_path, capsys):
+    def query(name, *options):
+        cli.main(["query", name, "--data", awkward_dataset, *options])
+
+    query("daily_extreme_locations", "--set", "top=2", "--output", str(tmp_path / "top"))
+    assert set(values_of(spark.read.parquet(str(tmp_path / "top")), "ranking")) == {1, 2}
+    with pytest.raises(Exception, match="Unreadable observation time"):
+        query("event_time_audit", "--set", "strict=true")
+    with pytest.raises(SystemExit):
+        query("daily_rollup", "--set", "top=2")
+    assert "daily_rollup takes zone, not top" in capsys.readouterr().err
+
+
 def test_a_backlog_of_exports_is_loaded(lake, run, awkward_dataset, log):
     run("load-exports", "--backlog", f"{awkward_dataset}/staged_exports.parquet")
     assert set(values_of(lake.serving.read(), "export_id")) == {1, 3, 6}

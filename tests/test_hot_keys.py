@@ -5,13 +5,14 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from obsflow import schemas
 from obsflow.analytics import feed_health, history, sensors, timeseries
 from obsflow.analytics.selection import newest_versions
 from obsflow.operators import skew
 from obsflow.operators.series import number_rows
 from obsflow.queries.catalog import all_queries, equivalent_sql
 from obsflow.queries.datasets import load
-from tests.building import column_of, values_of
+from tests.building import after, column_of, frame, raw_row, rows_of, values_of
 from tests.comparing import assert_matches_sql, assert_same_rows, connect
 
 SHORT = timedelta(minutes=20)
@@ -68,6 +69,16 @@ def test_the_size_of_the_pieces_does_not_matter(spark, awkward_dataset, name):
     assert_matches_sql(result, equivalent_sql(all_queries()[name]), connect(awkward_dataset))
 
 
+def test_gaps_are_found_inside_between_and_across_blocks_of_offsets(spark):
+    gaps = [(-66, -64), (-1, 0), (63, 63), (128, 128), (130, 131), (256, 383), (500, 2**40)]
+    present = [at for at in range(-130, 500) if not any(low <= at <= high for low, high in gaps)]
+    rows = [raw_row(at, None, kafka_timestamp=after(seconds=-at)) for at in present]
+    rows += [*rows[::3], raw_row(2**40 + 1, None)]
+    found = rows_of(feed_health.offset_gaps(frame(spark, schemas.BRONZE, rows)), "first_missing")
+    assert [(row["first_missing"], row["last_missing"]) for row in found] == gaps
+    assert [row["before_timestamp"] for row in found] == [after(seconds=1 - at) for at, _ in gaps]
+
+
 def test_hot_keys_are_split_off_and_no_row_is_lost(spark):
     rows = column_of(spark, "string", "aaabbc")
     ordinary, hot = skew.split_hot_keys(rows, ["value"], limit=2)

@@ -1,5 +1,6 @@
 """The bronze, silver and gold jobs across restarts, crashes and late data."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -148,6 +149,17 @@ def test_both_streams_pick_up_messages_while_they_run_and_stop_cleanly(spark, la
     assert [(job.query.isActive, job.query.exception()) for job in jobs] == [(False, None)] * 2
 
 
+def test_a_paced_stream_leaves_new_messages_for_its_next_batch(spark, lake):
+    send(spark, lake, message(1, "a"))
+    checkpoint, century = lake.checkpoint("bronze"), timedelta(days=36_500)
+    with bronze.start_bronze(lake.topic, lake.bronze, checkpoint, interval=century) as job:
+        while not job.query.lastProgress and not job.wait(seconds=0.1):
+            pass
+        send(spark, lake, message(2, "b"))
+        assert not job.wait(seconds=2)
+    assert values_of(lake.bronze.read(), "raw_json") == ["a"]
+
+
 def test_quarantining_again_adds_no_copy(spark, lake):
     rows = raw_log(spark, [payload(), "junk", None])
     for _ in range(2):

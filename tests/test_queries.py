@@ -1,28 +1,48 @@
 """Every query against its SQL statement, on captured, awkward and empty tables."""
 
 import functools
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from obsflow.queries.catalog import all_queries, equivalent_sql
-from tests.comparing import assert_matches_sql, connect
+from tests.comparing import assert_same_tables, connect
 
 QUERIES = all_queries()
 
 _connect_once = functools.cache(connect)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("dataset", ["small_dataset", "awkward_dataset", "empty_dataset"])
-def test_query(spark, request, dataset, name):
-    data_dir = request.getfixturevalue(dataset)
-    result = QUERIES[name](spark, data_dir)
+@pytest.fixture(scope="module")
+def datasets(small_dataset, awkward_dataset, empty_dataset):
+    return {"small": small_dataset, "awkward": awkward_dataset, "empty": empty_dataset}
+
+
+@pytest.fixture(scope="module", params=QUERIES)
+def name(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def runs(spark, datasets, name):
+    """The query's run on each dataset. On tables this small, one run leaves most cores idle."""
+
+    def run(data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor() as pool:
+        return {dataset: pool.submit(run, data_dir) for dataset, data_dir in datasets.items()}
+
+
+@pytest.mark.parametrize("dataset", ["small", "awkward", "empty"])
+def test_query(spark, datasets, runs, name, dataset):
+    result = runs[dataset].result()
     if sql := equivalent_sql(QUERIES[name]):
-        assert_matches_sql(result, sql, _connect_once(data_dir))
-    elif dataset == "empty_dataset":
-        assert result.toArrow().num_rows == (name == "approx_distinct_counts")
+        assert_same_tables(result, _connect_once(datasets[dataset]).sql(sql).to_arrow_table())
+    elif dataset == "empty":
+        assert result.num_rows == (name == "approx_distinct_counts")
     else:
-        assert result.toArrow().num_rows > 0
+        assert result.num_rows > 0
     assert not spark.streams.active
 
 

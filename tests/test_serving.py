@@ -1,16 +1,29 @@
 """Exports, to a folder and to an in-memory Derby database inside the test's own process."""
 
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 from uuid import uuid4
 
+import duckdb
 import pytest
 
 from obsflow import schemas
 from obsflow.plans import export
 from obsflow.sources import files
 from obsflow.sources.jdbc import Database, JdbcServingTable
-from tests.building import NAN, NOON, after, frame, gold, gold_row, rows_of, utc, values_of
+from tests.building import (
+    NAN,
+    NOON,
+    after,
+    arrow_table,
+    frame,
+    gold,
+    gold_row,
+    rows_of,
+    utc,
+    values_of,
+)
 
 # Made-up credentials.
 SETTINGS = {
@@ -90,6 +103,13 @@ def test_of_two_writers_that_saw_the_same_table_only_one_commits(spark, lake, mo
     assert values_of(lake.serving.read(), "latitude") == [36.8]
 
 
+def test_the_database_is_read_in_parallel_and_whole(spark, database_table):
+    longitudes = [-200.0, -180.0, 0.0, 10.1, 180.0, 200.0]
+    export.export_gold(gold(spark, *(gold_row(longitude=at) for at in longitudes)), database_table)
+    rows = replace(database_table, connections=4).read()
+    assert (rows.rdd.getNumPartitions(), values_of(rows, "longitude")) == (4, longitudes)
+
+
 def test_the_database_enforces_its_constraints_and_rolls_back(spark, database_table):
     export.export_gold(gold(spark, gold_row()), database_table)
     good = staged(1, observation_count=2)
@@ -103,6 +123,21 @@ def test_the_database_enforces_its_constraints_and_rolls_back(spark, database_ta
     assert values_of(tables, "TABLENAME") == ["weather_hourly"]
 
 
+def test_the_postgresql_statements_take_rows_that_a_repeated_task_staged_twice(spark):
+    table = JdbcServingTable(spark, Database.from_environment(SETTINGS))
+    connection = duckdb.connect()
+    connection.execute(table.create_statement())
+
+    def affected(*rows):
+        connection.register("staging", arrow_table(schemas.STAGING, rows))
+        return connection.execute(table.merge_statement("staging")).fetchone()[0]
+
+    rows = [staged(1, avg_temperature=NAN), staged(1, latitude=1.0, avg_humidity=None)]
+    assert affected(*rows, *rows) == 2
+    assert affected(*rows) == 0
+    assert affected(staged(1), staged(1)) == 1
+
+
 def test_a_backlog_is_loaded_in_order_and_a_refused_export_stops_no_other(spark, serving):
     backlog = [
         staged(4, observation_count=2, updated_at=after(hours=4)),

@@ -1,5 +1,6 @@
 """Keyed tables, append-only logs and the scratch space."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -68,6 +69,57 @@ def test_only_partitions_with_a_change_are_rewritten(spark, table):
     assert {path.parent.name for path in before & data_files(table.path)} == {"day=2026-09-23"}
 
 
+@pytest.fixture
+def large_partitions(monkeypatch):
+    """Treat every stored partition as too large to shuffle or rewrite without need."""
+    monkeypatch.setattr(tables, "SMALL_BYTES", 0)
+
+
+def test_a_large_partition_that_only_gains_rows_keeps_its_files(spark, table, large_partitions):
+    table.write(readings(spark, *TWO_DAYS))
+    before = data_files(table.path)
+    new, correction = reading(4, latitude=2.0), {**TWO_DAYS[2], "kafka_offset": 5}
+    for counts in ((1, 1), (0, 0)):
+        merged = merge(table, new, correction)
+        assert (merged.offered, merged.inserted, merged.updated) == (2, *counts)
+    assert {path.parent.name for path in before & data_files(table.path)} == {"day=2026-09-22"}
+    assert_same_rows(table.read(), [*TWO_DAYS[:2], new, correction])
+
+
+def test_a_small_batch_finds_its_odd_keys_in_a_large_partition(spark, table, large_partitions):
+    table.write(readings(spark, reading(1, latitude=-0.0), reading(2, latitude=NAN), reading(3)))
+    merged = merge(table, reading(4, latitude=0.0), reading(5, latitude=-NAN))
+    assert (merged.inserted, merged.updated) == (0, 2)
+    table.append_missing(readings(spark, reading(6, latitude=-0.0), reading(7, latitude=1.0)))
+    assert values_of(table.read(), "kafka_offset") == [3, 4, 5, 7]
+
+
+def test_a_partition_lost_in_mid_swap_is_put_back_by_the_next_writer(spark, table):
+    def stage(name, rows, finished, age):
+        staged = silver_table(spark, f"{table.path}/.spark-staging-{name}")
+        staged.write(readings(spark, *rows))
+        if finished:
+            Path(staged.path, "_SUCCESS").touch()
+        os.utime(staged.path, (1e9 - age, 1e9 - age))
+
+    # What dead writers leave: the first day's folder is removed and its successor not moved in.
+    table.write(readings(spark, TWO_DAYS[2]))
+    stage("earlier", TWO_DAYS[:1], finished=True, age=20)
+    stage("swapping", [*TWO_DAYS[:2], {**TWO_DAYS[2], "kafka_offset": 9}], finished=True, age=10)
+    stage("unfinished", TWO_DAYS[:1], finished=False, age=0)
+
+    reopened = silver_table(spark, table.path)
+    assert merge(reopened, reading(4)).updated == 1
+    assert_same_rows(reopened.read(), [reading(4), *TWO_DAYS[1:]])
+
+
+def test_an_append_does_not_commit_what_a_crashed_one_left(spark, table):
+    rows = readings(spark, *TWO_DAYS)
+    silver_table(spark, f"{table.path}/_temporary/0/task_20260922_0001_m_000000").write(rows)
+    table.append_missing(rows)
+    assert_same_rows(table.read(), TWO_DAYS)
+
+
 def test_an_empty_merge_creates_nothing(spark, table):
     assert merge(table) == tables.MergeResult()
     assert not table.exists()

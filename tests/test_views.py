@@ -1,14 +1,17 @@
 """Streaming views, fed by hand with a restart between batches."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 
 from obsflow import schemas
+from obsflow.plans.layers import Layout
 from obsflow.sources.logs import AppendLog
 from obsflow.streaming import monitors, observations
 from obsflow.streaming.replay import Replay
 from obsflow.streaming.runner import AVAILABLE_NOW
+from obsflow.weather import WEATHER
 from tests.building import (
     NAN,
     NOON,
@@ -51,6 +54,14 @@ def feeder(spark, tmp_path):
     return lambda *args, **settings: Feeder(spark, tmp_path, *args, **settings)
 
 
+by_day_and_hour = pytest.mark.parametrize("layout", [Layout("day"), Layout("hour")], ids=str)
+
+
+def test_hourly_gold_follows_the_clock_of_its_feed(feeder):
+    hours = feeder(observations.HourlyGold, feed=replace(WEATHER, zone="Asia/Kolkata"))
+    assert values_of(hours.feed(reading(1)), "hour_start") == [after(minutes=-30)]
+
+
 def test_hourly_gold_retracts_what_a_correction_replaces(feeder):
     hours = feeder(observations.HourlyGold)
     assert values_of(hours.feed(reading(5, temperature_2m=35.0)), "max_temperature") == [35.0]
@@ -77,8 +88,9 @@ def test_distinct_readings_pass_corrections_and_are_never_rewritten(feeder):
     assert written < data_files(distinct.view.path)
 
 
-def test_wind_alerts_span_midnight_and_are_withdrawn_by_corrections(feeder):
-    alerts = feeder(observations.WindAlerts)
+@by_day_and_hour
+def test_wind_alerts_span_midnight_and_are_withdrawn_by_corrections(feeder, layout):
+    alerts = feeder(observations.WindAlerts, layout=layout)
     midnight, before = utc("2026-09-23T00:00"), utc("2026-09-22T23:45")
     alerts.feed(reading(1, weather_time=before, wind_speed_10m=50.0))
     both = alerts.feed(reading(2, weather_time=midnight, wind_speed_10m=70.0))
@@ -91,8 +103,9 @@ def test_wind_alerts_span_midnight_and_are_withdrawn_by_corrections(feeder):
     assert alerts.feed(reading(4, weather_time=midnight, wind_speed_10m=49.9)).isEmpty()
 
 
-def test_a_late_message_joins_two_sessions(feeder):
-    sessions = feeder(observations.FeedSessions)
+@by_day_and_hour
+def test_a_late_message_joins_two_sessions(feeder, layout):
+    sessions = feeder(observations.FeedSessions, layout=layout)
     first, last = reading(1), reading(2, kafka_timestamp=after(hours=3))
     assert values_of(sessions.feed(first, last, last), "message_count") == [1, 1]
     nearly = reading(3, kafka_timestamp=after(minutes=90, microseconds=1))
@@ -135,8 +148,9 @@ def test_a_poll_is_decided_by_its_first_good_attempt_or_else_its_last(feeder):
     assert decided(2, payload()) == (2, "ok", 3)
 
 
-def test_delivery_is_found_whichever_stream_runs_ahead(feeder):
-    check = feeder(monitors.DeliveryCheck, schemas.RESPONSES, schemas.MESSAGES)
+@by_day_and_hour
+def test_delivery_is_found_whichever_stream_runs_ahead(feeder, layout):
+    check = feeder(monitors.DeliveryCheck, schemas.RESPONSES, schemas.MESSAGES, layout=layout)
     midnight = utc("2026-09-23T00:00")
 
     def fetched(place, seconds):
