@@ -1,6 +1,6 @@
 """Completeness, order and redundancy of the feed."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +19,7 @@ from obsflow.operators.reuse import (
     materialize,
     shuffle_once,
 )
-from obsflow.operators.series import before, with_earlier_max
+from obsflow.operators.series import CHUNK, before, in_even_chunks, with_earlier_max
 from obsflow.operators.skew import split_hot_keys
 from obsflow.plans.bronze import last_offsets
 from obsflow.weather import LOCATION, MEASUREMENTS, OBSERVATION, POSITION, VERSION, WEATHER
@@ -27,7 +27,8 @@ from obsflow.weather import LOCATION, MEASUREMENTS, OBSERVATION, POSITION, VERSI
 # A broker partition is ordered in chunks of this many offsets, so one of them can fill a cluster.
 OFFSET_CHUNK = 2**15
 
-HOT_LOCATION_ROWS = 20_000
+# A location's rows are sorted by one task as long as that takes well under a second.
+HOT_LOCATION_ROWS = 50_000
 
 
 def duplicate_observations(readings: DataFrame) -> DataFrame:
@@ -81,30 +82,31 @@ def layer_reconciliation(raw_rows: DataFrame) -> DataFrame:
     )
 
 
-def _offset_runs(raw_rows: DataFrame) -> DataFrame:
-    """Disjoint runs of stored offsets, with the offset and time of the ``first`` and ``last``.
+def _ends() -> list[Column]:
+    """The ``offset`` and ``time`` of a group's ``first`` and ``last`` message."""
+    return [
+        F.struct(
+            offset("kafka_offset").alias("offset"),
+            time_at("kafka_timestamp", "kafka_offset").alias("time"),
+        ).alias(name)
+        for name, offset, time_at in (("first", F.min, F.min_by), ("last", F.max, F.max_by))
+    ]
 
-    A block of offsets without a hole is one run. Only the rows of the others are read again.
-    """
-    messages = raw_rows.withColumn("offset_block", offset_block())
 
-    def end(offset: Callable, time_at: Callable) -> Column:
-        time = time_at("kafka_timestamp", "kafka_offset")
-        return F.struct(offset("kafka_offset").alias("offset"), time.alias("time"))
+def offset_gaps(raw_rows: DataFrame, chunk: int = OFFSET_CHUNK) -> DataFrame:
+    """The ranges of offsets that the log lacks between its stored ones, per broker partition.
 
-    ends = end(F.min, F.min_by).alias("first"), end(F.max, F.max_by).alias("last")
+    A block of offsets without a hole is ordered as one run. Only the messages of the other
+    blocks are read again and ordered one by one.
+    """
+    messages = raw_rows.withColumn("offset_block", offset_block())
     is_whole = count_messages() == F.max("kafka_offset") - F.min("kafka_offset") + 1
-    blocks = materialize(messages.groupBy(*BLOCK).agg(*ends, is_whole.alias("whole")), "blocks")
+    blocks = materialize(messages.groupBy(*BLOCK).agg(*_ends(), is_whole.alias("whole")), "blocks")
     holed = broadcast_if_few(blocks.where("NOT whole").select(*BLOCK))
-    singles = messages.join(holed, list(BLOCK), "left_semi").groupBy(*POSITION).agg(*ends)
+    singles = messages.join(holed, list(BLOCK), "left_semi").groupBy(*POSITION).agg(*_ends())
     columns = ["kafka_partition", "first", "last"]
-    return blocks.where("whole").select(columns).union(singles.select(columns))
-
-
-def offset_gaps(raw_rows: DataFrame, chunk: int = OFFSET_CHUNK) -> DataFrame:
-    """The ranges of offsets that the log lacks between its stored ones, per broker partition."""
     runs = with_earlier_max(
-        _offset_runs(raw_rows),
+        blocks.where("whole").select(columns).union(singles.select(columns)),
         "previous",
         F.col("last"),
         key=["kafka_partition"],
@@ -217,11 +219,14 @@ def _feed_health(messages: DataFrame, *location: str) -> DataFrame:
 
 
 def location_feed_health(
-    readings: DataFrame, stale_after: timedelta = HOUR, hot_rows: int = HOT_LOCATION_ROWS
+    readings: DataFrame,
+    stale_after: timedelta = HOUR,
+    hot_rows: int = HOT_LOCATION_ROWS,
+    chunks: int | None = None,
 ) -> DataFrame:
     """Per location: volume, redundancy, freshness, and messages overtaken by later weather.
 
-    A location with more than ``hot_rows`` rows is divided among tasks by minute of broker time.
+    A location with more than ``hot_rows`` rows is divided among tasks.
     """
     ordinary, hot = split_hot_keys(readings.select(*OBSERVATION, *VERSION), LOCATION, hot_rows)
     time = F.col("weather_time")
@@ -231,8 +236,8 @@ def location_feed_health(
         messages.withColumn("front", F.max(time).over(earlier)), KEY_HASH, *LOCATION
     ).drop(KEY_HASH)
     if hot is not None:
-        minute = period_number("kafka_timestamp", MINUTE)
-        messages = with_earlier_max(hot.distinct(), "front", time, LOCATION, VERSION, minute)
+        chunked = in_even_chunks(hot.distinct(), LOCATION + VERSION, chunks)
+        messages = with_earlier_max(chunked, "front", time, LOCATION, VERSION, F.col(CHUNK))
         health = health.union(_feed_health(messages, *LOCATION))
 
     newest_anywhere = readings.select(F.max(time)).scalar()

@@ -1,13 +1,12 @@
 """What was known when: the past that the newest-wins merge discards."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from obsflow.functions.clock import HOUR, MINUTE, ceil_time, micros, period_number
-from obsflow.operators.series import CHUNK, so_far
+from obsflow.functions.clock import HOUR, ceil_time, micros
+from obsflow.operators.series import CHUNK, in_even_chunks, so_far
 from obsflow.operators.skew import split_hot_keys
 from obsflow.weather import LOCATION, MEASUREMENTS, OBSERVATION, VERSION
 
@@ -36,14 +35,13 @@ def _revisions(messages: DataFrame, scope: Sequence[str]) -> DataFrame:
     )
 
 
-def _revisions_in_chunks(messages: DataFrame, span: timedelta) -> DataFrame:
-    """The revisions of observations with very many messages, found per span of broker time.
+def _revisions_in_chunks(chunked: DataFrame) -> DataFrame:
+    """The revisions of observations with very many messages, found per chunk of their versions.
 
     A summary of each chunk tells how far to shift its revision numbers. A revision that
     crosses chunks gets the same number in each, and its pieces are added up.
     """
     scope = [*OBSERVATION, CHUNK]
-    chunked = messages.distinct().withColumn(CHUNK, period_number("kafka_timestamp", span))
     pieces = _revisions(chunked, scope)
     in_order = Window.partitionBy(*OBSERVATION).orderBy(CHUNK)
     continues = F.col("first_values").eqNullSafe(F.lag("last_values").over(in_order))
@@ -75,7 +73,7 @@ def _revisions_in_chunks(messages: DataFrame, span: timedelta) -> DataFrame:
 
 
 def revision_history(
-    readings: DataFrame, hot_rows: int = HOT_OBSERVATION_ROWS, span: timedelta = MINUTE
+    readings: DataFrame, hot_rows: int = HOT_OBSERVATION_ROWS, chunks: int | None = None
 ) -> DataFrame:
     """Each observation's successive sets of values, and from when to when each one held.
 
@@ -86,7 +84,8 @@ def revision_history(
     ordinary, hot = split_hot_keys(messages, OBSERVATION, hot_rows)
     history = _revisions(ordinary, OBSERVATION)
     if hot is not None:
-        history = history.unionByName(_revisions_in_chunks(hot, span))
+        chunked = in_even_chunks(hot.distinct(), OBSERVATION + VERSION, chunks)
+        history = history.unionByName(_revisions_in_chunks(chunked))
     return history.select(
         *OBSERVATION, "revision", "values.*", "message_count", "valid_from", "valid_to"
     )

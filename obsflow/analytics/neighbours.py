@@ -1,6 +1,6 @@
 """Relating locations to the locations and sites near them.
 
-Distances are computed once per pair of distinct places and then joined to the hourly rows.
+Neighbours meet a day at a time, and their pairs are reduced in the task that finds them.
 """
 
 import math
@@ -12,7 +12,7 @@ from obsflow.analytics.selection import is_plausible
 from obsflow.functions.clock import HOUR, micros, period_number
 from obsflow.functions.columns import is_finite
 from obsflow.operators.reuse import materialize, with_column_once
-from obsflow.operators.spatial import link_groups, nearest_within, pairs_within
+from obsflow.operators.spatial import NEIGHBOURHOOD, link_groups, nearest_within, neighbourhoods
 from obsflow.weather import LOCATION, STRONG_WIND_KMH
 
 NEIGHBOUR_KM = 25.0
@@ -22,14 +22,10 @@ _B = ("latitude_b", "longitude_b")
 _HOURS = tuple(f"h{hour}" for hour in range(24))
 
 
-def _near(first: DataFrame, second: DataFrame, km: float) -> DataFrame:
-    return pairs_within(first.toDF(*_A), _A, second.toDF(*_B), _B, km)
-
-
 def _daily_temperatures(gold: DataFrame) -> DataFrame:
     """One row per location and day, whose struct ``hours`` has NaN for each missing hour.
 
-    Joining neighbours a day at a time takes 24 times fewer rows through the shuffles.
+    That takes 24 times fewer rows through the shuffles and the distance formula.
     """
     hour = F.pmod(period_number("hour_start", HOUR), F.lit(len(_HOURS)))
     day_start = (F.unix_micros("hour_start") - hour * micros(HOUR)).alias("day_start")
@@ -42,6 +38,17 @@ def _daily_temperatures(gold: DataFrame) -> DataFrame:
     return materialize(days, "daily-temperatures")
 
 
+def _neighbouring_days(gold: DataFrame, km: float) -> DataFrame:
+    """Each location's day ``a`` beside the same day ``b`` of all within ``km``, itself included."""
+    days = _daily_temperatures(gold)
+    first, second = days.toDF(*_A, "day_start", "a"), days.toDF(*_B, "day_start", "b")
+    return neighbourhoods(first, _A, second, _B, km, same=["day_start"])
+
+
+def _hour_start() -> Column:
+    return F.timestamp_micros(F.col("day_start") + F.col("hour") * micros(HOUR)).alias("hour_start")
+
+
 def _median(ascending: Column) -> Column:
     count = F.size(ascending)
     lower, upper = (F.get(ascending, F.shiftright(end, 1)) for end in (count - 1, count))
@@ -51,29 +58,25 @@ def _median(ascending: Column) -> Column:
 def neighbour_temperature_check(
     gold: DataFrame, km: float = NEIGHBOUR_KM, min_neighbours: int = 3, max_difference: float = 8
 ) -> DataFrame:
-    """Each hourly temperature against the median of the other locations within ``km``."""
-    days = _daily_temperatures(gold.where(is_finite("avg_temperature")))
-    places = days.select(*LOCATION).distinct()
-    is_own = F.struct(*_A) == F.struct(*_B)
-    neighbourhoods = (
-        _near(places, places, km)
-        .join(days.withColumnsRenamed(dict(zip(LOCATION, _B))), list(_B))
-        .groupBy(*_A, "day_start")
-        .agg(
-            F.first(F.when(is_own, F.col("hours")), ignorenulls=True).alias("own"),
-            F.collect_list(F.when(~is_own, F.col("hours"))).alias("others"),
-        )
+    """Each hourly temperature against the median of the other locations within ``km``.
+
+    An exact median needs its values together: here one day of one location's neighbours.
+    """
+    days = (
+        _neighbouring_days(gold.where(is_finite("avg_temperature")), km)
+        .where(F.struct(*_A) != F.struct(*_B))
+        .groupBy(*NEIGHBOURHOOD, "day_start", *_A)
+        .agg(F.first("a").alias("own"), F.collect_list("b").alias("others"))
     )
     by_hour = F.array(
         *(F.expr(f"struct(own.{name} AS own, others.{name} AS others)") for name in _HOURS)
     )
-    hour_start = F.timestamp_micros(F.col("day_start") + F.col("hour") * micros(HOUR))
     others = F.col("others")
     difference = F.round(F.abs(F.col("avg_temperature") - F.col("neighbour_median")), 6)
     hours = (
-        neighbourhoods.select(*_A, "day_start", F.posexplode(by_hour).alias("hour", "values"))
+        days.select(*_A, "day_start", F.posexplode(by_hour).alias("hour", "values"))
         .select(
-            hour_start.alias("hour_start"),
+            _hour_start(),
             *(F.col(name).alias(renamed) for name, renamed in zip(_A, LOCATION)),
             F.col("values.own").alias("avg_temperature"),
             "values.others",
@@ -95,17 +98,13 @@ def neighbour_correlation(
     gold: DataFrame, km: float = NEIGHBOUR_KM, min_hours: int = 24
 ) -> DataFrame:
     """How closely the hourly temperatures of each two locations within ``km`` move together."""
-    days = _daily_temperatures(gold.where(is_plausible("avg_temperature")))
-    places = days.select(*LOCATION).distinct()
-    series = days.select(*LOCATION, "day_start", F.array("hours.*"))
     both_vary = (F.max("a") - F.min("a") >= 1e-6) & (F.max("b") - F.min("b") >= 1e-6)
     # Spark's corr() divides by zero for a constant series before any guard can see it.
     correlation = F.covar_pop("a", "b") / (F.stddev_pop("a") * F.stddev_pop("b"))
     return (
-        _near(places, places, km)
+        _neighbouring_days(gold.where(is_plausible("avg_temperature")), km)
         .where(F.struct(*_A) < F.struct(*_B))
-        .join(series.toDF(*_A, "day_start", "a"), list(_A))
-        .join(series.toDF(*_B, "day_start", "b"), [*_B, "day_start"])
+        .select(*_A, *_B, F.array("a.*").alias("a"), F.array("b.*").alias("b"))
         .select(*_A, *_B, F.inline(F.arrays_zip("a", "b")))
         .where(~F.isnan("a") & ~F.isnan("b"))
         .groupBy(*_A, *_B)
@@ -137,22 +136,21 @@ def site_hourly_interpolation(
     sites: DataFrame, gold: DataFrame, km: float = NEIGHBOUR_KM, min_km: float = 0.1
 ) -> DataFrame:
     """Hourly temperature at each site, weighting locations by inverse squared distance."""
-    kept = gold.where(is_plausible("avg_temperature"))
-    places = materialize(kept.select(*LOCATION).distinct(), "places")
-    sources = kept.select(*LOCATION, "hour_start", "avg_temperature")
+    days = _daily_temperatures(gold.where(is_plausible("avg_temperature")))
+    requested = sites.select("site_id", *LOCATION).toDF("site_id", *_A)
     weight = F.pow(F.greatest("distance_km", F.lit(min_km)), -2)
-    estimates = (
-        _near(sites.select(*LOCATION).distinct(), places, km)
+    return (
+        neighbourhoods(requested, _A, days.toDF(*_B, "day_start", "b"), _B, km)
         .withColumn("weight", weight)
-        .join(sources.toDF(*_B, "hour_start", "source"), list(_B))
-        .groupBy(*_A, "hour_start")
+        .select("*", F.posexplode(F.array("b.*")).alias("hour", "source"))
+        .where(~F.isnan("source"))
+        .groupBy(*NEIGHBOURHOOD, "site_id", _hour_start())
         .agg(
             F.count("*").alias("source_count"),
             (F.sum(F.col("source") * F.col("weight")) / F.sum("weight")).alias("temperature"),
         )
+        .drop(*NEIGHBOURHOOD)
     )
-    requested = sites.select("site_id", *LOCATION).toDF("site_id", *_A)
-    return requested.join(estimates, list(_A)).drop(*_A)
 
 
 def storm_systems(

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.sources.files import scratch_folder
+from obsflow.sources.files import scratch_folder, temporary_folder
 
 KEY_HASH = "_key_hash"
 
@@ -65,3 +65,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = scratch_folder(spark, purpose)
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def staged(rows: DataFrame, parent: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for each batch of a stream: the files go when the block ends."""
+    spark = rows.sparkSession
+    with temporary_folder(spark, parent, "batch") as path:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)

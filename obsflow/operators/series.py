@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.clock import micros, micros_between, period_number, shift
 from obsflow.operators.reuse import KEY_HASH, materialize, shuffle_once
+from obsflow.operators.skew import shuffle_tasks
 
 CHUNK = "_chunk"
 CHUNK_SPAN = timedelta(hours=6)
@@ -41,6 +42,16 @@ def with_chunk(rows: DataFrame, chunk: Column) -> DataFrame:
     return rows.withColumn(CHUNK, F.coalesce(chunk, F.lit(0)))
 
 
+def in_even_chunks(rows: DataFrame, order: Sequence[str], chunks: int | None = None) -> DataFrame:
+    """Add a chunk that rises with ``order`` and gives each task an equal share of distinct rows.
+
+    Unlike spans of time, this divides rows however they crowd, as under a stuck clock. The
+    boundaries come from a sample, so the rows are stored for every reader to see the same ones.
+    """
+    ranges = rows.repartitionByRange(chunks or shuffle_tasks(rows), *order)
+    return materialize(ranges.withColumn(CHUNK, F.spark_partition_id()), "chunks")
+
+
 def with_earlier_max(
     rows: DataFrame,
     name: str,

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from obsflow.operators.reuse import materialize
 
+TILE = ("_left_tile", "_right_tile")
+
 # In bytes as stored: what is worth a task, and Spark's least size of a split.
 _TASK_BYTES = 2**17
 _SPLIT_BYTES = 2**22
@@ -47,18 +49,27 @@ def split_hot_keys(
     return rows.join(hot_keys, list(key), "left_anti"), rows.join(hot_keys, list(key), "left_semi")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows: int) -> DataFrame:
+def tiled_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    tile_rows: int,
+    split_right: bool = True,
+) -> DataFrame:
     """An inner join that spreads a crowded key over tasks, about ``tile_rows`` a side at a time.
 
     Adaptive execution splits a join by the size of its input, and so misses a key whose few
-    megabytes give billions of matches. Rows of one side should be distinct.
+    megabytes give billions of matches. Rows of one side should be distinct. The result has the
+    columns ``TILE`` as well, and grouping by them and the key needs no shuffle. Without
+    ``split_right``, all matches of a left row are in one tile.
     """
-
-    def tile_counts(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy(*key).agg(F.ceil(F.count("*") / tile_rows).alias(f"{side}_tiles"))
-
-    counts = tile_counts(left, "_left").join(tile_counts(right, "_right"), list(key))
-    tile = [*key, "_left_tile", "_right_tile"]
+    tiles = F.ceil(F.count("*") / tile_rows)
+    counts = left.groupBy(*key).agg(tiles.alias("_left_tiles"))
+    if split_right:
+        counts = counts.join(right.groupBy(*key).agg(tiles.alias("_right_tiles")), list(key))
+    else:
+        counts = counts.withColumn("_right_tiles", F.lit(1).cast("bigint"))
+    tile = [*key, *TILE]
 
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
@@ -71,7 +82,6 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows:
             .repartition(shuffle_tasks(rows), *tile)
         )
 
-    joined = in_tiles(left, "_left", "_right").join(
+    return in_tiles(left, "_left", "_right").join(
         in_tiles(right, "_right", "_left").hint("merge"), tile
     )
-    return joined.drop("_left_tile", "_right_tile")

@@ -5,6 +5,7 @@ special cases. Coordinates that are NaN or off the globe match nothing.
 """
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 from itertools import product
 
@@ -21,9 +22,12 @@ from obsflow.functions.geo import (
 )
 from obsflow.operators.components import label_components
 from obsflow.operators.reuse import materialize
-from obsflow.operators.skew import shuffle_tasks, tiled_join
+from obsflow.operators.skew import TILE, shuffle_tasks, tiled_join
 
 TILE_ROWS = 512
+CENTRES_PER_TILE = 128
+
+NEIGHBOURHOOD = ("_cube", *TILE)
 
 # A search for the nearest row starts with a radius that holds about this many candidates.
 SEARCH_ROWS = 256
@@ -53,6 +57,25 @@ def _in_cubes_around(rows: DataFrame, point: Point, edge_km: float) -> DataFrame
     )
 
 
+def _join_on_grid(
+    left: DataFrame,
+    left_point: Point,
+    right: DataFrame,
+    right_point: Point,
+    km: float,
+    same: Sequence[str] = (),
+    **tiling,
+) -> DataFrame:
+    edge = 2 * chord_km(km) * _SLACK
+    placed = left.where(is_on_earth(left_point)).withColumn("_cube", _cube(left_point, edge))
+    around = _in_cubes_around(right.where(is_on_earth(right_point)), right_point, edge)
+    return (
+        tiled_join(placed, around, ["_cube", *same], **tiling)
+        .withColumn("distance_km", distance_km(left_point, right_point))
+        .where(F.col("distance_km") <= km)
+    )
+
+
 def pairs_within(
     left: DataFrame,
     left_point: Point,
@@ -63,16 +86,30 @@ def pairs_within(
 ) -> DataFrame:
     """Every left row beside every right row at most ``km`` away, with their ``distance_km``.
 
-    The sides share no column name. Pass distinct places and join their data afterwards.
+    The sides share no column name. The left one is copied to the cubes around it, so it should
+    be the smaller.
     """
-    edge = 2 * chord_km(km) * _SLACK
-    probes = _in_cubes_around(left.where(is_on_earth(left_point)), left_point, edge)
-    targets = right.where(is_on_earth(right_point)).withColumn("_cube", _cube(right_point, edge))
-    return (
-        tiled_join(probes, targets, ["_cube"], tile_rows)
-        .withColumn("distance_km", distance_km(left_point, right_point))
-        .where(F.col("distance_km") <= km)
-        .drop("_cube")
+    pairs = _join_on_grid(right, right_point, left, left_point, km, tile_rows=tile_rows)
+    return pairs.drop(*NEIGHBOURHOOD)
+
+
+def neighbourhoods(
+    centres: DataFrame,
+    centre_point: Point,
+    others: DataFrame,
+    other_point: Point,
+    km: float,
+    same: Sequence[str] = (),
+    tile_rows: int = CENTRES_PER_TILE,
+) -> DataFrame:
+    """Each centre beside the other rows within ``km`` that agree with it in ``same``.
+
+    A centre meets all of them in one task, and crowded centres are divided among tasks. Group
+    by ``NEIGHBOURHOOD``, ``same`` and the centre, and the pairs are reduced where they arise:
+    another row is shuffled once per tile that it is near, and not once per pair.
+    """
+    return _join_on_grid(
+        centres, centre_point, others, other_point, km, same, tile_rows=tile_rows, split_right=False
     )
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from obsflow import schemas
 from obsflow.functions.clock import local_date
+from obsflow.functions.offsets import BLOCK, count_messages, offset_block
 from obsflow.operators.payloads import decode_envelope
-from obsflow.operators.reuse import lookup_table
+from obsflow.operators.reuse import MAX_BROADCAST_KEYS, lookup_table, materialize
 from obsflow.sources.logs import AppendLog
 from obsflow.sources.tables import KeyedTable, Partitioning
 from obsflow.sources.topics import Topic
@@ -59,6 +60,21 @@ def catch_up(messages: DataFrame, bronze: AppendLog) -> DataFrame:
     )
 
 
+def without_copies(raw_rows: DataFrame, max_blocks: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """One row per position.
+
+    Copies come in runs, after a lost checkpoint. The offsets alone show which blocks hold any,
+    and unless those are more than ``max_blocks``, no other payload is shuffled.
+    """
+    messages, block = raw_rows.withColumn("offset_block", offset_block()), list(BLOCK)
+    blocks = messages.groupBy(block).agg((F.count("*") > count_messages()).alias("has_copies"))
+    doubled = materialize(blocks.where("has_copies").select(block), "doubled-blocks")
+    if doubled.count() > max_blocks:
+        return raw_rows.dropDuplicates(list(POSITION))
+    single, suspect = (messages.join(F.broadcast(doubled), block, how) for how in ("anti", "semi"))
+    return single.unionByName(suspect.dropDuplicates(list(POSITION))).select(*raw_rows.columns)
+
+
 def compact(raw_rows: DataFrame, path: str) -> DataFrame:
     """Write the raw log to ``path`` with one row per position, in a folder per UTC date.
 
@@ -69,7 +85,7 @@ def compact(raw_rows: DataFrame, path: str) -> DataFrame:
     compacted = KeyedTable(
         raw_rows.sparkSession, path, schemas.BRONZE, POSITION, Partitioning("log_date", log_date)
     )
-    compacted.write(raw_rows.dropDuplicates(list(POSITION)))
+    compacted.write(without_copies(raw_rows))
 
     group = [log_date.alias("log_date"), "kafka_partition"]
     kept = compacted.read().groupBy(*group).agg(

@@ -11,7 +11,7 @@ from obsflow import schemas
 from obsflow.feed import Feed
 from obsflow.functions.clock import DAY, HOUR
 from obsflow.sources import files
-from obsflow.sources.logs import AppendLog
+from obsflow.sources.logs import AppendLog, DeltaLog
 from obsflow.sources.serving import FolderServingTable, ServingTable
 from obsflow.sources.tables import DELTA_LOG, HOUR_FOLDER, FormatTable, KeyedTable, by_day, by_hour
 from obsflow.sources.topics import FolderTopic, Topic
@@ -31,6 +31,7 @@ class Layout:
         period: ``day`` or ``hour``, on the feed's clock. A merge rewrites the periods in which
             it changes a row, and all observations of a gold hour lie in one period.
         table_format: ``parquet``, or a format that Spark has a source for, such as ``delta``.
+            With that one, bronze is a Delta table too.
     """
 
     period: str = "day"
@@ -61,9 +62,12 @@ class Layout:
         return FormatTable(*table, table_format=self.table_format)
 
 
-def raw_log(spark: SparkSession, path: str, max_batch_files: int | None = None) -> AppendLog:
+def raw_log(
+    spark: SparkSession, path: str, layout: Layout = Layout(), max_batch_files: int | None = None
+) -> AppendLog:
     """Bronze: every message as it came, with its broker position."""
-    return AppendLog(spark, path, schemas.BRONZE, max_batch_files)
+    log_class = DeltaLog if layout.table_format == "delta" else AppendLog
+    return log_class(spark, path, schemas.BRONZE, max_batch_files)
 
 
 def silver_table(
@@ -136,7 +140,7 @@ class Lake:
         self.responses = AppendLog(spark, f"{root}/responses", schemas.RESPONSES)
         self.failures = AppendLog(spark, f"{root}/failed_responses", schemas.FAILED_RESPONSES)
         self.topic = topic or FolderTopic(spark, f"{root}/topic")
-        self.bronze = raw_log(spark, f"{root}/bronze", max_batch_files)
+        self.bronze = raw_log(spark, f"{root}/bronze", layout, max_batch_files)
         self.quarantine = quarantine_table(spark, f"{root}/quarantine")
         self.silver = silver_table(spark, f"{root}/silver", feed, layout)
         self.gold = gold_table(spark, f"{root}/gold", feed, layout)

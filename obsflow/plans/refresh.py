@@ -36,10 +36,11 @@ def topic_to_silver(
 ) -> Iterator[tuple[StreamJob, StreamJob]]:
     """Keep the bronze and the silver stream running side by side until the block ends."""
     checkpoint = lake.checkpoint
+    # The reader starts first, so that the two do not race to create a missing log.
     with (
-        start_bronze(lake.topic, lake.bronze, checkpoint("bronze"), interval=interval) as bronze,
         start_silver(
             lake.bronze, lake.silver, checkpoint("silver"), feed=lake.feed, interval=interval
         ) as silver,
+        start_bronze(lake.topic, lake.bronze, checkpoint("bronze"), interval=interval) as bronze,
     ):
         yield bronze, silver

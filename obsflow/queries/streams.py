@@ -17,7 +17,10 @@ _ARRIVAL_TIMES = {
 
 
 def _replay(spark: SparkSession, data_dir: str, view: StreamView, *tables: str) -> DataFrame:
-    inputs = [Replay(load(spark, data_dir, table), _ARRIVAL_TIMES[table]) for table in tables]
+    inputs = [
+        Replay(load(spark, data_dir, table), _ARRIVAL_TIMES[table], columns=view.input_columns)
+        for table in tables
+    ]
     streams = [replay.log.read_stream() for replay in inputs]
     replay_with_restart(lambda mode: view.start(*streams, mode=mode), *inputs)
     return view.read()
@@ -26,7 +29,7 @@ def _replay(spark: SparkSession, data_dir: str, view: StreamView, *tables: str)
 def stream_hourly_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly metrics, kept current as the readings stream in."""
     view = observations.HourlyGold(spark, scratch_folder(spark, "hourly-gold"))
-    return _replay(spark, data_dir, view, "readings").drop("updated_at")
+    return _replay(spark, data_dir, view, "readings")
 
 
 STREAM_HOURLY_GOLD_SQL = f"SELECT * FROM {sql.hourly(sql.NEWEST_READINGS)}"

@@ -4,6 +4,7 @@ import posixpath
 import tempfile
 from collections.abc import Collection, Iterator
 from contextlib import closing, contextmanager
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,16 +45,22 @@ def list_names(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     return sorted(names, key=lambda name: -entries[name].getModificationTime())
 
 
-def folder_sizes(spark: SparkSession, folders: Collection[str]) -> dict[str, int]:
-    """The bytes under each of the folders that exists. They lie on one file system."""
-    if not folders:
-        return {}
-    file_system, _ = _locate(spark, min(folders))
-    return {
-        folder: file_system.getContentSummary(location).getLength()
-        for folder, location in zip(folders, map(_path_class(spark), folders))
-        if file_system.exists(location)
-    }
+class FolderSize(NamedTuple):
+    """What a folder holds, at any depth."""
+
+    bytes: float
+    files: int
+
+
+def folder_sizes(spark: SparkSession, folders: Collection[str]) -> dict[str, FolderSize]:
+    """The size of each of the folders that exists. They lie on one file system."""
+    sizes, file_system = {}, None
+    for folder, location in zip(folders, map(_path_class(spark), folders)):
+        file_system = file_system or _locate(spark, folder)[0]
+        if file_system.exists(location):
+            content = file_system.getContentSummary(location)
+            sizes[folder] = FolderSize(content.getLength(), content.getFileCount())
+    return sizes
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -89,17 +96,25 @@ def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator
         file_system.delete(location, True)
 
 
-def publish_folder(rows: DataFrame, path: str) -> None:
-    """Write a new Parquet folder that appears at ``path`` whole or not at all.
+@contextmanager
+def pending_folder(rows: DataFrame, path: str) -> Iterator[None]:
+    """Write a new Parquet folder now, and let it appear whole at ``path`` when the block ends.
 
     Like Spark's stream checkpoints, this relies on a file system that renames atomically.
     """
     spark = rows.sparkSession
     with temporary_folder(spark, posixpath.dirname(path), "pending") as pending:
         rows.write.parquet(pending)
+        yield
         move(spark, pending, path)
 
 
+def publish_folder(rows: DataFrame, path: str) -> None:
+    """Write a new Parquet folder that appears at ``path`` whole or not at all."""
+    with pending_folder(rows, path):
+        pass
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new small text file that appears at ``path`` whole or not at all."""
     with temporary_folder(spark, posixpath.dirname(path), "pending") as pending:

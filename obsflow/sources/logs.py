@@ -1,15 +1,19 @@
-"""Append-only Parquet logs that can be read whole or followed as a stream."""
+"""Append-only logs that can be read whole or followed as a stream."""
 
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from obsflow.operators.reuse import materialize
 from obsflow.schemas import Schema, ddl
 from obsflow.sources import files
 
 
 class AppendLog:
-    """A folder of immutable segments, each of which appears whole or not at all.
+    """A folder of immutable Parquet segments, each of which appears whole or not at all.
 
     Spark's streaming file sink would hide the files that batch jobs add, and would skip
     batches after a lost checkpoint. Named segments let streams and batch jobs share a log.
@@ -33,6 +37,10 @@ class AppendLog:
             files.publish_folder(rows.select(*self.schema), folder)
         return files.read_parquet(self.spark, self.schema, folder)
 
+    def pending(self, rows: DataFrame) -> AbstractContextManager:
+        """Prepare ``rows`` now, and add them when the block ends without an error."""
+        return files.pending_folder(rows.select(*self.schema), f"{self.path}/{uuid4().hex}")
+
     def read(self) -> DataFrame:
         """The rows appended so far; none if the log does not exist."""
         paths = [self.path] if files.exists(self.spark, self.path) else []
@@ -41,7 +49,53 @@ class AppendLog:
     def read_stream(self) -> DataFrame:
         """The rows appended so far, then those appended later."""
         files.make_folder(self.spark, self.path)
-        reader = self.spark.readStream.schema(ddl(self.schema))
-        if self.max_batch_files:
-            reader = reader.option("maxFilesPerTrigger", self.max_batch_files)
+        reader = self._stream_reader().schema(ddl(self.schema))
         return reader.parquet(self.path, recursiveFileLookup=True)
+
+    def _stream_reader(self) -> DataStreamReader:
+        limit = {"maxFilesPerTrigger": self.max_batch_files} if self.max_batch_files else {}
+        return self.spark.readStream.options(**limit)
+
+
+class DeltaLog(AppendLog):
+    """A log kept as a Delta table; needs Delta's jars and extensions.
+
+    A stream finds new rows in the table's commits, where it would have to list a whole folder
+    of segments again for every batch.
+    """
+
+    table_format = "delta"
+
+    def append(self, rows: DataFrame, segment: str | None = None) -> DataFrame:
+        """Add ``rows`` in one commit and return them.
+
+        A ``segment`` is a writer's name, a hyphen and a rising number. Delta ignores a number
+        that the writer has committed before.
+        """
+        rows, transaction = rows.select(*self.schema), {}
+        if segment:
+            writer, _, number = segment.rpartition("-")
+            transaction = {"txnAppId": writer, "txnVersion": int(number)}
+        else:
+            # Rows chosen by looking at the log would be other rows once they are in it.
+            rows = materialize(rows, "appended")
+        rows.write.save(self.path, self.table_format, "append", **transaction)
+        return rows
+
+    @contextmanager
+    def pending(self, rows: DataFrame) -> Iterator[None]:
+        """Add ``rows`` when the block ends without an error."""
+        yield
+        self.append(rows)
+
+    def read(self) -> DataFrame:
+        """The rows appended so far; none if the log does not exist."""
+        if not files.exists(self.spark, self.path):
+            return files.read_parquet(self.spark, self.schema)
+        return self.spark.read.load(self.path, self.table_format)
+
+    def read_stream(self) -> DataFrame:
+        """The rows appended so far, then those appended later."""
+        if not files.exists(self.spark, self.path):
+            self.read().write.save(self.path, self.table_format, "ignore")
+        return self._stream_reader().load(self.path, self.table_format)

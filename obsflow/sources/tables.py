@@ -31,8 +31,8 @@ _STAGING_PREFIX = ".spark-staging-"
 Counts = Counter[str]
 """The number of rows for each partition."""
 
-Sizes = Mapping[str, float]
-"""The bytes of each stored partition."""
+Sizes = Mapping[str, files.FolderSize]
+"""The size of each stored partition."""
 
 
 @dataclass(frozen=True)
@@ -69,6 +69,11 @@ class MergeResult:
     partitions: frozenset[str] = frozenset()
 
 
+def _is_worth_keeping(partition: files.FolderSize) -> bool:
+    """The partition is large, and appends have not yet left it with many small files."""
+    return partition.bytes > SMALL_BYTES * math.ceil(partition.files / 8)
+
+
 class KeyedTable:
     """A partitioned Parquet table that is changed by writing only to the partitions concerned.
 
@@ -199,7 +204,7 @@ class KeyedTable:
             for partition, action, count in self._count_by_partition(changes, ACTION):
                 (inserted if action == INSERTED else updated)[partition] = count
             for partition, size in sizes.items():
-                if size > SMALL_BYTES and inserted[partition] == offered[partition]:
+                if inserted[partition] == offered[partition] and _is_worth_keeping(size):
                     appended[partition] = offered[partition]
             if rewritten := inserted + updated - appended:
                 replaced = changes.where(F.col(ACTION) == UPDATED)
@@ -216,7 +221,8 @@ class KeyedTable:
         shuffle whole partitions for the smallest batch. A few keys pick out their rows first.
         """
         stored = self.read_partitions(sizes)
-        if offered.total() > MAX_BROADCAST_KEYS or sum(sizes.values()) <= SMALL_BYTES:
+        stored_bytes = sum(size.bytes for size in sizes.values())
+        if offered.total() > MAX_BROADCAST_KEYS or stored_bytes <= SMALL_BYTES:
             return stored
         key_hash = F.xxhash64(*self.key)
         wanted = F.broadcast(rows.select(key_hash.alias("_wanted")))
@@ -315,7 +321,7 @@ class FormatTable(KeyedTable):
 
     def _sizes(self, partitions: Collection[str]) -> Sizes:
         """Only the format knows where its rows are, so any partition may be stored and large."""
-        return dict.fromkeys(partitions, math.inf) if self.exists() else {}
+        return dict.fromkeys(partitions, files.FolderSize(math.inf, 1)) if self.exists() else {}
 
     def _scan(self, condition: Column) -> DataFrame:
         self._check_layout()

@@ -17,6 +17,9 @@ _PRODUCER_OPTIONS = {
     "kafka.delivery.timeout.ms": "10000",
 }
 
+# A reader starts at the beginning, and divides a busy partition's backlog among tasks.
+_CONSUMER_OPTIONS = {"startingOffsets": "earliest", "maxRecordsPerPartition": 1_000_000}
+
 # The Kafka connector's columns, by the names they have here.
 _KAFKA_COLUMNS = {
     "message_key": "key",
@@ -74,7 +77,7 @@ class KafkaTopic:
         return self._load(self.spark.readStream, **self._limit)
 
     def _load(self, reader, **options) -> DataFrame:
-        options.update(self._servers, subscribe=self.name, startingOffsets="earliest")
+        options.update(self._servers, subscribe=self.name, **_CONSUMER_OPTIONS)
         rows = reader.load(format="kafka", **options)
         return rows.select(*(F.col(theirs).alias(ours) for ours, theirs in _KAFKA_COLUMNS.items()))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from obsflow import schemas
 from obsflow.functions.clock import HOUR, MINUTE, floor_time, period_number, shift
-from obsflow.functions.columns import floor_div
+from obsflow.operators.merge import latest_per_key
 from obsflow.operators.payloads import (
     decode_envelope,
     flatten_observations,
@@ -16,10 +16,10 @@ from obsflow.operators.payloads import (
     with_headline,
 )
 from obsflow.operators.quality import is_valid
-from obsflow.operators.reuse import cached
-from obsflow.operators.skew import shuffle_tasks
+from obsflow.operators.reuse import cached, staged
 from obsflow.plans.ingest import OK, is_answered, with_outcome
-from obsflow.sources.tables import KeyedTable, Partitioning
+from obsflow.sources.logs import AppendLog
+from obsflow.sources.tables import KeyedTable
 from obsflow.streaming.view import StreamView
 from obsflow.weather import LOCATION
 
@@ -34,8 +34,13 @@ class AggregateView(StreamView):
     _totals: KeyedTable
 
     def apply(self, batch: DataFrame) -> None:
-        # Spark 4.1 fails to cache a batch that claims a sort order. Coalescing drops the claim.
-        self._totals.put(batch.coalesce(shuffle_tasks(batch)))
+        # Spark misses its cache of such a batch, and would update the state again for each use.
+        with staged(batch, self.path) as changed:
+            self._totals.put(self._complete(changed))
+
+    def _complete(self, changed: DataFrame) -> DataFrame:
+        """The changed groups with any columns that the table has and the state does not."""
+        return changed
 
     def read(self) -> DataFrame:
         return self._totals.read()
@@ -78,6 +83,8 @@ class SiteApiHealth(AggregateView):
 
     sites: DataFrame
 
+    input_columns = ("site_id", "received_at", "attempt", "http_status")
+
     _KEY = ("site_id", "hour_start")
     _HEALTH = {
         "site_id": "bigint",
@@ -106,13 +113,19 @@ class SiteApiHealth(AggregateView):
             )
         )
 
-    def apply(self, batch: DataFrame) -> None:
-        super().apply(batch.join(self.sites.select("site_id", "site_name"), "site_id", "left"))
+    def _complete(self, changed: DataFrame) -> DataFrame:
+        return changed.join(self.sites.select("site_id", "site_name"), "site_id", "left")
 
 
 @dataclass(kw_only=True)
-class PollOutcomes(AggregateView):
-    """Each poll's outcome: that of its first good attempt, or else of its last attempt."""
+class PollOutcomes(StreamView):
+    """Each poll's outcome: that of its first good attempt, or else of its last attempt.
+
+    Polls are many and each changes only a few times. A change is therefore appended to a log,
+    where the entry that has seen the most attempts counts, and nothing stored is rewritten.
+    """
+
+    output_mode = "update"
 
     _OUTCOME = {
         "poll_id": "bigint",
@@ -122,19 +135,9 @@ class PollOutcomes(AggregateView):
         "outcome": "string",
         "attempt_count": "bigint",
     }
-    _IDS_PER_RANGE = 2**24
-    _FOLDERS = 251
 
     def __post_init__(self):
-        # Ids rise with time, so a batch falls in few ranges and rewrites few folders.
-        folder = F.pmod(floor_div("poll_id", self._IDS_PER_RANGE), F.lit(self._FOLDERS))
-        self._totals = KeyedTable(
-            self.spark,
-            f"{self.path}/outcomes",
-            self._OUTCOME,
-            ["poll_id"],
-            Partitioning("bucket", folder),
-        )
+        self._changes = AppendLog(self.spark, f"{self.path}/outcomes", self._OUTCOME)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         attempt = F.struct("attempt", "response_id", "site_id", "received_at", "outcome")
@@ -146,6 +149,12 @@ class PollOutcomes(AggregateView):
             .select("poll_id", "deciding.*", "attempt_count")
         )
 
+    def apply(self, batch: DataFrame) -> None:
+        self._changes.append(batch)
+
+    def read(self) -> DataFrame:
+        return latest_per_key(self._changes.read(), ["poll_id"], ["attempt_count"])
+
 
 _IDENTITY = [*LOCATION, "time_text"]
 
@@ -217,9 +226,10 @@ class DeliveryCheck(StreamView):
             # A repeated batch appends its messages again, which changes no verdict.
             self._messages.append(sightings.where(is_message))
             waiting = self._verdicts.read_partitions(near).where("NOT delivered").drop("delivered")
-            responses = sightings.where(~is_message).unionByName(waiting).distinct()
+            responses = sightings.where(~is_message).unionByName(waiting)
             messages = self._messages.read_partitions(near)
-            self._verdicts.put(mark_delivered(responses, messages, self.tolerance))
+            # Spark splits a skewed join only if a shuffle comes between it and a cache.
+            self._verdicts.put(mark_delivered(responses, messages, self.tolerance).distinct())
 
     def read(self) -> DataFrame:
         return self._verdicts.read().select("response_id", "site_id", "delivered")

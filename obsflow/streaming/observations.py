@@ -5,6 +5,7 @@ keep what they must remember in tables partitioned by time, and read only the pe
 batch touches.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -17,15 +18,16 @@ from obsflow.functions.clock import HOUR, QUARTER_HOUR, floor_time, shift
 from obsflow.functions.columns import is_finite
 from obsflow.functions.compare import is_newer_version
 from obsflow.operators.merge import latest_per_key
+from obsflow.operators.rollup import hourly_metrics
 from obsflow.operators.series import join_spans
-from obsflow.plans.gold import apply_late_data
-from obsflow.plans.layers import gold_table, silver_table
+from obsflow.plans.layers import silver_table
+from obsflow.plans.silver import upsert_observations
 from obsflow.sources.tables import KeyedTable, by_hash
 from obsflow.streaming.view import StreamView
 from obsflow.weather import LOCATION, MEASUREMENTS, OBSERVATION, POSITION, STRONG_WIND_KMH, VERSION
 
 
-def _silver_columns(*names: str) -> schemas.Schema:
+def _typed(names: Sequence[str]) -> schemas.Schema:
     return {name: schemas.SILVER[name] for name in names}
 
 
@@ -36,14 +38,24 @@ def _shifted(periods: frozenset[str], count: int) -> frozenset[str]:
 
 @dataclass(kw_only=True)
 class HourlyGold(StreamView):
-    """Hourly metrics in which a correction replaces the earlier version's contribution."""
+    """Hourly metrics in which a correction replaces the earlier version's contribution.
+
+    A maximum cannot be taken back, so the periods that a batch touches are computed again from
+    the newest versions. The rows carry no stamp, which spares comparing them with the old ones.
+    """
+
+    _HOUR = {name: sql_type for name, sql_type in schemas.GOLD.items() if name != "updated_at"}
 
     def __post_init__(self):
-        self._silver = silver_table(self.spark, f"{self.path}/silver", self.feed, self.layout)
-        self._gold = gold_table(self.spark, f"{self.path}/gold", self.feed, self.layout)
+        spark, feed = self.spark, self.feed
+        self._silver = silver_table(spark, f"{self.path}/silver", feed, self.layout)
+        self._gold = self.layout.table(
+            spark, f"{self.path}/gold", self._HOUR, feed.hourly_key, "hour_start", feed.zone
+        )
 
     def apply(self, batch: DataFrame) -> None:
-        apply_late_data(batch, self._silver, self._gold, feed=self.feed)
+        if touched := upsert_observations(batch, self._silver, self.feed).partitions:
+            self._gold.write(hourly_metrics(self._silver.read_partitions(touched), self.feed))
 
     def read(self) -> DataFrame:
         return self._gold.read()
@@ -77,13 +89,11 @@ class CurrentConditions(StreamView):
 class DistinctReadings(StreamView):
     """An append-only output that holds each combination of observation and values once."""
 
-    _READING = _silver_columns(*OBSERVATION, *MEASUREMENTS)
+    input_columns = (*OBSERVATION, *MEASUREMENTS)
 
     def __post_init__(self):
-        self._readings = self._table("readings", self._READING, [*self._READING], "weather_time")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*self._READING)
+        columns = self.input_columns
+        self._readings = self._table("readings", _typed(columns), columns, "weather_time")
 
     def apply(self, batch: DataFrame) -> None:
         self._readings.append_missing(batch)
@@ -102,7 +112,8 @@ class WindAlerts(StreamView):
 
     threshold: float = STRONG_WIND_KMH
 
-    _WIND = _silver_columns(*OBSERVATION, "wind_speed_10m", *VERSION)
+    input_columns = (*OBSERVATION, "wind_speed_10m", *VERSION)
+
     _WINDOW = (*LOCATION, "window_start")
     _ALERT = {
         **schemas.LOCATION,
@@ -112,12 +123,9 @@ class WindAlerts(StreamView):
     }
 
     def __post_init__(self):
-        self._winds = self._table("winds", self._WIND, OBSERVATION, "weather_time")
+        self._winds = self._table("winds", _typed(self.input_columns), OBSERVATION, "weather_time")
         self._alerts = self._table("alerts", self._ALERT, self._WINDOW, "window_start")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*self._WIND)
-
     def apply(self, batch: DataFrame) -> None:
         newest = latest_per_key(batch, OBSERVATION, VERSION)
         if touched := self._winds.merge(newest, is_newer_version(VERSION)).partitions:
@@ -159,7 +167,8 @@ class FeedSessions(StreamView):
 
     max_gap: timedelta = 1.5 * HOUR
 
-    _MESSAGE = _silver_columns(*OBSERVATION, *VERSION)
+    input_columns = (*OBSERVATION, *VERSION)
+
     _HOUR = (*LOCATION, "broker_hour")
     _ACTIVITY = {
         **schemas.LOCATION,
@@ -173,12 +182,10 @@ class FeedSessions(StreamView):
     def __post_init__(self):
         if self.max_gap < HOUR:
             raise ValueError("max_gap must be at least an hour")
-        self._messages = self._table("messages", self._MESSAGE, POSITION, "kafka_timestamp")
+        message = _typed(self.input_columns)
+        self._messages = self._table("messages", message, POSITION, "kafka_timestamp")
         self._activity = self._table("activity", self._ACTIVITY, self._HOUR, "broker_hour")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*self._MESSAGE)
-
     def apply(self, batch: DataFrame) -> None:
         messages = self._messages.read_partitions(self._messages.append_missing(batch))
         hour = floor_time("kafka_timestamp", HOUR).alias("broker_hour")

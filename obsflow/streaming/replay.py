@@ -1,6 +1,7 @@
 """Feeding a captured table to a streaming job, for backfills and for rehearsing restarts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +14,20 @@ from obsflow.streaming.runner import AVAILABLE_NOW, CONTINUOUS, StreamJob
 class Replay:
     """Delivers every row of a table, unchanged, in portions of equal spans of arrival time.
 
-    The rows go to ``log``, or to a new log in the scratch space. ``arrival`` is never null.
+    The rows go to ``log``, or their ``columns`` to a new log in the scratch space. ``arrival``
+    is never null.
     """
 
     def __init__(
-        self, rows: DataFrame, arrival: str, log: AppendLog | None = None, portions: int = 3
+        self,
+        rows: DataFrame,
+        arrival: str,
+        log: AppendLog | None = None,
+        columns: Sequence[str] = ("*",),
+        portions: int = 3,
     ):
-        spark = rows.sparkSession
-        self.log = log or AppendLog(spark, scratch_folder(spark, "replay"), dict(rows.dtypes))
+        spark, schema = rows.sparkSession, dict(rows.select(*columns).dtypes)
+        self.log = log or AppendLog(spark, scratch_folder(spark, "replay"), schema)
         time = F.unix_micros(arrival)
         first, last = (value or 0 for value in rows.select(F.min(time), F.max(time)).first())
         edges = [
@@ -41,23 +48,26 @@ class Replay:
         """Append the next portion to the log."""
         self.log.append(self._waiting.pop(0))
 
+    def in_transit(self) -> AbstractContextManager:
+        """Write the next portion now, and let it arrive in the log when the block ends."""
+        return self.log.pending(self._waiting.pop(0))
+
 
 def replay_with_restart(start: Callable[[str], StreamJob], *inputs: Replay) -> None:
     """Run a job, which ``start`` begins in a given run mode, over its replayed inputs.
 
-    The job runs continuously until one portion of each input is left, is stopped, and then
-    drains the rest from its checkpoint. The inputs have equally many portions, at least two.
+    The job runs continuously, each portion being written while it works on the one before. It
+    is stopped before the last portion arrives, and then drains the rest from its checkpoint.
+    The inputs have equally many portions.
     """
-
-    def deliver() -> None:
-        for replay in inputs:
-            replay.deliver()
-
-    deliver()
+    for replay in inputs:
+        replay.deliver()
     with start(CONTINUOUS) as job:
-        job.catch_up()
-        while inputs[0].portions_left > 1:
-            deliver()
-            job.catch_up()
-    deliver()
+        while inputs[0].portions_left:
+            with ExitStack() as portions:
+                for replay in inputs:
+                    portions.enter_context(replay.in_transit())
+                job.catch_up()
+                if not inputs[0].portions_left:
+                    job.stop()
     start(AVAILABLE_NOW).wait()

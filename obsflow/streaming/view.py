@@ -29,6 +29,7 @@ class StreamView(ABC):
     feed: Feed = WEATHER
     layout: Layout = Layout()
 
+    input_columns = ("*",)
     output_mode = "append"
 
     def start(
@@ -46,7 +47,7 @@ class StreamView(ABC):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs in the streaming plan."""
-        return stream
+        return stream.select(*self.input_columns)
 
     @abstractmethod
     def apply(self, batch: DataFrame) -> None:

@@ -9,10 +9,11 @@ from obsflow import schemas
 from obsflow.analytics import feed_health, history, sensors, timeseries
 from obsflow.analytics.selection import newest_versions
 from obsflow.operators import skew
-from obsflow.operators.series import number_rows
+from obsflow.operators.series import CHUNK, in_even_chunks, number_rows
 from obsflow.queries.catalog import all_queries, equivalent_sql
 from obsflow.queries.datasets import load
-from tests.building import after, column_of, frame, raw_row, rows_of, values_of
+from obsflow.weather import VERSION
+from tests.building import after, column_of, frame, raw_row, reading, readings, rows_of, values_of
 from tests.comparing import assert_matches_sql, assert_same_rows, connect
 
 SHORT = timedelta(minutes=20)
@@ -26,11 +27,11 @@ IN_SMALL_PIECES = {
     ),
     "location_feed_health": (
         "readings",
-        lambda rows: feed_health.location_feed_health(rows, hot_rows=100),
+        lambda rows: feed_health.location_feed_health(rows, hot_rows=100, chunks=25),
     ),
     "observation_revision_history": (
         "readings",
-        lambda rows: history.revision_history(rows, hot_rows=2),
+        lambda rows: history.revision_history(rows, hot_rows=2, chunks=25),
     ),
     "rolling_24h_metrics": (
         "silver_stored",
@@ -79,6 +80,15 @@ def test_gaps_are_found_inside_between_and_across_blocks_of_offsets(spark):
     assert [row["before_timestamp"] for row in found] == [after(seconds=1 - at) for at, _ in gaps]
 
 
+def test_messages_from_a_stuck_clock_are_divided_evenly_and_joined_again(spark):
+    rows = [reading(offset, weather_code=offset // 90 % 2) for offset in range(200)]
+    messages = readings(spark, *rows)
+    sizes = values_of(in_even_chunks(messages, VERSION, 10).groupBy(CHUNK).count(), "count")
+    assert sizes == [20] * 10
+    revisions = history.revision_history(messages.union(messages), hot_rows=2, chunks=10)
+    assert values_of(revisions, "message_count", "revision") == [90, 90, 20]
+
+
 def test_hot_keys_are_split_off_and_no_row_is_lost(spark):
     rows = column_of(spark, "string", "aaabbc")
     ordinary, hot = skew.split_hot_keys(rows, ["value"], limit=2)
@@ -94,11 +104,14 @@ def test_only_a_small_input_in_few_files_is_spread(spark, tmp_path, monkeypatch)
     assert skew.spread(rows) is rows
 
 
-def test_a_tiled_join_gives_every_match_once(spark):
+@pytest.mark.parametrize("split_right", [True, False])
+def test_a_tiled_join_gives_every_match_once(spark, split_right):
     left = column_of(spark, "string", "a" * 11 + "bc")
     right = column_of(spark, "string", "a" * 7 + "bbd").withColumnRenamed("id", "other_id")
-    joined = skew.tiled_join(left, right, ["value"], tile_rows=3)
-    assert_same_rows(joined, left.join(right, "value"))
+    joined = skew.tiled_join(left, right, ["value"], 3, split_right)
+    assert_same_rows(joined.drop(*skew.TILE), left.join(right, "value"))
+    left_rows_in_tiles = joined.select("id", *skew.TILE).distinct().count()
+    assert (left_rows_in_tiles > 12) == split_right
 
 
 def test_rows_are_numbered_across_partitions(spark):

@@ -174,5 +174,6 @@ def test_the_broker_is_read_from_its_earliest_offsets(spark):
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "subscribe": "weather",
         "startingOffsets": "earliest",
+        "maxRecordsPerPartition": 1_000_000,
         "maxOffsetsPerTrigger": 5,
     }

@@ -110,6 +110,14 @@ def test_catching_up_appends_only_the_missing_positions(spark, lake):
     assert lake.bronze.read().count() == 6
 
 
+@pytest.mark.parametrize("max_blocks", [0, 10])
+def test_copies_are_dropped_however_many_blocks_hold_them(spark, max_blocks):
+    rows = [raw_row(offset, "same") for offset in (-1, 0, 63, 64, 2**40)]
+    rows.append(raw_row(0, None, kafka_partition=1))
+    stored = frame(spark, schemas.BRONZE, [*rows, rows[0], rows[2], rows[2]])
+    assert_same_rows(bronze.without_copies(stored, max_blocks), rows)
+
+
 def test_compacting_again_replaces_the_daily_folders(spark, tmp_path):
     rows = [raw_row(1, "é"), raw_row(1, "é"), raw_row(2, None, kafka_timestamp=after(days=1))]
     stored = frame(spark, schemas.BRONZE, rows)

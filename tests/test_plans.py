@@ -59,6 +59,12 @@ def test_distance_joins_are_equi_joins(plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Broadcast", plan_of(name))
 
 
+@pytest.mark.parametrize("name", ["neighbour_temperature_check", "site_hourly_interpolation"])
+def test_pairs_of_neighbours_are_never_shuffled(plan_of, name):
+    after_the_last_shuffle = plan_of(name).split("Exchange ")[0]
+    assert re.search("SortMergeJoin .*_left_tile", after_the_last_shuffle)
+
+
 def test_filters_do_not_make_a_payload_be_parsed_again(plan_of):
     assert plan_of("hourly_weather").count("from_json(") == 1
 

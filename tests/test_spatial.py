@@ -1,14 +1,20 @@
 """Grid-based distance operators and connected components against brute force."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
 
 import pytest
 
 from obsflow.operators.components import label_components
-from obsflow.operators.spatial import link_groups, nearest_within, pairs_within
+from obsflow.operators.spatial import (
+    NEIGHBOURHOOD,
+    link_groups,
+    nearest_within,
+    neighbourhoods,
+    pairs_within,
+)
 from obsflow.weather import LOCATION
 from tests.building import NAN, frame, rows_of
 
@@ -75,6 +81,22 @@ def test_all_pairs_within_a_distance_are_found_once(spark, km):
     ]
 
 
+def test_a_neighbourhood_is_whole_however_its_centres_are_divided(spark):
+    centres, others = scattered(1, 25), scattered(2, 25)
+    other_rows = frame(spark, POINT, others).toDF("other_id", *OTHER, "step")
+    pairs = neighbourhoods(
+        frame(spark, POINT, centres), LOCATION, other_rows, OTHER, 60, ["step"], tile_rows=2
+    )
+    counts = rows_of(pairs.groupBy(*NEIGHBOURHOOD, "step", "id").count(), "id")
+    expected = Counter(
+        a["id"]
+        for a in on_earth(centres)
+        for b in on_earth(others)
+        if a["step"] == b["step"] and distance_km(a, b) <= 60
+    )
+    assert [(row["id"], row["count"]) for row in counts] == sorted(expected.items())
+
+
 @pytest.mark.parametrize("search_rows", [1, 1000], ids=["widening", "at once"])
 def test_the_nearest_point_is_found(spark, search_rows):
     left, right = scattered(3, 100), scattered(4, 25)

@@ -1,11 +1,13 @@
 """Keyed tables, append-only logs and the scratch space."""
 
 import os
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from obsflow import schemas
@@ -15,6 +17,7 @@ from obsflow.plans.layers import Lake, Layout, silver_table
 from obsflow.sources import files, tables
 from obsflow.sources.logs import AppendLog
 from obsflow.streaming.changes import for_changed_partitions
+from obsflow.streaming.runner import AVAILABLE_NOW, run_stream
 from obsflow.weather import VERSION
 from tests.building import NAN, after, data_files, raw_log, reading, readings, values_of
 from tests.comparing import assert_same_rows
@@ -86,6 +89,17 @@ def test_a_large_partition_that_only_gains_rows_keeps_its_files(spark, table, la
     assert_same_rows(table.read(), [*TWO_DAYS[:2], new, correction])
 
 
+def test_appends_do_not_pile_up_small_files(spark, table, monkeypatch):
+    table.write(readings(spark, reading(0)))
+    (first_file,) = data_files(table.path)
+    for copy in range(8):
+        shutil.copy(first_file, first_file.with_name(f"copy-{copy}.parquet"))
+    monkeypatch.setattr(tables, "SMALL_BYTES", 8 * first_file.stat().st_size)
+    merge(table, reading(1, latitude=1.0))
+    assert table.read().count() == 10
+    assert len(data_files(table.path)) < 9
+
+
 def test_a_small_batch_finds_its_odd_keys_in_a_large_partition(spark, table, large_partitions):
     table.write(readings(spark, reading(1, latitude=-0.0), reading(2, latitude=NAN), reading(3)))
     merged = merge(table, reading(4, latitude=0.0), reading(5, latitude=-NAN))
@@ -195,6 +209,33 @@ def test_a_log_segment_appears_once_and_whole_or_not_at_all(spark, tmp_path):
     assert [path.name for path in Path(log.path).iterdir()] == ["first"]
 
 
+def test_a_delta_log_numbers_its_commits_and_is_followed_from_empty(spark, tmp_path, monkeypatch):
+    log = Lake(spark, str(tmp_path), layout=Layout(table_format="delta")).bronze
+    save, commits, seen = DataFrameWriter.save, [], []
+
+    def recording_save(*arguments, **options):
+        commits.append(options)
+        save(*arguments, **options)
+
+    def collect(batch, _name):
+        seen.extend(values_of(batch, "raw_json"))
+
+    # ORC stands in for Delta, which knows its own schema.
+    monkeypatch.setattr(log, "table_format", "orc")
+    monkeypatch.setattr(DataFrameWriter, "save", recording_save)
+    spark.conf.set("spark.sql.streaming.schemaInference", "true")
+    try:
+        stream = log.read_stream()
+    finally:
+        spark.conf.unset("spark.sql.streaming.schemaInference")
+    log.append(raw_log(spark, ["a"]), "some-query-000000007")
+    missing = raw_log(spark, ["a", "b"]).join(log.read(), "kafka_offset", "left_anti")
+    assert values_of(log.append(missing), "raw_json") == ["b"]
+    run_stream(stream, collect, str(tmp_path / "checkpoint"), AVAILABLE_NOW).wait()
+    assert seen == ["a", "b"]
+    assert commits == [{}, {"txnAppId": "some-query", "txnVersion": 7}, {}]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (stored_file, *_) = materialize(spark.range(3), "test").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in stored_file

@@ -9,8 +9,8 @@ from obsflow import schemas
 from obsflow.plans.layers import Layout
 from obsflow.sources.logs import AppendLog
 from obsflow.streaming import monitors, observations
-from obsflow.streaming.replay import Replay
-from obsflow.streaming.runner import AVAILABLE_NOW
+from obsflow.streaming.replay import Replay, replay_with_restart
+from obsflow.streaming.runner import AVAILABLE_NOW, CONTINUOUS, run_stream
 from obsflow.weather import WEATHER
 from tests.building import (
     NAN,
@@ -45,7 +45,8 @@ class Feeder:
     def feed(self, *rows, to=0):
         log = self.logs[to]
         log.append(frame(log.spark, log.schema, rows))
-        self.view.start(*(log.read_stream() for log in self.logs), mode=AVAILABLE_NOW).wait()
+        self.job = self.view.start(*(log.read_stream() for log in self.logs), mode=AVAILABLE_NOW)
+        self.job.wait()
         return self.view.read()
 
 
@@ -123,6 +124,8 @@ def test_quality_counters_count_late_messages_once(feeder):
         (NOON, 4, 2, 1, 1),
         (after(days=3), 1, 0, 1, 0),
     ]
+    (state,) = counters.job.query.lastProgress.stateOperators
+    assert state.numRowsUpdated == 2, "one window changed, and the batch was applied twice"
 
 
 def test_site_health_counts_unknown_sites_too(spark, feeder):
@@ -168,6 +171,20 @@ def test_delivery_is_found_whichever_stream_runs_ahead(feeder, layout):
     assert values_of(result, "delivered", "response_id") == [True, False, True, False]
 
 
+def test_a_replayed_job_gets_a_batch_per_portion_and_the_last_after_a_restart(spark, tmp_path):
+    rows = [reading(index, kafka_timestamp=after(hours=index)) for index in range(3)]
+    replay, seen = Replay(readings(spark, *rows), "kafka_timestamp"), []
+
+    def start(mode):
+        def record(batch, _name):
+            seen.append((mode, values_of(batch, "kafka_offset")))
+
+        return run_stream(replay.log.read_stream(), record, str(tmp_path), mode)
+
+    replay_with_restart(start, replay)
+    assert seen == [(CONTINUOUS, [0]), (CONTINUOUS, [1]), (AVAILABLE_NOW, [2])]
+
+
 def test_a_replay_delivers_every_row_once(spark):
     rows = [reading(index, kafka_timestamp=after(microseconds=index % 4)) for index in range(9)]
     replay = Replay(readings(spark, *rows), "kafka_timestamp")
