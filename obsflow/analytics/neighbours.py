@@ -1,119 +1,116 @@
-"""Relating locations to the locations and sites near them.
+"""Relating locations to the locations and sites near them."""
 
-Neighbours meet a day at a time, and their pairs are reduced in the task that finds them.
-"""
-
-import math
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsflow.analytics.selection import is_plausible
 from obsflow.functions.clock import HOUR, micros, period_number
 from obsflow.functions.columns import is_finite
-from obsflow.operators.reuse import materialize, with_column_once
-from obsflow.operators.spatial import NEIGHBOURHOOD, link_groups, nearest_within, neighbourhoods
+from obsflow.operators.neighbourhoods import Neighbourhood, summarise_neighbourhoods, weekly_series
+from obsflow.operators.reuse import KEY_HASH, materialize, shuffle_once
+from obsflow.operators.spatial import link_groups, nearest_within
 from obsflow.weather import LOCATION, STRONG_WIND_KMH
 
 NEIGHBOUR_KM = 25.0
 
 _A = ("latitude_a", "longitude_a")
 _B = ("latitude_b", "longitude_b")
-_HOURS = tuple(f"h{hour}" for hour in range(24))
-
-
-def _daily_temperatures(gold: DataFrame) -> DataFrame:
-    """One row per location and day, whose struct ``hours`` has NaN for each missing hour.
-
-    That takes 24 times fewer rows through the shuffles and the distance formula.
-    """
-    hour = F.pmod(period_number("hour_start", HOUR), F.lit(len(_HOURS)))
-    day_start = (F.unix_micros("hour_start") - hour * micros(HOUR)).alias("day_start")
-    temperatures = (
-        F.expr(f"coalesce(max(IF(hour = {index}, avg_temperature, NULL)), double('NaN')) AS {name}")
-        for index, name in enumerate(_HOURS)
-    )
-    hours = gold.select(*LOCATION, day_start, hour.alias("hour"), "avg_temperature")
-    days = hours.groupBy(*LOCATION, "day_start").agg(F.struct(*temperatures).alias("hours"))
-    return materialize(days, "daily-temperatures")
-
-
-def _neighbouring_days(gold: DataFrame, km: float) -> DataFrame:
-    """Each location's day ``a`` beside the same day ``b`` of all within ``km``, itself included."""
-    days = _daily_temperatures(gold)
-    first, second = days.toDF(*_A, "day_start", "a"), days.toDF(*_B, "day_start", "b")
-    return neighbourhoods(first, _A, second, _B, km, same=["day_start"])
 
 
 def _hour_start() -> Column:
-    return F.timestamp_micros(F.col("day_start") + F.col("hour") * micros(HOUR)).alias("hour_start")
-
-
-def _median(ascending: Column) -> Column:
-    count = F.size(ascending)
-    lower, upper = (F.get(ascending, F.shiftright(end, 1)) for end in (count - 1, count))
-    return lower / 2 + upper / 2
+    return F.timestamp_micros(F.col("hour") * micros(HOUR)).alias("hour_start")
 
 
 def neighbour_temperature_check(
     gold: DataFrame, km: float = NEIGHBOUR_KM, min_neighbours: int = 3, max_difference: float = 8
 ) -> DataFrame:
-    """Each hourly temperature against the median of the other locations within ``km``.
-
-    An exact median needs its values together: here one day of one location's neighbours.
-    """
-    days = (
-        _neighbouring_days(gold.where(is_finite("avg_temperature")), km)
-        .where(F.struct(*_A) != F.struct(*_B))
-        .groupBy(*NEIGHBOURHOOD, "day_start", *_A)
-        .agg(F.first("a").alias("own"), F.collect_list("b").alias("others"))
-    )
-    by_hour = F.array(
-        *(F.expr(f"struct(own.{name} AS own, others.{name} AS others)") for name in _HOURS)
+    """Each hourly temperature against the median of the other locations within ``km``."""
+
+    def medians(around: Neighbourhood) -> dict[str, np.ndarray]:
+        # Sorting puts each hour's missing values last.
+        own, ascending = around.own_values, np.sort(around.values[~around.is_own].T)
+        known = np.isfinite(ascending).sum(axis=1)
+        (hours,) = np.nonzero(np.isfinite(own) & (known >= max(min_neighbours, 1)))
+        lower, upper = (ascending[hours, (known[hours] - back) // 2] for back in (1, 0))
+        return {
+            "hour": around.hours[hours],
+            "avg_temperature": own[hours],
+            "neighbour_count": known[hours],
+            "neighbour_median": lower / 2 + upper / 2,
+        }
+
+    values = {
+        "avg_temperature": "double",
+        "neighbour_count": "bigint",
+        "neighbour_median": "double",
+    }
+    series = weekly_series(gold.where(is_finite("avg_temperature")), "avg_temperature")
+    checked = summarise_neighbourhoods(
+        series.drop("entries"), series, km, medians, {"hour": "bigint", **values}
     )
-    others = F.col("others")
     difference = F.round(F.abs(F.col("avg_temperature") - F.col("neighbour_median")), 6)
-    hours = (
-        days.select(*_A, "day_start", F.posexplode(by_hour).alias("hour", "values"))
-        .select(
-            _hour_start(),
-            *(F.col(name).alias(renamed) for name, renamed in zip(_A, LOCATION)),
-            F.col("values.own").alias("avg_temperature"),
-            "values.others",
-        )
-        .where(is_finite("avg_temperature"))
-    )
-    return (
-        with_column_once(hours, "others", F.sort_array(F.array_remove(others, math.nan)))
-        .where(F.size(others) >= min_neighbours)
-        .withColumns(
-            {"neighbour_count": F.size(others).cast("bigint"), "neighbour_median": _median(others)}
-        )
-        .withColumn("suspect", difference > max_difference)
-        .drop("others")
-    )
+    suspect = (difference > max_difference).alias("suspect")
+    return checked.select(_hour_start(), *LOCATION, *values, suspect)
+
+
+def _weekly_moments(gold: DataFrame, km: float) -> DataFrame:
+    """Per pair of locations and week, the centred moments of the hours that both have."""
+
+    def moments(around: Neighbourhood) -> dict[str, np.ndarray]:
+        north, east = (around.places - around.centre).T
+        is_greater = (north > 0) | ((north == 0) & (east > 0))
+        own = around.own_values
+        is_partner = is_greater & (np.isfinite(around.values) @ np.isfinite(own))
+        partners = around.values[is_partner]
+        common = np.isfinite(own + partners)
+        columns = {**dict(zip(_B, around.places[is_partner].T)), "hours": common.sum(axis=1)}
+        centred = {}
+        for side, values in (("a", own), ("b", partners)):
+            values = np.where(common, values, np.nan)
+            mean = np.sum(values, axis=1, where=common) / columns["hours"]
+            centred[side] = np.where(common, values - mean[:, np.newaxis], 0)
+            columns[f"mean_{side}"] = mean
+            columns[f"low_{side}"] = np.fmin.reduce(values, axis=1)
+            columns[f"high_{side}"] = np.fmax.reduce(values, axis=1)
+        for first, second in ("aa", "bb", "ab"):
+            columns[first + second] = np.einsum("ij,ij->i", centred[first], centred[second])
+        return columns
+
+    of_sides = [f"{name}_{side}" for side in "ab" for name in ("mean", "low", "high")]
+    schema = {"hours": "bigint", **dict.fromkeys([*_B, *of_sides, "aa", "bb", "ab"], "double")}
+    series = weekly_series(gold, "avg_temperature")
+    weeks = summarise_neighbourhoods(series.drop("entries"), series, km, moments, schema)
+    return weeks.withColumnsRenamed(dict(zip(LOCATION, _A)))
 
 
 def neighbour_correlation(
     gold: DataFrame, km: float = NEIGHBOUR_KM, min_hours: int = 24
 ) -> DataFrame:
     """How closely the hourly temperatures of each two locations within ``km`` move together."""
-    both_vary = (F.max("a") - F.min("a") >= 1e-6) & (F.max("b") - F.min("b") >= 1e-6)
-    # Spark's corr() divides by zero for a constant series before any guard can see it.
-    correlation = F.covar_pop("a", "b") / (F.stddev_pop("a") * F.stddev_pop("b"))
+    weeks = shuffle_once(_weekly_moments(gold.where(is_plausible("avg_temperature")), km), _A + _B)
+    pair, hours = Window.partitionBy(KEY_HASH, *_A, *_B), F.col("hours")
+
+    def off_centre(side: str) -> Column:
+        mean = F.col(f"mean_{side}")
+        return mean - F.sum(hours * mean).over(pair) / F.sum(hours).over(pair)
+
+    def moment(first: str, second: str) -> Column:
+        return F.sum(F.col(first + second) + hours * F.col(f"off_{first}") * F.col(f"off_{second}"))
+
+    spans = (F.max(f"high_{side}") - F.min(f"low_{side}") for side in "ab")
+    correlation = moment("a", "b") / F.sqrt(moment("a", "a") * moment("b", "b"))
+    difference = F.sum(hours * (F.col("mean_a") - F.col("mean_b"))) / F.sum(hours)
     return (
-        _neighbouring_days(gold.where(is_plausible("avg_temperature")), km)
-        .where(F.struct(*_A) < F.struct(*_B))
-        .select(*_A, *_B, F.array("a.*").alias("a"), F.array("b.*").alias("b"))
-        .select(*_A, *_B, F.inline(F.arrays_zip("a", "b")))
-        .where(~F.isnan("a") & ~F.isnan("b"))
-        .groupBy(*_A, *_B)
+        weeks.withColumns({f"off_{side}": off_centre(side) for side in "ab"})
+        .groupBy(KEY_HASH, *_A, *_B)
         .agg(
-            F.count("*").alias("hour_count"),
-            F.when(both_vary, correlation).alias("correlation"),
-            F.avg(F.col("a") - F.col("b")).alias("mean_difference"),
+            F.sum(hours).alias("hour_count"),
+            F.when(F.least(*spans) >= 1e-6, correlation).alias("correlation"),
+            difference.alias("mean_difference"),
         )
         .where(F.col("hour_count") >= min_hours)
+        .drop(KEY_HASH)
     )
 
 
@@ -136,21 +133,24 @@ def site_hourly_interpolation(
     sites: DataFrame, gold: DataFrame, km: float = NEIGHBOUR_KM, min_km: float = 0.1
 ) -> DataFrame:
     """Hourly temperature at each site, weighting locations by inverse squared distance."""
-    days = _daily_temperatures(gold.where(is_plausible("avg_temperature")))
-    requested = sites.select("site_id", *LOCATION).toDF("site_id", *_A)
-    weight = F.pow(F.greatest("distance_km", F.lit(min_km)), -2)
-    return (
-        neighbourhoods(requested, _A, days.toDF(*_B, "day_start", "b"), _B, km)
-        .withColumn("weight", weight)
-        .select("*", F.posexplode(F.array("b.*")).alias("hour", "source"))
-        .where(~F.isnan("source"))
-        .groupBy(*NEIGHBOURHOOD, "site_id", _hour_start())
-        .agg(
-            F.count("*").alias("source_count"),
-            (F.sum(F.col("source") * F.col("weight")) / F.sum("weight")).alias("temperature"),
-        )
-        .drop(*NEIGHBOURHOOD)
+
+    def weighted_means(around: Neighbourhood) -> dict[str, np.ndarray]:
+        known = np.isfinite(around.values)
+        weights = np.maximum(around.distance_km, min_km) ** -2
+        weighted = np.einsum("i,ij->j", weights, np.where(known, around.values, 0))
+        hours = known.any(axis=0)
+        return {
+            "hour": around.hours[hours],
+            "source_count": known.sum(axis=0)[hours],
+            "temperature": weighted[hours] / np.einsum("i,ij->j", weights, known)[hours],
+        }
+
+    values = {"source_count": "bigint", "temperature": "double"}
+    series = weekly_series(gold.where(is_plausible("avg_temperature")), "avg_temperature")
+    estimates = summarise_neighbourhoods(
+        sites.select("site_id", *LOCATION), series, km, weighted_means, {"hour": "bigint", **values}
     )
+    return estimates.select("site_id", _hour_start(), *values)
 
 
 def storm_systems(

@@ -5,7 +5,6 @@ special cases. Coordinates that are NaN or off the globe match nothing.
 """
 
 import math
-from collections.abc import Sequence
 from functools import reduce
 from itertools import product
 
@@ -22,12 +21,10 @@ from obsflow.functions.geo import (
 )
 from obsflow.operators.components import label_components
 from obsflow.operators.reuse import materialize
-from obsflow.operators.skew import TILE, shuffle_tasks, tiled_join
+from obsflow.operators.skew import shuffle_tasks, tiled_join
 
+CUBE = "_cube"
 TILE_ROWS = 512
-CENTRES_PER_TILE = 128
-
-NEIGHBOURHOOD = ("_cube", *TILE)
 
 # A search for the nearest row starts with a radius that holds about this many candidates.
 SEARCH_ROWS = 256
@@ -52,28 +49,23 @@ def _in_cubes_around(rows: DataFrame, point: Point, edge_km: float) -> DataFrame
     steps = [sum(corner) for corner in product(*((0, stride) for stride in _STRIDES))]
     return (
         rows.withColumn("_corner", _cube(point, edge_km, offset=-0.5))
-        .withColumn("_cube", F.explode(F.array(*(F.col("_corner") + step for step in steps))))
+        .withColumn(CUBE, F.explode(F.array(*(F.col("_corner") + step for step in steps))))
         .drop("_corner")
     )
 
 
-def _join_on_grid(
-    left: DataFrame,
-    left_point: Point,
-    right: DataFrame,
-    right_point: Point,
-    km: float,
-    same: Sequence[str] = (),
-    **tiling,
-) -> DataFrame:
-    edge = 2 * chord_km(km) * _SLACK
-    placed = left.where(is_on_earth(left_point)).withColumn("_cube", _cube(left_point, edge))
-    around = _in_cubes_around(right.where(is_on_earth(right_point)), right_point, edge)
-    return (
-        tiled_join(placed, around, ["_cube", *same], **tiling)
-        .withColumn("distance_km", distance_km(left_point, right_point))
-        .where(F.col("distance_km") <= km)
-    )
+def _search_edge(km: float) -> float:
+    return 2 * chord_km(km) * _SLACK
+
+
+def in_own_cube(rows: DataFrame, point: Point, km: float) -> DataFrame:
+    """Each row with the ``CUBE`` that it lies in, on the grid for searches of ``km``."""
+    return rows.where(is_on_earth(point)).withColumn(CUBE, _cube(point, _search_edge(km)))
+
+
+def in_reachable_cubes(rows: DataFrame, point: Point, km: float) -> DataFrame:
+    """Each row once for each ``CUBE`` of that grid which can hold a point within ``km``."""
+    return _in_cubes_around(rows.where(is_on_earth(point)), point, _search_edge(km))
 
 
 def pairs_within(
@@ -86,30 +78,14 @@ def pairs_within(
 ) -> DataFrame:
     """Every left row beside every right row at most ``km`` away, with their ``distance_km``.
 
-    The sides share no column name. The left one is copied to the cubes around it, so it should
-    be the smaller.
-    """
-    pairs = _join_on_grid(right, right_point, left, left_point, km, tile_rows=tile_rows)
-    return pairs.drop(*NEIGHBOURHOOD)
-
-
-def neighbourhoods(
-    centres: DataFrame,
-    centre_point: Point,
-    others: DataFrame,
-    other_point: Point,
-    km: float,
-    same: Sequence[str] = (),
-    tile_rows: int = CENTRES_PER_TILE,
-) -> DataFrame:
-    """Each centre beside the other rows within ``km`` that agree with it in ``same``.
-
-    A centre meets all of them in one task, and crowded centres are divided among tasks. Group
-    by ``NEIGHBOURHOOD``, ``same`` and the centre, and the pairs are reduced where they arise:
-    another row is shuffled once per tile that it is near, and not once per pair.
+    The sides share no column name. Pass distinct places and join their data afterwards.
     """
-    return _join_on_grid(
-        centres, centre_point, others, other_point, km, same, tile_rows=tile_rows, split_right=False
+    probes, targets = in_reachable_cubes(left, left_point, km), in_own_cube(right, right_point, km)
+    return (
+        tiled_join(probes, targets, [CUBE], tile_rows)
+        .withColumn("distance_km", distance_km(left_point, right_point))
+        .where(F.col("distance_km") <= km)
+        .drop(CUBE)
     )
 
 
@@ -195,14 +171,14 @@ def _nearby_cells(cells: DataFrame, km: float, cell_edge: float) -> DataFrame:
         "_step", F.explode(F.array("a.step", F.col("a.step") + 1))
     )
     targets = cells.select(F.struct("*").alias("b")).withColumns(
-        {"_cube": _cube(b_point, edge), "_step": F.col("b.step")}
+        {CUBE: _cube(b_point, edge), "_step": F.col("b.step")}
     )
     certain = F.exists(
         "a.anchors",
         lambda a: F.exists("b.anchors", lambda b: distance_km(_point_of(a), _point_of(b)) <= km),
     )
     return (
-        probes.join(targets, ["_cube", "_step"])
+        probes.join(targets, [CUBE, "_step"])
         .where("a.cell < b.cell OR (a.cell > b.cell AND a.step < b.step)")
         .where(_boxes_within(("a.low", "a.high"), ("b.low", "b.high"), km))
         .withColumn("certain", certain)

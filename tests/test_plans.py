@@ -61,8 +61,9 @@ def test_distance_joins_are_equi_joins(plan_of, name):
 
 @pytest.mark.parametrize("name", ["neighbour_temperature_check", "site_hourly_interpolation"])
 def test_pairs_of_neighbours_are_never_shuffled(plan_of, name):
-    after_the_last_shuffle = plan_of(name).split("Exchange ")[0]
-    assert re.search("SortMergeJoin .*_left_tile", after_the_last_shuffle)
+    plan = plan_of(name)
+    assert "FlatMapCoGroupsInArrow" in plan.split("Exchange ")[0]
+    assert len(re.findall("Exchange .*_left_tile", plan)) == 2
 
 
 def test_filters_do_not_make_a_payload_be_parsed_again(plan_of):

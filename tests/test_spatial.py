@@ -2,21 +2,21 @@
 
 import math
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from obsflow.operators import neighbourhoods
 from obsflow.operators.components import label_components
-from obsflow.operators.spatial import (
-    NEIGHBOURHOOD,
-    link_groups,
-    nearest_within,
-    neighbourhoods,
-    pairs_within,
-)
+from obsflow.operators.neighbourhoods import summarise_neighbourhoods, weekly_series
+from obsflow.operators.spatial import link_groups, nearest_within, pairs_within
+from obsflow.queries.catalog import all_queries, equivalent_sql
 from obsflow.weather import LOCATION
 from tests.building import NAN, frame, rows_of
+from tests.comparing import assert_matches_sql, connect
 
 POINT = {"id": "int", "latitude": "double", "longitude": "double", "step": "bigint"}
 OTHER = ("other_latitude", "other_longitude")
@@ -69,6 +69,12 @@ def as_other(spark, points):
     return frame(spark, POINT, points).select(*LOCATION, "id").toDF(*OTHER, "other_id")
 
 
+@pytest.fixture
+def small_tiles(monkeypatch):
+    monkeypatch.setattr(neighbourhoods, "CENTRES_PER_TILE", 2)
+    monkeypatch.setattr(neighbourhoods, "SERIES_PER_TILE", 2)
+
+
 @pytest.mark.parametrize("km", [1, 25, 500])
 def test_all_pairs_within_a_distance_are_found_once(spark, km):
     left, right = scattered(1, km), scattered(2, km)
@@ -81,20 +87,35 @@ def test_all_pairs_within_a_distance_are_found_once(spark, km):
     ]
 
 
-def test_a_neighbourhood_is_whole_however_its_centres_are_divided(spark):
+def test_a_neighbourhood_is_whole_however_it_is_divided(spark, small_tiles):
     centres, others = scattered(1, 25), scattered(2, 25)
-    other_rows = frame(spark, POINT, others).toDF("other_id", *OTHER, "step")
-    pairs = neighbourhoods(
-        frame(spark, POINT, centres), LOCATION, other_rows, OTHER, 60, ["step"], tile_rows=2
+    # Each other point has its id as its one value, in one of four weeks around the epoch.
+    hour = F.col("step") * 168 - 169
+    hourly = frame(spark, POINT, others).withColumns(
+        {"hour_start": F.timestamp_seconds(hour * 3600), "value": F.col("id").cast("double")}
     )
-    counts = rows_of(pairs.groupBy(*NEIGHBOURHOOD, "step", "id").count(), "id")
-    expected = Counter(
-        a["id"]
-        for a in on_earth(centres)
-        for b in on_earth(others)
-        if a["step"] == b["step"] and distance_km(a, b) <= 60
-    )
-    assert [(row["id"], row["count"]) for row in counts] == sorted(expected.items())
+
+    def totals(around):
+        hours = np.isfinite(around.values).any(axis=0)
+        return {"hour": around.hours[hours], "total": np.nansum(around.values, axis=0)[hours]}
+
+    series, schema = weekly_series(hourly, "value"), {"hour": "bigint", "total": "double"}
+    found = summarise_neighbourhoods(frame(spark, POINT, centres), series, 60, totals, schema)
+    expected = Counter()
+    for a, b in product(on_earth(centres), on_earth(others)):
+        if distance_km(a, b) <= 60:
+            expected[a["id"], b["step"] * 168 - 169] += b["id"]
+    rows = rows_of(found, "id", "hour")
+    assert [((row["id"], row["hour"]), row["total"]) for row in rows] == sorted(expected.items())
+
+
+@pytest.mark.parametrize(
+    "name", ["neighbour_temperature_check", "neighbour_correlation", "site_hourly_interpolation"]
+)
+def test_the_size_of_the_tiles_does_not_matter(spark, awkward_dataset, small_tiles, name):
+    query = all_queries()[name]
+    result = query(spark, awkward_dataset)
+    assert_matches_sql(result, equivalent_sql(query), connect(awkward_dataset))
 
 
 @pytest.mark.parametrize("search_rows", [1, 1000], ids=["widening", "at once"])
