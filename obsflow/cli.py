@@ -26,6 +26,8 @@ from obsflow.sources.topics import KafkaTopic
 from obsflow.streaming.runner import CONTINUOUS, RUN_MODES, StreamJob, check_run_mode
 from obsflow.weather import ZONE
 
+logger = logging.getLogger(__name__)
+
 Arguments = argparse.Namespace
 
 _SHOWN_ROWS = 100
@@ -52,9 +54,18 @@ def _lake(spark: SparkSession, args: Arguments) -> Lake:
 
 
 def _supervise(*jobs: StreamJob) -> None:
-    """Block until one of the streams ends. Short waits leave room for signals to be handled."""
+    """Block until one of the streams ends, or exit when the process is asked to stop.
+
+    A signal is only noted and then acted on between waits, so that it cuts no call to Spark
+    short and every stream can finish the batch in hand.
+    """
+    received = []
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda number, _frame: received.append(number))
     while not any(job.wait(seconds=1) for job in jobs):
-        pass
+        if received:
+            logger.info("Stopping on %s", signal.Signals(received[0]).name)
+            raise SystemExit(128 + received[0])
 
 
 def _fetch(spark: SparkSession, args: Arguments) -> None:
@@ -334,6 +345,4 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("obsflow").setLevel(logging.INFO)
-    # Unwinding as on Ctrl-C lets every stream finish the batch in hand.
-    signal.signal(signal.SIGTERM, signal.default_int_handler)
     args.run(build_session(args.command), args)

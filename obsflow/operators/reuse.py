@@ -69,8 +69,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def staged(rows: DataFrame, parent: str) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for each batch of a stream: the files go when the block ends."""
+    """Like :func:`materialize`, but under ``parent``, and the files go when the block ends."""
     spark = rows.sparkSession
-    with temporary_folder(spark, parent, "batch") as path:
-        rows.write.parquet(path)
-        yield spark.read.schema(rows.schema).parquet(path)
+    with temporary_folder(spark, parent, "staging") as hidden:
+        rows.write.parquet(f"{hidden}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{hidden}/rows")

@@ -9,7 +9,7 @@ from obsflow import schemas
 from obsflow.functions.clock import parse_wall_clock
 from obsflow.functions.compare import has_changed
 from obsflow.operators.merge import find_changes, latest_per_key
-from obsflow.operators.reuse import cached
+from obsflow.operators.reuse import cached, staged
 from obsflow.sources import files
 from obsflow.weather import LOCATION, METRICS
 
@@ -59,12 +59,18 @@ class FolderServingTable:
 
     def upsert(self, rows: DataFrame, export_id: int) -> int:
         """Stage the rows afresh, merge them as one unit and return the number affected."""
-        number = self._last_commit() + 1
-        with files.temporary_folder(self.spark, self.path, "staging") as staging:
-            staged, hours = self._stage(rows, staging)
-            first_day, last_day = (F.lit(hour).substr(1, 10).cast("date") for hour in hours)
+        number, days = self._last_commit() + 1, Observation()
+        day = F.substring("hour_text", 1, 10)
+        bounds = F.min(day).alias("first"), F.max(day).alias("last")
+        with staged(rows.select(*schemas.STAGING).observe(days, *bounds), self.path) as staging:
+            first_day, last_day = (F.lit(days.get[end]).cast("date") for end in ("first", "last"))
             overlap = self._committed_rows().where(F.col("local_date").between(first_day, last_day))
-            offered = staged.withColumn("export_id", F.lit(export_id).cast("bigint"))
+            offered = staging.withColumns(
+                {
+                    "local_hour": parse_wall_clock("hour_text"),
+                    "export_id": F.lit(export_id).cast("bigint"),
+                }
+            )
             changes = find_changes(
                 self._current(overlap), offered, PRIMARY_KEY, has_changed(METRICS)
             )
@@ -73,15 +79,6 @@ class FolderServingTable:
                     self._commit(changes, number)
         return affected
 
-    def _stage(self, rows: DataFrame, folder: str) -> tuple[DataFrame, tuple[str, str]]:
-        """Write the rows to the folder; return them as staged, and their first and last hour."""
-        hours = Observation()
-        bounds = F.min("hour_text").alias("first"), F.max("hour_text").alias("last")
-        rows.select(*schemas.STAGING).observe(hours, *bounds).write.parquet(folder)
-        staged = files.read_parquet(self.spark, schemas.STAGING, folder)
-        keyed = staged.withColumn("local_hour", parse_wall_clock("hour_text"))
-        return keyed, (hours.get["first"], hours.get["last"])
-
     def _commit(self, rows: DataFrame, number: int) -> None:
         """Publish the rows, or fail if another writer has taken this number since."""
         stored = rows.withColumns(

@@ -94,6 +94,17 @@ def test_views_and_queries_run_on_a_lake(spark, lake, run, tmp_path, awkward_dat
     assert load(spark, lake.root, "readings").count() == 1
 
 
+def test_a_signal_stops_the_running_streams(spark, run, monkeypatch):
+    def signal_at_once(number, handler):
+        if number == signal.SIGTERM:
+            handler(number, None)
+
+    monkeypatch.setattr(signal, "signal", signal_at_once)
+    with pytest.raises(SystemExit, match="143"):
+        run("follow")
+    assert not spark.streams.active
+
+
 def test_a_lake_keeps_the_settings_of_its_first_run(spark, lake, run):
     run("ingest", *NOW, "--zone", "Asia/Kolkata", "--partition-by", "hour")
     with pytest.raises(ValueError, match="is Asia/Kolkata, not UTC"):

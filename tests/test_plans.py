@@ -63,7 +63,7 @@ def test_distance_joins_are_equi_joins(plan_of, name):
 def test_pairs_of_neighbours_are_never_shuffled(plan_of, name):
     plan = plan_of(name)
     assert "FlatMapCoGroupsInArrow" in plan.split("Exchange ")[0]
-    assert len(re.findall("Exchange .*_left_tile", plan)) == 2
+    assert len(re.findall("Exchange .*_centre_part", plan)) == 2
 
 
 def test_filters_do_not_make_a_payload_be_parsed_again(plan_of):
