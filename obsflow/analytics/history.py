@@ -35,14 +35,16 @@ def _revisions(messages: DataFrame, scope: Sequence[str]) -> DataFrame:
     )
 
 
-def _revisions_in_chunks(chunked: DataFrame) -> DataFrame:
+def _revisions_in_chunks(messages: DataFrame, count: int | None) -> DataFrame:
     """The revisions of observations with very many messages, found per chunk of their versions.
 
     A summary of each chunk tells how far to shift its revision numbers. A revision that
     crosses chunks gets the same number in each, and its pieces are added up.
     """
     scope = [*OBSERVATION, CHUNK]
-    pieces = _revisions(chunked, scope)
+    pieces = in_even_chunks(
+        messages.distinct(), OBSERVATION + VERSION, count, then=lambda rows: _revisions(rows, scope)
+    )
     in_order = Window.partitionBy(*OBSERVATION).orderBy(CHUNK)
     continues = F.col("first_values").eqNullSafe(F.lag("last_values").over(in_order))
     chunks = (
@@ -84,8 +86,7 @@ def revision_history(
     ordinary, hot = split_hot_keys(messages, OBSERVATION, hot_rows)
     history = _revisions(ordinary, OBSERVATION)
     if hot is not None:
-        chunked = in_even_chunks(hot.distinct(), OBSERVATION + VERSION, chunks)
-        history = history.unionByName(_revisions_in_chunks(chunked))
+        history = history.unionByName(_revisions_in_chunks(hot, chunks))
     return history.select(
         *OBSERVATION, "revision", "values.*", "message_count", "valid_from", "valid_to"
     )

@@ -42,14 +42,21 @@ def with_chunk(rows: DataFrame, chunk: Column) -> DataFrame:
     return rows.withColumn(CHUNK, F.coalesce(chunk, F.lit(0)))
 
 
-def in_even_chunks(rows: DataFrame, order: Sequence[str], chunks: int | None = None) -> DataFrame:
-    """Add a chunk that rises with ``order`` and gives each task an equal share of distinct rows.
+def in_even_chunks(
+    rows: DataFrame,
+    order: Sequence[str],
+    chunks: int | None = None,
+    then: Callable[[DataFrame], DataFrame] = lambda chunked: chunked,
+) -> DataFrame:
+    """Add a chunk that rises with ``order`` and holds an equal share of the distinct rows.
 
     Unlike spans of time, this divides rows however they crowd, as under a stuck clock. The
-    boundaries come from a sample, so the rows are stored for every reader to see the same ones.
+    boundaries come from a sample, so the rows, or what ``then`` makes of them, are stored for
+    every reader to see the same ones.
     """
-    ranges = rows.repartitionByRange(chunks or shuffle_tasks(rows), *order)
-    return materialize(ranges.withColumn(CHUNK, F.spark_partition_id()), "chunks")
+    # Chunks are later hashed to tasks, which evens out only with several for each.
+    ranges = rows.repartitionByRange(chunks or 4 * shuffle_tasks(rows), *order)
+    return materialize(then(ranges.withColumn(CHUNK, F.spark_partition_id())), "chunks")
 
 
 def with_earlier_max(

@@ -1,12 +1,18 @@
 """Every query against its SQL statement, on captured, awkward and empty tables."""
 
 import functools
+import json
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 
 import pytest
 
+from obsflow import schemas
+from obsflow.queries import sql_parts
 from obsflow.queries.catalog import all_queries, equivalent_sql
-from tests.comparing import assert_same_tables, connect
+from obsflow.queries.datasets import load
+from tests.building import rows_of, values_of
+from tests.comparing import assert_matches_sql, assert_same_rows, assert_same_tables, connect
 
 QUERIES = all_queries()
 
@@ -46,6 +52,27 @@ def test_query(spark, datasets, runs, name, dataset):
     assert not spark.streams.active
 
 
+def test_first_gold_holds_the_metrics_of_silver_under_one_stamp(spark, awkward_dataset):
+    started = datetime.now(UTC)
+    gold = QUERIES["hourly_metrics"](spark, awkward_dataset)
+    metrics = f"SELECT * FROM {sql_parts.hourly('silver_stored')}"
+    assert_matches_sql(gold.drop("updated_at"), metrics, _connect_once(awkward_dataset))
+    (stamp,) = set(values_of(gold, "updated_at"))
+    assert started <= stamp <= datetime.now(UTC)
+
+
+def test_republished_messages_give_back_every_stored_value(spark, awkward_dataset):
+    messages = QUERIES["republish_observations"](spark, awkward_dataset)
+    values = messages.drop("has_code_member", "message_json")
+    assert_same_rows(values, load(spark, awkward_dataset, "silver_stored"))
+    assert_same_rows(QUERIES["encode_json_payload"](spark, awkward_dataset), messages)
+    for row in rows_of(messages):
+        sent = json.loads(row["message_json"])
+        assert list(sent) == [*schemas.PLACE, "current"]
+        assert list(sent["current"]) == ["time", *schemas.MEASUREMENTS]
+        assert sent["current"]["weather_code"] == row["weather_code"] and row["has_code_member"]
+
+
 def test_every_query_says_what_it_does():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []
 
