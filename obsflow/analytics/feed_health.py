@@ -1,5 +1,6 @@
 """Completeness, order and redundancy of the feed."""
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from obsflow.analytics.selection import newest_versions
 from obsflow.functions.clock import HOUR, MINUTE, floor_time, micros, micros_between, period_number
 from obsflow.functions.columns import floor_div
-from obsflow.functions.offsets import BLOCK, count_messages, offset_block
+from obsflow.functions.offsets import BLOCK, BLOCK_OFFSETS, count_messages, offset_block
 from obsflow.operators.payloads import flatten_observations
 from obsflow.operators.quality import is_valid
 from obsflow.operators.reuse import (
@@ -111,7 +112,8 @@ def offset_gaps(raw_rows: DataFrame, chunk: int = OFFSET_CHUNK) -> DataFrame:
         F.col("last"),
         key=["kafka_partition"],
         order=["first.offset"],
-        chunk=floor_div("first.offset", chunk),
+        chunk=floor_div("first.offset", math.ceil(chunk / BLOCK_OFFSETS) * BLOCK_OFFSETS),
+        summarised=blocks,
     )
     lower, higher = F.col("previous.offset"), F.col("first.offset")
     return runs.where(lower + 1 < higher).select(

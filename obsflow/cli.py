@@ -6,7 +6,7 @@ import logging
 import os
 import signal
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from zoneinfo import available_timezones
 
 from pyspark.sql import SparkSession
@@ -150,13 +150,13 @@ def _catch_up(spark: SparkSession, args: Arguments) -> None:
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite the raw log into daily folders without repeated rows."""
-    bronze.compact(_lake(spark, args).bronze.read(), args.output).show(_SHOWN_ROWS)
+    bronze.compact(_lake(spark, args).bronze.read(), args.output, args.since).show(_SHOWN_ROWS)
 
 
 def _quarantine(spark: SparkSession, args: Arguments) -> None:
-    """Store the raw messages that silver rejects, with the rules they break."""
+    """Store the new raw messages that silver rejects, with the rules they break."""
     lake = _lake(spark, args)
-    silver.quarantine_rejected(lake.bronze.read(), lake.quarantine, lake.feed)
+    silver.quarantine_new(lake.bronze, lake.quarantine, lake.checkpoint("quarantine"), lake.feed)
 
 
 def _repair(spark: SparkSession, args: Arguments) -> None:
@@ -290,6 +290,8 @@ def _parser() -> argparse.ArgumentParser:
     service = _option("--url", required=True, help="the forecast endpoint of the service")
     service.add_argument("--sites", required=True, help="Parquet table of the sites to poll")
     service.add_argument("--tasks", type=int, default=WeatherService.tasks, help="parallel tasks")
+    daily = _option("--output", required=True, help="the new log")
+    daily.add_argument("--since", type=date.fromisoformat, help="the first UTC date to rewrite")
     view = _option("name", choices=VIEWS)
     view.add_argument("--sites", help="Parquet table of the sites, for site-api-health")
     readings = _option("--readings", required=True, help="Parquet table of flat observations")
@@ -312,7 +314,7 @@ def _parser() -> argparse.ArgumentParser:
     command("view", _view, view, lake, kafka, pace, _mode("VIEW_RUN_MODE"))
     command("audit", _audit, lake)
     command("catch-up", _catch_up, lake, kafka)
-    command("compact", _compact, lake, _option("--output", required=True, help="the new log"))
+    command("compact", _compact, lake, daily)
     command("quarantine", _quarantine, lake)
     command("repair", _repair, lake, run_time, readings)
     command("rebuild-gold", _rebuild_gold, lake, run_time)

@@ -3,11 +3,11 @@
 import sys
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from obsflow.feed import Feed, Rule
 from obsflow.functions.clock import QUARTER_HOUR, as_utc, floor_time, format_wall_clock
-from obsflow.functions.jsontext import parse_object
-from obsflow.operators.reuse import with_column_once
+from obsflow.operators.payloads import parse_json_payload
 from obsflow.operators.rollup import summarise_feed
 
 EVENTS = Feed(
@@ -37,7 +37,8 @@ EVENTS = Feed(
 def hourly_event_metrics(events: DataFrame, feed: Feed = EVENTS) -> DataFrame:
     """Metrics per hour and type, counting each user's last valid event of a quarter hour."""
     rows = (
-        with_column_once(events, "k", parse_object("props", {"k": "int"})["k"])
+        parse_json_payload(events, "props", {"k": "int"})
+        .withColumn("k", F.col("payload.k"))
         .withColumn("event_time", as_utc("ts"))
         .withColumn("quarter_hour", floor_time("event_time", QUARTER_HOUR))
     )

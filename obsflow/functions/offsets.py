@@ -7,14 +7,17 @@ bits of one number, 64 of them cross a shuffle in a single row, and a copy sets
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from obsflow.functions.columns import floor_div
+
 BLOCK = ("kafka_partition", "offset_block")
+BLOCK_OFFSETS = 64
 
 
 def offset_block() -> Column:
-    """The number of the block of 64 offsets that holds the message."""
-    return F.shiftright("kafka_offset", 6)
+    """The number of the block of offsets that holds the message."""
+    return floor_div("kafka_offset", BLOCK_OFFSETS)
 
 
 def count_messages() -> Column:
     """The exact number of distinct offsets in a group that lies within one ``BLOCK``."""
-    return F.expr("bit_count(bit_or(shiftleft(1L, int(kafka_offset & 63))))")
+    return F.expr(f"bit_count(bit_or(shiftleft(1L, int(pmod(kafka_offset, {BLOCK_OFFSETS})))))")

@@ -1,6 +1,6 @@
 """From the topic to the raw log, and the upkeep of that log."""
 
-from datetime import timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,12 +75,17 @@ def without_copies(raw_rows: DataFrame, max_blocks: int = MAX_BROADCAST_KEYS) ->
     return single.unionByName(suspect.dropDuplicates(list(POSITION))).select(*raw_rows.columns)
 
 
-def compact(raw_rows: DataFrame, path: str) -> DataFrame:
+def compact(raw_rows: DataFrame, path: str, since: date | None = None) -> DataFrame:
     """Write the raw log to ``path`` with one row per position, in a folder per UTC date.
 
-    The dates of ``raw_rows`` replace those of an earlier run. Returns, per date and broker
-    partition, what the written log holds and how many copies were dropped.
+    The dates of ``raw_rows``, or only those from ``since`` on, replace those of an earlier run.
+    Returns, per date and broker partition, what the written log holds and how many copies were
+    dropped.
     """
+    is_due = F.lit(True)
+    if since:
+        is_due = F.col("kafka_timestamp") >= datetime.combine(since, time.min, UTC)
+    raw_rows = raw_rows.where(is_due)
     log_date = local_date("kafka_timestamp", "UTC")
     compacted = KeyedTable(
         raw_rows.sparkSession, path, schemas.BRONZE, POSITION, Partitioning("log_date", log_date)
@@ -88,7 +93,7 @@ def compact(raw_rows: DataFrame, path: str) -> DataFrame:
     compacted.write(without_copies(raw_rows))
 
     group = [log_date.alias("log_date"), "kafka_partition"]
-    kept = compacted.read().groupBy(*group).agg(
+    kept = compacted.read().where(is_due).groupBy(*group).agg(
         F.count("*").alias("message_count"),
         F.min("kafka_offset").alias("first_offset"),
         F.max("kafka_offset").alias("last_offset"),

@@ -14,7 +14,14 @@ from obsflow.operators.payloads import clean_observations, flatten_observations
 from obsflow.operators.quality import broken_rules, is_valid
 from obsflow.sources.logs import AppendLog
 from obsflow.sources.tables import KeyedTable, MergeResult
-from obsflow.streaming.runner import AT_ONCE, CONTINUOUS, StreamJob, check_run_mode, run_stream
+from obsflow.streaming.runner import (
+    AT_ONCE,
+    AVAILABLE_NOW,
+    CONTINUOUS,
+    StreamJob,
+    check_run_mode,
+    run_stream,
+)
 from obsflow.weather import WEATHER
 
 logger = logging.getLogger(__name__)
@@ -70,3 +77,14 @@ def rejected_messages(raw_rows: DataFrame, feed: Feed = WEATHER) -> DataFrame:
 def quarantine_rejected(raw_rows: DataFrame, quarantine: KeyedTable, feed: Feed = WEATHER) -> None:
     """Add the rejected messages to the quarantine table, unless it has them already."""
     quarantine.append_missing(rejected_messages(raw_rows, feed))
+
+
+def quarantine_new(
+    bronze: AppendLog, quarantine: KeyedTable, checkpoint: str, feed: Feed = WEATHER
+) -> None:
+    """Quarantine the rejects among the messages that reached the log since the last call."""
+
+    def quarantine_batch(raw_rows: DataFrame, _name: str) -> None:
+        quarantine_rejected(raw_rows, quarantine, feed)
+
+    run_stream(bronze.read_stream(), quarantine_batch, checkpoint, AVAILABLE_NOW).wait()

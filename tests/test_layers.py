@@ -128,6 +128,10 @@ def test_compacting_again_replaces_the_daily_folders(spark, tmp_path):
     folders = {path.parent.name for path in data_files(tmp_path)}
     assert folders == {"log_date=2026-09-22", "log_date=2026-09-23"}
 
+    before, second_day = data_files(tmp_path), after(days=1).date()
+    assert values_of(bronze.compact(stored, str(tmp_path), second_day), "log_date") == [second_day]
+    assert {path.parent.name for path in before & data_files(tmp_path)} == {"log_date=2026-09-22"}
+
 
 def test_silver_is_left_alone_by_invalid_repeated_and_replayed_input(spark, lake, monkeypatch):
     lake.bronze.append(raw_log(spark, ["junk"]))
@@ -175,6 +179,19 @@ def test_quarantining_again_adds_no_copy(spark, lake):
     assert values_of(lake.quarantine.read(), "kafka_offset") == [1, 2]
 
 
+def test_quarantining_what_is_new_reads_each_message_once(spark, lake, monkeypatch):
+    seen = []
+
+    def record(raw_rows, *_target):
+        seen.append(values_of(raw_rows, "kafka_offset"))
+
+    monkeypatch.setattr(silver, "quarantine_rejected", record)
+    for offset in (1, 2):
+        lake.bronze.append(raw_log(spark, ["junk"], offset))
+        silver.quarantine_new(lake.bronze, lake.quarantine, lake.checkpoint("quarantine"))
+    assert seen == [[1], [2]]
+
+
 @given(messages, st.randoms(use_true_random=False))
 def test_any_order_and_batching_gives_the_same_silver_and_gold(
     spark, tmp_path_factory, rows, random
