@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as an escaped URI that names its file system, and so means the same anywhere."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents unless they exist."""
     file_system, location = _locate(spark, path)
