@@ -6,6 +6,7 @@ from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from obsflow.functions.columns import let
 from obsflow.operators.skew import shuffle_tasks
@@ -15,9 +16,8 @@ Hold = Callable[[DataFrame], DataFrame]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# A lookup table of at most this size is broadcast. A row counts as its key and a fixed amount.
+# A lookup table of at most this size is broadcast.
 _BROADCAST_BYTES = 2**20
-_ROW_BYTES = 256
 
 # No key is divided into parts of fewer rows than this.
 _LEAST_SALT_ROWS = 128
@@ -84,6 +84,15 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Hold]:
         yield lambda rows: _write(rows, f"{folder}/{next(numbers)}")
 
 
+def _size_of(value: Column, kind: DataType) -> Column:
+    """About how many bytes a value takes. Arrays are taken to hold numbers."""
+    if isinstance(kind, StructType):
+        return sum((_size_of(value[field.name], field.dataType) for field in kind), F.lit(16))
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.zeroifnull(F.octet_length(value)).cast("long") + 16
+    return 8 * F.zeroifnull(F.size(value)) + 16 if isinstance(kind, ArrayType) else F.lit(8)
+
+
 def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a stored table of one row per key, sharing each hot key among tasks.
 
@@ -91,7 +100,7 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     broadcast. Otherwise a key is divided once it has a quarter of a task's fair share, so the
     broadcast list of hot keys has at most four entries for each shuffle partition.
     """
-    size = F.octet_length(F.col(key).cast("string")) + _ROW_BYTES
+    size = _size_of(F.struct(*table.columns), table.schema)
     table_bytes, total, most = table.agg(F.sum(size), F.sum("n_rows"), F.max("n_rows")).first()
     if (table_bytes or 0) <= _BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key, how)

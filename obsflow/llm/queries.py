@@ -6,9 +6,15 @@ from pyspark.sql import functions as F
 from obsflow.llm.frames import text_bytes
 from obsflow.llm.lines import drop_repeated_lines
 from obsflow.llm.mixing import mix_sources
+from obsflow.llm.nearest import quantize, top_inner_products
 from obsflow.llm.packing import pack_documents
+from obsflow.llm.passages import find_copied_passages
 from obsflow.llm.quality import judge_documents
+from obsflow.llm.quotations import format_chats, thread_messages
 from obsflow.llm.simhash import near_duplicate_groups
+from obsflow.llm.suffixes import remove_repeated_strings
+from obsflow.llm.warc import describe_records, read_chunks, write_pages
+from obsflow.sources.files import scratch_folder, temporary_folder
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,6 +27,33 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(load(spark, data_dir, "documents"))
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation in reply order and without quotes, as messages and as one marked-up text."""
+    return format_chats(thread_messages(load(spark, data_dir, "conversations")))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products with all other embeddings, for every fiftieth id."""
+    vectors = load(spark, data_dir, "embeddings").select("vec_id", quantize("embedding").alias("vector"))
+    return top_inner_products(vectors, is_query=F.col("vec_id") % 50 == 0, k=5)
+
+
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT row_number() OVER () AS row_no, vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS v
+    FROM embeddings
+    WHERE vec_id IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+)
+SELECT q.vec_id AS query_id,
+    row_number() OVER (PARTITION BY q.row_no ORDER BY list_dot_product(q.v, c.v) DESC, c.vec_id)::INT
+        AS rank,
+    c.vec_id, list_dot_product(q.v, c.v)::BIGINT AS score
+FROM vectors q JOIN vectors c ON q.row_no <> c.row_no
+WHERE q.vec_id % 50 = 0
+QUALIFY rank <= 5
+"""
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether the rules and its host's record let it stay."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -43,12 +76,45 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that occur twice, and what is left."""
+    cut = remove_repeated_strings(load(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near duplicates."""
     groups = near_duplicate_groups(load(spark, data_dir, "documents"))
     return groups.select("doc_id", "fingerprint", "component_id", "component_size")
 
 
+def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages of 50 words or more that documents take from earlier ones, edited or not."""
+    return find_copied_passages(load(spark, data_dir, "documents")).drop("row")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record, as it is read back from the archives that all pages were written to."""
+    with temporary_folder(spark, scratch_folder(spark, "warc"), "archives") as folder:
+        write_pages(load(spark, data_dir, "pages"), f"{folder}/pages")
+        records = describe_records(read_chunks(spark, f"{folder}/pages"))
+    return records.select(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("original_page_id").alias("refers_to"),
+        "url",
+        "intact",
+    )
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses to earlier ones, and a digest of what it keeps."""
     cleaned = drop_repeated_lines(load(spark, data_dir, "documents").select("doc_id", "text"))
