@@ -44,7 +44,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw one shuffled epoch that tempers large sources. Copies keep their document's id."""
-    return unwrapped(mix_sources(wrapped(docs, F.col("doc_id"), F.col("text"), F.col("source"))))
+    return mix_sources(docs, annotate=False)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.llm.batches import map_rows
-from obsflow.llm.frames import row_key, salted_join, store, unwrapped, workspace, wrapped
+from obsflow.llm.frames import row_key, salted_join, store, workspace
 from obsflow.operators.skew import shuffle_tasks
 
 # No task writes more copies of one document than this.
@@ -103,14 +103,15 @@ def mix_sources(
     epochs: float = 1.0,
     size: Column | None = None,
     seed: int = 0,
+    annotate: bool = True,
 ) -> DataFrame:
     """The documents, repeated or left out so that sources meet their weights, in shuffled order.
 
     ``weights`` gives relative shares by source, and a source that it omits gets none. Without it
     a source weighs its size to the power ``exponent``, which tempers the large ones. ``size``
     measures a document, in bytes of text by default. The mixture's expected size is ``epochs``
-    times that of the input. The result has the input's columns, ``copy`` (from 0) and
-    ``shuffle_key``, and is sorted by that key within and across its partitions.
+    times that of the input. The result has the input's columns and, if ``annotate``, ``copy``
+    (from 0) and ``shuffle_key``. It is sorted by that key within and across its partitions.
 
     A null source is a source of its own, named None in ``weights``. A null or empty text has the
     size 1. Each row is replicated by itself, so rows with equal ids and texts, null ones too, draw
@@ -124,16 +125,18 @@ def mix_sources(
     most_copies = tables.agg(F.max(F.col("least") + F.size("cdf"))).first()[0] or 0
 
     origin = F.struct(F.col("source").cast("string").alias("source")).alias("origin")
-    rows = wrapped(docs, origin, F.xxhash64(F.lit(seed), row_key()).alias("draw"))
+    carried = [f"column_{number}" for number in range(len(docs.columns))]
+    rows = docs.select("*", origin, F.xxhash64(F.lit(seed), row_key()))
+    counted = salted_join(rows.toDF(*carried, "origin", "draw"), tables, "origin")
     passed = F.size(F.filter("cdf", lambda mass: mass <= _uniform(F.col("draw"))))
-    counted = salted_join(rows, tables, "origin").select(
-        "doc", "draw", (F.col("least") + passed).alias("n_copies")
-    )
+    counted = counted.select(*carried, "draw", (F.col("least") + passed).alias("n_copies"))
     copies = _explode_copies(counted, most_copies).select(
-        "doc", "copy", _uniform(F.xxhash64("draw", "copy")).alias("shuffle_key")
+        *carried, "copy", _uniform(F.xxhash64("draw", "copy")).alias("shuffle_key")
     )
-    mixed = unwrapped(copies, copy=F.col("copy"), shuffle_key=F.col("shuffle_key"))
     # The keys are uniform, so equal ranges balance without the sampling pass of a global sort.
     tasks = shuffle_tasks(docs)
-    by_range = mixed.repartitionById(tasks, (F.col("shuffle_key") * tasks).cast("int"))
-    return by_range.sortWithinPartitions("shuffle_key")
+    by_range = copies.repartitionById(tasks, (F.col("shuffle_key") * tasks).cast("int"))
+    added = ["copy", "shuffle_key"] if annotate else []
+    names = {own: name for own, name in zip(carried, docs.columns) if name.lower() not in added}
+    shuffled = by_range.sortWithinPartitions("shuffle_key").select(*names, *added)
+    return shuffled.toDF(*names.values(), *added)

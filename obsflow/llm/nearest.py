@@ -27,6 +27,7 @@ from obsflow.operators.skew import shuffle_tasks
 # Rounding moves a distance on the unit sphere by far less than this.
 _SLACK = 1e-6
 
+_SAMPLE_PER_PIVOT = 8
 _QUERIES_AT_ONCE = 256
 _EXCLUDED = np.iinfo(np.int64).min
 _TILE = ("group", "query_block", "data_block")
@@ -68,8 +69,14 @@ class _Sphere:
 
 
 def _choose_pivots(rows: DataFrame, sphere: _Sphere, role: str, count: int) -> np.ndarray:
-    sample = rows.where(f"is_{role}").orderBy(F.xxhash64("vec_id", "vector")).limit(count)
-    return np.unique(sphere.points(sample.select("vector").toArrow()["vector"], role), axis=0)
+    """Points of a bounded sample, each the farthest from those before, so no cluster lacks one."""
+    shuffled = rows.where(f"is_{role}").orderBy(F.xxhash64("vec_id", "vector")).select("vector")
+    sample = sphere.points(shuffled.limit(count * _SAMPLE_PER_PIVOT).toArrow()["vector"], role)
+    chosen, gaps = [], np.full(len(sample), np.inf)
+    while len(chosen) < count and gaps.max() > 0:
+        chosen.append(sample[gaps.argmax()])
+        gaps = np.minimum(gaps, np.linalg.norm(sample - chosen[-1], axis=1))
+    return np.array(chosen)
 
 
 def _place(rows: DataFrame, sphere: _Sphere, pivots: dict[str, np.ndarray]) -> DataFrame:
@@ -167,7 +174,7 @@ def _solve_tile(queries: pa.Table, data: pa.Table, width: int, largest: float, k
     return pa.table(dict(zip(("number", "query_id", "vec_id", "score"), np.hstack(found))))
 
 
-def replicate(
+def _replicate(
     rows: DataFrame, sphere: _Sphere, n_pivots: dict[str, int], k: int, tile: tuple[int, int]
 ) -> tuple[DataFrame, DataFrame]:
     """The queries and the candidates, each copied to the tiles that need it."""
@@ -175,9 +182,7 @@ def replicate(
     placed = _place(rows, sphere, pivots)
     sides = {
         role: placed.where(f"is_{role}").selectExpr(
-            *(f"{name} AS {name}" for name in ("number", "vec_id", "vector")),
-            f"{role}_cell AS cell",
-            f"{role}_distance AS distance",
+            "number", "vec_id", "vector", f"{role}_cell AS cell", f"{role}_distance AS distance"
         )
         for role in pivots
     }
@@ -231,8 +236,8 @@ def top_inner_products(
     n_pivots = {role: min(max_pivots, 2 * math.isqrt(count)) for role, count in counts.items()}
     # A tile is small and slow, so adaptive execution must not merge these partitions by size.
     queries, data = (
-        side.repartition(shuffle_tasks(side), *_TILE).groupBy(*_TILE)
-        for side in replicate(rows, sphere, n_pivots, k, tile)
+        side.repartition(shuffle_tasks(side), *_TILE).toDF(*side.columns).groupBy(*_TILE)
+        for side in _replicate(rows, sphere, n_pivots, k, tile)
     )
     schema = "number long, query_id long, vec_id long, score long"
     best_first = Window.partitionBy("number").orderBy(F.desc("score"), "vec_id")

@@ -10,7 +10,7 @@
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from zlib import crc32
 
 import numpy as np
@@ -182,8 +182,9 @@ def find_copied_passages(
             chains = _find_chains(seeded, search, hold)
             texts = _texts_of(chains, seeded, hold)
         aligned = _align(chains, texts, search, hold)
-        chains = _find_chains(_reseed(texts, aligned, search, hold), search, hold)
-        realigned = _align(chains, _texts_of(chains, texts, hold), search, hold)
+        long_seeds = replace(search, seed_words=min_words)
+        chains = _find_chains(_reseed(texts, aligned, search, hold), long_seeds, hold)
+        realigned = _align(chains, _texts_of(chains, texts, hold), long_seeds, hold)
 
         known = "exists(passages, p -> p.start_word <= start_word AND stop_word <= p.stop_word)"
         further = realigned.select("row", F.inline("passages"))
