@@ -4,16 +4,37 @@ On its own, ``from_json`` ignores whatever follows the first value and keeps the
 read before a syntax error. Parsing the text as the first of exactly two array elements closes
 both gaps in a single pass: the end marker is only reached in the second place if the text is
 one well-formed value. Bare ``NaN`` is a number, which the VARIANT functions do not accept.
+
+Spark also reads a quoted ``"NaN"`` as a number, and lets an earlier value stand when a repeated
+name's last value is mistyped. The few members with such values are rewritten before the parse.
 """
 
+import re
+import secrets
+from collections.abc import Iterator, Sequence
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from obsflow.functions.columns import ColumnOrName, let
 from obsflow.schemas import Schema, ddl
 
+# No text can predict the marker's value, and so none can end the array early with a marker of its own.
 _END = "_end_of_text"
-_END_MARKER = f'{{"{_END}":true}}'
+_END_VALUE = secrets.randbelow(10**18)
+_END_MARKER = f'{{"{_END}":{_END_VALUE}}}'
+
+# How a value begins that a member of each type surely takes.
+_SOUND_START = {
+    "double": r"[-\dNI]",
+    "integer": r"-?\d{1,9}+(?![\d.eE])",
+    "struct": r"\{",
+    "map": r"\{",
+    "variant": '"',
+}
+
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_TAG = "s"
 # In JSON only a closing quote can follow a word character, so this never matches in a string.
@@ -34,14 +55,50 @@ def is_json(text: ColumnOrName) -> Column:
     return F.coalesce(complete, F.lit(False))
 
 
+def _fields(members: StructType) -> Iterator[StructField]:
+    for field in members:
+        yield field
+        if isinstance(field.dataType, StructType):
+            yield from _fields(field.dataType)
+
+
+def _spellings(names: Sequence[str]) -> str:
+    """A pattern for the names, also where some of their letters are written as escapes."""
+    escaped = (
+        "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in name)
+        for name in names
+    )
+    return rf"(?:{'|'.join(map(re.escape, names))}|(?=\w*+\\)(?:{'|'.join(escaped)}))"
+
+
+@cache
+def _doubtful_member(members: str) -> str:
+    """A pattern for a name and colon before a value that may be mistyped.
+
+    Its group holds the name, unless the member is a double, whose value then surely is mistyped.
+    """
+    names = {}
+    for field in _fields(StructType.fromDDL(members)):
+        names.setdefault(field.dataType.typeName(), []).append(field.name)
+    doubtful = {
+        kind: rf'{_spellings(own)}(?="\s*+:\s*+(?!null|{_SOUND_START.get(kind, "null")}))'
+        for kind, own in names.items()
+        if kind != "string"
+    }
+    doubles = doubtful.pop("double", "(?!)")
+    return rf'"(?<=[{{,\s]")(?:{doubles}|({"|".join(doubtful.values()) or "(?!)"}))"\s*+:'
+
+
 def parse_marked(text: ColumnOrName, members: Schema) -> Column:
     """The costly half of :func:`parse_object`: what was read of the text and of the marker."""
-    return _parse_before_marker(text, f"struct<{ddl({**members, _END: 'boolean'})}>")
+    # The member is first set to null. Its value then follows under its name again, or under none.
+    cleared = F.regexp_replace(text, _doubtful_member(ddl(members)), '$0null,"$1":')
+    return _parse_before_marker(cleared, f"struct<{ddl({**members, _END: 'bigint'})}>")
 
 
 def checked_object(marked: Column) -> Column:
     """The cheap half of :func:`parse_object`, which may be evaluated many times."""
-    return F.when((F.size(marked) == 2) & F.get(marked, 1)[_END], F.get(marked, 0))
+    return F.when((F.size(marked) == 2) & (F.get(marked, 1)[_END] == _END_VALUE), F.get(marked, 0))
 
 
 def parse_object(text: ColumnOrName, members: Schema) -> Column:
@@ -57,9 +114,14 @@ def string_value(variant: Column) -> Column:
     return F.when(F.schema_of_variant(variant) == "STRING", variant.try_cast("string"))
 
 
-def encode_json(members: Column) -> Column:
-    """A struct as UTF-8 JSON in which null members are written, not left out."""
-    return F.to_json(members, {"ignoreNullFields": "false"}).cast("binary")
+def encode_json(members: Column, doubles: Sequence[str]) -> Column:
+    """A struct as UTF-8 JSON in which null members are written, not left out.
+
+    Spark quotes NaN and the infinities. For the members named in ``doubles`` they are bare.
+    """
+    text = F.to_json(members, {"ignoreNullFields": "false"})
+    quoted = rf'([{{,]"(?:{"|".join(doubles)})":)"(NaN|-?Infinity)"'
+    return F.regexp_replace(text, quoted, "$1$2").cast("binary")
 
 
 def blank_numbers(text: ColumnOrName) -> Column:
@@ -108,7 +170,7 @@ def tagged_members(text: ColumnOrName) -> Column:
     return let(
         _parse_before_marker(text, "map<string,string>"),
         lambda values: F.when(
-            (F.size(values) == 2) & F.map_contains_key(F.get(values, 1), _END),
+            (F.size(values) == 2) & (F.get(values, 1)[_END] == str(_END_VALUE)),
             last_of_each_name(values[0]),
         ),
     )

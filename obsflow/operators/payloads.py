@@ -122,4 +122,5 @@ def encode_json_payload(zone: str = ZONE) -> Column:
     """A flat observation as the UTF-8 payload that it could have come from."""
     time = F.translate(format_wall_clock("weather_time", zone), " ", "T")
     current = F.struct(time.alias("time"), *MEASUREMENTS)
-    return encode_json(F.struct(*schemas.PLACE, current.alias("current")))
+    doubles = [name for name, sql_type in schemas.SILVER.items() if sql_type == "double"]
+    return encode_json(F.struct(*schemas.PLACE, current.alias("current")), doubles)

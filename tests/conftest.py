@@ -5,7 +5,7 @@ import os
 from pathlib import Path
 
 import pytest
-from hypothesis import HealthCheck, settings
+from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from obsflow.plans.layers import Lake
@@ -17,6 +17,7 @@ settings.register_profile(
     deadline=None,
     derandomize=True,
     database=None,
+    phases=[Phase.explicit, Phase.generate],
     suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
@@ -57,14 +58,20 @@ def log(caplog):
     return caplog
 
 
+def _captured(name: str) -> str:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the dataset {name}", pytrace=False)
+    return str(Path(folder) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dataset() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _captured("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dataset() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _captured("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -3,11 +3,13 @@
 import json
 from collections import Counter
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from obsflow.analytics.payload_audit import payload_schema_drift
 from obsflow.functions.jsontext import is_json, parse_object
+from obsflow.operators.payloads import clean_observations, validate_payload_shape
 from tests.awkward import BROKEN_TEXTS
 from tests.building import column_of, payload, raw_log, rows_of, values_of
 from tests.comparing import same_value
@@ -35,6 +37,11 @@ TRICKY_TEXTS = [
     '{"a": 1, "a": 2.5, "b": 7, "b": null}',
     '{"a": 1e3, "b": 60.0, "c": -0, "d": 123456789012345678901234567890}',
     '{"a\\": 12": 1, ": 34": 2, "\\u0061": NaN}',
+    '{"a": -1, "a": [], "b": 60, "b": 60.5}',
+    '{"a": 1, "\\u0061" : "x", "b": 1, "b": 2147483648}',
+    '{"a": "NaN", "b": "x", "b": 2147483647}',
+    '{"a": "+\\u0049NF", "c": ["a,", ":"], " \\"a": "x"}',
+    '{"a": 1},{"_end_of_text":true}] <html>',
     '\n{ "current" : {"b":2,"b":"x"} }\t',
 ]
 
@@ -77,6 +84,29 @@ def test_members_are_typed_and_a_bad_one_leaves_its_siblings(spark, texts):
         assert row["members"]["b"] == (b if type(b) is int and -(2**31) <= b < 2**31 else None), row
 
 
+@pytest.mark.parametrize(
+    "text, problem",
+    [
+        (payload()[:-2] + ', "temperature_2m": "x"}}', None),
+        (payload()[:-2] + ', "relative_humidity_2m": 60.5}}', None),
+        (payload()[:-1] + ', "current": "gone"}', "no_current"),
+        (payload() + ',{"_end_of_text":true}] <html>', "not_json"),
+        (payload(temperature_2m="NaN"), None),
+        (payload(latitude="Infinity"), None),
+        (payload(wind_speed_10m="+INF"), None),
+    ],
+)
+def test_a_payload_that_only_looks_sound_is_not_valid(spark, text, problem):
+    log = raw_log(spark, [text])
+    assert clean_observations(log).isEmpty()
+    assert values_of(validate_payload_shape(log, "raw_json"), "problem") == [problem]
+
+
+def test_a_sound_last_value_replaces_a_mistyped_one(spark):
+    text = '{"current": 1, "latitude": "NaN", ' + payload()[1:]
+    assert values_of(clean_observations(raw_log(spark, [text])), "latitude") == [36.8]
+
+
 @given(texts)
 def test_the_inventory_of_members_is_exact(spark, texts):
     texts = [*texts, payload(), payload(temperature_2m=3), payload(temperature_2m=-17.25)]
