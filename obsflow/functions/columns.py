@@ -25,13 +25,6 @@ def floor_div(value: ColumnOrName, divisor: int) -> Column:
     return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("int")
 
 
-def clamp(value: ColumnOrName, low: float, high: float) -> Column:
-    """``value`` limited to a range; null and NaN give null."""
-    value = as_column(value)
-    limited = F.least(F.greatest(value, F.lit(low)), F.lit(high))
-    return F.when(value.isNotNull() & ~F.isnan(value), limited)
-
-
 def is_finite(value: ColumnOrName) -> Column:
     """False for NaN and the infinities, null for null."""
     return as_column(value).between(-sys.float_info.max, sys.float_info.max)

@@ -1,7 +1,6 @@
 """Classifiers on the measurements of single observations.
 
-Measurements are rounded and equal cases are counted before fitting. The data is then read
-once, and the iterations of the fit run over a table whose size the rounding bounds.
+Equal cases are counted before fitting. A measurement that cannot occur on Earth counts as missing.
 """
 
 from collections.abc import Mapping
@@ -13,14 +12,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.functions.clock import HOUR, shift
-from obsflow.functions.columns import clamp
 from obsflow.operators.reuse import materialize
-from obsflow.weather import LOCATION, OBSERVATION, WET_CODES
+from obsflow.weather import LOCATION, OBSERVATION, PLAUSIBLE_CELSIUS, PLAUSIBLE_WIND_KMH, WET_CODES
 
+_MEASUREMENTS = {
+    "temperature": ("temperature_2m", PLAUSIBLE_CELSIUS),
+    "humidity": ("relative_humidity_2m", (0, 100)),
+    "wind": ("wind_speed_10m", PLAUSIBLE_WIND_KMH),
+}
 
-def _rounded(name: str, low: float, high: float, step: float, typical: float) -> Column:
-    """A measurement limited to a range and rounded; NaN becomes a typical value."""
-    return F.coalesce(F.rint(clamp(name, low, high) / step) * step, F.lit(typical))
+
+def _measured(*names: str) -> dict[str, Column]:
+    """Two features for each measurement: its value or else zero, and whether it is missing."""
+    features = {}
+    for name in names:
+        column, possible = _MEASUREMENTS[name]
+        is_known = F.col(column).between(*possible)
+        features[name] = F.when(is_known, F.col(column)).otherwise(0.0)
+        features[f"lacks_{name}"] = F.when(is_known, 0.0).otherwise(1.0)
+    return features
 
 
 def _weighted_cases(rows: DataFrame, features: Mapping[str, Column], label: Column) -> DataFrame:
@@ -42,8 +52,7 @@ def _rain_features() -> dict[str, Column]:
         "is_uncoded": code.isNull(),
     }
     return {
-        "humidity": _rounded("relative_humidity_2m", 0, 100, step=5, typical=60),
-        "wind": _rounded("wind_speed_10m", 0, 80, step=2, typical=12),
+        **_measured("humidity", "wind"),
         **{name: F.when(holds, 1.0).otherwise(0.0) for name, holds in states.items()},
     }
 
@@ -78,16 +87,8 @@ def rain_next_hour(observations: DataFrame, train_before: datetime) -> DataFrame
     )
 
 
-def _code_features() -> dict[str, Column]:
-    return {
-        "temperature": _rounded("temperature_2m", -4, 6, step=1, typical=6),
-        "humidity": _rounded("relative_humidity_2m", 0, 100, step=2, typical=60),
-        "wind": _rounded("wind_speed_10m", 0, 80, step=1, typical=12),
-    }
-
-
 def _with_predicted_code(history: DataFrame, observations: DataFrame) -> DataFrame:
-    features = _code_features()
+    features = _measured(*_MEASUREMENTS)
     code = F.col("weather_code")
     cases = _weighted_cases(history.where(code.isNotNull()), features, code)
     if cases.isEmpty():
@@ -97,6 +98,7 @@ def _with_predicted_code(history: DataFrame, observations: DataFrame) -> DataFra
         labelCol="class",
         weightCol="count",
         maxDepth=6,
+        maxBins=64,
         minWeightFractionPerNode=0.002,
         probabilityCol="",
         rawPredictionCol="",

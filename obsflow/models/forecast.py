@@ -6,12 +6,11 @@ from datetime import datetime
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from obsflow.analytics.selection import is_plausible
 from obsflow.functions.clock import HOUR, period_number
-from obsflow.functions.columns import clamp
 from obsflow.operators.reuse import materialize
 from obsflow.operators.series import before
 from obsflow.weather import LOCATION
@@ -20,8 +19,9 @@ logger = logging.getLogger(__name__)
 
 _FEATURES = ["sun_sin", "sun_cos", "usual_change", "last_change"]
 
-# A larger change within an hour is a faulty sensor, and should not pull the fit.
-_MAX_CHANGE = 4.0
+# Huber's loss: an error counts by its square up to this many degrees, and by its size beyond.
+_HUBER_DEGREES = 0.5
+_REWEIGHTINGS = 4
 
 
 def forecast_cases(gold: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def forecast_cases(gold: DataFrame) -> DataFrame:
         gold.where(is_plausible("avg_temperature"))
         .select("hour_start", *LOCATION, F.col("avg_temperature").alias("actual"))
         .withColumn("previous", previous)
-        .withColumn("change", clamp(F.col("actual") - F.col("previous"), -_MAX_CHANGE, _MAX_CHANGE))
+        .withColumn("change", F.col("actual") - F.col("previous"))
         .withColumns(dict(zip(_FEATURES, features)))
         .where(F.isnotnull("previous"))
         .fillna(0.0, _FEATURES)
@@ -61,6 +61,19 @@ def backtest_errors(forecasts: DataFrame) -> Row:
     ).first()
 
 
+def _fit_change(training: DataFrame) -> Column:
+    """A linear model of the change under Huber's loss, so that faulty sensors do not pull it."""
+    cases = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(training)
+    regression = LinearRegression(labelCol="change", weightCol="weight", solver="normal", regParam=1e-3)
+    change = F.lit(0.0)
+    for _ in range(_REWEIGHTINGS):
+        error = F.greatest(F.abs(F.col("change") - change), F.lit(_HUBER_DEGREES))
+        model = regression.fit(cases.withColumn("weight", _HUBER_DEGREES / error))
+        terms = (F.col(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients))
+        change = sum(terms, F.lit(model.intercept))
+    return change
+
+
 def backtest_forecast(gold: DataFrame, train_before: datetime) -> DataFrame:
     """Fit the hourly change on the cases before ``train_before``, and forecast the others.
 
@@ -68,13 +81,8 @@ def backtest_forecast(gold: DataFrame, train_before: datetime) -> DataFrame:
     """
     cases = materialize(forecast_cases(gold), "forecast-cases")
     is_training = F.col("hour_start") < train_before
-    change = F.lit(0.0)
-    if not cases.where(is_training).isEmpty():
-        assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-        regression = LinearRegression(labelCol="change", solver="normal", regParam=1e-3)
-        model = regression.fit(assembler.transform(cases.where(is_training)))
-        terms = (F.col(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients))
-        change = sum(terms, F.lit(model.intercept))
+    training = cases.where(is_training)
+    change = F.lit(0.0) if training.isEmpty() else _fit_change(training)
     forecasts = cases.where(~is_training).select(
         "hour_start",
         *LOCATION,

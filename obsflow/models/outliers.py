@@ -1,5 +1,7 @@
 """Scoring how unusual an observation's combination of values is."""
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,69 +10,106 @@ from obsflow.functions.columns import is_finite
 from obsflow.operators.reuse import materialize
 from obsflow.weather import LOCATION, MEASUREMENTS, OBSERVATION
 
-# The largest number of deviations that one value counts for; NaN counts for this many.
-MAX_DEVIATIONS = 50.0
-
 # The least spread of each factor, so that a frozen sensor does not make all else unusual.
-_MIN_SPREAD = {"temperature": 1.0, "humidity": 2.0, "wind": 0.25}
+_MIN_SPREAD = {"wind": 0.25, "humidity": 2.0, "temperature": 1.0}
 
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 
+# Correlations are learnt from values within this many deviations, and shrunk by this factor.
+_TYPICAL_DEVIATIONS = 4
+_SHRINKAGE = 0.9
+
 
 def _quartiles(value: Column) -> Column:
     return F.percentile_approx(value, [0.25, 0.5, 0.75], 1000)
 
 
-def _deviations(factor: str, value: Column) -> Column:
-    """How many robust standard deviations the value lies from its factor's median."""
-    low, median, high = (F.col(f"{factor}_quartiles")[index] for index in range(3))
+def _deviations(factor: str, quartiles: str) -> Column:
+    """How many robust standard deviations the factor lies above its median; 0 if it is missing."""
+    low, median, high = (F.col(quartiles)[index] for index in range(3))
     spread = F.greatest((high - low) / _NORMAL_IQR, F.lit(_MIN_SPREAD[factor]))
-    return F.least(F.abs(value - median) / spread, F.lit(MAX_DEVIATIONS))
+    return F.coalesce((F.col(factor) - median) / spread, F.lit(0.0))
+
+
+def _correlations(standard: DataFrame) -> DataFrame:
+    """For each code, how its typical observations' deviations go together."""
+    is_typical = F.greatest(*map(F.abs, _MIN_SPREAD)) < _TYPICAL_DEVIATIONS
+
+    def moment(first: str, second: str) -> Column:
+        return F.sum(F.when(is_typical, F.col(first) * F.col(second)))
+
+    def correlation(first: str, second: str) -> Column:
+        scale = F.sqrt(moment(first, first) * moment(second, second))
+        return _SHRINKAGE * F.coalesce(F.try_divide(moment(first, second), scale), F.lit(0.0))
+
+    pairs = (correlation(*pair).alias("_".join(pair)) for pair in combinations(_MIN_SPREAD, 2))
+    return materialize(standard.groupBy("code").agg(*pairs), "code-correlations")
+
+
+def _decorrelated() -> tuple[Column, Column, Column]:
+    """Wind, humidity given wind, and temperature given both: a Mahalanobis distance by parts."""
+    wind, with_humidity, with_temperature = map(F.col, ("wind", "wind_humidity", "wind_temperature"))
+    free = F.sqrt(1 - with_humidity**2)
+    humidity = (F.col("humidity") - with_humidity * wind) / free
+    slope = (F.col("humidity_temperature") - with_humidity * with_temperature) / free
+    unexplained = F.col("temperature") - with_temperature * wind - slope * humidity
+    return wind, humidity, unexplained / F.sqrt(1 - with_temperature**2 - slope**2)
 
 
 def unusual_observation_scores(observations: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Each observation with a ``score``, its ``main_factor`` and whether it is ``unusual``.
 
-    The model learns which temperatures are normal for each location, which humidities and
-    winds are normal for each weather code, and how common each code is. It uses quartiles,
-    which the faults being looked for cannot drag along. The score is the length of the vector
-    of the four deviations, a code's being that of a normal value as improbable as the code.
+    For each weather code, the model learns which temperatures, humidities and winds go together,
+    and how common the code is. The score is the Mahalanobis distance from these, together with
+    the code's rarity as the deviation of an equally improbable normal value. A temperature that is
+    odder for its location than for its code counts by the former. Centres and spreads come from
+    quartiles, which the faults being looked for cannot drag along.
+
+    A measurement that is NaN or infinite adds nothing to the score. It sets ``not_finite``, is the
+    main factor, and makes the observation unusual.
     """
     observations = materialize(observations.select(*OBSERVATION, *MEASUREMENTS), "observations")
-    temperature, humidity = F.col("temperature_2m"), F.col("relative_humidity_2m")
-    # The square root makes wind speeds roughly symmetric around their median.
-    wind = F.sqrt("wind_speed_10m")
-    coded = observations.withColumn("code", F.struct("weather_code"))
-    plausible = F.when(is_plausible("temperature_2m"), temperature)
-    by_location = observations.groupBy(*LOCATION).agg(
-        _quartiles(plausible).alias("temperature_quartiles")
-    )
+    factors = {
+        # The square root makes wind speeds roughly symmetric around their median.
+        "wind": F.when(is_finite("wind_speed_10m"), F.sqrt("wind_speed_10m")),
+        "humidity": F.col("relative_humidity_2m"),
+        "temperature": F.when(is_finite("temperature_2m"), F.col("temperature_2m")),
+    }
+    coded = observations.withColumns({"code": F.struct("weather_code"), **factors})
+    sound = {**factors, "temperature": F.when(is_plausible("temperature"), F.col("temperature"))}
+    by_location = coded.groupBy(*LOCATION).agg(_quartiles(sound["temperature"]).alias("local"))
     by_code = coded.groupBy("code").agg(
-        _quartiles(humidity).alias("humidity_quartiles"),
-        _quartiles(F.when(is_finite(wind), wind)).alias("wind_quartiles"),
+        *(_quartiles(value).alias(f"usual_{name}") for name, value in sound.items()),
         F.count("*").alias("code_count"),
     )
     by_code = materialize(by_code, "code-profiles")
+    profiled = coded.join(by_code, "code")
+    standardise = {name: _deviations(name, f"usual_{name}") for name in factors}
+
+    wind, humidity, temperature = _decorrelated()
     commonest = by_code.select(F.max("code_count")).scalar()
     deviations = {
-        "temperature": _deviations("temperature", temperature),
-        "humidity": _deviations("humidity", humidity),
-        "wind": _deviations("wind", wind),
+        "temperature": F.greatest(F.abs(temperature), F.abs("local")),
+        "humidity": F.abs(humidity),
+        "wind": F.abs(wind),
         "code": F.sqrt(2 * F.log(commonest / F.col("code_count"))),
     }
-    score = F.sqrt(sum(F.pow(name, 2) for name in deviations))
+    score = F.hypot(F.hypot("temperature", "humidity"), F.hypot("wind", "code"))
     largest = F.greatest(
         *(F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in deviations)
     )
+    broken = F.when(~is_finite("temperature_2m"), "temperature").when(~is_finite("wind_speed_10m"), "wind")
     return (
-        coded.join(by_code, "code")
-        .join(materialize(by_location, "location-profiles"), list(LOCATION))
+        profiled.join(materialize(by_location, "location-profiles"), list(LOCATION))
+        .join(_correlations(profiled.withColumns(standardise)), "code")
+        .withColumns({**standardise, "local": _deviations("temperature", "local")})
         .withColumns(deviations)
         .select(
             *observations.columns,
             score.alias("score"),
-            largest["name"].alias("main_factor"),
-            (score > threshold).alias("unusual"),
+            F.coalesce(broken, largest["name"]).alias("main_factor"),
+            broken.isNotNull().alias("not_finite"),
+            (broken.isNotNull() | (score > threshold)).alias("unusual"),
         )
     )

@@ -42,6 +42,7 @@ METRICS = tuple(WEATHER.metrics)
 
 # Air temperatures that occur on Earth, in degrees Celsius. Silver enforces no range.
 PLAUSIBLE_CELSIUS = (-90, 60)
+PLAUSIBLE_WIND_KMH = (0, 410)
 
 # The wind speed, in km/h, from which an observation counts as windy.
 STRONG_WIND_KMH = 50

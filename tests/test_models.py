@@ -154,3 +154,27 @@ def test_planted_faults_are_the_unusual_observations(spark):
     assert scores.count() == len(normal) + len(planted)
     found = values_of(scores.where("unusual"), "main_factor", "weather_time")
     assert found == [factor for factor, _ in faults]
+
+
+def test_values_that_do_not_go_together_are_unusual_and_faults_are_ranked(spark):
+    random = Random(3)
+
+    def observed(index, code, temperature, humidity):
+        values = {"temperature_2m": temperature, "relative_humidity_2m": round(humidity)}
+        return reading(0, weather_time=after(hours=index), weather_code=code, **values)
+
+    # Snow is cold, and under a clear sky it is the drier the warmer it is.
+    snow = [observed(n, 71, random.gauss(-4, 1.5), random.gauss(85, 3)) for n in range(400)]
+    clear = [observed(400 + n, 0, n / 40, random.gauss(90 - n / 25, 2)) for n in range(1600)]
+    faults = [(71, 31.0, 85), (0, 38.0, 90), (0, 500.0, 50), (0, -9999.0, 50), (0, NAN, 50)]
+    planted = [observed(-10 + index, *values) for index, values in enumerate(faults)]
+    scores = outliers.unusual_observation_scores(readings(spark, *snow, *clear, *planted))
+    found = rows_of(scores.where("unusual"), "weather_time")
+    assert [row["not_finite"] for row in found] == [False] * 4 + [True]
+    assert found[2]["score"] < found[3]["score"] and math.isfinite(found[4]["score"])
+
+
+def test_a_code_is_told_by_temperatures_of_any_size(spark):
+    rows = [reading(0, temperature_2m=15 + n / 10, weather_code=3 * (n < 100)) for n in range(200)]
+    scored = conditions.impute_weather_code(readings(spark, *rows), readings(spark, rows[5], rows[-5]))
+    assert values_of(scored, "predicted_code", "weather_code") == [0, 3]
