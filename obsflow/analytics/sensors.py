@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from obsflow.analytics.selection import is_plausible
 from obsflow.functions.clock import HOUR
 from obsflow.functions.columns import is_finite, let
-from obsflow.operators.reuse import materialize, with_column_once
+from obsflow.operators.reuse import Hold, holding, materialize, with_column_once
 from obsflow.operators.series import CHUNK_SPAN, collapse_runs, with_adjacent
 from obsflow.operators.skew import split_hot_keys
 from obsflow.weather import LOCATION, OBSERVATION
@@ -119,12 +119,12 @@ def _clip_in_rows(histogram: DataFrame, sigmas: float) -> DataFrame:
     )
 
 
-def _clip_in_passes(histogram: DataFrame, sigmas: float) -> DataFrame:
+def _clip_in_passes(histogram: DataFrame, sigmas: float, hold: Hold) -> DataFrame:
     """Clip locations with any number of distinct values, one distributed aggregate per pass.
 
     What a location keeps is always an interval, so its last baseline is all the state there is.
     """
-    histogram = materialize(histogram, "temperatures")
+    histogram = hold(histogram)
     value, count = F.col("value"), F.col("count")
     mean, deviation = F.col("mean_temperature"), F.col("sd_temperature")
     lowest, highest = F.col("min_temperature"), F.col("max_temperature")
@@ -137,7 +137,7 @@ def _clip_in_passes(histogram: DataFrame, sigmas: float) -> DataFrame:
             finite_count.alias("finite_count"),
             *(column.alias(name) for column, name in zip(values, _BASELINE)),
         )
-        return materialize(described, "baselines")
+        return hold(described)
 
     is_settled = _is_normal(lowest, mean, deviation, sigmas)
     is_settled &= _is_normal(highest, mean, deviation, sigmas)
@@ -163,7 +163,9 @@ def clipped_temperature_baseline(
     ordinary, varied = split_hot_keys(histogram, LOCATION, max_values_in_row)
     baselines = _clip_in_rows(ordinary, sigmas)
     if varied is not None:
-        baselines = baselines.unionByName(_clip_in_passes(varied, sigmas))
+        with holding(varied.sparkSession, "clipping") as hold:
+            clipped = materialize(_clip_in_passes(varied, sigmas, hold), "baselines")
+        baselines = baselines.unionByName(clipped)
     discarded = F.col("finite_count") - F.col("kept_count")
     return baselines.select(
         *LOCATION, "kept_count", discarded.alias("discarded_count"), *_BASELINE[1:]

@@ -1,9 +1,12 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.operators.reuse import materialize
+from obsflow.operators.reuse import Hold, holding, materialize, staged
+from obsflow.sources.files import scratch_folder
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -24,7 +27,20 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 def _simplify(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where("a != b").distinct(), "edges")
+    return ordered.where("a != b").distinct()
+
+
+def _contract(edges: DataFrame, hold: Hold) -> list[DataFrame]:
+    """The leaders of each pass. A pass's edges are removed once the next one's are stored."""
+    passes, folder = [], scratch_folder(edges.sparkSession, "edges")
+    with ExitStack() as stored:
+        while True:
+            with stored.pop_all():
+                edges = stored.enter_context(staged(_simplify(edges), folder))
+            if edges.isEmpty():
+                return passes
+            passes.append(leaders := hold(_choose_leaders(edges, seed=len(passes))))
+            edges = _relabel(_relabel(edges, "a", leaders), "b", leaders)
 
 
 def label_components(rows: DataFrame, column: str, edges: DataFrame) -> DataFrame:
@@ -34,15 +50,10 @@ def label_components(rows: DataFrame, column: str, edges: DataFrame) -> DataFram
     shrinks the graph by a constant factor whatever its shape, so even one long chain takes
     only logarithmically many passes. No component is ever gathered in one task.
     """
-    passes = []
-    edges = _simplify(edges)
-    while not edges.isEmpty():
-        leaders = _choose_leaders(edges, seed=len(passes))
-        passes.append(leaders)
-        edges = _simplify(_relabel(_relabel(edges, "a", leaders), "b", leaders))
-    if not passes:
-        return rows
-    labels = passes.pop()
-    for leaders in reversed(passes):
-        labels = _relabel(leaders, "component", labels)
-    return _relabel(rows, column, labels)
+    with holding(rows.sparkSession, "leaders") as hold:
+        if not (passes := _contract(edges, hold)):
+            return rows
+        labels = passes.pop()
+        for leaders in reversed(passes):
+            labels = _relabel(leaders, "component", labels)
+        return _relabel(rows, column, materialize(labels, "components"))

@@ -1,13 +1,16 @@
 """Ways to compute something once and use it several times."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.sources.files import scratch_folder, temporary_folder
 
+Hold = Callable[[DataFrame], DataFrame]
+"""Stores rows, and returns them as stored."""
+
 KEY_HASH = "_key_hash"
 
 # This many rows of a few numbers each take some tens of megabytes as a broadcast.
@@ -74,3 +77,11 @@ def staged(rows: DataFrame, parent: str) -> Iterator[DataFrame]:
     with temporary_folder(spark, parent, "staging") as hidden:
         rows.write.parquet(f"{hidden}/rows")
         yield spark.read.schema(rows.schema).parquet(f"{hidden}/rows")
+
+
+@contextmanager
+def holding(spark: SparkSession, purpose: str) -> Iterator[Hold]:
+    """A function like :func:`materialize`, all of whose files go when the block ends."""
+    parent = scratch_folder(spark, purpose)
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(staged(rows, parent))

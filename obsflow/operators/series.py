@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from obsflow.functions.clock import micros, micros_between, period_number, shift
-from obsflow.operators.reuse import KEY_HASH, materialize, shuffle_once
+from obsflow.operators.reuse import KEY_HASH, Hold, materialize, shuffle_once
 from obsflow.operators.skew import shuffle_tasks
 
 CHUNK = "_chunk"
@@ -190,11 +190,16 @@ def collapse_runs(
     return stitched.where(lasts).drop(KEY_HASH, "_inside")
 
 
-def number_rows(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
-    """Number all rows from 1 in the given order, without moving them to one task."""
-    placed = materialize(
-        rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()), "numbered"
-    )
+def number_rows(
+    rows: DataFrame, name: str, order: Sequence[Column | str], hold: Hold | None = None
+) -> DataFrame:
+    """Number all rows from 1 in the given order, or in any, without moving them to one task.
+
+    The rows are stored on the way: by ``hold``, or else until the application ends.
+    """
+    placed = rows.orderBy(*order) if order else rows
+    placed = placed.withColumn(name, F.monotonically_increasing_id())
+    placed = hold(placed) if hold else materialize(placed, "numbered")
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
