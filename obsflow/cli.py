@@ -7,14 +7,17 @@ import os
 import signal
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from itertools import batched
 from zoneinfo import available_timezones
 
-from pyspark.sql import SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from obsflow import schemas
 from obsflow.plans import bronze, export, gold, ingest, silver
 from obsflow.plans.audit import audit_layers
-from obsflow.plans.fetch import WeatherService, fetch_observations
+from obsflow.plans.fetch import WeatherService, check_fetch, fetch_observations
 from obsflow.plans.layers import PERIODS, Lake, lake_settings
 from obsflow.plans.refresh import refresh_layers, topic_to_silver
 from obsflow.plans.views import VIEWS, start_view
@@ -68,11 +71,22 @@ def _supervise(*jobs: StreamJob) -> None:
             raise SystemExit(128 + received[0])
 
 
+def _report(rows: DataFrame, output: str | None) -> None:
+    """Store the whole report in a new folder, or else print all of it, a page at a time."""
+    if output:
+        rows.write.parquet(output)
+        return
+    as_text = rows.select(*(F.col(name).cast("string") for name in rows.columns))
+    for page in batched(as_text.toLocalIterator(), _SHOWN_ROWS):
+        print(pd.DataFrame(page, columns=rows.columns).fillna("").to_string(index=False))
+
+
 def _fetch(spark: SparkSession, args: Arguments) -> None:
-    """Poll the weather service for every site and store the responses."""
+    """Poll the weather service for every site, store the responses, and fail on an outage."""
     sites = read_parquet(spark, schemas.SITES, args.sites)
     service = WeatherService(args.url, tasks=args.tasks)
-    fetch_observations(sites, service, _lake(spark, args).responses, args.run_time)
+    attempts = fetch_observations(sites, service, _lake(spark, args).responses, args.run_time)
+    check_fetch(attempts, args.failing_share)
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
@@ -80,7 +94,7 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     lake = _lake(spark, args)
     checkpoint = lake.checkpoint("ingest")
     with ingest.start_ingest(
-        lake.responses, lake.topic, lake.failures, checkpoint, args.mode, args.interval
+        lake.responses, lake.topic, lake.failures, checkpoint, args.mode, args.interval, args.gate
     ) as job:
         _supervise(job)
 
@@ -123,7 +137,7 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Run ingest, bronze, silver, gold and export once, on whatever is new."""
-    refresh_layers(_lake(spark, args), args.run_time)
+    refresh_layers(_lake(spark, args), args.run_time, args.gate)
 
 
 def _view(spark: SparkSession, args: Arguments) -> None:
@@ -139,7 +153,7 @@ def _audit(spark: SparkSession, args: Arguments) -> None:
     """Show row counts, and silver's schema, earliest rows and duplicated keys."""
     lake = _lake(spark, args)
     report = audit_layers(lake.bronze.read(), lake.silver.read())
-    report.orderBy(report.section == "duplicate", "section", "line_number").show(_SHOWN_ROWS, False)
+    _report(report.orderBy(report.section == "duplicate", "section", "line_number"), args.report)
 
 
 def _catch_up(spark: SparkSession, args: Arguments) -> None:
@@ -150,7 +164,7 @@ def _catch_up(spark: SparkSession, args: Arguments) -> None:
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite the raw log into daily folders without repeated rows."""
-    bronze.compact(_lake(spark, args).bronze.read(), args.output, args.since).show(_SHOWN_ROWS)
+    _report(bronze.compact(_lake(spark, args).bronze.read(), args.output, args.since), args.report)
 
 
 def _quarantine(spark: SparkSession, args: Arguments) -> None:
@@ -289,7 +303,14 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument("--strict", action="store_true", help="fail on an unreadable time")
     service = _option("--url", required=True, help="the forecast endpoint of the service")
     service.add_argument("--sites", required=True, help="Parquet table of the sites to poll")
-    service.add_argument("--tasks", type=int, default=WeatherService.tasks, help="parallel tasks")
+    service.add_argument("--tasks", type=int, help="parallel tasks (default: one for each core)")
+    service.add_argument(
+        "--failing-share", type=float, default=1.0, help="fail if so many sites do (default: 1)"
+    )
+    gate = _option(
+        "--gate", choices=ingest.GATES, default="each", help="what one bad response holds back"
+    )
+    report = _option("--report", help="a new folder for the report as Parquet (default: print it)")
     daily = _option("--output", required=True, help="the new log")
     daily.add_argument("--since", type=date.fromisoformat, help="the first UTC date to rewrite")
     view = _option("name", choices=VIEWS)
@@ -304,17 +325,17 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     command("fetch", _fetch, lake, service, run_time)
-    command("ingest", _ingest, lake, kafka, pace, _mode("INGEST_RUN_MODE"))
+    command("ingest", _ingest, lake, kafka, gate, pace, _mode("INGEST_RUN_MODE"))
     command("bronze", _bronze, lake, kafka, pace, _mode("BRONZE_RUN_MODE"))
     command("silver", _silver, lake, replay, pace, _mode("SILVER_RUN_MODE"))
     command("gold", _gold, lake, run_time)
     command("export", _export, lake, database)
-    command("refresh", _refresh, lake, kafka, database, run_time)
+    command("refresh", _refresh, lake, kafka, gate, database, run_time)
     command("follow", _follow, lake, kafka, pace)
     command("view", _view, view, lake, kafka, pace, _mode("VIEW_RUN_MODE"))
-    command("audit", _audit, lake)
+    command("audit", _audit, lake, report)
     command("catch-up", _catch_up, lake, kafka)
-    command("compact", _compact, lake, daily)
+    command("compact", _compact, lake, daily, report)
     command("quarantine", _quarantine, lake)
     command("repair", _repair, lake, run_time, readings)
     command("rebuild-gold", _rebuild_gold, lake, run_time)

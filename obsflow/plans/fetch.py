@@ -1,35 +1,44 @@
 """Polling the weather service for every site."""
 
+import logging
 import time
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.operators.series import number_rows
-from obsflow.plans.ingest import gate_payloads
+from obsflow.plans.ingest import OK, gate_payloads, with_outcome
 from obsflow.sources.logs import AppendLog
-from obsflow.sources.web import Transport, http_get, request_urls
+from obsflow.sources.web import HttpSession, Transport, request_urls
 from obsflow.weather import MEASUREMENTS
 
+logger = logging.getLogger(__name__)
+
 # A poll's id is its run's minute and its site's number; a response's id adds the attempt.
 _SITE_BITS = 32
 _ATTEMPT_BITS = 4
 
 
+class FetchFailedError(RuntimeError):
+    """Too many sites brought no payload in any attempt."""
+
+
 @dataclass(frozen=True)
 class WeatherService:
-    """Where to ask and how patiently. At most ``tasks * threads`` requests are in flight."""
+    """Where to ask and how patiently.
+
+    At most ``tasks * threads`` requests are in flight. By default each core of the cluster has a task.
+    """
 
     url: str
     timeout_seconds: float = 10
     retries: int = 2
     retry_delay_seconds: float = 30
-    tasks: int = 8
+    tasks: int | None = None
     threads: int = 4
-    transport: Transport = http_get
+    transport: Transport = field(default_factory=HttpSession)
 
     def __post_init__(self):
         if not 0 <= self.retries < 2**_ATTEMPT_BITS - 1:
@@ -61,25 +70,41 @@ def fetch_observations(
     repeats no request, and neither does running the same scheduled minute again.
     """
     minute = int(scheduled_at.timestamp()) // 60
-    polls = number_rows(sites, "site_number", ["site_id"]).select(
-        (F.col("site_number") + (minute << _SITE_BITS)).alias("poll_id"),
-        "site_id",
-        F.lit(scheduled_at).alias("scheduled_at"),
-        _request_url(service).alias("url"),
-    )
-    waves = []
-    pending = polls
+    tasks = service.tasks or sites.sparkSession.sparkContext.defaultParallelism
+    urls = sites.select("site_id", _request_url(service).alias("url"))
+    site_number = F.monotonically_increasing_id() % 2**_SITE_BITS * tasks + F.spark_partition_id()
+    poll_id = site_number + (minute << _SITE_BITS)
+    waves, pending = [], urls.repartition(tasks, "site_id").withColumn("poll_id", poll_id)
     for attempt in range(1, service.retries + 2):
         if waves:
             _, failed = gate_payloads(waves[-1])
             if failed.isEmpty():
                 break
-            pending = polls.join(failed, "poll_id", "left_semi")
+            pending = urls.join(failed.select("site_id", "poll_id"), "site_id").repartition(tasks)
             time.sleep(service.retry_delay_seconds)
-        response_id = F.shiftleft("poll_id", _ATTEMPT_BITS) + attempt
-        requests = pending.repartition(service.tasks, "poll_id").withColumns(
-            {"attempt": F.lit(attempt), "response_id": response_id}
+        requests = pending.withColumns(
+            {
+                "scheduled_at": F.lit(scheduled_at),
+                "attempt": F.lit(attempt),
+                "response_id": F.shiftleft("poll_id", _ATTEMPT_BITS) + attempt,
+            }
         )
         wave = request_urls(requests, service.transport, service.timeout_seconds, service.threads)
         waves.append(responses.append(wave, f"run-{minute}-attempt-{attempt}"))
     return reduce(lambda earlier, later: earlier.union(later), waves)
+
+
+def check_fetch(attempts: DataFrame, failing_share: float = 1.0) -> dict[str, int]:
+    """Report the sites of a run that no attempt got a payload for, counted by their last outcome.
+
+    Raises ``FetchFailedError`` if there are any and they are at least ``failing_share`` of all.
+    """
+    sites = with_outcome(attempts).groupBy("poll_id").agg(F.max_by("outcome", "attempt").alias("last"))
+    exhausted = dict(sites.groupBy("last").count().collect())
+    answered, failed = exhausted.pop(OK, 0), sum(exhausted.values())
+    if failed:
+        report = f"No payload for {failed} of {answered + failed} site(s): {exhausted}"
+        if failed >= failing_share * (answered + failed):
+            raise FetchFailedError(report)
+        logger.warning(report)
+    return exhausted

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,25 +90,9 @@ def publish_responses(
     return counts
 
 
-def start_ingest(
-    responses: AppendLog,
-    topic: Topic,
-    failures: AppendLog,
-    checkpoint: str,
-    mode: str = CONTINUOUS,
-    interval: timedelta = AT_ONCE,
-) -> StreamJob:
-    """Publish the responses that reach the log, each batch of them once."""
-    return run_stream(
-        responses.read_stream(),
-        lambda batch, name: publish_responses(batch, topic, failures, name),
-        checkpoint,
-        mode,
-        interval,
-    )
-
-
-def publish_whole_runs(responses: DataFrame, topic: Topic, failures: AppendLog) -> DataFrame:
+def publish_whole_runs(
+    responses: DataFrame, topic: Topic, failures: AppendLog, delivery: str | None = None
+) -> DataFrame:
     """Publish a scheduled run's payloads only if all of them pass, and return a verdict per run.
 
     A fetch that brought no payload counts neither for nor against its run. Failing payloads
@@ -123,11 +108,42 @@ def publish_whole_runs(responses: DataFrame, topic: Topic, failures: AppendLog)
         )
         verdicts = materialize(runs, "run-verdicts")
         cleared = judged.where(is_answered()).join(verdicts.where("passed"), "scheduled_at", "semi")
-        failures.append(judged.where(is_failing))
-        topic.publish(_as_messages(cleared))
+        failures.append(judged.where(is_failing), delivery)
+        topic.publish(_as_messages(cleared), delivery)
     return verdicts
 
 
+GATES = {
+    "each": publish_responses,
+    "strict": partial(publish_responses, strict=True),
+    "whole-run": publish_whole_runs,
+}
+
+
+def start_ingest(
+    responses: AppendLog,
+    topic: Topic,
+    failures: AppendLog,
+    checkpoint: str,
+    mode: str = CONTINUOUS,
+    interval: timedelta = AT_ONCE,
+    gate: str = "each",
+) -> StreamJob:
+    """Publish the responses that reach the log, each batch of them once.
+
+    The ``gate`` judges ``each`` response by itself, fails the job on any bad one (``strict``), or
+    holds back the ``whole-run`` of a bad payload, as far as that run is in the batch.
+    """
+    publish = GATES[gate]
+    return run_stream(
+        responses.read_stream(),
+        lambda batch, name: publish(batch, topic, failures, name),
+        checkpoint,
+        mode,
+        interval,
+    )
+
+
 def republish_observations(observations: DataFrame, topic: Topic, zone: str = ZONE) -> None:
     """Publish stored observations as payloads, to fill another consumer of the topic."""
     topic.publish(spread(observations).select(encode_json_payload(zone).alias("message_value")))

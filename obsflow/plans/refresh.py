@@ -13,16 +13,16 @@ from obsflow.plans.silver import start_silver
 from obsflow.streaming.runner import AT_ONCE, AVAILABLE_NOW, StreamJob
 
 
-def refresh_layers(lake: Lake, run_time: datetime | None = None) -> int:
+def refresh_layers(lake: Lake, run_time: datetime | None = None, gate: str = "each") -> int:
     """Carry new responses through topic, bronze, silver and gold to the serving table.
 
     A stage that fails raises and so stops the later ones. Every stage resumes from its own
     checkpoint, so the refresh reads only what is new and can simply be run again. Returns
-    the number of serving rows affected.
+    the number of serving rows affected. ``gate`` is that of :func:`start_ingest`.
     """
     checkpoint = lake.checkpoint
     start_ingest(
-        lake.responses, lake.topic, lake.failures, checkpoint("ingest"), AVAILABLE_NOW
+        lake.responses, lake.topic, lake.failures, checkpoint("ingest"), AVAILABLE_NOW, gate=gate
     ).wait()
     start_bronze(lake.topic, lake.bronze, checkpoint("bronze"), AVAILABLE_NOW).wait()
     start_silver(lake.bronze, lake.silver, checkpoint("silver"), AVAILABLE_NOW, lake.feed).wait()

@@ -1,6 +1,6 @@
 """Checking fetched payloads and publishing them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obsflow import schemas
@@ -80,11 +80,23 @@ def gate_payload_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = scratch_lake(spark)
     responses = load(spark, data_dir, "api_responses")
     verdicts = ingest.publish_whole_runs(responses, lake.topic, lake.failures)
+    # Equal bodies received at one time cannot be told apart; each response accounts for one message.
+    message = ["message_timestamp", "body_hash"]
+    stored = lake.topic.read().groupBy("message_timestamp", F.xxhash64("message_value")).count()
+    offered = (
+        responses.where(ingest.is_answered())
+        .groupBy("scheduled_at", "received_at", F.xxhash64("response_body"))
+        .count()
+        .toDF("scheduled_at", *message, "offered")
+        .join(verdicts.select("scheduled_at", "passed"), "scheduled_at")
+    )
+    passed_first = Window.partitionBy(message).orderBy(F.desc("passed"), "scheduled_at")
+    left = F.col("stored") - F.sum("offered").over(passed_first) + F.col("offered")
     published = (
-        lake.topic.read()
-        .join(responses, F.col("kafka_offset") == F.col("response_id"))
+        offered.join(stored.toDF(*message, "stored"), message)
+        .withColumn("count", F.greatest(F.least("offered", left), F.lit(0)))
         .groupBy("scheduled_at")
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
     return verdicts.join(published, "scheduled_at", "left").select(
         "scheduled_at",

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow import schemas
+from obsflow.functions.columns import floor_div
+from obsflow.operators.reuse import holding
+from obsflow.operators.series import number_rows
 from obsflow.sources.logs import AppendLog
 from obsflow.weather import TOPIC
 
@@ -85,34 +88,34 @@ class KafkaTopic:
 class FolderTopic:
     """A topic kept as a Parquet log, for deployments and backfills without a broker.
 
-    A sender that numbers its messages passes ``message_id`` and ``message_timestamp``, which
-    become their offset and broker time. Other messages are stamped now and numbered after
-    the highest stored offset.
+    Messages are dealt to the partitions in turn, so each partition's offsets are consecutive and
+    later messages have greater versions. It takes one publisher at a time. A sender may pass
+    ``message_timestamp`` and ``message_id``, which become the broker time and the order within
+    one call. Other messages are stamped now.
     """
 
+    partitions = 8
+
     def __init__(self, spark: SparkSession, path: str, name: str = TOPIC):
         self.name = name
         self.log = AppendLog(spark, path, schemas.MESSAGES)
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Append all of the messages or none. A repeated ``delivery`` appends nothing."""
-        if "message_id" in messages.columns:
-            position = {"kafka_partition": F.lit(0), "kafka_offset": F.col("message_id")}
-        else:
-            highest = self.read().select(F.max("kafka_offset")).scalar()
-            task = F.spark_partition_id()
-            place = F.monotonically_increasing_id() - F.shiftleft(task.cast("bigint"), 33)
-            position = {
-                "kafka_partition": task,
-                "kafka_offset": F.coalesce(highest + 1, F.lit(0)) + place,
-                "message_timestamp": F.current_timestamp(),
-            }
+        order = [name for name in ("message_timestamp", "message_id") if name in messages.columns]
+        turn = F.col("number") + self._last_turn()
         envelope = {
             "message_key": F.lit(None).cast("binary"),
             "topic": F.lit(self.name),
+            "kafka_partition": (turn % self.partitions).cast("int"),
+            "kafka_offset": floor_div(turn, self.partitions),
             "timestamp_type": F.lit(0),
         }
-        self.log.append(messages.withColumns({**envelope, **position}), delivery)
+        if "message_timestamp" not in order:
+            envelope["message_timestamp"] = F.current_timestamp()
+        with holding(self.log.spark, "messages") as hold:
+            numbered = number_rows(messages, "number", order, hold)
+            self.log.append(numbered.withColumns(envelope), delivery)
 
     def read(self) -> DataFrame:
         """The messages published so far."""
@@ -121,3 +124,7 @@ class FolderTopic:
     def read_stream(self) -> DataFrame:
         """The messages published so far, then those published later."""
         return self.log.read_stream()
+
+    def _last_turn(self) -> int:
+        turn = F.col("kafka_offset") * self.partitions + F.col("kafka_partition")
+        return self.read().select(F.coalesce(F.max(turn), F.lit(-1))).first()[0]

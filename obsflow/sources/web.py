@@ -1,12 +1,15 @@
 """HTTP requests made from the executors, one per row."""
 
 import sys
+import threading
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from http.client import HTTPException
+from contextlib import AbstractContextManager, nullcontext
+from http.client import HTTPConnection, HTTPException, HTTPSConnection
 from urllib.error import HTTPError
-from urllib.request import urlopen
+from urllib.parse import urlsplit
+from urllib.request import getproxies, urlopen
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -29,6 +32,41 @@ def http_get(url: str, timeout: float) -> tuple[int, str]:
         return response.status, response.read().decode("utf-8", errors="replace")
 
 
+class HttpSession(AbstractContextManager):
+    """A transport that keeps a connection open for each thread and host, until its block ends.
+
+    Redirects and proxies are left to :func:`http_get`.
+    """
+
+    def __init__(self):
+        self._connections: dict[tuple, HTTPConnection] = {}
+
+    def __call__(self, url: str, timeout: float) -> tuple[int, str]:
+        scheme, host, path, query, _ = urlsplit(url)
+        key = threading.get_ident(), scheme, host
+        kept = self._connections.pop(key, None)
+        if not kept and scheme in getproxies():
+            return http_get(url, timeout)
+        connect = HTTPSConnection if scheme == "https" else HTTPConnection
+        connection = kept or connect(host, timeout=timeout)
+        try:
+            connection.request("GET", f"{path or '/'}?{query}")
+            response = connection.getresponse()
+            body = response.read().decode("utf-8", errors="replace")
+        except (OSError, HTTPException) as error:
+            connection.close()
+            # The other side may have closed a kept connection while it was idle.
+            if kept and not isinstance(error, TimeoutError):
+                return self(url, timeout)
+            raise
+        self._connections[key] = connection
+        return http_get(url, timeout) if response.status // 100 == 3 else (response.status, body)
+
+    def __exit__(self, *error) -> None:
+        while self._connections:
+            self._connections.popitem()[1].close()
+
+
 def _request(transport: Transport, url: str, timeout: float) -> dict:
     status = body = error_kind = None
     try:
@@ -53,7 +91,8 @@ def request_urls(rows: DataFrame, transport: Transport, timeout: float, threads:
 
     @F.pandas_udf(_ANSWER)
     def answers(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        with ThreadPoolExecutor(threads) as pool:
+        session = transport if isinstance(transport, AbstractContextManager) else nullcontext()
+        with session, ThreadPoolExecutor(threads) as pool:
             for urls in batches:
                 yield pd.DataFrame(pool.map(lambda url: _request(transport, url, timeout), urls))
 

@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from obsflow import cli
+from obsflow.plans.ingest import InvalidPayloadError
 from obsflow.plans.views import VIEWS
 from obsflow.queries.datasets import load
 from tests.building import (
@@ -94,6 +95,23 @@ def test_views_and_queries_run_on_a_lake(spark, lake, run, tmp_path, awkward_dat
     assert load(spark, lake.root, "readings").count() == 1
 
 
+def test_a_bad_payload_fails_a_strict_refresh_and_holds_back_a_whole_run(spark, lake, run):
+    lake.responses.append(responses(spark, response(3, "{}"), response(4, payload(), scheduled_at=after(minutes=5))))
+    with pytest.raises(InvalidPayloadError):
+        run("refresh", "--gate", "strict")
+    assert lake.topic.read().isEmpty()
+    run("ingest", *NOW, "--gate", "whole-run")
+    assert values_of(lake.topic.read(), "message_timestamp") == [after(seconds=4)]
+
+
+def test_the_audit_reports_every_duplicate(spark, lake, run, tmp_path, capsys):
+    lake.silver.write(readings(spark, *(reading(n, latitude=float(n % 150)) for n in range(300))))
+    run("audit")
+    assert capsys.readouterr().out.count("duplicate") == 150
+    run("audit", "--report", str(tmp_path / "report"))
+    assert spark.read.parquet(str(tmp_path / "report")).where("section = 'duplicate'").count() == 150
+
+
 def test_a_signal_stops_the_running_streams(spark, run, monkeypatch):
     def signal_at_once(number, handler):
         if number == signal.SIGTERM:

@@ -10,11 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from obsflow import schemas
+from obsflow.analytics.feed_health import offset_gaps
+from obsflow.operators.payloads import decode_envelope
 from obsflow.plans import ingest
-from obsflow.plans.fetch import WeatherService, fetch_observations
+from obsflow.plans.bronze import without_copies
+from obsflow.plans.fetch import FetchFailedError, WeatherService, check_fetch, fetch_observations
 from obsflow.sources import web
 from obsflow.sources.topics import KafkaTopic
-from obsflow.weather import MEASUREMENTS, POSITION
+from obsflow.weather import MEASUREMENTS, POSITION, VERSION
 from tests.building import (
     NOON,
     after,
@@ -96,6 +99,39 @@ def test_failed_sites_are_tried_three_times_and_a_run_is_never_repeated(spark, l
     assert len(set(values_of(lake.responses.read(), "response_id"))) == len(attempts) + 1
 
 
+def test_a_resumed_run_retries_the_site_that_failed_though_the_sites_changed(spark, lake):
+    good, minute = payload(), int(NOON.timestamp()) // 60
+    first_wave = response(1, good, site_id=0), response(2, None, site_id=-1, http_status=503)
+    lake.responses.append(responses(spark, *first_wave), f"run-{minute}-attempt-1")
+    attempts = fetch(spark, lake, lambda url, timeout: (200, good), [0.0, 1.0, 2.0, 3.0])
+    assert [(row["site_id"], row["poll_id"]) for row in attempts] == [(-1, 2), (-1, 2), (0, 1)]
+
+
+def test_exhausted_sites_are_reported_and_an_outage_fails_the_job(spark, log):
+    recovered = response(7, payload(), poll_id=3, attempt=2)
+    assert check_fetch(responses(spark, *MIXED, recovered)) == {"http": 1, "json": 1, "shape": 1}
+    assert "No payload for 3 of 6 site(s)" in log.text
+    with pytest.raises(FetchFailedError, match="4 of 4"):
+        check_fetch(responses(spark, *MIXED[2:]))
+    with pytest.raises(FetchFailedError, match="1 of 3"):
+        check_fetch(responses(spark, *MIXED[:3]), failing_share=0)
+
+
+def test_a_session_keeps_its_connection_and_replaces_a_closed_one(monkeypatch):
+    connect = MagicMock()
+    answer = MagicMock(status=200, **{"read.return_value": b"fine"})
+    connect.return_value.getresponse.side_effect = [answer, answer, ConnectionResetError(), answer]
+    monkeypatch.setattr(web, "HTTPSConnection", connect)
+    monkeypatch.setattr(web, "getproxies", dict)
+    with web.HttpSession() as session:
+        for connections in (1, 1, 2):
+            assert session("https://weather.invalid/now?a=1", 10) == (200, "fine")
+            assert connect.call_count == connections
+    connect.assert_called_with("weather.invalid", timeout=10)
+    connect.return_value.request.assert_called_with("GET", "/now?a=1")
+    assert connect.return_value.close.call_count == 2
+
+
 def test_an_error_status_is_an_answer(monkeypatch):
     error = HTTPError("https://weather.invalid", 503, "Unavailable", {}, io.BytesIO(b"busy"))
     opener = MagicMock(side_effect=error)
@@ -143,7 +179,7 @@ def test_a_run_is_published_whole_or_not_at_all(spark, lake):
         (2, 0, True, None),
         (4, 2, False, 15),
     ]
-    assert values_of(lake.topic.read(), "kafka_offset") == [1, 2]
+    assert values_of(lake.topic.read(), "message_timestamp") == [after(seconds=n) for n in (1, 2)]
     assert values_of(lake.failures.read(), "response_id") == [15, 16]
 
 
@@ -153,6 +189,21 @@ def test_messages_without_ids_get_positions_of_their_own(spark, lake):
     assert lake.topic.read().select(*POSITION).distinct().count() == 10
 
 
+def test_all_publishers_share_consecutive_offsets_in_the_order_received(spark, lake):
+    def publish(ids):
+        rows = (response(16 * n, payload(elevation=n), received_at=NOON) for n in ids)
+        ingest.publish_responses(responses(spark, *rows), lake.topic, lake.failures)
+
+    publish(range(19, -1, -1))
+    ingest.republish_observations(readings(spark, *map(reading, range(7))), lake.topic)
+    publish(range(20, 30))
+    raw_rows = decode_envelope(lake.topic.read())
+    assert without_copies(raw_rows).count() == 37 and offset_gaps(raw_rows).isEmpty()
+    assert len(set(values_of(raw_rows, "kafka_partition"))) == lake.topic.partitions
+    fetched = raw_rows.where(F.col("kafka_timestamp") == NOON)
+    assert values_of(fetched, "raw_json", *VERSION) == [payload(elevation=n) for n in range(30)]
+
+
 def test_the_broker_gets_keyless_values_with_full_acknowledgement(spark):
     messages = MagicMock()
     KafkaTopic(spark, "broker.invalid:9092").publish(messages)

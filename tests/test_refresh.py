@@ -60,4 +60,4 @@ def test_a_failed_stage_stops_the_later_ones_and_a_rerun_resumes(spark, lake, mo
 
     assert refresh_layers(lake, after(minutes=5)) == 2
     assert served(lake) == [(20.0, NOON), (10.0, NOON)]
-    assert values_of(lake.bronze.read(), "kafka_offset") == [1, 2, 4]
+    assert values_of(lake.bronze.read(), "kafka_timestamp") == [after(seconds=n) for n in (1, 2, 4)]
