@@ -14,10 +14,10 @@ _BATCH_BYTES = 2**22
 _BATCH_ROWS = 2**14
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of a few megabytes. Nothing is copied."""
+def slices(batches: Iterable[pa.RecordBatch], size: int = _BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most about ``size`` bytes. Nothing is copied."""
     for batch in batches:
-        step = max(1, len(batch) * _BATCH_BYTES // max(batch.nbytes, 1))
+        step = len(batch) // (batch.nbytes // size + 1) + 1
         for start in range(0, len(batch), step):
             yield batch.slice(start, step)
 
@@ -30,14 +30,12 @@ def python_values(column: pa.Array) -> list:
     return column.to_pylist()
 
 
-def _weight(value: object) -> int:
-    if isinstance(value, (bytes, str)):
-        return len(value)
-    return 8 * len(value) if isinstance(value, (list, np.ndarray)) else 0
-
-
 def _batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    sized = [n for n, kind in enumerate(schema.types) if not pa.types.is_primitive(kind)]
+    item_bytes = [
+        (index, 8 if pa.types.is_list(kind) else 1)
+        for index, kind in enumerate(schema.types)
+        if pa.types.is_list(kind) or kind in (pa.binary(), pa.string())
+    ]
 
     def batch_of(held: list[tuple]) -> pa.RecordBatch:
         columns = [pa.array(values, kind) for values, kind in zip(zip(*held), schema.types)]
@@ -46,8 +44,9 @@ def _batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordB
     held, size = [], 0
     for row in rows:
         held.append(row)
-        for index in sized:
-            size += _weight(row[index])
+        for index, weight in item_bytes:
+            if row[index] is not None:
+                size += weight * len(row[index])
         if size >= _BATCH_BYTES or len(held) >= _BATCH_ROWS:
             yield batch_of(held)
             held, size = [], 0

@@ -9,6 +9,7 @@ windows that they fill. Stretches have equal sizes, however large a source or a
 import math
 from collections import Counter, defaultdict, deque
 from collections.abc import Iterator, Mapping
+from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
 
@@ -25,6 +26,8 @@ from obsflow.llm.tokenizing import Encoder, default_tokenizer_path
 from obsflow.operators.reuse import broadcast_if_few
 from obsflow.operators.skew import spread
 
+_TEXT_BYTES_AT_ONCE = 12 * 2**20
+
 _TOKENS = "doc_id long, source string, queue int, task int, ahead long, doc_tokens long, ids binary"
 _PARTS = (
     "stretch long, queue int, place long, doc_id long, source string, start long, "
@@ -47,7 +50,7 @@ def _tokenize(docs: DataFrame, encoder: Encoder, sources: list[str | None]) -> D
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, totals = TaskContext.get().partitionId(), Counter()
-        for batch in slices(batches):
+        for batch in slices(batches, _TEXT_BYTES_AT_ONCE):
             ids = encoder.encode(python_values(batch["text"]))
             lengths = [len(own) // encoder.dtype.itemsize for own in ids]
             queues = [queue_of.get(source, len(sources)) for source in batch["source"].to_pylist()]
@@ -80,6 +83,19 @@ def _queue_up(tokens: DataFrame) -> tuple[DataFrame, dict[int, int]]:
     return placed.withColumn("place", F.col("before") + F.col("ahead")), lengths
 
 
+def _route(docs: Iterator[tuple], order: RoundRobin, span: int, dtype: np.dtype) -> Iterator[tuple]:
+    """Cut each document's ids by the stretch of ``span`` output tokens that they land in."""
+    sent_before = lru_cache(4096)(order.sent_before)
+    for queue, place, doc_id, source, doc_tokens, ids in docs:
+        start = 0
+        while start < doc_tokens:
+            stretch = order.position_of(queue, place + start) // span
+            stop = min(doc_tokens, sent_before((stretch + 1) * span)[queue] - place)
+            part = ids[start * dtype.itemsize : stop * dtype.itemsize]
+            yield stretch, queue, place + start, doc_id, source, start, doc_tokens, part
+            start = stop
+
+
 def _fill_stretches(
     parts: Iterator[tuple], order: RoundRobin, window: int, span: int, dtype: np.dtype
 ) -> Iterator[tuple]:
@@ -143,17 +159,10 @@ def pack_documents(
         shares = [*(weight * scale for weight in weights.values()), lengths[-1]]
     order = RoundRobin.weighted(lengths, shares, window, unit)
     span, dtype = window * stretch_windows, encoder.dtype
-
-    def route(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for queue, place, doc_id, source, doc_tokens, ids in rows:
-            for stretch, first, last in order.cut(queue, place, place + doc_tokens, span):
-                part = ids[(first - place) * dtype.itemsize : (last - place) * dtype.itemsize]
-                yield stretch, queue, first, doc_id, source, first - place, doc_tokens, part
-
     rows = queued.select("queue", "place", "doc_id", "source", "doc_tokens", "ids")
-    parts = map_rows(rows, route, _PARTS).repartition("stretch")
+    parts = map_rows(rows, lambda own: _route(own, order, span, dtype), _PARTS)
     return map_rows(
-        parts.sortWithinPartitions("stretch", "place"),
+        parts.repartition("stretch").sortWithinPartitions("stretch", "place"),
         lambda own: _fill_stretches(own, order, window, span, dtype),
         _PIECES,
     )

@@ -6,7 +6,6 @@ sent, and its deficit, follow from the number of rounds alone. A task can theref
 any position of the output with exactly the deficits that the task before it ends with.
 """
 
-from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -79,15 +78,12 @@ class RoundRobin:
         ahead = self._sent_after(rounds)[:queue] + self._sent_after(rounds - 1)[queue + 1 :]
         return sum(ahead) + token
 
-    def cut(self, queue: int, start: int, stop: int, span: int) -> Iterator[tuple[int, int, int]]:
-        """Divide a queue's tokens by the stretch of ``span`` output tokens that they land in."""
-
-        def stretch_of(token: int) -> int:
-            return self.position_of(queue, token) // span
-
-        last = stretch_of(stop - 1)
-        while (stretch := stretch_of(start)) < last:
-            end = bisect_right(range(stop), stretch, lo=start, key=stretch_of)
-            yield stretch, start, end
-            start = end
-        yield last, start, stop
+    def sent_before(self, position: int) -> list[int]:
+        """How many tokens of each queue land before a position of the output."""
+        if position >= sum(self.lengths):
+            return list(self.lengths)
+        rounds = self._round_at(position)
+        sent = self._sent_after(rounds)
+        for queue, at_round_end in enumerate(self._sent_after(rounds + 1)):
+            sent[queue] = min(at_round_end, sent[queue] + position - sum(sent))
+        return sent

@@ -1,9 +1,8 @@
 """Turning texts into token ids with a ``tokenizers`` vocabulary file."""
 
 import os
-import re
-from array import array
 from functools import cached_property
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -11,15 +10,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-_CACHED_WORDS = 600_000
-_CACHED_WORD_LENGTH = 32
+_CACHE_BYTES = 2**25
+_WORDS_AT_ONCE = 256
 
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+# Words of ASCII letters, and of Latin-1 letters as UTF-8.
+_ASCII_WORD = r"^[a-z]+$"
+_LATIN_WORD = r"^(?:[a-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+$"
+
+# Bytes from this one on can start a combining mark, with which a capital may compose differently.
+_FIRST_MARK_BYTE = 0xCC
 
 # A tokenizer that cuts this text into these pieces ignores case and white space.
-_PROBE = " Ab,\tcD.;:!?\n\x0b\x0c\ref  "
-_PROBE_PIECES = ["ab", ",", "cd", ".;:!?", "ef"]
+_PROBE = " Ab,\tcD.\n\x0b\x0c\ref  "
+_PROBE_PIECES = ["ab", ",", "cd", ".", "ef"]
+
+_NO_BYTES = pa.array([], pa.large_binary())
 
 
 def default_tokenizer_path() -> str:
@@ -29,73 +36,130 @@ def default_tokenizer_path() -> str:
     return str(Path(folder) / "word_bpe_49k.json")
 
 
+def _ids(tokenizer: Tokenizer, text: bytes) -> list[int]:
+    texts = [text.decode(errors="replace")]
+    return tokenizer.encode_batch_fast(texts, add_special_tokens=False)[0].ids
+
+
+def _partition(words: pa.Array, pattern: str) -> tuple[pa.Array, pa.Array]:
+    matches = pc.match_substring_regex(words, pattern)
+    return words.filter(matches), words.filter(pc.invert(matches))
+
+
+def _cut(data: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes between consecutive edges, without copying."""
+    buffers = [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), edges.size - 1, buffers)
+
+
+def _split_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """All words in lower case and apart from a comma or stop, and the first word of each text."""
+    data = np.frombuffer(bytearray(b" ").join([b"", *texts, b""]), np.uint8)
+    capitals = np.flatnonzero(data - np.uint8(ord("A")) < 26)
+    data[capitals[data[capitals + 1] < _FIRST_MARK_BYTE]] += ord("a") - ord("A")
+    space = (data == ord(" ")) | (data - np.uint8(ord("\t")) < 5)
+    letter = data - np.uint8(ord("a")) < 26
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7) & (data[1:] >> 6 == 2)
+    glued = letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    starts = np.flatnonzero(space[:-1] & ~space[1:] | glued)
+    stops = np.flatnonzero(~space[:-1] & space[1:] | glued)
+    text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    words = _cut(data[~space], np.append(0, np.cumsum(stops - starts)))
+    return words, np.searchsorted(starts, text_starts)
+
+
 class Encoder:
     """Gives the tokenizer's own ids, as packed bytes. Executors need not see the file.
 
-    Where the tokenizer drops white space and case, a text's ids are those of its words in a row.
-    Each distinct word is then encoded once, which is several times faster on natural text.
+    Where the tokenizer drops white space and case and marks the ends of words, a text's ids are
+    those of its words in a row. Each distinct word is then encoded once, which is many times faster.
     """
 
     def __init__(self, spark: SparkSession, path: str, end_id: int):
         definition = Path(path).read_text(encoding="utf-8")
         largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         self.dtype = np.dtype(np.uint16 if largest < 2**16 else np.uint32)
-        self._end = self._pack([end_id])
+        self._end = np.array([end_id], self.dtype).tobytes()
         self._definition = spark.sparkContext.broadcast(definition)
         # A worker keeps its copy of a broadcast, so the words that one task learns serve the next.
         self._cache = spark.sparkContext.broadcast({})
 
-    @cached_property
-    def _known(self) -> dict[str, bytes]:
-        return self._cache.value
-
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark gives each task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition.value)
         tokenizer.no_padding()
         tokenizer.no_truncation()
         return tokenizer
 
     @cached_property
-    def _word_model(self):
-        """The tokenizer's model, if words can be encoded one by one."""
+    def _word_ends(self) -> list[int]:
+        """The ids that end a word; none unless words can be encoded one by one."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        if not (normalizer and splitter and all(re.fullmatch(r"<\S+>", t.content) for t in added)):
-            return None
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        if not (normalizer and splitter and suffix):
+            return []
         pieces = [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(_PROBE))]
-        return self._tokenizer.model if pieces == _PROBE_PIECES else None
-
-    def _pack(self, ids: list[int]) -> bytes:
-        return array(self.dtype.char, ids).tobytes()
-
-    def _encode_whole(self, text: str) -> bytes:
-        return self._pack(self._tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def _encode_word(self, word: str) -> bytes:
-        if (ids := self._known.get(word)) is not None:
-            return ids
-        plain = _PLAIN_WORD.fullmatch(word)
-        if plain and (stem := plain[1].lower()) != word:
-            return self._encode_word(stem) + self._encode_word(plain[2])
-        if plain and word.isascii():
-            ids = self._pack([token.id for token in self._word_model.tokenize(word)])
-        else:
-            ids = self._encode_whole(word)
+        vocabulary = self._tokenizer.get_vocab() if pieces == _PROBE_PIECES else {}
+        return [number for token, number in vocabulary.items() if token.endswith(suffix)]
+
+    @cached_property
+    def _model_alone(self) -> Tokenizer:
+        """For lower-case ASCII words, which the tokenizer's other steps leave as they are."""
+        tokenizer = Tokenizer(self._tokenizer.model)
+        tokenizer.pre_tokenizer = WhitespaceSplit()
+        return tokenizer
+
+    def _encode_whole(self, text: bytes) -> bytes:
+        return np.array(_ids(self._tokenizer, text), self.dtype).tobytes()
+
+    def _encode_letters(self, words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
+        """Words of letters have one word end each, so that many can be encoded in a call."""
+        lines = map(b" ".join, batched(words.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE))
+        ids = np.fromiter(chain.from_iterable(_ids(tokenizer, line) for line in lines), self.dtype)
+        edges = np.append(0, np.flatnonzero(np.isin(ids, self._word_ends)) + 1)
+        return _cut(ids, edges * self.dtype.itemsize)
+
+    def _learn(self, words: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The words in some order, and their ids."""
+        ascii_words, others = _partition(words, _ASCII_WORD)
+        latin_words, others = _partition(others, _LATIN_WORD)
+        encoded = [
+            self._encode_letters(ascii_words, self._model_alone),
+            self._encode_letters(latin_words, self._tokenizer),
+            pa.array(list(map(self._encode_whole, others.to_pylist())), pa.large_binary()),
+        ]
+        return pa.concat_arrays([ascii_words, latin_words, others]), pa.concat_arrays(encoded)
+
+    def _encode_distinct(self, words: pa.Array) -> pa.Array:
+        cache = self._cache.value
+        known, known_ids = cache.get("words", _NO_BYTES), cache.get("ids", _NO_BYTES)
+        places = pc.index_in(known, words)
+        is_new = np.ones(len(words), bool)
+        is_new[places.drop_null()] = False
+        new, new_ids = self._learn(words.filter(is_new))
         # Frequent words come early, so a full cache keeps what it has.
-        if len(self._known) < _CACHED_WORDS and len(word) <= _CACHED_WORD_LENGTH:
-            self._known[word] = ids
-        return ids
+        if sum(part.nbytes for part in (known, known_ids, new, new_ids)) <= _CACHE_BYTES:
+            cache.update(words=pa.concat_arrays([known, new]), ids=pa.concat_arrays([known_ids, new_ids]))
+        order = np.argsort(np.concatenate([places.drop_null(), pc.index_in(new, words)]))
+        return pa.concat_arrays([known_ids.filter(places.is_valid()), new_ids]).take(order)
+
+    def _encode_by_words(self, texts: list[bytes]) -> list[bytes]:
+        words, first_words = _split_words(texts)
+        coded = words.dictionary_encode()
+        word_ids = self._encode_distinct(coded.dictionary).take(coded.indices)
+        by_text = pa.LargeListArray.from_arrays(first_words, word_ids)
+        encoded = pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
+        # A special token's text is not cut into words, and its case matters.
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        special = [token.content.encode().lower() for token in added]
+        return [
+            self._encode_whole(text) if any(token in lowered for token in special) else ids
+            for text, lowered, ids in zip(texts, map(bytes.lower, texts), encoded)
+        ]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """For each UTF-8 text, its ids and then the end id. Broken bytes count as U+FFFD."""
-        decoded = [text.decode(errors="replace") for text in texts]
-        if self._word_model is None:
-            return [self._encode_whole(text) + self._end for text in decoded]
-        words = pc.ascii_split_whitespace(pa.array(decoded, pa.large_string()))
-        coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        word_ids = pa.array(list(map(self._encode_word, distinct)), pa.large_binary())
-        by_text = pa.ListArray.from_arrays(words.offsets, word_ids.take(coded.indices))
-        joined = pc.binary_join(by_text, pa.scalar(b"", pa.large_binary()))
-        return [ids + self._end for ids in joined.to_pylist()]
+        encoded = self._encode_by_words(texts) if self._word_ends else map(self._encode_whole, texts)
+        return [ids + self._end for ids in encoded]
