@@ -7,6 +7,7 @@ import os
 import signal
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 from itertools import batched
 from zoneinfo import available_timezones
 
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow import schemas
+from obsflow.operators.reuse import materialize
 from obsflow.plans import bronze, export, gold, ingest, silver
 from obsflow.plans.audit import audit_layers
 from obsflow.plans.fetch import WeatherService, check_fetch, fetch_observations
@@ -22,6 +24,7 @@ from obsflow.plans.layers import PERIODS, Lake, lake_settings
 from obsflow.plans.refresh import refresh_layers, topic_to_silver
 from obsflow.plans.views import VIEWS, start_view
 from obsflow.queries.catalog import all_queries, settings_of
+from obsflow.queries.datasets import run_beside_writers
 from obsflow.session import build_session
 from obsflow.sources.files import read_parquet
 from obsflow.sources.jdbc import Database, JdbcServingTable
@@ -126,13 +129,15 @@ def _follow(spark: SparkSession, args: Arguments) -> None:
 def _gold(spark: SparkSession, args: Arguments) -> None:
     """Merge the hourly metrics of all of silver into gold."""
     lake = _lake(spark, args)
-    gold.run_gold(lake.silver.read(), lake.gold, args.run_time, lake.feed)
+    lake.silver.read_beside_writer(
+        lambda rows: gold.run_gold(rows, lake.gold, args.run_time, lake.feed)
+    )
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Copy all of gold to the serving table."""
     lake = _lake(spark, args)
-    export.export_gold(lake.gold.read(), lake.serving, lake.feed.zone)
+    lake.gold.read_beside_writer(lambda rows: export.export_gold(rows, lake.serving, lake.feed.zone))
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
@@ -152,7 +157,11 @@ def _view(spark: SparkSession, args: Arguments) -> None:
 def _audit(spark: SparkSession, args: Arguments) -> None:
     """Show row counts, and silver's schema, earliest rows and duplicated keys."""
     lake = _lake(spark, args)
-    report = audit_layers(lake.bronze.read(), lake.silver.read())
+
+    def audit(observations: DataFrame) -> DataFrame:
+        return materialize(audit_layers(lake.bronze.read(), observations), "audit")
+
+    report = lake.silver.read_beside_writer(audit)
     _report(report.orderBy(report.section == "duplicate", "section", "line_number"), args.report)
 
 
@@ -200,7 +209,7 @@ def _republish(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a query on a lake or a dataset, and show or store its result."""
-    result = all_queries()[args.name](spark, args.data, **args.settings)
+    result = run_beside_writers(partial(all_queries()[args.name], **args.settings), spark, args.data)
     if args.output:
         result.write.parquet(args.output)
     else:

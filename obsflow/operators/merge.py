@@ -1,4 +1,4 @@
-"""Newest-wins deduplication and keyed merges, as pure DataFrame functions.
+"""Newest-wins deduplication and the decisions of keyed merges, as pure DataFrame functions.
 
 Merge keys are never null, the target has one row per key, and no merge deletes a row.
 """
@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from obsflow.functions.compare import SOURCE, TARGET, has_changed, is_newer_version, source, target
+from obsflow.functions.compare import SOURCE, TARGET, source, target
 
 ACTION = "action"
 INSERTED = "inserted"
@@ -35,60 +35,28 @@ def match_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str], how:
     return incoming.alias(SOURCE).join(stored.alias(TARGET), same_key, how)
 
 
-def find_changes(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], replace_when: Column
-) -> DataFrame:
-    """The incoming rows that a merge would write, each with its ``action``."""
-    is_new = target(key[0]).isNull()
-    return (
-        match_rows(stored, incoming, key, "left")
-        .where(is_new | replace_when)
-        .select(source("*"), F.when(is_new, INSERTED).otherwise(UPDATED).alias(ACTION))
-    )
-
-
-def _upsert(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], replace_when: Column, kept: Column
-) -> DataFrame:
-    is_new, is_absent = target(key[0]).isNull(), source(key[0]).isNull()
-    action = (
-        F.when(is_new, INSERTED)
-        .when(is_absent, "untouched")
-        .when(replace_when, UPDATED)
-        .otherwise(kept)
-    )
-    is_written = F.col(ACTION).isin(INSERTED, UPDATED)
-    merged = (
-        F.when(is_written, source(name)).otherwise(target(name)).alias(name)
-        for name in stored.columns
-    )
-    matched = match_rows(stored, incoming, key, "full")
-    return matched.select("*", action.alias(ACTION)).select(*merged, ACTION)
-
-
-def upsert_newest(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], version: Sequence[str]
-) -> DataFrame:
-    """The table after merging ``incoming`` so that the greatest version of each key wins.
-
-    ``action`` tells whether a row was ``inserted`` or ``updated``, was offered the same version
-    (``replayed``) or only older ones (``stale``), or was left ``untouched``.
-    """
-    kept = F.when(has_changed(version), "stale").otherwise("replayed")
-    candidates = latest_per_key(incoming, key, version)
-    return _upsert(stored, candidates, key, is_newer_version(version), kept)
-
-
-def upsert_changed(
+def judge_rows(
     stored: DataFrame,
     incoming: DataFrame,
     key: Sequence[str],
-    compared: Sequence[str],
-    tolerance: float = 0.0,
+    replace_when: Column,
+    kept: Column | None = None,
+    carried: Sequence[Column] = (),
 ) -> DataFrame:
-    """The table after merging one row per key, replacing rows whose compared columns differ.
+    """Each incoming row with its ``action`` in a merge: ``inserted``, ``updated`` or else ``kept``.
 
-    ``action`` is ``inserted``, ``updated``, ``unchanged`` or, without an incoming row,
-    ``untouched``.
+    ``carried`` are further columns to take from the match.
     """
-    return _upsert(stored, incoming, key, has_changed(compared, tolerance), F.lit("unchanged"))
+    action = F.when(target(key[0]).isNull(), INSERTED).when(replace_when, UPDATED).otherwise(kept)
+    return match_rows(stored, incoming, key, "left").select(source("*"), *carried, action.alias(ACTION))
+
+
+def is_written() -> Column:
+    """The judged row is inserted or replaces a stored one."""
+    return F.col(ACTION).isin(INSERTED, UPDATED)
+
+
+def with_actions(merged: DataFrame, actions: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The merged table with each row's ``action``, which is ``untouched`` if none was offered."""
+    joined = merged.join(actions, list(key), "left")
+    return joined.select(*merged.columns, F.coalesce(ACTION, F.lit("untouched")).alias(ACTION))

@@ -17,6 +17,11 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate, which is the stored size for a scan and errs upwards for a join."""
+    return rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give a small input enough tasks for costly work on each row. A large one is not shuffled.
 
@@ -24,7 +29,7 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     if rows.isStreaming:
         return rows
-    size = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    size = estimated_bytes(rows)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _TASK_BYTES)
     # The size is tested first, as the files of a large input are too many to name.

@@ -90,7 +90,7 @@ def compact(raw_rows: DataFrame, path: str, since: date | None = None) -> DataFr
     compacted = KeyedTable(
         raw_rows.sparkSession, path, schemas.BRONZE, POSITION, Partitioning("log_date", log_date)
     )
-    compacted.write(without_copies(raw_rows))
+    compacted.write(without_copies(raw_rows), in_pieces=False)
 
     group = [log_date.alias("log_date"), "kafka_partition"]
     kept = compacted.read().where(is_due).groupBy(*group).agg(

@@ -15,7 +15,7 @@ from obsflow.operators.checks import check_constraints, duplicate_keys
 from obsflow.operators.merge import match_rows
 from obsflow.sources.serving import PRIMARY_KEY, REQUIRED, ServingTable
 from obsflow.sources.tables import KeyedTable
-from obsflow.streaming.changes import for_changed_partitions
+from obsflow.streaming.changes import for_changed_groups
 from obsflow.weather import LOCATION, METRICS, ZONE
 
 logger = logging.getLogger(__name__)
@@ -72,10 +72,13 @@ def export_gold(
 def export_changes(
     gold: KeyedTable, serving: ServingTable, checkpoint: str, zone: str = ZONE
 ) -> int:
-    """Export the partitions of gold written since the last call; return the rows affected."""
-    affected = []
-    for_changed_partitions(
-        gold, checkpoint, lambda rows: affected.append(export_gold(rows, serving, zone))
+    """Export the rows of gold that changed since the last call; return the rows affected.
+
+    A row with the same serving key as a changed one goes along, so that the export is refused.
+    """
+    affected, serving_key = [], [wall_clock("hour_start", zone), *LOCATION]
+    for_changed_groups(
+        gold, checkpoint, serving_key, lambda rows: affected.append(export_gold(rows, serving, zone))
     )
     return sum(affected)
 

@@ -2,19 +2,22 @@
 
 import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.feed import Feed
+from obsflow.functions.clock import truncate_to_hour
+from obsflow.functions.columns import ColumnOrName
 from obsflow.functions.compare import has_changed, is_newer_version
 from obsflow.operators.checks import as_text, ordered_preview
 from obsflow.operators.merge import latest_per_key
 from obsflow.operators.payloads import flatten_observations
-from obsflow.operators.reuse import MAX_BROADCAST_KEYS, cached
-from obsflow.operators.rollup import hourly_metrics, stamp_updated_at, summarise_feed, with_hour
+from obsflow.operators.reuse import cached
+from obsflow.operators.rollup import hourly_metrics, stamp_updated_at, summarise_feed
 from obsflow.sources.tables import KeyedTable, MergeResult
-from obsflow.streaming.changes import for_changed_partitions
+from obsflow.streaming.changes import for_changed_groups
 from obsflow.weather import WEATHER
 
 logger = logging.getLogger(__name__)
@@ -23,13 +26,9 @@ logger = logging.getLogger(__name__)
 TOLERANCE = 1e-9
 
 
-def _merge_metrics(
-    metrics: DataFrame, gold: KeyedTable, run_time: datetime | None, feed: Feed
-) -> MergeResult:
-    stamped = stamp_updated_at(metrics, run_time)
-    merged = gold.merge(stamped, has_changed(list(feed.metrics), TOLERANCE))
-    logger.info("Gold: %d inserted, %d updated", merged.inserted, merged.updated)
-    return merged
+def _hour_of(feed: Feed) -> list[ColumnOrName]:
+    """What the observations of one gold row have in common."""
+    return [truncate_to_hour(feed.time, feed.zone), *feed.group]
 
 
 def merge_hours(
@@ -37,12 +36,18 @@ def merge_hours(
     gold: KeyedTable,
     run_time: datetime | None = None,
     feed: Feed = WEATHER,
+    report: bool = False,
 ) -> MergeResult:
     """Merge the metrics of whole hours of silver into gold, which is created if missing.
 
-    Only new rows and rows with a changed metric get the run time as ``updated_at``.
+    Only new rows and rows with a changed metric get the run time as ``updated_at``. With
+    ``report``, the result's ``actions`` call each hour ``inserted``, ``updated`` or ``unchanged``.
     """
-    return _merge_metrics(hourly_metrics(observations, feed), gold, run_time, feed)
+    stamped = stamp_updated_at(hourly_metrics(observations, feed), run_time)
+    kept = F.lit("unchanged") if report else None
+    merged = gold.merge(stamped, has_changed(list(feed.metrics), TOLERANCE), kept)
+    logger.info("Gold: %d inserted, %d updated", merged.inserted, merged.updated)
+    return merged
 
 
 def build_gold(
@@ -71,8 +76,9 @@ def update_gold(
     run_time: datetime | None = None,
     feed: Feed = WEATHER,
 ) -> None:
-    """Bring gold up to date, reading only the partitions of silver written since the last call."""
-    for_changed_partitions(silver, checkpoint, lambda rows: merge_hours(rows, gold, run_time, feed))
+    """Bring gold up to date, recomputing only the rows whose silver changed since the last call."""
+    merge = partial(merge_hours, gold=gold, run_time=run_time, feed=feed)
+    for_changed_groups(silver, checkpoint, _hour_of(feed), merge)
 
 
 def apply_late_data(
@@ -89,13 +95,8 @@ def apply_late_data(
     between the two merges still repairs them.
     """
     with cached(latest_per_key(observations, feed.key, feed.version)) as newest:
-        merged = silver.merge(newest, is_newer_version(feed.version))
-        hours = with_hour(newest, feed).select(*feed.hourly_key)
-        # Spark applies a broadcast semi-join before it aggregates, so other hours are not shuffled.
-        hours = F.broadcast(hours) if merged.offered <= MAX_BROADCAST_KEYS else hours.distinct()
-        metrics = hourly_metrics(silver.read_partitions(merged.partitions), feed)
-        touched = metrics.join(hours, list(feed.hourly_key), "left_semi")
-        return _merge_metrics(touched, gold, run_time, feed)
+        silver.merge(newest, is_newer_version(feed.version))
+        return merge_hours(silver.read_groups(newest, *_hour_of(feed)), gold, run_time, feed)
 
 
 def hourly_metrics_of_log(raw_rows: DataFrame, feed: Feed = WEATHER) -> DataFrame:

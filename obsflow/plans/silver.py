@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from obsflow import schemas
 from obsflow.feed import Feed
-from obsflow.functions.compare import is_newer_version
+from obsflow.functions.compare import has_changed, is_newer_version
 from obsflow.operators.merge import latest_per_key
 from obsflow.operators.payloads import clean_observations, flatten_observations
 from obsflow.operators.quality import broken_rules, is_valid
@@ -28,15 +28,19 @@ logger = logging.getLogger(__name__)
 
 
 def upsert_observations(
-    observations: DataFrame, silver: KeyedTable, feed: Feed = WEATHER
+    observations: DataFrame, silver: KeyedTable, feed: Feed = WEATHER, report: bool = False
 ) -> MergeResult:
     """Merge valid observations into silver so that the newest version of each wins.
 
     Only a strictly newer version replaces a row. The table therefore ends up the same for any
     order, repetition or batching of the input, and an empty batch leaves it alone.
+
+    With ``report``, the result's ``actions`` tell for each observation whether it was ``inserted``
+    or ``updated``, or was offered in the stored version (``replayed``) or older ones (``stale``).
     """
     newest = latest_per_key(observations, feed.key, feed.version)
-    merged = silver.merge(newest, is_newer_version(feed.version))
+    kept = F.when(has_changed(feed.version), "stale").otherwise("replayed") if report else None
+    merged = silver.merge(newest, is_newer_version(feed.version), kept)
     logger.info("Silver: %d inserted, %d updated", merged.inserted, merged.updated)
     return merged
 

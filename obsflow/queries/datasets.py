@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from obsflow import schemas
 from obsflow.operators.payloads import clean_observations
+from obsflow.operators.reuse import materialize
 from obsflow.plans.layers import Lake
 from obsflow.sources import files
 
@@ -44,3 +45,16 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         if lake := Lake.open(spark, data_dir):
             return _LAYERS[name](lake).select(*TABLES[name])
     return spark.read.schema(schemas.ddl(TABLES[name])).parquet(capture)
+
+
+def run_beside_writers(
+    query: Callable[[SparkSession, str], DataFrame], spark: SparkSession, data_dir: str
+) -> DataFrame:
+    """A query's result. On a lake it is stored, and computed again if a merge got in its way."""
+    if not (lake := Lake.open(spark, data_dir)):
+        return query(spark, data_dir)
+
+    def run(_rows: DataFrame) -> DataFrame:
+        return materialize(query(spark, data_dir), "result")
+
+    return lake.silver.read_beside_writer(lambda _rows: lake.gold.read_beside_writer(run))

@@ -49,9 +49,11 @@ def hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_changed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold as a merge of silver's metrics would leave it, with what happens to each row."""
-    stored, metrics = load(spark, data_dir, "gold_stored"), stamp_updated_at(spark, data_dir)
-    return merge.upsert_changed(stored, metrics, WEATHER.hourly_key, METRICS, gold.TOLERANCE)
+    """Merge silver's metrics into stored gold, and return it with what happened to each row."""
+    table = scratch_lake(spark).gold
+    table.write(load(spark, data_dir, "gold_stored"))
+    merged = gold.merge_hours(load(spark, data_dir, "silver_stored"), table, FIRST_RUN, report=True)
+    return merge.with_actions(table.read(), merged.actions, table.key)
 
 
 UPSERT_CHANGED_SQL = f"""

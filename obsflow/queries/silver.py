@@ -12,8 +12,6 @@ from obsflow.plans.layers import scratch_lake
 from obsflow.plans.refresh import topic_to_silver
 from obsflow.queries import sql_parts as sql
 from obsflow.queries.datasets import load
-from obsflow.sources.files import scratch_folder
-from obsflow.sources.tables import KeyedTable, by_day
 from obsflow.streaming.replay import Replay, replay_with_restart
 from obsflow.streaming.runner import AVAILABLE_NOW
 from obsflow.weather import OBSERVATION, POSITION, VERSION, WEATHER, ZONE
@@ -130,13 +128,11 @@ FROM readings r JOIN silver_stored s USING ({sql.OBSERVATION})
 
 
 def upsert_newest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the readings into stored silver, and write it with what happened to each row."""
-    stored, readings = load(spark, data_dir, "silver_stored"), load(spark, data_dir, "readings")
-    schema = {**schemas.SILVER, merge.ACTION: "string"}
-    folder = scratch_folder(spark, "merged-silver")
-    table = KeyedTable(spark, folder, schema, OBSERVATION, by_day("weather_time", ZONE))
-    table.write(merge.upsert_newest(stored, readings, OBSERVATION, VERSION))
-    return table.read()
+    """Merge the readings into stored silver, and return it with what happened to each row."""
+    table = scratch_lake(spark).silver
+    table.write(load(spark, data_dir, "silver_stored"))
+    merged = silver.upsert_observations(load(spark, data_dir, "readings"), table, report=True)
+    return merge.with_actions(table.read(), merged.actions, table.key)
 
 
 UPSERT_NEWEST_SQL = f"""

@@ -2,11 +2,11 @@
 
 import posixpath
 import tempfile
-from collections.abc import Collection, Iterator
-from contextlib import closing, contextmanager
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager, suppress
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +22,16 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+@contextmanager
+def _unless_missing(file_system, location) -> Iterator[None]:
+    """End the block quietly if it fails because another process has just removed the path."""
+    try:
+        yield
+    except Py4JJavaError:
+        if file_system.exists(location):
+            raise
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -51,22 +61,45 @@ def list_names(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     return sorted(names, key=lambda name: -entries[name].getModificationTime())
 
 
-class FolderSize(NamedTuple):
-    """What a folder holds, at any depth."""
+def matching(spark: SparkSession, path: str, pattern: str) -> dict[str, int]:
+    """The names in a folder that match a glob pattern, with their modification times."""
+    file_system, location = _locate(spark, path)
+    name_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    with _unless_missing(file_system, location):
+        found = file_system.listStatus(location, name_filter) if file_system.exists(location) else []
+        return {status.getPath().getName(): status.getModificationTime() for status in found}
+    return {}
+
+
+def modification_time(spark: SparkSession, path: str) -> int | None:
+    """When a folder last gained or lost an entry; None if it is missing."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        return file_system.getFileStatus(location).getModificationTime()
+    return None
 
-    bytes: float
-    files: int
 
+def folder_bytes(spark: SparkSession, folders: Sequence[str]) -> list[int]:
+    """What each of the folders holds, at any depth. They lie on one file system."""
+    file_system = _locate(spark, folders[0])[0] if folders else None
+    locations = map(_path_class(spark), folders)
+    return [file_system.getContentSummary(location).getLength() for location in locations]
 
-def folder_sizes(spark: SparkSession, folders: Collection[str]) -> dict[str, FolderSize]:
-    """The size of each of the folders that exists. They lie on one file system."""
-    sizes, file_system = {}, None
-    for folder, location in zip(folders, map(_path_class(spark), folders)):
-        file_system = file_system or _locate(spark, folder)[0]
-        if file_system.exists(location):
-            content = file_system.getContentSummary(location)
-            sizes[folder] = FolderSize(content.getLength(), content.getFileCount())
-    return sizes
+
+def read_number(spark: SparkSession, path: str) -> int:
+    """The number that :func:`write_number` stored; 0 if the file is missing or half written."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        with suppress(Py4JJavaError), closing(file_system.open(location)) as stream:
+            return stream.readLong()
+    return 0
+
+
+def write_number(spark: SparkSession, path: str, number: int) -> None:
+    """Store a number whose loss only costs work."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.writeLong(number)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -103,21 +136,21 @@ def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator
 
 
 @contextmanager
-def pending_folder(rows: DataFrame, path: str) -> Iterator[None]:
+def pending_folder(rows: DataFrame, path: str, *partition_by: str) -> Iterator[None]:
     """Write a new Parquet folder now, and let it appear whole at ``path`` when the block ends.
 
     Like Spark's stream checkpoints, this relies on a file system that renames atomically.
     """
     spark = rows.sparkSession
     with temporary_folder(spark, posixpath.dirname(path), "pending") as pending:
-        rows.write.parquet(pending)
+        rows.write.partitionBy(*partition_by).parquet(pending)
         yield
         move(spark, pending, path)
 
 
-def publish_folder(rows: DataFrame, path: str) -> None:
+def publish_folder(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write a new Parquet folder that appears at ``path`` whole or not at all."""
-    with pending_folder(rows, path):
+    with pending_folder(rows, path, *partition_by):
         pass
 
 

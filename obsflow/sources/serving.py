@@ -1,5 +1,6 @@
 """The serving table, which holds gold by wall-clock hour for outside readers."""
 
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from obsflow import schemas
 from obsflow.functions.clock import parse_wall_clock
 from obsflow.functions.compare import has_changed
-from obsflow.operators.merge import find_changes, latest_per_key
+from obsflow.operators.merge import is_written, judge_rows, latest_per_key
 from obsflow.operators.reuse import cached, staged
 from obsflow.sources import files
 from obsflow.weather import LOCATION, METRICS
@@ -17,8 +18,11 @@ PRIMARY_KEY = ("local_hour", *LOCATION)
 REQUIRED = ("observation_count", "updated_at")
 
 _ROW = {**schemas.SERVING, "export_id": "bigint"}
-_STORED_ROW = {**_ROW, "local_date": "date", "commit_number": "bigint"}
-_COMMIT_PREFIX = "commit-"
+_STORED_ROW = {**_ROW, "commit_number": "bigint"}
+
+# Every sixteenth commit takes in the fifteen before it, every 256th the 255 before it, and so on.
+_FOLD = 16
+_FOLD_LEVELS = 7
 
 
 class ServingTable(Protocol):
@@ -35,12 +39,20 @@ class ServingTable(Protocol):
         """
 
 
+def _live_commits(last: int) -> list[int]:
+    """The commits that no later one up to ``last`` has taken in."""
+    steps = (_FOLD**level for level in range(_FOLD_LEVELS))
+    runs = (range(last - last % (step * _FOLD) + step, last + 1, step) for step in steps)
+    return [number for run in runs for number in run]
+
+
 class FolderServingTable:
     """A serving table for deployments without a database.
 
-    An export commits by publishing one folder with the rows that it inserts or replaces, so
-    it costs what it changes and never touches what is stored. For each primary key, the row
-    of the latest commit is the current one.
+    An export commits by publishing one folder with the rows that it inserts or replaces, by day,
+    and opens only the stored files of its own days. For each primary key, the row of the latest
+    commit is the current one. Commits are folded into later ones, so a million exports leave
+    fewer than eighty folders to read. Nothing is removed, but the others are no longer needed.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -51,7 +63,7 @@ class FolderServingTable:
 
     def read(self) -> DataFrame:
         """The current rows, each with the ``export_id`` that last wrote it, if one did."""
-        return self._current(self._committed_rows())
+        return self._current(list(map(self._folder, _live_commits(self._last_commit())))).select(*_ROW)
 
     def create(self, rows: DataFrame) -> None:
         """Start a new table from rows of ``schemas.SERVING``."""
@@ -60,46 +72,46 @@ class FolderServingTable:
     def upsert(self, rows: DataFrame, export_id: int) -> int:
         """Stage the rows afresh, merge them as one unit and return the number affected."""
         number, days = self._last_commit() + 1, Observation()
-        day = F.substring("hour_text", 1, 10)
-        bounds = F.min(day).alias("first"), F.max(day).alias("last")
-        with staged(rows.select(*schemas.STAGING).observe(days, *bounds), self.path) as staging:
-            first_day, last_day = (F.lit(days.get[end]).cast("date") for end in ("first", "last"))
-            overlap = self._committed_rows().where(F.col("local_date").between(first_day, last_day))
+        named = F.concat_ws(",", F.collect_set(F.substring("hour_text", 1, 10))).alias("days")
+        with staged(rows.select(*schemas.STAGING).observe(days, named), self.path) as staging:
+            pattern = f"local_date={{{days.get['days']}}}"
+            overlap = [
+                f"{folder}/{day}"
+                for folder in map(self._folder, _live_commits(number - 1))
+                for day in files.matching(self.spark, folder, pattern)
+            ]
             offered = staging.withColumns(
                 {
                     "local_hour": parse_wall_clock("hour_text"),
                     "export_id": F.lit(export_id).cast("bigint"),
                 }
             )
-            changes = find_changes(
-                self._current(overlap), offered, PRIMARY_KEY, has_changed(METRICS)
-            )
-            with cached(changes.select(*_ROW)) as changes:
+            judged = judge_rows(self._current(overlap), offered, PRIMARY_KEY, has_changed(METRICS))
+            with cached(judged.where(is_written()).select(*_ROW)) as changes:
                 if affected := changes.count():
                     self._commit(changes, number)
         return affected
 
     def _commit(self, rows: DataFrame, number: int) -> None:
         """Publish the rows, or fail if another writer has taken this number since."""
-        stored = rows.withColumns(
-            {
-                "local_date": F.col("local_hour").cast("date"),
-                "commit_number": F.lit(number).cast("bigint"),
-            }
-        )
-        files.publish_folder(
-            stored.select(*_STORED_ROW).hint("rebalance", "local_date"),
-            f"{self.path}/{_COMMIT_PREFIX}{number:09d}",
-        )
+        stored = rows.select(*_ROW, F.lit(number).cast("bigint").alias("commit_number"))
+        if folded := set(_live_commits(number - 1)) - set(_live_commits(number)):
+            earlier = files.read_parquet(self.spark, _STORED_ROW, *map(self._folder, folded))
+            stored = latest_per_key(stored.union(earlier), PRIMARY_KEY, ["commit_number"])
+        dated = stored.withColumn("local_date", F.col("local_hour").cast("date"))
+        files.publish_folder(dated.hint("rebalance", "local_date"), self._folder(number), "local_date")
 
-    def _last_commit(self) -> int:
-        commits = files.list_names(self.spark, self.path, _COMMIT_PREFIX)
-        return max((int(name.removeprefix(_COMMIT_PREFIX)) for name in commits), default=0)
-
-    def _committed_rows(self) -> DataFrame:
-        paths = [self.path] if files.exists(self.spark, self.path) else []
-        return files.read_parquet(self.spark, _STORED_ROW, *paths)
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/commit-{number:09d}"
 
-    @staticmethod
-    def _current(committed: DataFrame) -> DataFrame:
-        return latest_per_key(committed, PRIMARY_KEY, ["commit_number"]).select(*_ROW)
+    def _last_commit(self) -> int:
+        """Found by looking for the live commits alone, from the largest fold down."""
+        last = 0
+        for level in reversed(range(_FOLD_LEVELS)):
+            while files.exists(self.spark, self._folder(last + _FOLD**level)):
+                last += _FOLD**level
+        return last
+
+    def _current(self, folders: Sequence[str]) -> DataFrame:
+        committed = files.read_parquet(self.spark, _STORED_ROW, *folders)
+        return latest_per_key(committed, PRIMARY_KEY, ["commit_number"])

@@ -1,38 +1,61 @@
 """Partitioned tables with one row per key."""
 
+import json
 import math
 import secrets
+import time
 from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count, islice
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions.clock import format_wall_clock, local_date
-from obsflow.operators.merge import ACTION, INSERTED, UPDATED, find_changes
-from obsflow.operators.reuse import MAX_BROADCAST_KEYS, cached
-from obsflow.operators.skew import shuffle_tasks
+from obsflow.functions.columns import ColumnOrName
+from obsflow.functions.compare import SOURCE, has_changed, source, target
+from obsflow.operators.merge import ACTION, is_written, judge_rows
+from obsflow.operators.reuse import MAX_BROADCAST_KEYS, cached, holding, materialize
+from obsflow.operators.skew import estimated_bytes, shuffle_tasks
 from obsflow.schemas import Schema, ddl
 from obsflow.sources import files
 
 # Up to this size, stored rows are cheaper to shuffle or rewrite than to work around.
 SMALL_BYTES = 2**25
 
+# A partition's new rows are stored in pieces of about this many.
+PIECE_ROWS = 1_000_000
+
 # Up to this many rows take less time to write than their files take to create.
 _FEW_ROWS = 200_000
 
 HOUR_FOLDER = "clock_hour"
 DELTA_LOG = "_delta_log"
 
-# Where Spark keeps rewritten partitions until it has swapped them in.
+# Where Spark keeps rewritten folders until it has swapped them in.
 _STAGING_PREFIX = ".spark-staging-"
 
+# A partition's first piece has its name. The others add this mark and their number.
+_PIECE_MARK = "~"
+_PIECE = "_piece"
+
+# The column that tells which write last changed a row, and the file that names the last write.
+_REVISION = "_revision"
+
+# How long a reader waits, time after time, for a writer to finish its swap.
+_PAUSES_SECONDS = (0.05, 0.1, 0.2, 0.5, 1, 2, 4, 8, 16)
+
 Counts = Counter[str]
-"""The number of rows for each partition."""
+"""The number of rows for each partition or piece."""
+
+Sizes = Mapping[str, float]
+"""The bytes of each stored piece."""
+
 
-Sizes = Mapping[str, files.FolderSize]
-"""The size of each stored partition."""
+class TableChangingError(OSError):
+    """A reader found no moment at which the table was whole."""
 
 
 @dataclass(frozen=True)
@@ -44,43 +67,64 @@ class Partitioning:
 
 
 def by_day(time: str, zone: str = "UTC") -> Partitioning:
-    """One folder per date of ``time`` on the zone's calendar."""
+    """One partition per date of ``time`` on the zone's calendar."""
     return Partitioning("day", local_date(time, zone))
 
 
 def by_hour(time: str, zone: str = "UTC") -> Partitioning:
-    """One folder per hour on the zone's clock, for feeds whose days are too large to rewrite."""
+    """One partition per hour on the zone's clock, for feeds whose days are too large to search."""
     to_the_hour = F.substring_index(format_wall_clock(time, zone), ":", 1)
     return Partitioning(HOUR_FOLDER, F.translate(to_the_hour, " ", "T"))
 
 
 def by_hash(key: Sequence[str], buckets: int) -> Partitioning:
-    """A fixed number of folders, for tables whose key holds no time."""
+    """A fixed number of partitions, for tables whose key holds no time."""
     return Partitioning("bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)))
 
 
 @dataclass(frozen=True)
 class MergeResult:
-    """How many rows a merge was offered and wrote, and the partitions that its input fell in."""
+    """How many rows a merge was offered and wrote, and the partitions that its input fell in.
+
+    ``actions`` has each offered key with its ``action``, if that was asked for.
+    """
 
     offered: int = 0
     inserted: int = 0
     updated: int = 0
     partitions: frozenset[str] = frozenset()
+    actions: DataFrame | None = None
+
+
+def _partition_of(piece: str) -> str:
+    return piece.partition(_PIECE_MARK)[0]
+
 
+def _new_pieces(partition: str, n_rows: int, taken: Collection[str] = ()) -> list[str]:
+    names = (f"{partition}{_PIECE_MARK}{number}" if number else partition for number in count())
+    return list(islice((name for name in names if name not in taken), math.ceil(n_rows / PIECE_ROWS)))
 
-def _is_worth_keeping(partition: files.FolderSize) -> bool:
-    """The partition is large, and appends have not yet left it with many small files."""
-    return partition.bytes > SMALL_BYTES * math.ceil(partition.files / 8)
+
+def _homes_for(partition: str, n_rows: int, sizes: Sizes) -> list[str]:
+    """The pieces for a partition's new rows: its smallest while that is small, or else new ones."""
+    own = (piece for piece in sizes if _partition_of(piece) == partition)
+    smallest = min(own, key=sizes.get, default=None)
+    if smallest and sizes[smallest] <= SMALL_BYTES and n_rows <= PIECE_ROWS:
+        return [smallest]
+    return _new_pieces(partition, n_rows, sizes)
 
 
 class KeyedTable:
-    """A partitioned Parquet table that is changed by writing only to the partitions concerned.
+    """A partitioned Parquet table that is changed by writing only the folders concerned.
+
+    A large partition is stored as several *pieces*, each a folder. A key stays in the piece that it
+    was first written to, so replacing a row rewrites one piece of bounded size, and the corrections
+    of a live feed meet in the few newest ones.
 
-    It takes one writer at a time. Spark swaps rewritten partitions in only after every task
-    has succeeded, so a failed job or a lost executor leaves the table as it was. The swap
-    itself goes folder by folder: after a crash in the middle of it, :meth:`recover` and a
-    repeat of the change give the right table. :class:`FormatTable` on Delta makes it atomic.
+    It takes one writer at a time. Spark swaps rewritten folders in only after every task has
+    succeeded, so a failed job or a lost executor leaves the table as it was. The swap itself goes
+    folder by folder: after a crash in the middle of it, :meth:`recover` and a repeat of the change
+    give the right table. :class:`FormatTable` on Delta makes it atomic.
     """
 
     table_format = "parquet"
@@ -99,6 +143,7 @@ class KeyedTable:
         self.key = list(key)
         self._partition_name = partitioning.name
         self._partition = partitioning.value.alias(partitioning.name)
+        self._stored_schema = {**schema, _REVISION: "bigint"}
         self._layout_checked = False
         self._recovered = False
 
@@ -106,64 +151,122 @@ class KeyedTable:
         """Whether the table's folder is there."""
         return files.exists(self.spark, self.path)
 
+    def revision(self) -> int:
+        """A number that rises with every finished write; 0 if it is not known."""
+        return files.read_number(self.spark, f"{self.path}/{_REVISION}")
+
     def read(self) -> DataFrame:
-        """All rows as they are now; none if the table does not exist."""
+        """All rows as they are now; none if the table does not exist.
+
+        The files are listed between a writer's swaps, so no folder is missed. If one is replaced
+        before the rows are used, that fails; :meth:`read_beside_writer` then tries again.
+        """
         self._check_layout()
-        return self._load([self.path] if self.exists() else [])
+        rows = self._between_swaps(lambda: self._load([self.path] if self.exists() else []))
+        return rows.select(*self.schema)
+
+    def read_beside_writer[T](self, job: Callable[[DataFrame], T]) -> T:
+        """Run a repeatable job on all rows, while another process may be merging into the table.
+
+        If the job fails and the table has changed, it runs again on copies of the pieces that
+        changed. A live feed keeps to few pieces, so even a long job soon runs undisturbed.
+        """
+        busy = set()
+        for pause in _PAUSES_SECONDS:
+            pieces = self._between_swaps(self._modification_times)
+            try:
+                if not busy:
+                    return job(self.read())
+                with holding(self.spark, "snapshot") as hold:
+                    copied = hold(self._between_swaps(lambda: self._read_pieces(busy)))
+                    rest = self._between_swaps(lambda: self._read_pieces(pieces.keys() - busy))
+                    return job(rest.union(copied).select(*self.schema))
+            except Exception as error:
+                changed = self._between_swaps(self._modification_times).items() - pieces.items()
+                if not changed:
+                    raise
+                busy, failure = busy | dict(changed).keys(), error
+                time.sleep(pause)
+        raise TableChangingError(f"{self.path} changed during every attempt") from failure
 
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
-        """The stored rows of these partitions. The rest of the table is not even listed."""
+        """The stored rows of these partitions. No other file is even listed."""
         self._check_layout()
-        return self._load([self._folder(partition) for partition in self._sizes(partitions)])
+        return self._read_pieces(self._sizes(partitions)).select(*self.schema)
 
-    def read_written(self) -> DataFrame:
-        """A stream of the rows of each file that is written, so again after every rewrite."""
+    def read_groups(self, rows: DataFrame, *group: ColumnOrName) -> DataFrame:
+        """The stored rows that agree with any of ``rows`` on ``group``, which spans no partitions."""
+        counts, key = self.partitions_of(rows), F.struct(*group)
+        wanted = rows.select(key.alias("_wanted"))
+        wanted = F.broadcast(wanted) if counts.total() <= MAX_BROADCAST_KEYS else wanted.distinct()
+        return self.read_partitions(counts).join(wanted, key == F.col("_wanted"), "left_semi")
+
+    def read_written(self, after_revision: int = 0) -> DataFrame:
+        """A stream of the rows changed after a revision, again whenever their piece is rewritten."""
         files.make_folder(self.spark, self.path)
-        reader = self.spark.readStream.schema(ddl(self.schema)).option("ignoreMissingFiles", True)
-        return reader.parquet(self.path, recursiveFileLookup=True)
+        reader = self.spark.readStream.schema(ddl(self._stored_schema))
+        rows = reader.option("ignoreMissingFiles", True).parquet(self.path, recursiveFileLookup=True)
+        return rows.where(F.coalesce(F.col(_REVISION) > after_revision, F.lit(True))).drop(_REVISION)
 
     def partitions_of(self, rows: DataFrame) -> Counts:
         """The partitions that ``rows`` belong in, with the number of rows for each."""
         return Counter(dict(self._count_by_partition(rows)))
 
-    def belongs_in(self, partitions: Collection[str]) -> Column:
-        """Whether a row's partition is one of these."""
-        return self._partition.cast("string").isin(sorted(partitions))
+    def write(self, rows: DataFrame, in_pieces: bool = True) -> None:
+        """Make ``rows`` the whole content of the partitions that they belong in.
 
-    def write(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that they belong in."""
-        self._overwrite(self._clustered(rows))
+        A table that is never merged into does not need ``in_pieces``, and saves counting the rows.
+        """
+        self.recover()
+        is_divided = files.matching(self.spark, self.path, f"*=*{_PIECE_MARK}*")
+        if not is_divided and (not in_pieces or estimated_bytes(rows) <= SMALL_BYTES):
+            self._replace(self._clustered(rows, self._partition))
+            return
+        with cached(rows):
+            counts = self.partitions_of(rows)
+            piece = self._choose_piece({name: _new_pieces(name, n) for name, n in counts.items()})
+            if unused := self._sizes(counts).keys():
+                unused -= {name for (name,) in rows.select(piece).distinct().collect()}
+            self._replace(self._clustered(rows, piece, counts))
+        for name in unused:
+            self._load([]).drop(_PIECE).write.parquet(self._folder(name), "overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without looking at the stored ones."""
-        self._append(self._clustered(rows))
+        self._append(self._clustered(rows, self._partition))
 
-    def put(self, rows: DataFrame) -> None:
-        """Store one row per key, in place of any row that has the key."""
-        self.recover()
-        with cached(rows):
-            if counts := self.partitions_of(rows):
-                self._rewrite(rows, counts, rows, counts.total())
+    def put(self, rows: DataFrame) -> MergeResult:
+        """Store one row per key, in place of any different row that has the key."""
+        return self.merge(rows, has_changed([name for name in self.schema if name not in self.key]))
 
-    def merge(self, rows: DataFrame, replace_when: Column) -> MergeResult:
+    def merge(self, rows: DataFrame, replace_when: Column, kept: Column | None = None) -> MergeResult:
         """Insert new keys and replace stored rows for which ``replace_when`` holds.
 
-        ``rows`` has one row per key and is not computed from this table. A missing table is
-        created. Partitions in which nothing changes keep their files, so repeating a merge
-        writes nothing, and a large partition that is only offered new keys is appended to.
+        ``rows`` has one row per key. A missing table is created. Pieces in which nothing changes
+        keep their files, so repeating a merge writes nothing. Give ``kept``, the action of a row
+        that is not written, to get every row's action back.
         """
         self.recover()
         with cached(rows):
             offered = self.partitions_of(rows)
-            inserted, updated = offered, Counter()
-            if sizes := self._sizes(offered):
-                inserted, updated = self._merge_stored(rows, replace_when, offered, sizes)
-            elif offered:
-                self._overwrite(self._clustered(rows, offered))
-        return MergeResult(offered.total(), inserted.total(), updated.total(), frozenset(offered))
-
-    def append_missing(self, rows: DataFrame) -> frozenset[str]:
-        """Append one row for each key that is not stored yet; return the partitions of ``rows``.
+            sizes, inserted, updated = self._sizes(offered), Counter(), Counter()
+            if not sizes and kept is None:
+                self._store_changes(rows.withColumn(_PIECE, F.lit(None)), offered, updated, sizes)
+                return MergeResult(offered.total(), offered.total(), 0, frozenset(offered))
+
+            stored = self._possible_matches(rows, offered, sizes)
+            judged = judge_rows(stored, rows, self.key, replace_when, kept, [target(_PIECE)])
+            with cached(judged.where(is_written()) if kept is None else judged) as judged:
+                changes = judged.where(is_written())
+                for partition, piece, n_rows in self._count_by_partition(changes, _PIECE):
+                    (updated if piece else inserted)[piece or partition] = n_rows
+                actions = None if kept is None else materialize(judged[*self.key, ACTION], "actions")
+                self._store_changes(changes, inserted, updated, sizes)
+        totals = offered.total(), inserted.total(), updated.total()
+        return MergeResult(*totals, frozenset(offered), actions)
+
+    def append_missing(self, rows: DataFrame) -> None:
+        """Append one row for each key that is not stored yet.
 
         Nothing is rewritten. Here a key column may be null; null equals only null.
         """
@@ -175,44 +278,37 @@ class KeyedTable:
                 same_key = [missing[name].eqNullSafe(stored[name]) for name in self.key]
                 missing = missing.join(stored, same_key, "left_anti")
             if offered:
-                self._append(self._clustered(missing, offered))
-        return frozenset(offered)
+                self._append(self._clustered(missing, self._partition, offered))
 
     def recover(self) -> None:
-        """Put back a partition that is missing because the last writer died while swapping it.
+        """Put back a folder that is missing because the last writer died while swapping it.
 
-        Spark removes the old folder just before it moves the finished new one in. A writer
-        calls this before it computes a change from the stored rows.
+        A writer calls this before it computes a change from the stored rows.
         """
-        if self._recovered:
-            return
-        for name in files.list_names(self.spark, self.path, _STAGING_PREFIX):
-            staging = f"{self.path}/{name}"
-            if files.exists(self.spark, f"{staging}/_SUCCESS"):
-                for folder in files.list_names(self.spark, staging, f"{self._partition_name}="):
+        if not self._recovered:
+            for folder, staged in self._unswapped().items():
+                files.move(self.spark, staged, folder)
+            self._recovered = True
+
+    def _unswapped(self) -> dict[str, str]:
+        """Missing folders, with their successors. Spark removes one just before it moves that in."""
+        successors, staging = {}, files.matching(self.spark, self.path, f"{_STAGING_PREFIX}*")
+        for name in sorted(staging, key=staging.get):
+            if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                for folder in files.matching(self.spark, f"{self.path}/{name}", "*=*"):
                     if not files.exists(self.spark, f"{self.path}/{folder}"):
-                        files.move(self.spark, f"{staging}/{folder}", f"{self.path}/{folder}")
-        self._recovered = True
-
-    def _merge_stored(
-        self, rows: DataFrame, replace_when: Column, offered: Counts, sizes: Sizes
-    ) -> tuple[Counts, Counts]:
-        """Merge rows that fall in stored partitions; return the inserted and the updated."""
-        inserted, updated, appended = Counter(), Counter(), Counter()
-        stored = self._possible_matches(rows, offered, sizes)
-        with cached(find_changes(stored, rows, self.key, replace_when)) as changes:
-            for partition, action, count in self._count_by_partition(changes, ACTION):
-                (inserted if action == INSERTED else updated)[partition] = count
-            for partition, size in sizes.items():
-                if inserted[partition] == offered[partition] and _is_worth_keeping(size):
-                    appended[partition] = offered[partition]
-            if rewritten := inserted + updated - appended:
-                replaced = changes.where(F.col(ACTION) == UPDATED)
-                new_rows = changes.where(~self.belongs_in(appended))
-                self._rewrite(new_rows, rewritten, replaced, updated.total())
-        if appended:
-            self._append(self._clustered(rows.where(self.belongs_in(appended)), appended))
-        return inserted, updated
+                        successors[f"{self.path}/{folder}"] = f"{self.path}/{name}/{folder}"
+        return successors
+
+    def _between_swaps[T](self, look: Callable[[], T]) -> T:
+        """What ``look`` finds at a moment when no folder is missing, coming or going."""
+        for pause in _PAUSES_SECONDS:
+            before = files.modification_time(self.spark, self.path)
+            found = look()
+            if not self._unswapped() and files.modification_time(self.spark, self.path) == before:
+                return found
+            time.sleep(pause)
+        raise TableChangingError(f"A write to {self.path} is unfinished; if it died, run it again")
 
     def _possible_matches(self, rows: DataFrame, offered: Counts, sizes: Sizes) -> DataFrame:
         """The stored rows that can share a key with ``rows``.
@@ -220,53 +316,82 @@ class KeyedTable:
         Spark cannot broadcast the side of a join whose unmatched rows are wanted, and would
         shuffle whole partitions for the smallest batch. A few keys pick out their rows first.
         """
-        stored = self.read_partitions(sizes)
-        stored_bytes = sum(size.bytes for size in sizes.values())
-        if offered.total() > MAX_BROADCAST_KEYS or stored_bytes <= SMALL_BYTES:
+        self._check_layout()
+        stored = self._read_pieces(sizes)
+        if offered.total() > MAX_BROADCAST_KEYS or sum(sizes.values()) <= SMALL_BYTES:
             return stored
         key_hash = F.xxhash64(*self.key)
         wanted = F.broadcast(rows.select(key_hash.alias("_wanted")))
         return stored.join(wanted, key_hash == F.col("_wanted"), "left_semi")
 
-    def _rewrite(
-        self, rows: DataFrame, counts: Counts, replaced: DataFrame, replaced_count: int
-    ) -> None:
-        """Write the partitions of ``rows`` anew, with them and without the ``replaced`` keys."""
-        stored, keys = self.read_partitions(counts), replaced.select(*self.key)
-        if replaced_count <= MAX_BROADCAST_KEYS:
-            kept = stored.join(F.broadcast(keys), self.key, "left_anti")
-            kept = kept.select(*self.schema, self._partition)
-            self._overwrite(self._clustered(rows, counts).union(kept))
-        else:
-            kept = stored.join(keys, self.key, "left_anti")
-            self.write(rows.select(*self.schema).unionByName(kept))
+    def _store_changes(self, changes: DataFrame, inserted: Counts, updated: Counts, sizes: Sizes) -> None:
+        """Write the pieces that hold a replaced row or take a new one."""
+        if not (counts := inserted + updated):
+            return
+        homes = {partition: _homes_for(partition, n, sizes) for partition, n in inserted.items()}
+        written = self._clustered(changes, F.coalesce(_PIECE, self._choose_piece(homes)), counts)
+        pieces = sizes.keys() & set(updated).union(*homes.values())
+        self._replace(written, self._unchanged(pieces, changes, updated) if pieces else None)
+
+    def _unchanged(self, pieces: Collection[str], changes: DataFrame, updated: Counts) -> DataFrame:
+        """The rows of these pieces that ``changes`` do not replace."""
+        stored, keys = self._read_pieces(pieces), changes.dropna(subset=_PIECE).select(*self.key)
+        keys = F.broadcast(keys) if updated.total() <= MAX_BROADCAST_KEYS else keys
+        return stored.join(keys, self.key, "left_anti") if updated else stored
+
+    def _choose_piece(self, homes: Mapping[str, Sequence[str]]) -> Column:
+        """For each row, one of the pieces that ``homes`` gives for its partition."""
+        partition = self._partition.cast("string")
+        if all(pieces == [name] for name, pieces in homes.items()):
+            return partition
+        by_partition = F.from_json(F.lit(json.dumps(homes)), "map<string, array<string>>")
+        pieces = F.try_element_at(by_partition, partition)
+        return F.get(pieces, F.pmod(F.hash(*self.key), F.array_size(pieces)))
 
     def _count_by_partition(self, rows: DataFrame, *columns: str) -> list[tuple]:
         counts = rows.groupBy(self._partition, *columns).count()
         as_text = F.col(self._partition_name).cast("string")
         return counts.withColumn(self._partition_name, as_text).collect()
 
-    def _folder(self, partition: str) -> str:
-        return f"{self.path}/{self._partition_name}={partition}"
+    def _folder(self, piece: str) -> str:
+        return f"{self.path}/{self._partition_name}={piece}"
+
+    def _modification_times(self, pattern: str = "*") -> dict[str, int]:
+        folders = files.matching(self.spark, self.path, f"{self._partition_name}={pattern}")
+        return {name.partition("=")[2]: modified for name, modified in folders.items()}
 
     def _sizes(self, partitions: Collection[str]) -> Sizes:
-        """The bytes of each of these partitions that is stored."""
-        by_folder = {self._folder(partition): partition for partition in sorted(partitions)}
-        sizes = files.folder_sizes(self.spark, by_folder)
-        return {by_folder[folder]: size for folder, size in sizes.items()}
+        """The bytes of each stored piece of these partitions."""
+        pieces = self._modification_times(f"{{{','.join(partitions)}}}{{,{_PIECE_MARK}*}}")
+        return dict(zip(pieces, files.folder_bytes(self.spark, list(map(self._folder, pieces)))))
 
-    def _load(self, folders: Sequence[str]) -> DataFrame:
-        return files.read_parquet(self.spark, self.schema, *folders)
+    def _read_pieces(self, pieces: Collection[str]) -> DataFrame:
+        return self._load(sorted(map(self._folder, pieces)))
 
-    def _clustered(self, rows: DataFrame, counts: Counts | None = None) -> DataFrame:
-        """The rows arranged so that a small partition gets one file and a large one many tasks."""
-        placed = rows.select(*self.schema, self._partition)
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        """The rows under the folders, each with its revision and its piece."""
+        path = F.col("_metadata.file_path") if folders else F.lit("")
+        piece = F.substring_index(F.substring_index(path, "=", -1), "/", 1)
+        return files.read_parquet(self.spark, self._stored_schema, *folders).withColumn(_PIECE, piece)
+
+    def _clustered(self, rows: DataFrame, folder: Column, counts: Counts | None = None) -> DataFrame:
+        """The rows arranged so that a small folder gets one file and a large one many tasks."""
+        placed = rows.select(*self.schema, folder.alias(self._partition_name))
         if counts and counts.total() <= _FEW_ROWS:
-            # Rebalancing would leave one task to create the files of all partitions in turn.
+            # Rebalancing would leave one task to create the files of all folders in turn.
             tasks = min(len(counts), shuffle_tasks(rows))
             return placed.repartition(tasks, self._partition_name)
         return placed.hint("rebalance", self._partition_name)
 
+    def _replace(self, written: DataFrame, unchanged: DataFrame | None = None) -> None:
+        """Replace folders by rows that get a new revision, and by rows that keep theirs."""
+        revision = max(self.revision() + 1, time.time_ns() // 1000)
+        rows = written.withColumn(_REVISION, F.lit(revision))
+        if unchanged:
+            rows = rows.unionByName(unchanged.withColumnRenamed(_PIECE, self._partition_name))
+        self._overwrite(rows)
+        files.write_number(self.spark, f"{self.path}/{_REVISION}", revision)
+
     def _overwrite(self, rows: DataFrame) -> None:
         self.recover()
         self._recovered = False
@@ -298,8 +423,8 @@ class KeyedTable:
 class FormatTable(KeyedTable):
     """A keyed table that is read through its format's own source, as Delta tables must be.
 
-    Delta commits the rewritten partitions as one transaction, so readers may run beside the
-    writer.
+    The format looks after its files, so a partition is one piece and rows carry no revision. Delta
+    merges row by row and commits as one transaction, so readers may run beside the writer.
     """
 
     def __init__(self, *table, table_format: str):
@@ -308,24 +433,55 @@ class FormatTable(KeyedTable):
 
     def read(self) -> DataFrame:
         """All rows as they are now; none if the table does not exist."""
-        return self._scan(F.lit(True))
+        return self._scan(F.lit(True)).select(*self.schema)
 
-    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
-        """The stored rows of these partitions."""
-        return self._scan(F.col(self._partition_name).isin(sorted(partitions)))
+    def read_beside_writer[T](self, job: Callable[[DataFrame], T]) -> T:
+        """Run a job on all rows. Isolation from a writer is up to the format."""
+        return job(self.read())
 
-    def read_written(self) -> DataFrame:
-        """A stream of the rows of each file that is written. The table must exist."""
+    def read_written(self, after_revision: int = 0) -> DataFrame:
+        """A stream of all rows of each file that is written. The table must exist."""
         reader = self.spark.readStream.options(ignoreChanges=True, ignoreMissingFiles=True)
         return reader.load(self.path, self.table_format).select(*self.schema)
 
+    def write(self, rows: DataFrame, in_pieces: bool = True) -> None:
+        """Make ``rows`` the whole content of the partitions that they belong in."""
+        self._overwrite(self._clustered(rows, self._partition))
+
+    def _store_changes(self, changes: DataFrame, inserted: Counts, updated: Counts, sizes: Sizes) -> None:
+        counts = inserted + updated
+        written = self._clustered(changes, self._partition, counts)
+        if updated and self.table_format == "delta":
+            self._merge_into(written, counts)
+        elif updated:
+            unchanged = self._unchanged(counts, changes, updated)
+            self._overwrite(written.union(unchanged.select(*self.schema, self._partition)))
+        elif inserted:
+            self._append(written)
+
+    def _merge_into(self, written: DataFrame, partitions: Collection[str]) -> None:
+        """Let the format rewrite only the files that hold a replaced row."""
+        spark, view = written.sparkSession, f"stored_{uuid4().hex}"
+        matches = F.col(f"{view}.{self._partition_name}").isin(sorted(partitions))
+        for name in self.key:
+            matches &= source(name) == F.col(f"{view}.{name}")
+        spark.read.load(self.path, self.table_format).createTempView(view)
+        try:
+            merge = written.alias(SOURCE).mergeInto(view, matches)
+            merge.whenMatched().updateAll().whenNotMatched().insertAll().merge()
+        finally:
+            spark.catalog.dropTempView(view)
+
     def _sizes(self, partitions: Collection[str]) -> Sizes:
         """Only the format knows where its rows are, so any partition may be stored and large."""
-        return dict.fromkeys(partitions, files.FolderSize(math.inf, 1)) if self.exists() else {}
+        return dict.fromkeys(partitions, math.inf) if self.exists() else {}
+
+    def _read_pieces(self, pieces: Collection[str]) -> DataFrame:
+        return self._scan(F.col(self._partition_name).isin(sorted(pieces)))
 
     def _scan(self, condition: Column) -> DataFrame:
         self._check_layout()
         if not self.exists():
             return self._load([])
-        rows = self.spark.read.load(self.path, self.table_format)
-        return rows.where(condition).select(*self.schema)
+        rows = self.spark.read.load(self.path, self.table_format).where(condition)
+        return rows.select(*self.schema, F.col(self._partition_name).cast("string").alias(_PIECE))

@@ -1,26 +1,35 @@
-"""Following the partitions that change in a keyed table."""
+"""Following the rows that change in a keyed table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from obsflow.functions.columns import ColumnOrName
+from obsflow.sources import files
 from obsflow.sources.tables import KeyedTable
 from obsflow.streaming.runner import AVAILABLE_NOW, run_stream
 
 
-def for_changed_partitions(
-    table: KeyedTable, checkpoint: str, handle: Callable[[DataFrame], object]
+def for_changed_groups(
+    table: KeyedTable,
+    checkpoint: str,
+    group: Sequence[ColumnOrName],
+    handle: Callable[[DataFrame], object],
 ) -> None:
-    """Pass ``handle`` the present rows of the partitions written since its last success.
+    """Pass ``handle`` the present rows of each group in which a row changed since its last success.
 
-    The checkpoint remembers which of the table's files were seen, so the cost follows the new
-    data and not the history. The table must not be written meanwhile.
+    ``group`` is made of key columns and spans no partitions. The checkpoint remembers which of the
+    table's files were seen, and up to which revision their rows were handled, so the cost follows
+    the changes and not the history. The table must not be written meanwhile.
     """
 
-    def handle_partitions(written: DataFrame, _name: str) -> None:
-        if partitions := table.partitions_of(written):
-            handle(table.read_partitions(partitions))
+    def handle_groups(changed: DataFrame, _name: str) -> None:
+        if not changed.isEmpty():
+            handle(table.read_groups(changed, *group))
 
     if table.exists():
-        written = table.read_written().select(*table.key)
-        run_stream(written, handle_partitions, checkpoint, AVAILABLE_NOW).wait()
+        handled, latest = f"{checkpoint}/handled-revision", table.revision()
+        written = table.read_written(files.read_number(table.spark, handled)).select(*table.key)
+        run_stream(written, handle_groups, checkpoint, AVAILABLE_NOW).wait()
+        if table.revision() == latest:
+            files.write_number(table.spark, handled, latest)

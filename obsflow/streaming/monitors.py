@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from obsflow import schemas
 from obsflow.functions.clock import HOUR, MINUTE, floor_time, period_number, shift
-from obsflow.operators.merge import latest_per_key
 from obsflow.operators.payloads import (
     decode_envelope,
     flatten_observations,
@@ -18,40 +17,22 @@ from obsflow.operators.payloads import (
 from obsflow.operators.quality import is_valid
 from obsflow.operators.reuse import cached, staged
 from obsflow.plans.ingest import OK, is_answered, with_outcome
-from obsflow.sources.logs import AppendLog
-from obsflow.sources.tables import KeyedTable
 from obsflow.streaming.view import StreamView
 from obsflow.weather import LOCATION
 
 
-class AggregateView(StreamView):
-    """A streaming aggregation whose changed groups overwrite their rows in a table.
+@dataclass(kw_only=True)
+class QualityCounters(StreamView):
+    """Valid, unparsed and rejected messages of a topic per window of broker time.
 
-    The totals live in the checkpointed state, so a restart counts no row twice.
+    The totals are a row of checkpointed state for each window, however large the feed is, so a
+    restart counts no message twice.
     """
 
-    output_mode = "update"
-    _totals: KeyedTable
-
-    def apply(self, batch: DataFrame) -> None:
-        # Spark misses its cache of such a batch, and would update the state again for each use.
-        with staged(batch, self.path) as changed:
-            self._totals.put(self._complete(changed))
-
-    def _complete(self, changed: DataFrame) -> DataFrame:
-        """The changed groups with any columns that the table has and the state does not."""
-        return changed
-
-    def read(self) -> DataFrame:
-        return self._totals.read()
-
-
-@dataclass(kw_only=True)
-class QualityCounters(AggregateView):
-    """Valid, unparsed and rejected messages of a topic per window of broker time."""
-
     window: timedelta = 5 * MINUTE
 
+    output_mode = "update"
+
     _COUNTERS = {
         "window_start": "timestamp",
         "message_count": "bigint",
@@ -76,14 +57,25 @@ class QualityCounters(AggregateView):
             )
         )
 
+    def apply(self, batch: DataFrame) -> None:
+        # Spark misses its cache of such a batch, and would update the state again for each use.
+        with staged(batch, self.path) as changed:
+            self._totals.put(changed)
+
+    def read(self) -> DataFrame:
+        return self._totals.read()
+
 
 @dataclass(kw_only=True)
-class SiteApiHealth(AggregateView):
-    """Retries and failed fetches per site and hour, with the site's name."""
+class SiteApiHealth(StreamView):
+    """Retries and failed fetches per site and hour, with the site's name.
+
+    Each response is stored once, and the sites and hours of a batch are counted again from those.
+    """
 
     sites: DataFrame
 
-    input_columns = ("site_id", "received_at", "attempt", "http_status")
+    input_columns = ("response_id", "site_id", "received_at", "attempt", "http_status")
 
     _KEY = ("site_id", "hour_start")
     _HEALTH = {
@@ -98,63 +90,56 @@ class SiteApiHealth(AggregateView):
     }
 
     def __post_init__(self):
+        response = {name: schemas.RESPONSES[name] for name in self.input_columns}
+        self._responses = self._table("responses", response, ["response_id"], "received_at")
         self._totals = self._table("health", self._HEALTH, self._KEY, "hour_start")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.withColumn("hour_start", floor_time("received_at", HOUR))
-            .groupBy(*self._KEY)
-            .agg(
-                F.count("*").alias("response_count"),
-                F.count_if(F.col("attempt") > 1).alias("retry_count"),
-                F.count_if(F.isnull("http_status")).alias("network_error_count"),
-                F.count_if(~is_answered()).alias("http_error_count"),
-                F.max(F.when(is_answered(), F.col("received_at"))).alias("last_answer_at"),
-            )
+    def apply(self, batch: DataFrame) -> None:
+        group = "site_id", floor_time("received_at", HOUR).alias("hour_start")
+        self._responses.append_missing(batch)
+        counts = self._responses.read_groups(batch, *group).groupBy(*group).agg(
+            F.count("*").alias("response_count"),
+            F.count_if(F.col("attempt") > 1).alias("retry_count"),
+            F.count_if(F.isnull("http_status")).alias("network_error_count"),
+            F.count_if(~is_answered()).alias("http_error_count"),
+            F.max(F.when(is_answered(), F.col("received_at"))).alias("last_answer_at"),
         )
+        self._totals.put(counts.join(self.sites.select("site_id", "site_name"), "site_id", "left"))
 
-    def _complete(self, changed: DataFrame) -> DataFrame:
-        return changed.join(self.sites.select("site_id", "site_name"), "site_id", "left")
+    def read(self) -> DataFrame:
+        return self._totals.read()
 
 
 @dataclass(kw_only=True)
 class PollOutcomes(StreamView):
     """Each poll's outcome: that of its first good attempt, or else of its last attempt.
 
-    Polls are many and each changes only a few times. A change is therefore appended to a log,
-    where the entry that has seen the most attempts counts, and nothing stored is rewritten.
+    Polls are many and each has only a few attempts. Every attempt is therefore judged once and
+    appended to a table. Nothing stored is rewritten, and the stream keeps no state.
     """
 
-    output_mode = "update"
-
-    _OUTCOME = {
-        "poll_id": "bigint",
-        "response_id": "bigint",
-        "site_id": "bigint",
-        "received_at": "timestamp",
-        "outcome": "string",
-        "attempt_count": "bigint",
+    _ATTEMPT = {
+        name: schemas.FAILED_RESPONSES[name]
+        for name in ("attempt", "response_id", "site_id", "received_at", "outcome", "poll_id")
     }
 
     def __post_init__(self):
-        self._changes = AppendLog(self.spark, f"{self.path}/outcomes", self._OUTCOME)
+        self._attempts = self._table("attempts", self._ATTEMPT, ["response_id"], "received_at")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        attempt = F.struct("attempt", "response_id", "site_id", "received_at", "outcome")
+    def apply(self, batch: DataFrame) -> None:
+        self._attempts.append_missing(with_outcome(batch))
+
+    def read(self) -> DataFrame:
+        attempt = F.struct(*self._ATTEMPT).dropFields("poll_id")
         deciding = F.coalesce(F.min(F.when(F.col("outcome") == OK, attempt)), F.max(attempt))
         return (
-            with_outcome(stream)
+            self._attempts.read()
             .groupBy("poll_id")
             .agg(deciding.alias("deciding"), F.count("*").alias("attempt_count"))
             .select("poll_id", "deciding.*", "attempt_count")
+            .drop("attempt")
         )
 
-    def apply(self, batch: DataFrame) -> None:
-        self._changes.append(batch)
-
-    def read(self) -> DataFrame:
-        return latest_per_key(self._changes.read(), ["poll_id"], ["attempt_count"])
-
 
 _IDENTITY = [*LOCATION, "time_text"]
 

@@ -1,15 +1,14 @@
 """Views over a stream of flat observations.
 
 Remembering every observation in the state store would make it grow without bound. These views
-keep what they must remember in tables partitioned by time, and read only the periods that a
-batch touches.
+keep what they must remember in tables partitioned by time, and recompute only the groups that
+a batch touches. A batch that changes nothing writes nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +17,10 @@ from obsflow.functions.clock import HOUR, QUARTER_HOUR, floor_time, shift
 from obsflow.functions.columns import is_finite
 from obsflow.functions.compare import is_newer_version
 from obsflow.operators.merge import latest_per_key
-from obsflow.operators.rollup import hourly_metrics
+from obsflow.operators.reuse import cached
 from obsflow.operators.series import join_spans
-from obsflow.plans.layers import silver_table
-from obsflow.plans.silver import upsert_observations
+from obsflow.plans.gold import apply_late_data
+from obsflow.plans.layers import gold_table, silver_table
 from obsflow.sources.tables import KeyedTable, by_hash
 from obsflow.streaming.view import StreamView
 from obsflow.weather import LOCATION, MEASUREMENTS, OBSERVATION, POSITION, STRONG_WIND_KMH, VERSION
@@ -31,42 +30,28 @@ def _typed(names: Sequence[str]) -> schemas.Schema:
     return {name: schemas.SILVER[name] for name in names}
 
 
-def _shifted(periods: frozenset[str], count: int) -> frozenset[str]:
-    """The days or hours that come ``count`` after these, which are named in ISO form."""
-    return frozenset(str(np.datetime64(period) + count) for period in periods)
-
-
 @dataclass(kw_only=True)
 class HourlyGold(StreamView):
     """Hourly metrics in which a correction replaces the earlier version's contribution.
 
-    A maximum cannot be taken back, so the periods that a batch touches are computed again from
-    the newest versions. The rows carry no stamp, which spares comparing them with the old ones.
+    A maximum cannot be taken back, so the hours that a batch touches are computed again from the
+    newest versions.
     """
 
-    _HOUR = {name: sql_type for name, sql_type in schemas.GOLD.items() if name != "updated_at"}
-
     def __post_init__(self):
-        spark, feed = self.spark, self.feed
-        self._silver = silver_table(spark, f"{self.path}/silver", feed, self.layout)
-        self._gold = self.layout.table(
-            spark, f"{self.path}/gold", self._HOUR, feed.hourly_key, "hour_start", feed.zone
-        )
+        self._silver = silver_table(self.spark, f"{self.path}/silver", self.feed, self.layout)
+        self._gold = gold_table(self.spark, f"{self.path}/gold", self.feed, self.layout)
 
     def apply(self, batch: DataFrame) -> None:
-        if touched := upsert_observations(batch, self._silver, self.feed).partitions:
-            self._gold.write(hourly_metrics(self._silver.read_partitions(touched), self.feed))
+        apply_late_data(batch, self._silver, self._gold, feed=self.feed)
 
     def read(self) -> DataFrame:
-        return self._gold.read()
+        return self._gold.read().drop("updated_at")
 
 
 @dataclass(kw_only=True)
 class CurrentConditions(StreamView):
-    """Each location's most recent observation, in its newest version.
-
-    A batch brings news of most locations, so the table is rewritten in one pass and not merged.
-    """
+    """Each location's most recent observation, in its newest version."""
 
     buckets: int = 8
 
@@ -77,9 +62,8 @@ class CurrentConditions(StreamView):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        self._conditions.recover()
-        known = batch.unionByName(self._conditions.read())
-        self._conditions.write(latest_per_key(known, LOCATION, ("weather_time", *VERSION)))
+        recency = ("weather_time", *VERSION)
+        self._conditions.merge(latest_per_key(batch, LOCATION, recency), is_newer_version(recency))
 
     def read(self) -> DataFrame:
         return self._conditions.read()
@@ -127,24 +111,25 @@ class WindAlerts(StreamView):
         self._alerts = self._table("alerts", self._ALERT, self._WINDOW, "window_start")
 
     def apply(self, batch: DataFrame) -> None:
-        newest = latest_per_key(batch, OBSERVATION, VERSION)
-        if touched := self._winds.merge(newest, is_newer_version(VERSION)).partitions:
+        # A window that starts late in a period reaches into the next.
+        reach = F.explode(F.array(*(shift("weather_time", hours * HOUR) for hours in (-1, 0, 1))))
+        with cached(latest_per_key(batch, OBSERVATION, VERSION)) as newest:
+            self._winds.merge(newest, is_newer_version(VERSION))
             self._alerts.recover()
-            # A window that starts late in a period reaches into the next.
-            self._alerts.write(self._recount(touched | _shifted(touched, -1)))
+            counts = self._recount(self._winds.partitions_of(newest.select(reach.alias("weather_time"))))
+            self._alerts.put(counts.join(self._in_windows(newest), list(self._WINDOW), "left_semi"))
 
     def read(self) -> DataFrame:
         return self._alerts.read().where("windy_count > 0")
 
-    def _recount(self, periods: frozenset[str]) -> DataFrame:
+    def _recount(self, periods: Collection[str]) -> DataFrame:
         """The counts of the periods' windows that have windy observations or have had an alert."""
         wind = F.col("wind_speed_10m")
-        winds = self._winds.read_partitions(periods | _shifted(periods, 1))
+        winds = self._winds.read_partitions(periods)
         windy = self._in_windows(winds.where(is_finite(wind) & (wind >= self.threshold)))
         alerted = self._alerts.read_partitions(periods).select(*self._WINDOW)
         return (
-            windy.where(self._alerts.belongs_in(periods))
-            .unionByName(alerted, allowMissingColumns=True)
+            windy.unionByName(alerted, allowMissingColumns=True)
             .groupBy(*self._WINDOW)
             .agg(F.count(wind).alias("windy_count"), F.max(wind).alias("max_wind_speed"))
         )
@@ -187,9 +172,10 @@ class FeedSessions(StreamView):
         self._activity = self._table("activity", self._ACTIVITY, self._HOUR, "broker_hour")
 
     def apply(self, batch: DataFrame) -> None:
-        messages = self._messages.read_partitions(self._messages.append_missing(batch))
         hour = floor_time("kafka_timestamp", HOUR).alias("broker_hour")
-        self._activity.write(
+        self._messages.append_missing(batch)
+        messages = self._messages.read_groups(batch, *LOCATION, hour)
+        self._activity.put(
             messages.groupBy(*LOCATION, hour).agg(
                 F.min("kafka_timestamp").alias("start_time"),
                 F.max("kafka_timestamp").alias("end_time"),

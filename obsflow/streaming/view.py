@@ -19,8 +19,8 @@ from obsflow.weather import WEATHER
 class StreamView(ABC):
     """A result with its tables and its checkpoint under one folder.
 
-    No view has a watermark: however late a row comes, it counts. A batch costs as much as the
-    periods of ``layout`` that it touches, so a large feed wants hours and not days.
+    No view has a watermark: however late a row comes, it counts. A batch looks for its keys in
+    the periods of ``layout`` that it touches, so a large feed wants hours and not days.
     """
 
     spark: SparkSession

@@ -1,7 +1,9 @@
 """Newest-wins deduplication, hourly metrics and the two merges."""
 
-from obsflow.operators.merge import latest_per_key, upsert_changed, upsert_newest
+from obsflow.functions.compare import has_changed
+from obsflow.operators.merge import latest_per_key, with_actions
 from obsflow.operators.rollup import hourly_metrics
+from obsflow.plans.silver import upsert_observations
 from obsflow.weather import METRICS, OBSERVATION, VERSION, WEATHER
 from tests.building import NAN, NOON, after, gold, gold_row, reading, readings, rows_of, values_of
 from tests.comparing import assert_same_rows
@@ -50,7 +52,7 @@ def test_nan_is_the_greatest_value_and_spoils_its_mean(spark):
     assert_same_rows(hourly_metrics(rows, WEATHER), [expected])
 
 
-def test_merging_by_version_tells_what_happened_to_each_row(spark):
+def test_merging_by_version_tells_what_happened_to_each_row(spark, lake):
     stored = [reading(5, latitude=float(place)) for place in (1, 2, 3, 4)]
     offered = [
         reading(6, latitude=0.0),
@@ -60,16 +62,18 @@ def test_merging_by_version_tells_what_happened_to_each_row(spark):
         reading(4, latitude=3.0),
     ]
     batch = readings(spark, *offered)
-    merged = upsert_newest(readings(spark, *stored), batch, OBSERVATION, VERSION)
+    lake.silver.write(readings(spark, *stored))
+    report = upsert_observations(batch, lake.silver, report=True)
+    merged = with_actions(lake.silver.read(), report.actions, OBSERVATION)
     actions = ["inserted", "updated", "replayed", "stale", "untouched"]
     rows = [offered[0], offered[2], *stored[1:]]
     assert_same_rows(merged, [{**row, "action": action} for row, action in zip(rows, actions)])
 
-    again = upsert_newest(merged.drop("action"), batch, OBSERVATION, VERSION)
-    assert_same_rows(again.drop("action"), rows)
+    upsert_observations(batch, lake.silver)
+    assert_same_rows(lake.silver.read(), rows)
 
 
-def test_merging_by_change_restamps_only_rows_whose_metrics_moved(spark):
+def test_merging_by_change_restamps_only_rows_whose_metrics_moved(spark, lake):
     changes = [(None, None), (NAN, NAN), (1.0, 1.0 + 1e-12), (None, 1.0), (NAN, 1.0), (1.0, 1.1)]
     stored, offered = (
         [
@@ -80,9 +84,9 @@ def test_merging_by_change_restamps_only_rows_whose_metrics_moved(spark):
     )
 
     def stamps(tolerance):
-        tables = gold(spark, *stored), gold(spark, *offered)
-        merged = upsert_changed(*tables, WEATHER.hourly_key, METRICS, tolerance)
-        return [row["updated_at"] != NOON for row in rows_of(merged, "latitude")]
+        lake.gold.write(gold(spark, *stored))
+        lake.gold.merge(gold(spark, *offered), has_changed(METRICS, tolerance))
+        return [row["updated_at"] != NOON for row in rows_of(lake.gold.read(), "latitude")]
 
     assert stamps(tolerance=1e-9) == [False, False, False, True, True, True]
     assert stamps(tolerance=0) == [False, False, True, True, True, True]

@@ -49,6 +49,19 @@ def test_a_refresh_carries_only_what_is_new(spark, tmp_path, period):
     assert data_files(lake.root) == written
 
 
+def test_one_correction_recomputes_and_stages_one_row_of_its_day(spark, lake, monkeypatch):
+    others = [response(10 + n, payload(latitude=n % 3, time=f"2026-09-22T1{n}:00")) for n in range(9)]
+    lake.responses.append(responses(spark, *EARLY, *others))
+    refresh_layers(lake, NOON)
+
+    monkeypatch.setattr(lake.gold, "merge", MagicMock(wraps=lake.gold.merge))
+    lake.serving = MagicMock(wraps=lake.serving)
+    lake.responses.append(responses(spark, CORRECTION))
+    assert refresh_layers(lake, after(minutes=5)) == 1
+    assert lake.gold.merge.call_args.args[0].count() == 1
+    assert lake.serving.upsert.call_args.args[0].count() == 1
+
+
 def test_a_failed_stage_stops_the_later_ones_and_a_rerun_resumes(spark, lake, monkeypatch):
     lake.responses.append(responses(spark, *EARLY, CORRECTION))
     for done, (layer, method) in enumerate(STAGES.items()):

@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import MagicMock
 from uuid import uuid4
 
 import duckdb
@@ -11,6 +12,7 @@ import pytest
 from obsflow import schemas
 from obsflow.plans import export
 from obsflow.sources import files
+from obsflow.sources import serving as serving_tables
 from obsflow.sources.jdbc import Database, JdbcServingTable
 from tests.building import (
     NAN,
@@ -88,18 +90,34 @@ def test_an_hour_that_the_clock_shows_twice_is_refused_before_anything_is_writte
 
 def test_a_failed_commit_leaves_no_trace_in_the_folder(spark, lake, monkeypatch):
     export.export_gold(gold(spark, gold_row()), lake.serving)
-    monkeypatch.setattr(files, "publish_folder", lambda rows, path: 1 / 0)
+    monkeypatch.setattr(files, "publish_folder", lambda *arguments: 1 / 0)
     with pytest.raises(ZeroDivisionError):
         export.export_gold(gold(spark, gold_row(observation_count=2)), lake.serving)
     assert values_of(lake.serving.read(), "observation_count") == [1]
     assert len(list(Path(lake.serving.path).iterdir())) == 1
 
 
+def test_old_commits_are_folded_and_an_export_opens_only_its_days(spark, lake, monkeypatch):
+    monkeypatch.setattr(serving_tables, "_FOLD", 2)
+    for number in range(1, 7):
+        row = gold_row(hour_start=after(days=number % 3), observation_count=number)
+        export.export_gold(gold(spark, row), lake.serving, export_id=number)
+    current = lake.serving.read()
+    assert values_of(current, "export_id") == values_of(current, "observation_count") == [4, 5, 6]
+    assert {file.split("/")[-3][-1] for file in current.inputFiles()} == {"4", "6"}
+
+    monkeypatch.setattr(files, "read_parquet", MagicMock(wraps=files.read_parquet))
+    assert export.export_gold(gold(spark, gold_row()), lake.serving) == 1
+    opened = [path for call in files.read_parquet.call_args_list for path in call.args[2:]]
+    assert [Path(path).name for path in opened] == ["local_date=2026-09-22"] * 2
+
+
 def test_of_two_writers_that_saw_the_same_table_only_one_commits(spark, lake, monkeypatch):
     monkeypatch.setattr(lake.serving, "_last_commit", lambda: 0)
     export.export_gold(gold(spark, gold_row()), lake.serving)
     with pytest.raises(FileExistsError):
         export.export_gold(gold(spark, gold_row(latitude=1.0)), lake.serving)
+    monkeypatch.undo()
     assert values_of(lake.serving.read(), "latitude") == [36.8]
 
 

@@ -1,22 +1,27 @@
 """Keyed tables, append-only logs and the scratch space."""
 
 import os
-import shutil
+from concurrent.futures import ThreadPoolExecutor
+from itertools import count, takewhile
 from pathlib import Path
+from threading import Event
 from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from obsflow import schemas
 from obsflow.functions.compare import is_newer_version
 from obsflow.operators.reuse import lookup_table, materialize
+from obsflow.plans.audit import audit_layers
+from obsflow.plans.gold import run_gold
 from obsflow.plans.layers import Lake, Layout, silver_table
 from obsflow.sources import files, tables
 from obsflow.sources.logs import AppendLog
-from obsflow.streaming.changes import for_changed_partitions
+from obsflow.streaming.changes import for_changed_groups
 from obsflow.streaming.runner import AVAILABLE_NOW, run_stream
 from obsflow.weather import VERSION
 from tests.building import NAN, after, data_files, raw_log, reading, readings, values_of
@@ -89,15 +94,89 @@ def test_a_large_partition_that_only_gains_rows_keeps_its_files(spark, table, la
     assert_same_rows(table.read(), [*TWO_DAYS[:2], new, correction])
 
 
-def test_appends_do_not_pile_up_small_files(spark, table, monkeypatch):
-    table.write(readings(spark, reading(0)))
-    (first_file,) = data_files(table.path)
-    for copy in range(8):
-        shutil.copy(first_file, first_file.with_name(f"copy-{copy}.parquet"))
-    monkeypatch.setattr(tables, "SMALL_BYTES", 8 * first_file.stat().st_size)
-    merge(table, reading(1, latitude=1.0))
-    assert table.read().count() == 10
-    assert len(data_files(table.path)) < 9
+def test_small_inserts_do_not_pile_up_small_files(spark, table, monkeypatch):
+    table.write(readings(spark, *(reading(n, latitude=n / 7) for n in range(20_000))))
+    (large_file,) = data_files(table.path)
+    monkeypatch.setattr(tables, "SMALL_BYTES", large_file.stat().st_size - 1)
+    for number in range(1, 9):
+        merge(table, reading(number, latitude=-float(number)))
+    assert table.read().count() == 20_008
+    assert large_file in data_files(table.path) and len(data_files(table.path)) < 8
+
+
+@pytest.fixture
+def large_day(spark, table, large_partitions, monkeypatch):
+    """One day that is stored in ten pieces."""
+    monkeypatch.setattr(tables, "PIECE_ROWS", 100)
+    rows = [reading(number, latitude=float(number)) for number in range(1000)]
+    table.write(readings(spark, *rows))
+    return rows
+
+
+def test_a_correction_rewrites_one_piece_of_a_large_day(table, large_day):
+    before, correction = data_files(table.path), reading(5000, latitude=0.0)
+    assert merge(table, correction).updated == 1
+    assert (len(before), len(before & data_files(table.path))) == (10, 9)
+    assert_same_rows(table.read(), [correction, *large_day[1:]])
+
+
+def test_writing_a_partition_anew_leaves_none_of_its_pieces_behind(spark, table, large_day):
+    table.write(readings(spark, *large_day[:150]))
+    assert_same_rows(table.read(), large_day[:150])
+    assert merge(table, *large_day).inserted == 850
+    assert_same_rows(table.read(), large_day)
+
+
+def test_a_reader_outlasts_a_writer_that_never_stops(table, large_day):
+    corrections = (reading(offset, latitude=0.0) for offset in count(5000))
+
+    def count_places(rows):
+        merge(table, next(corrections))
+        return rows.select("latitude").distinct().count()
+
+    assert silver_table(table.spark, table.path).read_beside_writer(count_places) == 1000
+
+
+def test_gold_and_the_audit_miss_no_day_while_silver_is_merged(spark, lake):
+    lake.silver.write(readings(spark, *TWO_DAYS))
+    writer, done = silver_table(spark, lake.silver.path), Event()
+
+    def keep_correcting():
+        for offset in takewhile(lambda _: not done.is_set(), count(10)):
+            merge(writer, {**TWO_DAYS[offset % 3], "kafka_offset": offset})
+
+    def count_rows(silver):
+        report = audit_layers(lake.bronze.read(), silver)
+        return values_of(report.where("section = 'silver_rows'"), "row_count")
+
+    with ThreadPoolExecutor() as pool:
+        writing = pool.submit(keep_correcting)
+        try:
+            for _ in range(2):
+                assert lake.silver.read_beside_writer(count_rows) == [3]
+                assert lake.silver.read_beside_writer(lambda rows: run_gold(rows, lake.gold)).offered == 3
+        finally:
+            done.set()
+        writing.result()
+
+
+def test_delta_is_asked_to_merge_only_the_changed_rows(spark, tmp_path, monkeypatch):
+    orc = silver_table(spark, str(tmp_path), layout=Layout(table_format="orc"))
+    orc.write(readings(spark, *TWO_DAYS))
+    load, writer, matched = DataFrameReader.load, MagicMock(), []
+
+    def merge_into(rows, view, condition):
+        joined = rows.join(spark.table(view), condition, "left")
+        matched.extend(joined.select("source.kafka_offset", f"{view}.kafka_offset").collect())
+        return writer
+
+    # ORC stands in for Delta's files, and a join for its merge.
+    monkeypatch.setattr(DataFrameReader, "load", lambda reader, path, _format: load(reader, path, "orc"))
+    monkeypatch.setattr(type(orc.read()), "mergeInto", merge_into)
+    delta = silver_table(spark, str(tmp_path), layout=Layout(table_format="delta"))
+    merge(delta, reading(4), TWO_DAYS[1], reading(5, latitude=2.0))
+    assert sorted(map(tuple, matched)) == [(4, 1), (5, None)]
+    writer.whenMatched().updateAll().whenNotMatched().insertAll().merge.assert_called_once()
 
 
 def test_a_small_batch_finds_its_odd_keys_in_a_large_partition(spark, table, large_partitions):
@@ -108,7 +187,7 @@ def test_a_small_batch_finds_its_odd_keys_in_a_large_partition(spark, table, lar
     assert values_of(table.read(), "kafka_offset") == [3, 4, 5, 7]
 
 
-def test_a_partition_lost_in_mid_swap_is_put_back_by_the_next_writer(spark, table):
+def test_a_partition_lost_in_mid_swap_is_put_back_by_the_next_writer(spark, table, monkeypatch):
     def stage(name, rows, finished, age):
         staged = silver_table(spark, f"{table.path}/.spark-staging-{name}")
         staged.write(readings(spark, *rows))
@@ -123,6 +202,9 @@ def test_a_partition_lost_in_mid_swap_is_put_back_by_the_next_writer(spark, tabl
     stage("unfinished", TWO_DAYS[:1], finished=False, age=0)
 
     reopened = silver_table(spark, table.path)
+    monkeypatch.setattr(tables, "_PAUSES_SECONDS", (0, 0))
+    with pytest.raises(tables.TableChangingError):
+        reopened.read()
     assert merge(reopened, reading(4)).updated == 1
     assert_same_rows(reopened.read(), [reading(4), *TWO_DAYS[1:]])
 
@@ -178,11 +260,11 @@ def test_a_table_is_not_opened_in_another_layout(spark, tmp_path):
     assert merge(Lake.open(spark, str(tmp_path)).silver, reading(2)).updated
 
 
-def test_changed_partitions_are_handed_over_until_the_handler_succeeds(spark, table, tmp_path):
+def test_changed_groups_are_handed_over_until_the_handler_succeeds(spark, table, tmp_path):
     seen = []
 
     def follow(handle=lambda rows: seen.append(values_of(rows, "kafka_offset"))):
-        for_changed_partitions(table, str(tmp_path / "checkpoint"), handle)
+        for_changed_groups(table, str(tmp_path / "checkpoint"), ["weather_time"], handle)
 
     follow()
     table.write(readings(spark, *TWO_DAYS))
@@ -197,6 +279,11 @@ def test_changed_partitions_are_handed_over_until_the_handler_succeeds(spark, ta
     follow()
     assert seen == [[1, 2, 3], [2, 5]]
 
+    merge(table, reading(6, weather_time=after(hours=1)))
+    merge(table, reading(7, weather_time=after(hours=2)))
+    follow()
+    assert seen[2:] == [[6, 7]]
+
 
 def test_a_log_segment_appears_once_and_whole_or_not_at_all(spark, tmp_path):
     log = AppendLog(spark, str(tmp_path / "log"), schemas.BRONZE)

@@ -79,6 +79,15 @@ def test_current_conditions_take_corrections_but_no_late_older_weather(feeder):
     assert_same_rows(conditions.feed(late), [corrected])
 
 
+@pytest.mark.parametrize("name", ["HourlyGold", "CurrentConditions", "WindAlerts", "FeedSessions"])
+def test_a_batch_of_stale_rows_writes_no_file(feeder, name):
+    view, windy = feeder(getattr(observations, name)), reading(1, wind_speed_10m=70.0)
+    view.feed(windy)
+    written = data_files(view.view.path)
+    assert not view.feed(windy).isEmpty()
+    assert data_files(view.view.path) == written
+
+
 def test_distinct_readings_pass_corrections_and_are_never_rewritten(feeder):
     distinct = feeder(observations.DistinctReadings)
     odd = reading(1, weather_code=None, temperature_2m=NAN)
@@ -149,6 +158,7 @@ def test_a_poll_is_decided_by_its_first_good_attempt_or_else_its_last(feeder):
     assert decided(3, "{}") == (3, "shape", 1)
     assert decided(1, "junk") == (3, "shape", 2)
     assert decided(2, payload()) == (2, "ok", 3)
+    assert not polls.job.query.lastProgress.stateOperators
 
 
 @by_day_and_hour
