@@ -1,5 +1,8 @@
 """Relating locations to the locations and sites near them."""
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,8 +10,9 @@ from pyspark.sql import functions as F
 from obsflow.analytics.selection import is_plausible
 from obsflow.functions.clock import HOUR, micros, period_number
 from obsflow.functions.columns import is_finite
-from obsflow.operators.neighbourhoods import Neighbourhood, summarise_neighbourhoods, weekly_series
+from obsflow.operators.neighbourhoods import Tile, summarise_neighbourhoods, weekly_series
 from obsflow.operators.reuse import KEY_HASH, materialize, shuffle_once
+from obsflow.operators.skew import salted_join
 from obsflow.operators.spatial import link_groups, nearest_within
 from obsflow.weather import LOCATION, STRONG_WIND_KMH
 
@@ -27,18 +31,32 @@ def neighbour_temperature_check(
 ) -> DataFrame:
     """Each hourly temperature against the median of the other locations within ``km``."""
 
-    def medians(around: Neighbourhood) -> dict[str, np.ndarray]:
-        # Sorting puts each hour's missing values last.
-        own, ascending = around.own_values, np.sort(around.values[~around.is_own].T)
-        known = np.isfinite(ascending).sum(axis=1)
-        (hours,) = np.nonzero(np.isfinite(own) & (known >= max(min_neighbours, 1)))
-        lower, upper = (ascending[hours, (known[hours] - back) // 2] for back in (1, 0))
-        return {
-            "hour": around.hours[hours],
-            "avg_temperature": own[hours],
-            "neighbour_count": known[hours],
-            "neighbour_median": lower / 2 + upper / 2,
-        }
+    def medians(tile: Tile) -> Iterator[dict[str, np.ndarray]]:
+        """Sort each hour once for all centres, which then count their way to their own middle."""
+        n_series, order = len(tile.places), np.argsort(tile.values.T)
+        ascending, run = np.take_along_axis(tile.values.T, order, 1), min(math.isqrt(n_series), 255)
+        # Missing values, and what fills up the last run, belong to a series that is near to none.
+        order = np.where(np.isnan(ascending), n_series, order)
+        order = np.pad(order, [(0, 0), (0, -n_series % run)], constant_values=n_series)
+        for block in tile.blocks():
+            others = np.pad((block.is_near & ~block.is_own).T.copy(), [(0, 1), (0, 0)])
+            members = others[order.reshape(len(order), -1, run)].view(np.uint8)
+            totals = members.sum(axis=2, dtype=np.uint8).cumsum(axis=1, dtype=int)
+            is_checked = np.isfinite(block.own_values.T) & (totals[:, -1] >= max(min_neighbours, 1))
+            hour, centre = np.nonzero(is_checked)
+            totals, median = totals[hour, :, centre], 0
+            for rank in ((totals[:, -1:] - 1) // 2, totals[:, -1:] // 2):
+                runs = (totals <= rank).sum(axis=1)
+                within = members[hour, runs, :, centre].cumsum(axis=1, dtype=int)
+                within += np.take_along_axis(totals, runs[:, np.newaxis], 1) - within[:, -1:]
+                median += ascending[hour, runs * run + (within <= rank).sum(axis=1)] / 2
+            yield {
+                "centre": block.numbers[centre],
+                "hour": tile.hours[hour],
+                "avg_temperature": block.own_values[centre, hour],
+                "neighbour_count": totals[:, -1],
+                "neighbour_median": median,
+            }
 
     values = {
         "avg_temperature": "double",
@@ -57,14 +75,14 @@ def neighbour_temperature_check(
 def _weekly_moments(gold: DataFrame, km: float) -> DataFrame:
     """Per pair of locations and week, the centred moments of the hours that both have."""
 
-    def moments(around: Neighbourhood) -> dict[str, np.ndarray]:
-        north, east = (around.places - around.centre).T
-        is_greater = (north > 0) | ((north == 0) & (east > 0))
-        own = around.own_values
-        is_partner = is_greater & (np.isfinite(around.values) @ np.isfinite(own))
-        partners = around.values[is_partner]
+    def moments_of(tile: Tile, centre: int, own: np.ndarray, is_near: np.ndarray) -> dict:
+        north, east = (tile.places - tile.centres[centre]).T
+        (greater,) = np.nonzero(is_near & ((north > 0) | ((north == 0) & (east > 0))))
+        greater = greater[np.isfinite(tile.values[greater]) @ np.isfinite(own)]
+        partners = tile.values[greater]
         common = np.isfinite(own + partners)
-        columns = {**dict(zip(_B, around.places[is_partner].T)), "hours": common.sum(axis=1)}
+        columns = dict(zip(_B, tile.places[greater].T))
+        columns |= {"centre": np.full(len(greater), centre), "hours": common.sum(axis=1)}
         centred = {}
         for side, values in (("a", own), ("b", partners)):
             values = np.where(common, values, np.nan)
@@ -77,6 +95,11 @@ def _weekly_moments(gold: DataFrame, km: float) -> DataFrame:
             columns[first + second] = np.einsum("ij,ij->i", centred[first], centred[second])
         return columns
 
+    def moments(tile: Tile) -> Iterator[dict[str, np.ndarray]]:
+        for block in tile.blocks():
+            for centre in zip(block.numbers, block.own_values, block.is_near):
+                yield moments_of(tile, *centre)
+
     of_sides = [f"{name}_{side}" for side in "ab" for name in ("mean", "low", "high")]
     schema = {"hours": "bigint", **dict.fromkeys([*_B, *of_sides, "aa", "bb", "ab"], "double")}
     series = weekly_series(gold, "avg_temperature")
@@ -134,16 +157,18 @@ def site_hourly_interpolation(
 ) -> DataFrame:
     """Hourly temperature at each site, weighting locations by inverse squared distance."""
 
-    def weighted_means(around: Neighbourhood) -> dict[str, np.ndarray]:
-        known = np.isfinite(around.values)
-        weights = np.maximum(around.distance_km, min_km) ** -2
-        weighted = np.einsum("i,ij->j", weights, np.where(known, around.values, 0))
-        hours = known.any(axis=0)
-        return {
-            "hour": around.hours[hours],
-            "source_count": known.sum(axis=0)[hours],
-            "temperature": weighted[hours] / np.einsum("i,ij->j", weights, known)[hours],
-        }
+    def weighted_means(tile: Tile) -> Iterator[dict[str, np.ndarray]]:
+        known, values = np.isfinite(tile.values).astype(float), np.nan_to_num(tile.values)
+        for block in tile.blocks():
+            weights = block.is_near * np.maximum(block.distance_km, min_km) ** -2
+            counts = block.is_near @ known
+            found = centre, hour = np.nonzero(counts)
+            yield {
+                "centre": block.numbers[centre],
+                "hour": tile.hours[hour],
+                "source_count": counts[found].astype(int),
+                "temperature": (weights @ values)[found] / (weights @ known)[found],
+            }
 
     values = {"source_count": "bigint", "temperature": "double"}
     series = weekly_series(gold.where(is_plausible("avg_temperature")), "avg_temperature")
@@ -168,14 +193,14 @@ def storm_systems(
     members = materialize(linked, "storm-members")
     systems = members.groupBy("group").agg(
         F.min(F.struct(*member)).alias("origin"),
-        F.count("*").alias("member_count"),
+        F.count("*").alias("n_rows"),
         F.max("max_wind_speed").alias("peak_wind"),
     )
-    return members.join(systems, "group").select(
+    return salted_join(members, materialize(systems, "storms"), "group").select(
         *member,
         F.col("origin.hour_start").alias("origin_hour"),
         *(F.col(f"origin.{name}").alias(f"origin_{name}") for name in LOCATION),
-        "member_count",
+        F.col("n_rows").alias("member_count"),
         "peak_wind",
     )
 
@@ -187,10 +212,10 @@ def merge_nearby_locations(readings: DataFrame, km: float = 1) -> DataFrame:
     members = materialize(linked, "location-groups")
     groups = members.groupBy("group").agg(
         F.min(F.struct(-F.col("times"), *LOCATION)).alias("canonical"),
-        F.count("*").alias("group_size"),
+        F.count("*").alias("n_rows"),
     )
-    return members.join(groups, "group").select(
+    return salted_join(members, materialize(groups, "canonical-locations"), "group").select(
         *LOCATION,
         *(F.col(f"canonical.{name}").alias(f"canonical_{name}") for name in LOCATION),
-        "group_size",
+        F.col("n_rows").alias("group_size"),
     )

@@ -1,13 +1,14 @@
 """Summaries of the hourly series around each of many places.
 
 As rows, a crowded area would take one for every two places and hour. Here Spark brings a week
-of nearby series to a tile of centres, and each centre's neighbours are then one array. Nothing
-is shuffled per pair. A crowded area is divided among tasks by its centres and by its hours, down
-to the single hour whose values an exact median must see together.
+of nearby series to a tile of centres, where they are one array for all of them. Nothing is
+shuffled per pair. A crowded area is divided among tasks by its hours, down to the single hour
+whose values an exact median must see together. It is also divided by its centres, but as that
+copies the series, only into logarithmically many parts.
 """
 
 import sys
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -31,40 +32,60 @@ CENTRES_PER_TILE = 64
 # A week of this many series takes under 100 MB in a task.
 SERIES_PER_TILE = 20_000
 
+_BLOCK_BYTES = 2**26
 _WEEK_HOURS = 168
 _TILE = (CUBE, "week", "_centre_part", "_hour_part")
 
 
-class Neighbourhood(NamedTuple):
-    """Up to a week of the series within reach of one centre.
+class Centres(NamedTuple):
+    """Some centres of a tile. The matrices have a row for each of them and a column per series.
 
     Attributes:
-        centre: Its latitude and longitude.
+        numbers: Where they stand among the tile's centres.
+        distance_km: How far each series is.
+        is_near: Whether it is within reach, as the centre's own is.
+        is_own: Whether it has exactly the centre's coordinates.
+        own_values: Each centre's own series; all NaN if it has none.
+    """
+
+    numbers: np.ndarray
+    distance_km: np.ndarray
+    is_near: np.ndarray
+    is_own: np.ndarray
+    own_values: np.ndarray
+
+
+class Tile(NamedTuple):
+    """Up to a week of all series that may be within ``km`` of some centres.
+
+    Attributes:
+        centres: A latitude and a longitude for each centre.
+        places: The same for each series.
         hours: The hours covered, counted from the epoch.
-        places: A latitude and a longitude for each series, the centre's own included.
-        distance_km: How far each series is from the centre.
         values: A row for each series and a column for each hour; NaN where there is no value.
     """
 
-    centre: np.ndarray
-    hours: np.ndarray
+    centres: np.ndarray
     places: np.ndarray
-    distance_km: np.ndarray
+    hours: np.ndarray
     values: np.ndarray
+    km: float
 
-    @property
-    def is_own(self) -> np.ndarray:
-        """For each series, whether it has exactly the centre's coordinates."""
-        return (self.places == self.centre).all(axis=1)
+    def blocks(self) -> Iterator[Centres]:
+        """The centres, as many at a time as fit in memory with a byte for each value."""
+        size = max(1, _BLOCK_BYTES // (len(self.places) * max(len(self.hours), 64)))
+        for start in range(0, len(self.centres), size):
+            centres = self.centres[start : start + size, np.newaxis]
+            distance, is_own = _distance_km(centres, self.places), (centres == self.places).all(2)
+            own = np.where(is_own.any(axis=1, keepdims=True), self.values[is_own.argmax(1)], np.nan)
+            yield Centres(start + np.arange(len(own)), distance, distance <= self.km, is_own, own)
 
-    @property
-    def own_values(self) -> np.ndarray:
-        """The centre's own series; all NaN if it has none."""
-        return next(iter(self.values[self.is_own]), np.full(len(self.hours), np.nan))
 
+Summary = Callable[[Tile], Iterable[Mapping[str, np.ndarray]]]
+"""Gives batches of columns, among them each row's ``centre`` by its number.
 
-Summary = Callable[[Neighbourhood], Mapping[str, np.ndarray]]
-"""Gives columns of equal length. As a nested function it needs no package on the executors."""
+As a nested function it needs no package on the executors.
+"""
 
 
 def weekly_series(hourly: DataFrame, value: str) -> DataFrame:
@@ -88,28 +109,21 @@ def _hours_and_values(series: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return hours, values
 
 
-def _distance_km(centre: np.ndarray, places: np.ndarray) -> np.ndarray:
-    north, east = (np.sin(np.radians(places - centre) / 2) ** 2).T
-    haversine = north + np.cos(np.radians(centre[0])) * np.cos(np.radians(places[:, 0])) * east
-    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(haversine, 1)))
+def _distance_km(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    north, east = np.moveaxis(np.sin(np.radians(second - first) / 2) ** 2, -1, 0)
+    narrowing = np.cos(np.radians(first[..., 0])) * np.cos(np.radians(second[..., 0]))
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(north + narrowing * east, 1)))
 
 
 def _summarise_tile(summary: Summary, km: float, centres: pa.Table, series: pa.Table) -> pa.Table:
     hours, values = _hours_and_values(series)
     if not centres or not values.size:
         return pa.table({})
-    places = _places(series)
-    parts = []
-    for centre in _places(centres):
-        distance = _distance_km(centre, places)
-        near = distance <= km
-        around = Neighbourhood(centre, hours, places[near], distance[near], values[near])
-        parts.append(pa.table(summary(around)))
-    owners = np.repeat(np.arange(len(parts)), [len(part) for part in parts])
-    result = pa.concat_tables(parts).combine_chunks()
+    tile = Tile(_places(centres), _places(series), hours, values, km)
+    result = pa.concat_tables(map(pa.table, summary(tile))).combine_chunks()
     for name in centres.drop_columns(_TILE).column_names:
-        result = result.append_column(name, centres[name].take(owners))
-    return result
+        result = result.append_column(name, centres[name].take(result["centre"]))
+    return result.drop_columns("centre")
 
 
 def _in_tiles(centres: DataFrame, series: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -119,7 +133,7 @@ def _in_tiles(centres: DataFrame, series: DataFrame) -> tuple[DataFrame, DataFra
     few_hours = F.least(F.ceil(F.count("*") / SERIES_PER_TILE), F.lit(_WEEK_HOURS))
     parts = (
         centres.groupBy(key)
-        .agg(F.ceil(F.count("*") / CENTRES_PER_TILE).alias("_centre_parts"))
+        .agg(F.ceil(F.log2(F.count("*") / CENTRES_PER_TILE + 1)).alias("_centre_parts"))
         .join(series.groupBy(CUBE, "week").agg(few_hours.alias("_hour_parts")), key)
     )
 

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from obsflow.operators.reuse import materialize
 
@@ -11,6 +12,12 @@ from obsflow.operators.reuse import materialize
 _TASK_BYTES = 2**17
 _SPLIT_BYTES = 2**22
 
+# A lookup table of at most this size is broadcast.
+_BROADCAST_BYTES = 2**20
+
+# No key is divided into parts of fewer rows than this.
+_LEAST_SALT_ROWS = 128
+
 
 def shuffle_tasks(rows: DataFrame) -> int:
     """The session's number of shuffle partitions."""
@@ -52,11 +59,60 @@ def split_hot_keys(
     return rows.join(hot_keys, list(key), "left_anti"), rows.join(hot_keys, list(key), "left_semi")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows: int) -> DataFrame:
+def _size_of(value: Column, kind: DataType) -> Column:
+    """About how many bytes a value takes. Arrays are taken to hold numbers."""
+    if isinstance(kind, StructType):
+        return sum((_size_of(value[field.name], field.dataType) for field in kind), F.lit(16))
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.zeroifnull(F.octet_length(value)).cast("long") + 16
+    return 8 * F.zeroifnull(F.size(value)) + 16 if isinstance(kind, ArrayType) else F.lit(8)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a stored table of one row per key, sharing each hot key among tasks.
+
+    The table's column ``n_rows`` says how many of ``rows`` have the key. A small table is
+    broadcast. Otherwise a key is divided once it has a quarter of a task's fair share, so the
+    broadcast list of hot keys has at most four entries for each shuffle partition.
+    """
+    size = _size_of(F.struct(*table.columns), table.schema)
+    table_bytes, total, most = table.agg(F.sum(size), F.sum("n_rows"), F.max("n_rows")).first()
+    if (table_bytes or 0) <= _BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), key, how)
+    share = max(_LEAST_SALT_ROWS, total // (4 * shuffle_tasks(rows)) + 1)
+    if most <= share:
+        return rows.join(table, key, how)
+
+    hot_keys = (
+        table.where(F.col("n_rows") > share)
+        .groupBy(F.xxhash64(key).alias("_hot"))
+        .agg(F.ceil(F.max("n_rows") / share).alias("_salts"))
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_hot", F.xxhash64(key)).join(F.broadcast(hot_keys), "_hot", "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    left = salted(rows, F.when(salts > 1, F.pmod(F.xxhash64(*rows.columns), salts)).otherwise(0))
+    right = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return left.join(right, [key, "_salt"], how).drop("_salt")
+
+
+def tiled_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    tile_rows: int,
+    any_match: Column | None = None,
+) -> DataFrame:
     """An inner join that spreads a crowded key over tasks, about ``tile_rows`` a side at a time.
 
     Adaptive execution splits a join by the size of its input, and so misses a key whose few
     megabytes give billions of matches. Rows of one side should be distinct.
+
+    With ``any_match`` it is a semi-join on that further condition: a left row stops at its first
+    match in each tile, and comes back once for every tile that has one.
     """
 
     def tile_counts(rows: DataFrame, side: str) -> DataFrame:
@@ -76,7 +132,9 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows:
             .repartition(shuffle_tasks(rows), *tile)
         )
 
-    joined = in_tiles(left, "_left", "_right").join(
-        in_tiles(right, "_right", "_left").hint("merge"), tile
-    )
-    return joined.drop("_left_tile", "_right_tile")
+    left, right = in_tiles(left, "_left", "_right"), in_tiles(right, "_right", "_left").hint("merge")
+    if any_match is None:
+        return left.join(right, tile).drop("_left_tile", "_right_tile")
+    same_tile = [F.col(f"_left.{name}") == F.col(f"_right.{name}") for name in tile]
+    matched = left.alias("_left").join(right.alias("_right"), [*same_tile, any_match], "semi")
+    return matched.drop("_left_tile", "_right_tile")

@@ -20,7 +20,7 @@ from obsflow.functions.geo import (
     is_on_earth,
 )
 from obsflow.operators.components import label_components
-from obsflow.operators.reuse import materialize
+from obsflow.operators.reuse import Hold, holding, materialize
 from obsflow.operators.skew import shuffle_tasks, tiled_join
 
 CUBE = "_cube"
@@ -186,27 +186,29 @@ def _nearby_cells(cells: DataFrame, km: float, cell_edge: float) -> DataFrame:
     )
 
 
-def _confirm_links(doubtful: DataFrame, placed: DataFrame, km: float) -> DataFrame:
+def _confirm_links(doubtful: DataFrame, placed: DataFrame, km: float, hold: Hold) -> DataFrame:
     """The pairs of cells that do hold two points within ``km``, as edges between their nodes.
 
     Only points near the other cell's box are compared, and a point stops at its first match.
+    Two crowded cells that just miss each other are compared in tiles, by many tasks.
     """
 
     def facing(own: str, other: str) -> DataFrame:
         in_cell = F.expr(f"cell = {own}.cell AND step = {own}.step")
-        return (
+        return hold(
             doubtful.join(placed, in_cell)
             .where(_boxes_within(("at", "at"), (f"{other}.low", f"{other}.high"), km))
             .select(
-                F.array("a.cell", "a.step", "b.cell", "b.step").alias(f"{own}_pair"),
+                F.array("a.cell", "a.step", "b.cell", "b.step").alias("pair"),
                 F.struct("latitude", "longitude").alias(f"{own}_point"),
                 F.col("a.node").alias(f"{own}_from"),
                 F.col("b.node").alias(f"{own}_to"),
             )
+            .distinct()
         )
 
     is_close = distance_km(_point_of(F.col("a_point")), _point_of(F.col("b_point"))) <= km
-    linked = facing("a", "b").join(facing("b", "a"), F.expr("a_pair = b_pair") & is_close, "semi")
+    linked = tiled_join(facing("a", "b"), facing("b", "a"), ["pair"], TILE_ROWS, is_close)
     return linked.select(F.col("a_from").alias("a"), F.col("a_to").alias("b"))
 
 
@@ -231,10 +233,11 @@ def link_groups(rows: DataFrame, point: Point, km: float, step: Column | None =
     ).toDF("cell", "step", "latitude", "longitude", "at")
 
     cells = materialize(_summarise_cells(placed), "cells")
-    pairs = materialize(_nearby_cells(cells, km, cell_edge), "cell-pairs")
-    edges = pairs.where("certain").selectExpr("a.node AS a", "b.node AS b")
-    edges = edges.union(_confirm_links(pairs.where("NOT certain"), placed, km))
-
     nodes = cells.selectExpr("cell AS _cell", "step AS _step", "node AS group")
-    groups = label_components(nodes, "group", edges)
+    with holding(rows.sparkSession, "cell-pairs") as hold:
+        pairs = hold(_nearby_cells(cells, km, cell_edge))
+        edges = pairs.where("certain").selectExpr("a.node AS a", "b.node AS b")
+        if not (doubtful := pairs.where("NOT certain")).isEmpty():
+            edges = edges.union(_confirm_links(doubtful, placed, km, hold))
+        groups = label_components(nodes, "group", edges)
     return located.join(groups, ["_cell", "_step"]).select(*rows.columns, "group")

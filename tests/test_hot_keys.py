@@ -1,5 +1,6 @@
 """Operators that divide a long series or a hot key among tasks give the same result as whole."""
 
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -119,3 +120,17 @@ def test_rows_are_numbered_across_partitions(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(numbered.inputFiles()) > 1
     assert values_of(numbered, "number", "value") == list(range(1, 51))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_shares_a_hot_key_among_tasks_and_loses_no_row(spark, monkeypatch, how):
+    session = spark.newSession()
+    for name, value in [("shuffle.partitions", 16), ("adaptive.enabled", False), ("autoBroadcastJoinThreshold", -1)]:
+        session.conf.set(f"spark.sql.{name}", value)
+    monkeypatch.setattr(skew, "_BROADCAST_BYTES", 0)
+    rows = session.range(30_000).selectExpr("id", "if(id % 3 = 0, -1, id % 1000) AS key")
+    counts = rows.where("key != 7").groupBy("key").count().toDF("key", "n_rows")
+    joined = skew.salted_join(rows, counts, "key", how)
+    assert_same_rows(joined, rows.join(counts, "key", how))
+    tasks = Counter(values_of(joined.selectExpr("spark_partition_id() AS task", "n_rows"), "task"))
+    assert max(tasks.values()) < 5000

@@ -9,13 +9,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from obsflow.operators import neighbourhoods
+from obsflow.analytics.neighbours import neighbour_temperature_check
+from obsflow.operators import neighbourhoods, spatial
 from obsflow.operators.components import label_components
 from obsflow.operators.neighbourhoods import summarise_neighbourhoods, weekly_series
 from obsflow.operators.spatial import link_groups, nearest_within, pairs_within
 from obsflow.queries.catalog import all_queries, equivalent_sql
 from obsflow.weather import LOCATION
-from tests.building import NAN, frame, rows_of
+from tests.building import NAN, after, frame, gold, gold_row, rows_of
 from tests.comparing import assert_matches_sql, connect
 
 POINT = {"id": "int", "latitude": "double", "longitude": "double", "step": "bigint"}
@@ -73,6 +74,7 @@ def as_other(spark, points):
 def small_tiles(monkeypatch):
     monkeypatch.setattr(neighbourhoods, "CENTRES_PER_TILE", 2)
     monkeypatch.setattr(neighbourhoods, "SERIES_PER_TILE", 2)
+    monkeypatch.setattr(neighbourhoods, "_BLOCK_BYTES", 1)
 
 
 @pytest.mark.parametrize("km", [1, 25, 500])
@@ -95,9 +97,11 @@ def test_a_neighbourhood_is_whole_however_it_is_divided(spark, small_tiles):
         {"hour_start": F.timestamp_seconds(hour * 3600), "value": F.col("id").cast("double")}
     )
 
-    def totals(around):
-        hours = np.isfinite(around.values).any(axis=0)
-        return {"hour": around.hours[hours], "total": np.nansum(around.values, axis=0)[hours]}
+    def totals(tile):
+        for block in tile.blocks():
+            centre, hour = np.nonzero(block.is_near @ np.isfinite(tile.values))
+            total = (block.is_near @ np.nan_to_num(tile.values))[centre, hour]
+            yield {"centre": block.numbers[centre], "hour": tile.hours[hour], "total": total}
 
     series, schema = weekly_series(hourly, "value"), {"hour": "bigint", "total": "double"}
     found = summarise_neighbourhoods(frame(spark, POINT, centres), series, 60, totals, schema)
@@ -118,6 +122,47 @@ def test_the_size_of_the_tiles_does_not_matter(spark, awkward_dataset, small_til
     assert_matches_sql(result, equivalent_sql(query), connect(awkward_dataset))
 
 
+def test_the_series_of_a_crowded_area_are_copied_only_a_few_times(spark):
+    crowd = spark.range(4000).selectExpr("id", "0 AS _cube", "0 AS week")
+    series = crowd.withColumn("entries", F.expr("array(struct(0L AS hour, 1D AS value))"))
+    centres, copies = neighbourhoods._in_tiles(crowd, series)
+    assert centres.select("_centre_part").distinct().count() > 4 and copies.count() <= 6 * 4000
+
+
+def test_medians_in_a_crowd_are_exact(spark):
+    random = Random(6)
+    places = [{"latitude": random.uniform(0, 0.5), "longitude": random.uniform(0, 0.5)} for _ in range(200)]
+    rows = [
+        gold_row(**place, hour_start=after(hours=hour), avg_temperature=float(random.randrange(99)))
+        for place, hour in product(places, range(3))
+        if random.random() < 0.8
+    ]
+    checked = rows_of(neighbour_temperature_check(gold(spark, *rows)))
+    assert len(checked) == len(rows)
+    for row in checked:
+        others = (other for other in rows if other["hour_start"] == row["hour_start"])
+        values = [other["avg_temperature"] for other in others if 0 < distance_km(row, other) <= 25]
+        assert (row["neighbour_count"], row["neighbour_median"]) == (len(values), np.median(values))
+
+
+def test_two_crowds_just_out_of_reach_are_compared_by_several_tasks(spark, monkeypatch):
+    # Two slanting lines a little over a kilometre apart, whose bounding boxes are closer than that.
+    places = [(n / 2e5 + side * 0.0066, side * 0.0066 - n / 2e5) for side in (0, 1) for n in range(400)]
+    points = [dict(zip(POINT, (index, *place, 0))) for index, place in enumerate(places)]
+    tiled_join, tasks = spatial.tiled_join, []
+
+    def watched_join(left, right, key, tile_rows, any_match):
+        met = tiled_join(left, right, key, tile_rows).withColumn("task", F.spark_partition_id())
+        tasks.extend(row[1] for row in met.groupBy(key).agg(F.count_distinct("task")).collect())
+        return tiled_join(left, right, key, tile_rows, any_match)
+
+    monkeypatch.setattr(spatial, "TILE_ROWS", 32)
+    monkeypatch.setattr(spatial, "tiled_join", watched_join)
+    grouped = rows_of(link_groups(frame(spark, POINT, points), LOCATION, 1))
+    assert groups_of(grouped, "group") == {frozenset(range(400)), frozenset(range(400, 800))}
+    assert max(tasks) > 1
+
+
 @pytest.mark.parametrize("search_rows", [1, 1000], ids=["widening", "at once"])
 def test_the_nearest_point_is_found(spark, search_rows):
     left, right = scattered(3, 100), scattered(4, 25)
