@@ -1,27 +1,18 @@
-"""What the corpus operators share: row identity, stored intermediates and joins on hot keys."""
+"""What the corpus operators share: row identity and stored intermediates."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from obsflow.functions.columns import let
-from obsflow.operators.skew import shuffle_tasks
+from obsflow.operators.reuse import Hold
 from obsflow.sources.files import scratch_folder, temporary_folder
 
-Hold = Callable[[DataFrame], DataFrame]
-
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# A lookup table of at most this size is broadcast.
-_BROADCAST_BYTES = 2**20
-
-# No key is divided into parts of fewer rows than this.
-_LEAST_SALT_ROWS = 128
-
 
 def text_bytes(name: str = "text") -> Column:
     """The text as UTF-8; a null text is empty."""
@@ -82,43 +73,3 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Hold]:
     numbers = count()
     with temporary_folder(spark, scratch_folder(spark, purpose), "work") as folder:
         yield lambda rows: _write(rows, f"{folder}/{next(numbers)}")
-
-
-def _size_of(value: Column, kind: DataType) -> Column:
-    """About how many bytes a value takes. Arrays are taken to hold numbers."""
-    if isinstance(kind, StructType):
-        return sum((_size_of(value[field.name], field.dataType) for field in kind), F.lit(16))
-    if isinstance(kind, (StringType, BinaryType)):
-        return F.zeroifnull(F.octet_length(value)).cast("long") + 16
-    return 8 * F.zeroifnull(F.size(value)) + 16 if isinstance(kind, ArrayType) else F.lit(8)
-
-
-def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a stored table of one row per key, sharing each hot key among tasks.
-
-    The table's column ``n_rows`` says how many of ``rows`` have the key. A small table is
-    broadcast. Otherwise a key is divided once it has a quarter of a task's fair share, so the
-    broadcast list of hot keys has at most four entries for each shuffle partition.
-    """
-    size = _size_of(F.struct(*table.columns), table.schema)
-    table_bytes, total, most = table.agg(F.sum(size), F.sum("n_rows"), F.max("n_rows")).first()
-    if (table_bytes or 0) <= _BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), key, how)
-    share = max(_LEAST_SALT_ROWS, total // (4 * shuffle_tasks(rows)) + 1)
-    if most <= share:
-        return rows.join(table, key, how)
-
-    hot_keys = (
-        table.where(F.col("n_rows") > share)
-        .groupBy(F.xxhash64(key).alias("_hot"))
-        .agg(F.ceil(F.max("n_rows") / share).alias("_salts"))
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_hot", F.xxhash64(key)).join(F.broadcast(hot_keys), "_hot", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
-
-    left = salted(rows, F.when(salts > 1, F.pmod(F.xxhash64(*rows.columns), salts)).otherwise(0))
-    right = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return left.join(right, [key, "_salt"], how).drop("_salt")

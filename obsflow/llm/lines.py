@@ -17,16 +17,9 @@ from xxhash import xxh3_64_intdigest
 
 from obsflow.llm.batches import ROW_KEY, map_rows, python_values
 from obsflow.llm.bloom import TwiceSeen
-from obsflow.llm.frames import (
-    Hold,
-    row_key,
-    salted_join,
-    store,
-    text_bytes,
-    unwrapped,
-    workspace,
-    wrapped,
-)
+from obsflow.llm.frames import row_key, store, text_bytes, unwrapped, workspace, wrapped
+from obsflow.operators.reuse import Hold
+from obsflow.operators.skew import salted_join
 
 _SUSPECTS = "array<struct<key: binary, numbers: array<int>>>"
 _SUSPECTS_TYPE = pa.list_(pa.struct({"key": pa.binary(), "numbers": pa.list_(pa.int32())}))

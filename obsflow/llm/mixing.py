@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.llm.batches import map_rows
-from obsflow.llm.frames import row_key, salted_join, store, workspace
-from obsflow.operators.skew import shuffle_tasks
+from obsflow.llm.frames import row_key, store, workspace
+from obsflow.operators.skew import salted_join, shuffle_tasks
 
 # No task writes more copies of one document than this.
 _COPIES_PER_TASK = 1024

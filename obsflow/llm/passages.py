@@ -20,19 +20,11 @@ from pyspark.sql import functions as F
 
 from obsflow.llm.batches import ROW_KEY, map_rows
 from obsflow.llm.chaining import align_chain, best_chains
-from obsflow.llm.frames import (
-    Hold,
-    row_key,
-    salted_join,
-    store,
-    text_bytes,
-    unwrapped,
-    workspace,
-    wrapped,
-)
+from obsflow.llm.frames import row_key, store, text_bytes, unwrapped, workspace, wrapped
 from obsflow.llm.minimizers import kmer_hashes, minimizers
 from obsflow.llm.suffixes import merge_spans, without_spans
-from obsflow.operators.skew import spread
+from obsflow.operators.reuse import Hold
+from obsflow.operators.skew import salted_join, spread
 
 _SEEDS = "seed array<long>, position array<long>"
 _PASSAGE = (

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.functions.columns import let, names_where
-from obsflow.llm.frames import row_key, salted_join, store, unwrapped, workspace, wrapped
-from obsflow.operators.skew import spread
+from obsflow.llm.frames import row_key, store, unwrapped, workspace, wrapped
+from obsflow.operators.skew import salted_join, spread
 
 # A document that fails a base rule is rejected, whatever its host.
 BASE_RULES = {

@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from obsflow.llm.batches import map_rows
-from obsflow.llm.frames import Hold, salted_join, store, text_bytes, workspace
-from obsflow.llm.reply_trees import numbered, reading_order
+from obsflow.llm.frames import store, text_bytes, workspace
+from obsflow.llm.reply_trees import reading_order
+from obsflow.operators.reuse import Hold
+from obsflow.operators.series import number_rows
+from obsflow.operators.skew import salted_join
 
 _MARKS = re.compile(r"(?:[ \t]*>)*")
 _SENTENCE_BREAK = re.compile(r"(?<=[.!?])\s+|\n[ \t\r]*\n")
@@ -82,7 +85,7 @@ def _number_messages(messages: DataFrame, hold: Hold) -> DataFrame:
     columns = [F.col(name).cast("long").alias(name) for name in ("conv_id", "turn")]
     distinct = messages.select(*columns, F.col("role").cast("string"), text_bytes()).distinct()
     order = ["conv_id", F.asc_nulls_last("turn"), "role", F.xxhash64("text")]
-    rows = numbered(distinct, order, "message", hold).withColumn("conv", F.struct("conv_id"))
+    rows = number_rows(distinct, "message", order, hold).withColumn("conv", F.struct("conv_id"))
     extents = rows.groupBy("conv").agg(F.min("message").alias("root"), F.count("*").alias("n_rows"))
     joined = salted_join(rows, hold(extents), "conv")
     return joined.select("message", "root", "n_rows", "conv_id", "turn", "role", "text")

@@ -2,26 +2,13 @@
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.llm.batches import map_rows
-from obsflow.llm.frames import Hold
-
-# A generated id holds its partition above this many bits.
-_ROW_BITS = 33
-
-
-def numbered(rows: DataFrame, order: list[Column | str], name: str, hold: Hold) -> DataFrame:
-    """The rows with their position in a global order. Only a count per partition is collected."""
-    stored = hold(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _ROW_BITS).cast("int")
-    counts = dict(stored.groupBy(partition).count().collect())
-    sizes = [counts.get(number, 0) for number in range(max(counts, default=0))]
-    ahead = F.from_json(F.lit(str([0, *accumulate(sizes)])), "array<long>")
-    return stored.withColumn(name, F.get(ahead, partition) + F.col(name) % 2**_ROW_BITS)
+from obsflow.operators.reuse import Hold
+from obsflow.operators.series import number_rows
 
 
 def _walk(trees: Iterator[tuple]) -> Iterator[tuple]:
@@ -38,7 +25,7 @@ def _walk(trees: Iterator[tuple]) -> Iterator[tuple]:
 
 def _tour_steps(links: DataFrame, hold: Hold) -> DataFrame:
     """The Euler tour as a list: step ``2m`` enters message ``m``, and ``2m + 1`` leaves it."""
-    siblings = numbered(links, ["parent", "message"], "seat", hold)
+    siblings = number_rows(links, "seat", ["parent", "message"], hold)
     elders = siblings.selectExpr("parent", "seat + 1 AS seat", "message AS elder")
     youngest = links.groupBy(F.col("parent").alias("message")).agg(F.max("message").alias("youngest"))
     entering = siblings.join(elders, ["seat", "parent"], "left").selectExpr(

@@ -18,17 +18,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from obsflow.llm.batches import ROW_KEY, map_rows
-from obsflow.llm.frames import (
-    row_key,
-    salted_join,
-    store,
-    text_bytes,
-    unwrapped,
-    workspace,
-    wrapped,
-)
+from obsflow.llm.frames import row_key, store, text_bytes, unwrapped, workspace, wrapped
 from obsflow.operators.components import label_components
-from obsflow.operators.skew import spread
+from obsflow.operators.skew import salted_join, spread
 
 _SHINGLES_AT_ONCE = 2**15
 

@@ -25,19 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from obsflow.llm.batches import ROW_KEY, map_rows
-from obsflow.llm.frames import (
-    Hold,
-    byte_chunks,
-    row_key,
-    salted_join,
-    store,
-    text_bytes,
-    unwrapped,
-    workspace,
-    wrapped,
-)
+from obsflow.llm.frames import byte_chunks, row_key, store, text_bytes, unwrapped, workspace, wrapped
 from obsflow.llm.minimizers import kmer_hashes, minimizers
 from obsflow.llm.suffix_sort import SuffixSorter
+from obsflow.operators.reuse import Hold
+from obsflow.operators.skew import salted_join
 
 _ANCHOR_BYTES = 64
 

@@ -25,8 +25,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.llm.batches import map_rows
-from obsflow.llm.frames import Hold, byte_chunks, salted_join, store, text_bytes, workspace
+from obsflow.llm.frames import byte_chunks, store, text_bytes, workspace
 from obsflow.llm.warc_format import Header, decode_records, encode_record
+from obsflow.operators.reuse import Hold
+from obsflow.operators.skew import salted_join
 from obsflow.sources import files
 
 _CHUNKS = (

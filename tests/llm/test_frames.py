@@ -1,6 +1,5 @@
 """The helpers that the corpus operators share."""
 
-from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -8,20 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from obsflow.llm import frames
-from tests.llm.corpus import settings, table, tally, tuples
-
-
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_hot_key_is_shared_among_tasks_and_loses_no_row(spark, monkeypatch, how):
-    monkeypatch.setattr(frames, "_BROADCAST_BYTES", 0)
-    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, -1, id % 1000) AS key")
-    counts = rows.where("key != 7").groupBy("key").agg(F.count("*").alias("n_rows"))
-    plain = {"adaptive_enabled": "false", "autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, shuffle_partitions="16", **plain):
-        joined = frames.salted_join(rows, counts, "key", how)
-        found = tuples(joined.select("id", "n_rows", F.spark_partition_id()))
-    assert Counter(row[:2] for row in found) == tally(rows.join(counts, "key", how), "id", "n_rows")
-    assert max(Counter(row[2] for row in found).values()) < 5000
+from tests.llm.corpus import table, tuples
 
 
 @pytest.mark.parametrize(
