@@ -99,7 +99,8 @@ class TwiceSeen:
         words = shards.select("shard", F.posexplode("bits").alias("index", "bits")).select(
             (F.col("shard") * (_SHARD_WORDS // _FOLD) + F.col("index")).alias("word"), "bits"
         )
-        word = f"shiftrightunsigned(hash, {_WORD_SHIFT}) % {self.n_shards * _SHARD_WORDS} div {_FOLD}"
+        n_words = self.n_shards * _SHARD_WORDS
+        word = f"shiftrightunsigned(hash, {_WORD_SHIFT}) % {n_words} div {_FOLD}"
         tests = (f"getbit(bits, int(shiftright(hash, {6 * n}) & 63)) = 1" for n in range(_PROBES))
         joined = probes.withColumn("word", F.expr(word)).join(words.where("bits != 0"), "word")
         return joined.where(" AND ".join(tests)).select(*probes.columns)

@@ -76,7 +76,8 @@ def _find_suspects(
         return suspects_in(texts, (partial(np.isin, test_elements=own) for own in known))
 
     probes = hashed.select("row", F.explode("hashes").alias("hash"))
-    hits = layout.where_contained(shards, probes).groupBy("row").agg(F.collect_set("hash").alias("hits"))
+    contained = layout.where_contained(shards, probes)
+    hits = contained.groupBy("row").agg(F.collect_set("hash").alias("hits"))
     return rows.join(store(hits, "filter-hits"), "row", "left"), among_hits(text, "hits")
 
 
@@ -108,7 +109,9 @@ def drop_repeated_lines(
     count as one document that comes last. Texts may have any length. No rows give no rows.
     """
     with workspace(docs.sparkSession, "line-dedup") as hold:
-        rows, suspects = _find_suspects(wrapped(docs, row_key()), hold, min_length, max_filter_bytes)
+        rows, suspects = _find_suspects(
+            wrapped(docs, row_key()), hold, min_length, max_filter_bytes
+        )
         suspected_lines = hold(rows.select("row", F.inline_outer(suspects)).dropna(subset="key"))
         losses = store(_confirm(suspected_lines, hold), "dropped-lines")
 

@@ -23,7 +23,7 @@ def kmer_hashes(symbols: np.ndarray, k: int) -> np.ndarray:
 
 
 def minimizers(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions that are the leftmost least of some window, and the first such window of each."""
+    """The positions that are the leftmost least of a window, and the first such window of each."""
     least = hashes & ~_LOW_HALF | np.arange(hashes.size, dtype=np.uint64)
     for shift in _doublings(window):
         least = np.minimum(least[:-shift], least[shift:])

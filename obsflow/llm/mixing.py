@@ -20,6 +20,12 @@ from obsflow.operators.skew import salted_join, shuffle_tasks
 # No task writes more copies of one document than this.
 _COPIES_PER_TASK = 1024
 
+_TARGETS = ("target_share", "rate")
+_TABLES = (
+    "origin struct<source: string>, n_rows long, target_share double, rate double, least long, "
+    "cdf array<double>"
+)
+
 
 def poisson_table(rate: float) -> tuple[int, np.ndarray]:
     """The least count that can be drawn, and the cumulative probabilities from that count on.
@@ -37,8 +43,8 @@ def poisson_table(rate: float) -> tuple[int, np.ndarray]:
 
 
 def _with_tables(sources: Iterator[tuple]) -> Iterator[tuple]:
-    for source, n_rows, rate in sources:
-        yield (source,), n_rows, rate, *poisson_table(rate)
+    for source, n_rows, _, target_share, rate in sources:
+        yield (source,), n_rows, target_share, rate, *poisson_table(rate)
 
 
 def _uniform(hashed: Column) -> Column:
@@ -111,7 +117,8 @@ def mix_sources(
     a source weighs its size to the power ``exponent``, which tempers the large ones. ``size``
     measures a document, in bytes of text by default. The mixture's expected size is ``epochs``
     times that of the input. The result has the input's columns and, if ``annotate``, ``copy``
-    (from 0) and ``shuffle_key``. It is sorted by that key within and across its partitions.
+    (from 0), ``shuffle_key`` and the source's ``target_share`` and ``rate``. It is sorted by that
+    key within and across its partitions.
 
     A null source is a source of its own, named None in ``weights``. A null or empty text has the
     size 1. Each row is replicated by itself, so rows with equal ids and texts, null ones too, draw
@@ -119,9 +126,8 @@ def mix_sources(
     """
     if not 0 <= epochs < math.inf:
         raise ValueError("epochs must be finite and not negative")
-    rates = source_rates(docs, weights, exponent, epochs, size).select("source", "n_rows", "rate")
-    schema = "origin struct<source: string>, n_rows long, rate double, least long, cdf array<double>"
-    tables = store(map_rows(rates, _with_tables, schema), "poisson-tables")
+    rates = source_rates(docs, weights, exponent, epochs, size)
+    tables = store(map_rows(rates, _with_tables, _TABLES), "poisson-tables")
     most_copies = tables.agg(F.max(F.col("least") + F.size("cdf"))).first()[0] or 0
 
     origin = F.struct(F.col("source").cast("string").alias("source")).alias("origin")
@@ -129,14 +135,14 @@ def mix_sources(
     rows = docs.select("*", origin, F.xxhash64(F.lit(seed), row_key()))
     counted = salted_join(rows.toDF(*carried, "origin", "draw"), tables, "origin")
     passed = F.size(F.filter("cdf", lambda mass: mass <= _uniform(F.col("draw"))))
-    counted = counted.select(*carried, "draw", (F.col("least") + passed).alias("n_copies"))
+    counted = counted.withColumn("n_copies", F.col("least") + passed).drop("cdf")
     copies = _explode_copies(counted, most_copies).select(
-        *carried, "copy", _uniform(F.xxhash64("draw", "copy")).alias("shuffle_key")
+        *carried, *_TARGETS, "copy", _uniform(F.xxhash64("draw", "copy")).alias("shuffle_key")
     )
     # The keys are uniform, so equal ranges balance without the sampling pass of a global sort.
     tasks = shuffle_tasks(docs)
     by_range = copies.repartitionById(tasks, (F.col("shuffle_key") * tasks).cast("int"))
-    added = ["copy", "shuffle_key"] if annotate else []
+    added = ["copy", "shuffle_key", *_TARGETS] if annotate else []
     names = {own: name for own, name in zip(carried, docs.columns) if name.lower() not in added}
     shuffled = by_range.sortWithinPartitions("shuffle_key").select(*names, *added)
     return shuffled.toDF(*names.values(), *added)

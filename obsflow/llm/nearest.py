@@ -65,7 +65,8 @@ class _Sphere:
         lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
         if role == "query":
             return np.hstack([matrix / lengths.clip(1), np.zeros_like(lengths)])
-        return np.hstack([matrix / self.radius, np.sqrt((1 - (lengths / self.radius) ** 2).clip(0))])
+        height = np.sqrt((1 - (lengths / self.radius) ** 2).clip(0))
+        return np.hstack([matrix / self.radius, height])
 
 
 def _choose_pivots(rows: DataFrame, sphere: _Sphere, role: str, count: int) -> np.ndarray:
@@ -132,7 +133,8 @@ def _plan(
     for group, cells in enumerate(_group_cells(pivots["query"], n_queries, tile[0])):
         least = least_distances[cells].min(axis=0)
         needed = np.flatnonzero(least <= data_radii).tolist()
-        blocks = math.ceil(n_queries[cells].sum() / tile[0]), math.ceil(n_data[needed].sum() / tile[1])
+        counts = n_queries[cells].sum(), n_data[needed].sum()
+        blocks = [math.ceil(count / side) for count, side in zip(counts, tile)]
         routes["query"] += [(cell, 0.0, group, *blocks) for cell in cells.tolist()]
         routes["data"] += [(cell, float(least[cell]), group, *blocks) for cell in needed]
     return routes
@@ -201,7 +203,7 @@ def top_inner_products(
     max_pivots: int = 512,
     tile: tuple[int, int] = (1024, 8192),
 ) -> DataFrame:
-    """Each query's ``k`` best candidates: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
+    """Each query's ``k`` best rows: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
     ``vectors`` has ``vec_id`` and an integer array ``vector``; see :func:`quantize`. Every row is
     a candidate unless ``is_candidate`` says otherwise, but never for itself. Ties go to the smaller
@@ -226,7 +228,9 @@ def top_inner_products(
         F.max(F.size("vector")), F.max(square), F.count_if("is_query"), F.count_if("is_data")
     ).first()
     if not (n_queries and n_data):
-        return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+        return rows.sparkSession.createDataFrame(
+            [], "query_id long, rank int, vec_id long, score long"
+        )
 
     def solve(queries: pa.Table, data: pa.Table) -> pa.Table:
         return _solve_tile(queries, data, width, largest, k)

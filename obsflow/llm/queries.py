@@ -28,13 +28,14 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each conversation in reply order and without quotes, as messages and as one marked-up text."""
+    """Each conversation in reply order and without quotes, as messages and as marked-up text."""
     return format_chats(thread_messages(load(spark, data_dir, "conversations")))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products with all other embeddings, for every fiftieth id."""
-    vectors = load(spark, data_dir, "embeddings").select("vec_id", quantize("embedding").alias("vector"))
+    embeddings = load(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize("embedding").alias("vector"))
     return top_inner_products(vectors, is_query=F.col("vec_id") % 50 == 0, k=5)
 
 
@@ -45,8 +46,8 @@ WITH vectors AS (
     WHERE vec_id IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 )
 SELECT q.vec_id AS query_id,
-    row_number() OVER (PARTITION BY q.row_no ORDER BY list_dot_product(q.v, c.v) DESC, c.vec_id)::INT
-        AS rank,
+    row_number() OVER (
+        PARTITION BY q.row_no ORDER BY list_dot_product(q.v, c.v) DESC, c.vec_id)::INT AS rank,
     c.vec_id, list_dot_product(q.v, c.v)::BIGINT AS score
 FROM vectors q JOIN vectors c ON q.row_no <> c.row_no
 WHERE q.vec_id % 50 = 0
@@ -124,10 +125,12 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DEDUPLICATED_LINES_SQL = r"""
 WITH split AS (
-    SELECT row_number() OVER () AS row_no, doc_id, string_split(coalesce(text, ''), chr(10)) AS lines
+    SELECT row_number() OVER () AS row_no, doc_id,
+        string_split(coalesce(text, ''), chr(10)) AS lines
     FROM documents
 ), numbered AS (
-    SELECT row_no, doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM split
+    SELECT row_no, doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
+    FROM split
 ), keyed AS (
     SELECT *, translate(
         regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),

@@ -61,7 +61,8 @@ def split_quotes(text: str) -> tuple[str, list[tuple[int, str]]]:
     if not any(level for level, _ in passages):
         return text, []
     own = (passage.strip("\r\n") for level, passage in passages if not level and passage.strip())
-    return "\n".join(own), [(level, passage) for level, passage in passages if level and passage.strip()]
+    quotes = [(level, passage) for level, passage in passages if level and passage.strip()]
+    return "\n".join(own), quotes
 
 
 def passage_units(passage: str, salt: int) -> dict[int, int]:
@@ -76,7 +77,9 @@ def _parse(messages: Iterator[tuple]) -> Iterator[tuple]:
     """Hashes are salted by conversation, so that a quote can only match within its own."""
     for message, root, *details, text in messages:
         own, quotes = split_quotes(text.decode(errors="replace"))
-        quoted = {(n, *unit) for n, passage in quotes for unit in passage_units(passage, root).items()}
+        quoted = {
+            (n, *unit) for n, passage in quotes for unit in passage_units(passage, root).items()
+        }
         yield message, root, *details, own, list(passage_units(own, root)), list(quoted)
 
 
@@ -118,7 +121,7 @@ def _quoted_parents(links: DataFrame) -> DataFrame:
     outer = links.selectExpr("message", "level + 1 AS level", "original AS reply")
     return (
         links.join(outer, ["message", "level"], "left")
-        .withColumn("reply", F.when(F.col("level") == 1, F.col("message")).otherwise(F.col("reply")))
+        .withColumn("reply", F.expr("if(level = 1, message, reply)"))
         .where("original < reply")
         .groupBy(F.col("reply").alias("message"))
         .agg(F.max(F.struct(-F.col("level"), "original"))["original"].alias("quoted"))

@@ -1,4 +1,4 @@
-"""Putting reply trees in reading order: each message, then its replies with theirs, oldest first."""
+"""Reply trees in reading order: each message, then its replies with theirs, oldest first."""
 
 from collections import defaultdict
 from collections.abc import Iterator
@@ -27,14 +27,14 @@ def _tour_steps(links: DataFrame, hold: Hold) -> DataFrame:
     """The Euler tour as a list: step ``2m`` enters message ``m``, and ``2m + 1`` leaves it."""
     siblings = number_rows(links, "seat", ["parent", "message"], hold)
     elders = siblings.selectExpr("parent", "seat + 1 AS seat", "message AS elder")
-    youngest = links.groupBy(F.col("parent").alias("message")).agg(F.max("message").alias("youngest"))
+    youngest = links.groupBy("parent").max("message").toDF("message", "youngest")
     entering = siblings.join(elders, ["seat", "parent"], "left").selectExpr(
-        "2 * message AS step", "coalesce(2 * elder + 1, 2 * parent) AS back", "1L AS ins", "0L AS outs"
+        "2 * message", "coalesce(2 * elder + 1, 2 * parent)", "1L", "0L"
     )
     leaving = links.join(youngest, "message", "left").selectExpr(
-        "2 * message + 1 AS step", "coalesce(2 * youngest + 1, 2 * message) AS back", "0L", "1L"
+        "2 * message + 1", "coalesce(2 * youngest + 1, 2 * message) AS back", "0L", "1L"
     )
-    return entering.union(leaving)
+    return entering.union(leaving).toDF("step", "back", "ins", "outs")
 
 
 def _rank_tours(links: DataFrame, hold: Hold) -> DataFrame:

@@ -42,7 +42,8 @@ class RoundRobin:
         low, high = enough // 2, enough
         while high - low > 1:
             middle = (low + high) // 2
-            low, high = (middle, high) if sum(self._sent_after(middle)) <= position else (low, middle)
+            is_over = sum(self._sent_after(middle)) <= position
+            low, high = (middle, high) if is_over else (low, middle)
         return low
 
     def _turns_from(self, position: int) -> Iterator[tuple[int, int, int, int]]:

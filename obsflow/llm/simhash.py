@@ -79,7 +79,9 @@ def link_fingerprints(distinct: DataFrame, max_distance: int = 2, n_blocks: int
         .groupBy("blocks", "choice")
         .agg(F.collect_list("bits").alias("members"))
     )
-    return map_rows(buckets.where(F.size("members") > 1).select("members"), verify, "a long, b long")
+    return map_rows(
+        buckets.where(F.size("members") > 1).select("members"), verify, "a long, b long"
+    )
 
 
 def near_duplicate_groups(
@@ -115,7 +117,9 @@ def near_duplicate_groups(
             signed.groupBy("bits").agg(F.min(order).alias("first"), F.count("*").alias("n_rows"))
         )
         links = link_fingerprints(distinct, max_distance, n_blocks)
-        labelled = hold(label_components(distinct.withColumn("label", F.col("bits")), "label", links))
+        labelled = hold(
+            label_components(distinct.withColumn("label", F.col("bits")), "label", links)
+        )
         groups = hold(
             labelled.groupBy("label").agg(
                 F.min("first")["row"].alias("first"),

@@ -25,7 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from obsflow.llm.batches import ROW_KEY, map_rows
-from obsflow.llm.frames import byte_chunks, row_key, store, text_bytes, unwrapped, workspace, wrapped
+from obsflow.llm.frames import (
+    byte_chunks,
+    row_key,
+    store,
+    text_bytes,
+    unwrapped,
+    workspace,
+    wrapped,
+)
 from obsflow.llm.minimizers import kmer_hashes, minimizers
 from obsflow.llm.suffix_sort import SuffixSorter
 from obsflow.operators.reuse import Hold
@@ -33,7 +41,7 @@ from obsflow.operators.skew import salted_join
 
 _ANCHOR_BYTES = 64
 
-# A text is read in pieces of this many suffixes, and small buckets are sorted this many bytes at once.
+# A text is read in pieces, and small buckets are sorted together in blocks.
 _PIECE_SUFFIXES = 2**16
 _BLOCK_BYTES = 2**18
 
@@ -90,7 +98,9 @@ def _shared_runs(docs: DataFrame, length: int, hold: Hold) -> DataFrame:
         entries = listed.select("row", "piece", F.explode("buckets").alias("bucket"))
         counts = entries.groupBy("bucket").agg(F.count("*").alias("n_rows"))
         shared = salted_join(entries, briefly(counts.where("n_rows > 1")), "bucket")
-        wanted = briefly(shared.groupBy("row", "piece").agg(F.collect_set("bucket").alias("wanted")))
+        wanted = briefly(
+            shared.groupBy("row", "piece").agg(F.collect_set("bucket").alias("wanted"))
+        )
         chosen = pieces.join(wanted, ["row", "piece"])
         return hold(map_rows(chosen, partial(_cut_runs, length=length), _RUNS))
 
@@ -125,7 +135,9 @@ def _mark_repeats(runs: Iterator[tuple], length: int) -> Iterator[tuple]:
         occurrences = np.bincount(string_of, np.array(copies)[run_of[order]])
         is_repeated = np.zeros(order.size, bool)
         is_repeated[order] = occurrences[string_of] > 1
-        marked, firsts, counts = np.unique(run_of[is_repeated], return_index=True, return_counts=True)
+        marked, firsts, counts = np.unique(
+            run_of[is_repeated], return_index=True, return_counts=True
+        )
         offsets = (suffixes - (np.cumsum(sizes) - sizes)[run_of])[is_repeated]
         spans = zip(offsets[firsts].tolist(), (offsets[firsts + counts - 1] + length).tolist())
         yield from ((digests[run], n_rows[run], *span) for run, span in zip(marked.tolist(), spans))
@@ -137,10 +149,11 @@ def _divide(runs: DataFrame, length: int, width: int) -> DataFrame:
     Equal suffixes have the minimizer at the same offset. They therefore fall in the same band,
     and agree on the bytes that all suffixes of that band contain, which name the new bucket.
     """
+    final = f"(length(text) - {length})"
     banded = runs.selectExpr(
         "*",
-        f"length(text) - {length} AS final",
-        f"explode(sequence((lead - length(text) + {length}) div {width}, lead div {width})) AS band",
+        f"{final} AS final",
+        f"explode(sequence((lead - {final}) div {width}, lead div {width})) AS band",
     ).selectExpr(
         "*",
         f"lead - least((band + 1) * {width}, {_anchor_choices(length)}) + 1 AS band_first",
@@ -168,7 +181,9 @@ def _repeated_spans(runs: DataFrame, length: int, max_runs: int, hold: Hold) ->
         crowded = hold(distinct.groupBy("bucket").count().where(too_many))
         ordinary = distinct.join(crowded, "bucket", "left_anti").repartition("bucket")
         marks = map_rows(
-            ordinary.sortWithinPartitions("bucket").select("bucket", "text", "copies", digest, "n_rows"),
+            ordinary.sortWithinPartitions("bucket").select(
+                "bucket", "text", "copies", digest, "n_rows"
+            ),
             partial(_mark_repeats, length=length),
             "digest binary, n_rows long, start long, stop long",
         )

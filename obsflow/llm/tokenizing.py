@@ -72,7 +72,7 @@ class Encoder:
     """Gives the tokenizer's own ids, as packed bytes. Executors need not see the file.
 
     Where the tokenizer drops white space and case and marks the ends of words, a text's ids are
-    those of its words in a row. Each distinct word is then encoded once, which is many times faster.
+    those of its words in a row. Each distinct word is then encoded once, which is much faster.
     """
 
     def __init__(self, spark: SparkSession, path: str, end_id: int):
@@ -141,7 +141,9 @@ class Encoder:
         new, new_ids = self._learn(words.filter(is_new))
         # Frequent words come early, so a full cache keeps what it has.
         if sum(part.nbytes for part in (known, known_ids, new, new_ids)) <= _CACHE_BYTES:
-            cache.update(words=pa.concat_arrays([known, new]), ids=pa.concat_arrays([known_ids, new_ids]))
+            cache.update(
+                words=pa.concat_arrays([known, new]), ids=pa.concat_arrays([known_ids, new_ids])
+            )
         order = np.argsort(np.concatenate([places.drop_null(), pc.index_in(new, words)]))
         return pa.concat_arrays([known_ids.filter(places.is_valid()), new_ids]).take(order)
 
@@ -161,5 +163,6 @@ class Encoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """For each UTF-8 text, its ids and then the end id. Broken bytes count as U+FFFD."""
-        encoded = self._encode_by_words(texts) if self._word_ends else map(self._encode_whole, texts)
-        return [ids + self._end for ids in encoded]
+        if self._word_ends:
+            return [ids + self._end for ids in self._encode_by_words(texts)]
+        return [self._encode_whole(text) + self._end for text in texts]

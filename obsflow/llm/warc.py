@@ -91,7 +91,9 @@ def _record_columns(record_type: str, refers_to: Column) -> list[Column]:
 def _response_chunks(pages: DataFrame, is_small: Column, chunk_bytes: int) -> DataFrame:
     """One record for each payload, and for each row of a small one. Copies combine in place."""
     groups = pages.groupBy("content", F.when(is_small, F.col("page")).alias("own")).agg(
-        F.max("page").alias("page"), F.first("payload").alias("payload"), F.count("*").alias("n_rows")
+        F.max("page").alias("page"),
+        F.first("payload").alias("payload"),
+        F.count("*").alias("n_rows"),
     )
     copies = F.sequence(F.lit(1), F.when(is_small, F.col("n_rows")).otherwise(1))
     records = groups.sortWithinPartitions("content", "own").withColumn("copy", F.explode(copies))
@@ -197,9 +199,14 @@ def describe_records(chunks: DataFrame) -> DataFrame:
         records = hold(chunks.where("is_last").selectExpr(*heads, *measures))
         revisits, whole = records.where(is_revisit).select(*heads), records.where(~is_revisit)
         originals = whole.selectExpr(
-            "record_id AS refers_to", "payload_bytes", "payload_digest", "page_id AS original_page_id"
+            "record_id AS refers_to",
+            "payload_bytes",
+            "payload_digest",
+            "page_id AS original_page_id",
         ).join(revisits.groupBy("refers_to").agg(F.count("*").alias("n_rows")), "refers_to")
-        resolved = salted_join(revisits, hold(originals.dropDuplicates(["refers_to"])), "refers_to", "left")
+        resolved = salted_join(
+            revisits, hold(originals.dropDuplicates(["refers_to"])), "refers_to", "left"
+        )
         described = whole.unionByName(resolved.drop("n_rows"), allowMissingColumns=True)
         intact = F.col("payload_digest") == F.col("stated_digest")
         return store(described.withColumn("intact", intact), "records")

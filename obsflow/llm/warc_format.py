@@ -20,7 +20,7 @@ _GZIP_LEVEL = 3
 
 
 class Header(NamedTuple):
-    """What a record says of itself. A revisit gives the size and digest of the payload it repeats."""
+    """What a record says of itself. A revisit states the size and digest of the original."""
 
     record_id: str
     record_type: str
@@ -89,7 +89,8 @@ def _read_header(stream: BinaryIO) -> tuple[Header, int]:
     if fields.get("content-type", "").startswith("application/http"):
         http, used = _read_fields(stream, size)
         size -= used
-        stated = _integer(http.get("content-length")) if fields.get("warc-type") == "revisit" else size
+        is_revisit = fields.get("warc-type") == "revisit"
+        stated = _integer(http.get("content-length")) if is_revisit else size
     algorithm, _, digest = fields.get("warc-payload-digest", "").partition(":")
     url = fields.get("warc-target-uri")
     header = Header(

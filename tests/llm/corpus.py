@@ -57,7 +57,9 @@ def ascii_lower(text: str) -> str:
 def prose(seed: int, n_words: int) -> str:
     """Words that no other seed repeats in a row."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices("abcdefghiéñ", k=chance.randint(3, 7))) for _ in range(n_words))
+    return " ".join(
+        "".join(chance.choices("abcdefghiéñ", k=chance.randint(3, 7))) for _ in range(n_words)
+    )
 
 
 def odd_documents() -> list[Document]:

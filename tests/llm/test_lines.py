@@ -40,7 +40,16 @@ def brute_force(rows):
 @pytest.fixture(scope="module")
 def rows():
     chance = random.Random(2)
-    stock = ["All rights kept", " all RIGHTS kept\r", "ninechars", "ten chars!", "é" * 9, "é" * 10, "É" * 10, ""]
+    stock = [
+        "All rights kept",
+        " all RIGHTS kept\r",
+        "ninechars",
+        "ten chars!",
+        "é" * 9,
+        "é" * 10,
+        "É" * 10,
+        "",
+    ]
     lines = stock * 10 + [prose(n, 4) for n in range(400)]
     made = [(n, "\n".join(chance.choices(lines, k=n % 9 + 1)), "a") for n in range(120)]
     return [*made, (500, "only here twice\nonly here twice", "a"), *odd_documents()]
@@ -50,7 +59,9 @@ def rows():
 def test_lines_are_dropped_as_by_brute_force(spark, rows, max_filter_bytes):
     docs = with_clashing_columns(documents(spark, rows))
     cleaned = drop_repeated_lines(docs, max_filter_bytes=max_filter_bytes)
-    assert tally(cleaned, *RESULT, "dropped") == Counter((*row, "dropped") for row in brute_force(rows))
+    assert tally(cleaned, *RESULT, "dropped") == Counter(
+        (*row, "dropped") for row in brute_force(rows)
+    )
 
 
 def test_false_positives_drop_nothing(spark, rows, monkeypatch):

@@ -8,7 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from obsflow.llm.mixing import mix_sources, poisson_table, source_rates
-from tests.llm.corpus import CLASHING_NAMES, documents, odd_documents, tally, tuples, with_clashing_columns
+from tests.llm.corpus import (
+    CLASHING_NAMES,
+    documents,
+    odd_documents,
+    tally,
+    tuples,
+    with_clashing_columns,
+)
 
 
 def mass(rate: float, count: int) -> float:
@@ -29,7 +36,9 @@ def test_the_table_is_the_poisson_distribution(rate):
 
 
 def test_sources_meet_their_weights_with_poisson_counts(skewed):
-    mixed = tuples(mix_sources(skewed, {"web": 2, "books": 1, None: 1}, epochs=2), "doc_id", "text", "source")
+    mixed = tuples(
+        mix_sources(skewed, {"web": 2, "books": 1, None: 1}, epochs=2), "doc_id", "text", "source"
+    )
     sizes = Counter()
     for _, text, source in mixed:
         sizes[source] += len(text) / 160_000
@@ -41,7 +50,9 @@ def test_sources_meet_their_weights_with_poisson_counts(skewed):
 
 
 def test_default_weights_temper_the_large_sources(skewed):
-    rates = {source: rest for source, *rest in tuples(source_rates(skewed), "source", "size", "rate")}
+    rates = {
+        source: rest for source, *rest in tuples(source_rates(skewed), "source", "size", "rate")
+    }
     assert rates["web"][1] < 1 < rates["books"][1] < rates["code"][1] < rates[None][1]
     assert sum(size * rate for size, rate in rates.values()) == pytest.approx(80_000, abs=10)
 

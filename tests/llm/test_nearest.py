@@ -32,7 +32,9 @@ def test_clusters_are_searched_exactly_with_few_copies(spark, monkeypatch):
     centres = 1000 * np.vstack([np.eye(6), -np.eye(6)])
     points = centres[chance.integers(12, size=3000)] + chance.normal(0, 15, (3000, 6))
     to_tiles = nearest._to_tiles
-    monkeypatch.setattr(nearest, "_to_tiles", lambda *given: sides.append(to_tiles(*given)) or sides[-1])
+    monkeypatch.setattr(
+        nearest, "_to_tiles", lambda *given: sides.append(to_tiles(*given)) or sides[-1]
+    )
     assert_matches_brute_force(spark, list(enumerate(points.astype(int).tolist())), tile=(30, 200))
     queries, data = sides
     assert data.count() < 0.3 * 3000 * queries.select("group").distinct().count()

@@ -70,8 +70,12 @@ def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark):
         expected.update((doc_id, source, len(ids), *token) for token in enumerate(ids))
     position = 0
     for piece in sorted(pieces, key=lambda piece: (piece["sequence_id"], piece["offset"])):
-        ids, document = np.frombuffer(piece["ids"], "<u4").tolist(), (piece["doc_id"], piece["source"])
-        found.update((*document, piece["doc_tokens"], *token) for token in enumerate(ids, piece["start"]))
+        ids, document = np.frombuffer(piece["ids"], "<u4").tolist(), (
+            piece["doc_id"], piece["source"]
+        )
+        found.update(
+            (*document, piece["doc_tokens"], *token) for token in enumerate(ids, piece["start"])
+        )
         assert (piece["sequence_id"], piece["offset"]) == divmod(position, 512)
         assert 0 < piece["length"] == len(ids) <= 512 - piece["offset"]
         position += len(ids)
@@ -80,7 +84,9 @@ def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark):
 
 @pytest.mark.parametrize("weights", [None, {"a": 0.5, "b": 0.3, None: 0.2}])
 def test_every_window_holds_the_target_mixture_until_a_queue_runs_dry(spark, weights):
-    docs = documents(spark, [(n, prose(n, 40), ["a", "a", "a", "b", None][n % 5]) for n in range(100)])
+    docs = documents(
+        spark, [(n, prose(n, 40), ["a", "a", "a", "b", None][n % 5]) for n in range(100)]
+    )
     pieces = pack_documents(docs, weights, window=101, stretch_windows=3)
     windows = defaultdict(Counter)
     for sequence, source, length in tuples(pieces, "sequence_id", "source", "length"):

@@ -7,7 +7,15 @@ import pytest
 
 from obsflow.llm.chaining import align_chain, best_chains, chain_scores, edit_distance
 from obsflow.llm.passages import find_copied_passages, remove_passages
-from tests.llm.corpus import ascii_lower, documents, odd_documents, prose, tuples, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    ascii_lower,
+    documents,
+    odd_documents,
+    prose,
+    tuples,
+    with_clashing_columns,
+    words_of,
+)
 
 
 def levenshtein(first, second):
@@ -50,7 +58,9 @@ def test_edit_distance_is_levenshteins():
 def test_a_poor_gap_does_not_hide_the_passage_before_it():
     text = [*range(52), *range(100, 122), *range(60, 68)]
     source = [*range(52), *range(200, 222), *range(60, 68)]
-    assert list(align_chain(text, source, [(3, 3), (40, 40), (74, 74)], 50, 0.8)) == [(0, 52, 0, 52, 0)]
+    assert list(
+        align_chain(text, source, [(3, 3), (40, 40), (74, 74)], 50, 0.8)
+    ) == [(0, 52, 0, 52, 0)]
 
 
 @pytest.fixture(scope="module")
@@ -70,7 +80,10 @@ def rows():
         f"{prose(3, 60)} {prose(3, 60)}",
         *[prose(4, 70)] * 30,
     ]
-    made = [(n, f"{prose(100 + n, 30)} {text} {prose(200 + n, 30)}", "a") for n, text in enumerate(middles)]
+    made = [
+        (n, f"{prose(100 + n, 30)} {text} {prose(200 + n, 30)}", "a")
+        for n, text in enumerate(middles)
+    ]
     return made + odd_documents()
 
 

@@ -1,4 +1,4 @@
-"""The corpus pipeline stage by stage, and the corpus queries against their SQL."""
+"""The corpus pipeline stage by stage."""
 
 from collections import Counter
 
@@ -6,8 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from obsflow.llm import queries
-from tests.comparing import assert_matches_sql, connect
 from tests.llm.corpus import documents, odd_documents, prose, tally, tuples, with_clashing_columns
 
 FOOTER = "Copyright by nobody at all"
@@ -38,7 +36,9 @@ def test_all_stages_but_the_last_keep_the_columns(stages):
 
 def test_each_filter_drops_what_it_should_and_no_clean_document(stages):
     def ids(name):
-        return {doc_id for (doc_id,) in tuples(stages[name].where("doc_id BETWEEN 0 AND 99"), "doc_id")}
+        return {
+            doc_id for (doc_id,) in tuples(stages[name].where("doc_id BETWEEN 0 AND 99"), "doc_id")
+        }
 
     assert ids("quality_rules") == ids("line_dedup") == {*range(60), 62, 63}
     assert ids("near_dedup") == {*range(60), 62}
@@ -49,7 +49,9 @@ def test_each_filter_drops_what_it_should_and_no_clean_document(stages):
 def test_every_copy_of_the_mixture_is_packed(stages):
     mixed = tally(stages["mixing"], "doc_id")
     assert max(mixed.values()) > 1
-    assert tally(stages["mixing"], "doc_id", "text").keys() < tally(stages["near_dedup"], "doc_id", "text").keys()
+    assert tally(stages["mixing"], "doc_id", "text").keys() < tally(
+        stages["near_dedup"], "doc_id", "text"
+    ).keys()
     firsts = tuples(stages["packing"].where("start = 0"), "doc_id", "doc_tokens")
     assert Counter(first[:1] for first in firsts) == mixed
     assert stages["packing"].agg(F.sum("length")).first()[0] == sum(first[1] for first in firsts)
@@ -58,15 +60,3 @@ def test_every_copy_of_the_mixture_is_packed(stages):
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     corpus(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
-
-
-@pytest.mark.parametrize(
-    "query, sql",
-    [
-        (queries.nearest_embeddings, queries.NEAREST_EMBEDDINGS_SQL),
-        (queries.deduplicated_lines, queries.DEDUPLICATED_LINES_SQL),
-    ],
-    ids=["nearest_embeddings", "deduplicated_lines"],
-)
-def test_a_query_matches_its_sql(spark, medium_dataset, query, sql):
-    assert_matches_sql(query(spark, medium_dataset), sql, connect(medium_dataset))

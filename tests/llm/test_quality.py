@@ -7,7 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from obsflow.llm.quality import drop_low_quality, fit_beta_prior, host_of, judge_documents, measure_documents
+from obsflow.llm.quality import (
+    drop_low_quality,
+    fit_beta_prior,
+    host_of,
+    judge_documents,
+    measure_documents,
+)
 from tests.llm.corpus import (
     documents,
     odd_documents,
@@ -27,10 +33,13 @@ def counts_of(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     seen = Counter(windows)
-    covered = {n for start, own in enumerate(windows) if seen[own] > 1 for n in range(start, start + 8)}
+    covered = {
+        n for start, own in enumerate(windows) if seen[own] > 1 for n in range(start, start + 8)
+    }
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 20 or 100 * len(covered) > 30 * len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(covered), failed
+    repeated_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, repeated_lines, len(covered), failed
 
 
 def test_counts_match_plain_python(spark):
@@ -65,13 +74,20 @@ def test_the_prior_is_recovered_from_hosts_drawn_from_it(spark):
     assert fit_beta_prior(hosts) == pytest.approx((2, 8), rel=0.1)
 
 
-@pytest.mark.parametrize("hosts", [[], [(5, 1)], [(1, 0), (1, 1)], [(4, 0), (9, 0)], [(4, 4), (9, 0)]])
+@pytest.mark.parametrize(
+    "hosts", [[], [(5, 1)], [(1, 0), (1, 1)], [(4, 0), (9, 0)], [(4, 4), (9, 0)]]
+)
 def test_a_prior_exists_for_any_hosts(spark, hosts):
     assert min(fit_beta_prior(table(spark, "n_docs long, n_failed long", hosts))) >= 0
 
 
 def test_hosts_are_read_from_urls_and_names(spark):
-    hosts = {"HTTPS://me@WWW.A.example:8/x?y": "a.example", " src1 ": "src1", "http://[::1]/": "[::1]", None: ""}
+    hosts = {
+        "HTTPS://me@WWW.A.example:8/x?y": "a.example",
+        " src1 ": "src1",
+        "http://[::1]/": "[::1]",
+        None: "",
+    }
     rows = table(spark, "address string", zip(hosts))
     assert dict(tuples(rows.select("address", host_of(F.col("address"))))) == hosts
 
@@ -81,7 +97,9 @@ def test_dropping_keeps_whole_rows(spark):
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns
-    assert tally(kept, "doc_id", "text", "source") == Counter(r for r in rows if not counts_of(r[1])[-1])
+    assert tally(kept, "doc_id", "text", "source") == Counter(
+        r for r in rows if not counts_of(r[1])[-1]
+    )
     assert drop_low_quality(documents(spark, [])).isEmpty()
 
 

@@ -12,7 +12,9 @@ ANSWER = "Take refined oil, as it smokes late."
 
 
 def messages(spark, rows):
-    return with_clashing_columns(table(spark, "conv_id long, turn long, role string, text string", rows))
+    return with_clashing_columns(
+        table(spark, "conv_id long, turn long, role string, text string", rows)
+    )
 
 
 @pytest.mark.parametrize(
@@ -61,7 +63,9 @@ def test_replies_follow_what_they_answer_and_lose_their_quotes(threaded):
 
 
 def test_nulls_ties_and_repeats_have_a_place(threaded):
-    assert sorted(tuples(threaded.where("conv_id = 2"), "position", "turn", "parent_turn", "text")) == [
+    assert sorted(
+        tuples(threaded.where("conv_id = 2"), "position", "turn", "parent_turn", "text")
+    ) == [
         (0, 0, None, "Hello"),
         (1, 1, 0, ""),
         (2, 1, 1, "Said in no message of this thread."),
@@ -71,7 +75,9 @@ def test_nulls_ties_and_repeats_have_a_place(threaded):
 
 
 def test_chats_are_formatted_in_bounded_parts(threaded):
-    parts = dict(tuples(format_chats(threaded, part_messages=4).where("conv_id = 1"), "part", "text"))
+    parts = dict(
+        tuples(format_chats(threaded, part_messages=4).where("conv_id = 1"), "part", "text")
+    )
     assert parts[0].startswith(f"<|user|>\n{QUESTION}\n<|user|>") and parts[0].endswith(ANSWER)
     assert parts[1] == "<|user|>\nThanks!\n<|user|>\nWho said that?"
 

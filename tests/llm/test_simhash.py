@@ -7,7 +7,12 @@ from itertools import combinations
 import pytest
 from xxhash import xxh64_intdigest
 
-from obsflow.llm.simhash import block_masks, drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from obsflow.llm.simhash import (
+    block_masks,
+    drop_near_duplicates,
+    link_fingerprints,
+    near_duplicate_groups,
+)
 from tests.llm.corpus import (
     ascii_lower,
     documents,
@@ -50,11 +55,9 @@ def rows():
     return [(100 - n, text, "a") for n, text in enumerate(edited)] + odd_documents()
 
 
-@pytest.fixture(scope="module")
-def expected(rows):
+def brute_force(rows):
     signed = [(doc_id, plain_fingerprint(text)) for doc_id, text, _ in rows]
     groups = close_groups({bits for _, bits in signed})
-    assert max(map(len, groups.values())) > 3
 
     def smallest_id(group):
         return min((n for n, bits in signed if bits in group and n is not None), default=None)
@@ -62,16 +65,20 @@ def expected(rows):
     return Counter((n, f"{bits:016x}", smallest_id(groups[bits])) for n, bits in signed)
 
 
-def test_groups_are_those_of_all_pairs(spark, rows, expected):
+def test_groups_are_those_of_all_pairs(spark, rows):
+    expected = brute_force(rows)
+    assert max(Counter(group for _, group in {row[1:] for row in expected}).values()) > 3
     groups = near_duplicate_groups(with_clashing_columns(documents(spark, rows)))
     assert tally(groups, "doc_id", "fingerprint", "component_id") == expected
 
 
-def test_exactly_one_row_of_each_group_stays(spark, rows, expected):
+def test_exactly_one_row_of_each_group_stays(spark, rows):
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    firsts = {(doc_id, bits) for doc_id, bits, component in expected if doc_id == component}
+    firsts = {
+        (doc_id, bits) for doc_id, bits, component in brute_force(rows) if doc_id == component
+    }
     found = [(n, f"{plain_fingerprint(text):016x}") for n, text in tuples(kept, "doc_id", "text")]
     assert Counter(found) == Counter(firsts)
 

@@ -15,7 +15,9 @@ from tests.llm.corpus import documents, odd_documents, prose, tally, tuples, wit
 
 def brute_force(rows, length):
     texts = [(doc_id, (text or "").encode()) for doc_id, text, _ in rows]
-    counts = Counter(text[n : n + length] for _, text in texts for n in range(len(text) - length + 1))
+    counts = Counter(
+        text[n : n + length] for _, text in texts for n in range(len(text) - length + 1)
+    )
     for doc_id, text in texts:
         gone = bytearray(len(text))
         for start in range(len(text) - length + 1):

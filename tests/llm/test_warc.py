@@ -15,6 +15,14 @@ from obsflow.llm.warc_format import Header, decode_records, encode_record
 from tests.llm.corpus import prose, table, tally, tuples, with_clashing_columns
 
 LOOKALIKE = "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\né\x00"
+FOREIGN_RECORD = (
+    b"WARC/1.0\r\nwarc-type: warcinfo\r\nWARC-Record-ID:\r\n <urn:x:1>\r\n"
+    b"Content-Length: 5\r\n\r\nhello\r\n\r\n"
+)
+ORPHAN_REVISIT = (
+    b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Refers-To: <urn:x:9>\r\n"
+    b"Content-Length: 0\r\n\r\n\r\n\r\n"
+)
 PAGES = [
     (1, "http://a.example/", "<p>same</p>"),
     (7, "http://b.example/é", "<p>same</p>"),
@@ -48,12 +56,19 @@ def test_each_row_is_read_back_as_a_response_or_a_revisit(spark, folder):
     records = describe_records(read_chunks(spark, str(folder), chunk_bytes=777))
     originals = [7, None, 7, 7, 3, None, 3, None, None, None]
     expected = Counter(
-        (page_id, len(payload), digest_of(payload), "revisit" if original else "response", original, True)
+        (
+            page_id,
+            len(payload),
+            digest_of(payload),
+            "revisit" if original else "response",
+            original,
+            True,
+        )
         for (page_id, _, html), original in zip(PAGES, originals)
         for payload in [(html or "").encode()]
     )
-    columns = "page_id", "payload_bytes", "payload_digest", "record_type", "original_page_id", "intact"
-    assert tally(records, *columns) == expected
+    columns = "page_id", "payload_bytes", "payload_digest", "record_type", "original_page_id"
+    assert tally(records, *columns, "intact") == expected
     assert len(tally(records, "record_id")) == len(PAGES)
     urls = dict(tuples(records, "page_id", "url"))
     assert (urls[7], urls[2]) == ("http://b.example/é", None) and "%0D%0AWARC-Type" in urls[-4]
@@ -65,7 +80,9 @@ def test_chunks_are_bounded_and_carry_the_digest_so_far(spark, folder):
     columns = "record_id", "chunk_no", "data", "bytes_so_far", "digest_so_far"
     for record, _, data, size, digest in sorted(tuples(chunks, *columns)):
         payloads[record] += data
-        assert len(data) <= 777 and (size, digest) == (len(payloads[record]), digest_of(payloads[record]))
+        assert len(data) <= 777 and (size, digest) == (
+            len(payloads[record]), digest_of(payloads[record])
+        )
     assert sorted(payloads.values()) == sorted({(html or "").encode() for *_, html in PAGES})
 
 
@@ -78,7 +95,9 @@ def test_archives_follow_the_standard(folder):
             head, rest = rest.split(b"\r\n\r\n", 1)
             version, *lines = head.decode().split("\r\n")
             fields = dict(line.split(": ", 1) for line in lines)
-            assert version == "WARC/1.1" and {"WARC-Record-ID", "WARC-Date", "WARC-Target-URI"} < set(fields)
+            assert version == "WARC/1.1" and {
+                "WARC-Record-ID", "WARC-Date", "WARC-Target-URI"
+            } < set(fields)
             assert ("WARC-Profile" in fields) == (fields["WARC-Type"] == "revisit")
             size = int(fields["Content-Length"])
             assert rest.startswith(b"HTTP/1.1 200") and rest[size : size + 4] == b"\r\n\r\n"
@@ -113,12 +132,12 @@ def test_a_huge_record_is_streamed_in_little_memory(tmp_path):
 
 
 def test_other_writers_records_are_read_and_damage_fails_the_job(spark, tmp_path):
-    info = b"WARC/1.0\r\nwarc-type: warcinfo\r\nWARC-Record-ID:\r\n <urn:x:1>\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
-    orphan = b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Refers-To: <urn:x:9>\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
-    (tmp_path / "plain.warc").write_bytes(info + orphan)
+    (tmp_path / "plain.warc").write_bytes(FOREIGN_RECORD + ORPHAN_REVISIT)
     records = describe_records(read_chunks(spark, str(tmp_path)))
-    assert set(tuples(records, "record_type", "payload_bytes")) == {("warcinfo", 5), ("revisit", None)}
-    (tmp_path / "cut.warc").write_bytes(info[:-6])
+    assert set(tuples(records, "record_type", "payload_bytes")) == {
+        ("warcinfo", 5), ("revisit", None)
+    }
+    (tmp_path / "cut.warc").write_bytes(FOREIGN_RECORD[:-6])
     with pytest.raises(Exception, match="cut.warc is damaged"):
         read_chunks(spark, str(tmp_path)).count()
 
