@@ -137,7 +137,9 @@ def _gold(spark: SparkSession, args: Arguments) -> None:
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Copy all of gold to the serving table."""
     lake = _lake(spark, args)
-    lake.gold.read_beside_writer(lambda rows: export.export_gold(rows, lake.serving, lake.feed.zone))
+    lake.gold.read_beside_writer(
+        lambda rows: export.export_gold(rows, lake.serving, lake.feed.zone)
+    )
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
@@ -209,7 +211,9 @@ def _republish(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a query on a lake or a dataset, and show or store its result."""
-    result = run_beside_writers(partial(all_queries()[args.name], **args.settings), spark, args.data)
+    result = run_beside_writers(
+        partial(all_queries()[args.name], **args.settings), spark, args.data
+    )
     if args.output:
         result.write.parquet(args.output)
     else:

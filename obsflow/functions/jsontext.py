@@ -21,7 +21,7 @@ from pyspark.sql.types import StructField, StructType
 from obsflow.functions.columns import ColumnOrName, let
 from obsflow.schemas import Schema, ddl
 
-# No text can predict the marker's value, and so none can end the array early with a marker of its own.
+# No text can predict the marker's value, so none can end the array early with its own marker.
 _END = "_end_of_text"
 _END_VALUE = secrets.randbelow(10**18)
 _END_MARKER = f'{{"{_END}":{_END_VALUE}}}'

@@ -64,7 +64,9 @@ def backtest_errors(forecasts: DataFrame) -> Row:
 def _fit_change(training: DataFrame) -> Column:
     """A linear model of the change under Huber's loss, so that faulty sensors do not pull it."""
     cases = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(training)
-    regression = LinearRegression(labelCol="change", weightCol="weight", solver="normal", regParam=1e-3)
+    regression = LinearRegression(
+        labelCol="change", weightCol="weight", solver="normal", regParam=1e-3
+    )
     change = F.lit(0.0)
     for _ in range(_REWEIGHTINGS):
         error = F.greatest(F.abs(F.col("change") - change), F.lit(_HUBER_DEGREES))

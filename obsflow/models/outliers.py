@@ -49,7 +49,8 @@ def _correlations(standard: DataFrame) -> DataFrame:
 
 def _decorrelated() -> tuple[Column, Column, Column]:
     """Wind, humidity given wind, and temperature given both: a Mahalanobis distance by parts."""
-    wind, with_humidity, with_temperature = map(F.col, ("wind", "wind_humidity", "wind_temperature"))
+    wind = F.col("wind")
+    with_humidity, with_temperature = F.col("wind_humidity"), F.col("wind_temperature")
     free = F.sqrt(1 - with_humidity**2)
     humidity = (F.col("humidity") - with_humidity * wind) / free
     slope = (F.col("humidity_temperature") - with_humidity * with_temperature) / free
@@ -99,7 +100,8 @@ def unusual_observation_scores(observations: DataFrame, threshold: float = 5.0)
     largest = F.greatest(
         *(F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in deviations)
     )
-    broken = F.when(~is_finite("temperature_2m"), "temperature").when(~is_finite("wind_speed_10m"), "wind")
+    broken = F.when(~is_finite("temperature_2m"), "temperature")
+    broken = broken.when(~is_finite("wind_speed_10m"), "wind")
     return (
         profiled.join(materialize(by_location, "location-profiles"), list(LOCATION))
         .join(_correlations(profiled.withColumns(standardise)), "code")

@@ -48,7 +48,9 @@ def judge_rows(
     ``carried`` are further columns to take from the match.
     """
     action = F.when(target(key[0]).isNull(), INSERTED).when(replace_when, UPDATED).otherwise(kept)
-    return match_rows(stored, incoming, key, "left").select(source("*"), *carried, action.alias(ACTION))
+    return match_rows(stored, incoming, key, "left").select(
+        source("*"), *carried, action.alias(ACTION)
+    )
 
 
 def is_written() -> Column:

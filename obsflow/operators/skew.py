@@ -91,7 +91,8 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_hot", F.xxhash64(key)).join(F.broadcast(hot_keys), "_hot", "left")
+        hashed = side.withColumn("_hot", F.xxhash64(key))
+        marked = hashed.join(F.broadcast(hot_keys), "_hot", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
     left = salted(rows, F.when(salts > 1, F.pmod(F.xxhash64(*rows.columns), salts)).otherwise(0))
@@ -132,7 +133,8 @@ def tiled_join(
             .repartition(shuffle_tasks(rows), *tile)
         )
 
-    left, right = in_tiles(left, "_left", "_right"), in_tiles(right, "_right", "_left").hint("merge")
+    left = in_tiles(left, "_left", "_right")
+    right = in_tiles(right, "_right", "_left").hint("merge")
     if any_match is None:
         return left.join(right, tile).drop("_left_tile", "_right_tile")
     same_tile = [F.col(f"_left.{name}") == F.col(f"_right.{name}") for name in tile]

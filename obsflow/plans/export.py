@@ -76,10 +76,12 @@ def export_changes(
 
     A row with the same serving key as a changed one goes along, so that the export is refused.
     """
-    affected, serving_key = [], [wall_clock("hour_start", zone), *LOCATION]
-    for_changed_groups(
-        gold, checkpoint, serving_key, lambda rows: affected.append(export_gold(rows, serving, zone))
-    )
+    affected = []
+
+    def export(rows: DataFrame) -> None:
+        affected.append(export_gold(rows, serving, zone))
+
+    for_changed_groups(gold, checkpoint, [wall_clock("hour_start", zone), *LOCATION], export)
     return sum(affected)
 
 

@@ -29,7 +29,7 @@ class FetchFailedError(RuntimeError):
 class WeatherService:
     """Where to ask and how patiently.
 
-    At most ``tasks * threads`` requests are in flight. By default each core of the cluster has a task.
+    At most ``tasks * threads`` requests are in flight. By default there is a task for each core.
     """
 
     url: str
@@ -99,7 +99,9 @@ def check_fetch(attempts: DataFrame, failing_share: float = 1.0) -> dict[str, in
 
     Raises ``FetchFailedError`` if there are any and they are at least ``failing_share`` of all.
     """
-    sites = with_outcome(attempts).groupBy("poll_id").agg(F.max_by("outcome", "attempt").alias("last"))
+    sites = with_outcome(attempts).groupBy("poll_id").agg(
+        F.max_by("outcome", "attempt").alias("last")
+    )
     exhausted = dict(sites.groupBy("last").count().collect())
     answered, failed = exhausted.pop(OK, 0), sum(exhausted.values())
     if failed:

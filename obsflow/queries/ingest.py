@@ -80,7 +80,7 @@ def gate_payload_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = scratch_lake(spark)
     responses = load(spark, data_dir, "api_responses")
     verdicts = ingest.publish_whole_runs(responses, lake.topic, lake.failures)
-    # Equal bodies received at one time cannot be told apart; each response accounts for one message.
+    # Equal bodies of one time cannot be told apart, so each response claims one such message.
     message = ["message_timestamp", "body_hash"]
     stored = lake.topic.read().groupBy("message_timestamp", F.xxhash64("message_value")).count()
     offered = (

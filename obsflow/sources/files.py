@@ -66,8 +66,9 @@ def matching(spark: SparkSession, path: str, pattern: str) -> dict[str, int]:
     file_system, location = _locate(spark, path)
     name_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
     with _unless_missing(file_system, location):
-        found = file_system.listStatus(location, name_filter) if file_system.exists(location) else []
-        return {status.getPath().getName(): status.getModificationTime() for status in found}
+        if file_system.exists(location):
+            found = file_system.listStatus(location, name_filter)
+            return {status.getPath().getName(): status.getModificationTime() for status in found}
     return {}
 
 

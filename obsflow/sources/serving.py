@@ -63,7 +63,8 @@ class FolderServingTable:
 
     def read(self) -> DataFrame:
         """The current rows, each with the ``export_id`` that last wrote it, if one did."""
-        return self._current(list(map(self._folder, _live_commits(self._last_commit())))).select(*_ROW)
+        folders = [self._folder(number) for number in _live_commits(self._last_commit())]
+        return self._current(folders).select(*_ROW)
 
     def create(self, rows: DataFrame) -> None:
         """Start a new table from rows of ``schemas.SERVING``."""
@@ -99,7 +100,9 @@ class FolderServingTable:
             earlier = files.read_parquet(self.spark, _STORED_ROW, *map(self._folder, folded))
             stored = latest_per_key(stored.union(earlier), PRIMARY_KEY, ["commit_number"])
         dated = stored.withColumn("local_date", F.col("local_hour").cast("date"))
-        files.publish_folder(dated.hint("rebalance", "local_date"), self._folder(number), "local_date")
+        files.publish_folder(
+            dated.hint("rebalance", "local_date"), self._folder(number), "local_date"
+        )
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/commit-{number:09d}"

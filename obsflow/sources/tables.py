@@ -102,7 +102,8 @@ def _partition_of(piece: str) -> str:
 
 def _new_pieces(partition: str, n_rows: int, taken: Collection[str] = ()) -> list[str]:
     names = (f"{partition}{_PIECE_MARK}{number}" if number else partition for number in count())
-    return list(islice((name for name in names if name not in taken), math.ceil(n_rows / PIECE_ROWS)))
+    free = (name for name in names if name not in taken)
+    return list(islice(free, math.ceil(n_rows / PIECE_ROWS)))
 
 
 def _homes_for(partition: str, n_rows: int, sizes: Sizes) -> list[str]:
@@ -195,18 +196,19 @@ class KeyedTable:
         return self._read_pieces(self._sizes(partitions)).select(*self.schema)
 
     def read_groups(self, rows: DataFrame, *group: ColumnOrName) -> DataFrame:
-        """The stored rows that agree with any of ``rows`` on ``group``, which spans no partitions."""
+        """The stored rows in the same ``group`` as any of ``rows``. No group spans partitions."""
         counts, key = self.partitions_of(rows), F.struct(*group)
         wanted = rows.select(key.alias("_wanted"))
         wanted = F.broadcast(wanted) if counts.total() <= MAX_BROADCAST_KEYS else wanted.distinct()
         return self.read_partitions(counts).join(wanted, key == F.col("_wanted"), "left_semi")
 
     def read_written(self, after_revision: int = 0) -> DataFrame:
-        """A stream of the rows changed after a revision, again whenever their piece is rewritten."""
+        """A stream of the rows changed after a revision, again when their piece is rewritten."""
         files.make_folder(self.spark, self.path)
-        reader = self.spark.readStream.schema(ddl(self._stored_schema))
-        rows = reader.option("ignoreMissingFiles", True).parquet(self.path, recursiveFileLookup=True)
-        return rows.where(F.coalesce(F.col(_REVISION) > after_revision, F.lit(True))).drop(_REVISION)
+        reader = self.spark.readStream.option("ignoreMissingFiles", True)
+        rows = reader.schema(ddl(self._stored_schema)).parquet(self.path, recursiveFileLookup=True)
+        is_new = F.isnull(_REVISION) | (F.col(_REVISION) > after_revision)
+        return rows.where(is_new).drop(_REVISION)
 
     def partitions_of(self, rows: DataFrame) -> Counts:
         """The partitions that ``rows`` belong in, with the number of rows for each."""
@@ -239,7 +241,9 @@ class KeyedTable:
         """Store one row per key, in place of any different row that has the key."""
         return self.merge(rows, has_changed([name for name in self.schema if name not in self.key]))
 
-    def merge(self, rows: DataFrame, replace_when: Column, kept: Column | None = None) -> MergeResult:
+    def merge(
+        self, rows: DataFrame, replace_when: Column, kept: Column | None = None
+    ) -> MergeResult:
         """Insert new keys and replace stored rows for which ``replace_when`` holds.
 
         ``rows`` has one row per key. A missing table is created. Pieces in which nothing changes
@@ -254,13 +258,14 @@ class KeyedTable:
                 self._store_changes(rows.withColumn(_PIECE, F.lit(None)), offered, updated, sizes)
                 return MergeResult(offered.total(), offered.total(), 0, frozenset(offered))
 
-            stored = self._possible_matches(rows, offered, sizes)
+            stored, actions = self._possible_matches(rows, offered, sizes), None
             judged = judge_rows(stored, rows, self.key, replace_when, kept, [target(_PIECE)])
             with cached(judged.where(is_written()) if kept is None else judged) as judged:
                 changes = judged.where(is_written())
                 for partition, piece, n_rows in self._count_by_partition(changes, _PIECE):
                     (updated if piece else inserted)[piece or partition] = n_rows
-                actions = None if kept is None else materialize(judged[*self.key, ACTION], "actions")
+                if kept is not None:
+                    actions = materialize(judged.select(*self.key, ACTION), "actions")
                 self._store_changes(changes, inserted, updated, sizes)
         totals = offered.total(), inserted.total(), updated.total()
         return MergeResult(*totals, frozenset(offered), actions)
@@ -291,7 +296,7 @@ class KeyedTable:
             self._recovered = True
 
     def _unswapped(self) -> dict[str, str]:
-        """Missing folders, with their successors. Spark removes one just before it moves that in."""
+        """The folders that Spark has removed, with the successors that it has yet to move in."""
         successors, staging = {}, files.matching(self.spark, self.path, f"{_STAGING_PREFIX}*")
         for name in sorted(staging, key=staging.get):
             if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
@@ -324,7 +329,9 @@ class KeyedTable:
         wanted = F.broadcast(rows.select(key_hash.alias("_wanted")))
         return stored.join(wanted, key_hash == F.col("_wanted"), "left_semi")
 
-    def _store_changes(self, changes: DataFrame, inserted: Counts, updated: Counts, sizes: Sizes) -> None:
+    def _store_changes(
+        self, changes: DataFrame, inserted: Counts, updated: Counts, sizes: Sizes
+    ) -> None:
         """Write the pieces that hold a replaced row or take a new one."""
         if not (counts := inserted + updated):
             return
@@ -372,9 +379,12 @@ class KeyedTable:
         """The rows under the folders, each with its revision and its piece."""
         path = F.col("_metadata.file_path") if folders else F.lit("")
         piece = F.substring_index(F.substring_index(path, "=", -1), "/", 1)
-        return files.read_parquet(self.spark, self._stored_schema, *folders).withColumn(_PIECE, piece)
+        rows = files.read_parquet(self.spark, self._stored_schema, *folders)
+        return rows.withColumn(_PIECE, piece)
 
-    def _clustered(self, rows: DataFrame, folder: Column, counts: Counts | None = None) -> DataFrame:
+    def _clustered(
+        self, rows: DataFrame, folder: Column, counts: Counts | None = None
+    ) -> DataFrame:
         """The rows arranged so that a small folder gets one file and a large one many tasks."""
         placed = rows.select(*self.schema, folder.alias(self._partition_name))
         if counts and counts.total() <= _FEW_ROWS:
@@ -448,7 +458,9 @@ class FormatTable(KeyedTable):
         """Make ``rows`` the whole content of the partitions that they belong in."""
         self._overwrite(self._clustered(rows, self._partition))
 
-    def _store_changes(self, changes: DataFrame, inserted: Counts, updated: Counts, sizes: Sizes) -> None:
+    def _store_changes(
+        self, changes: DataFrame, inserted: Counts, updated: Counts, sizes: Sizes
+    ) -> None:
         counts = inserted + updated
         written = self._clustered(changes, self._partition, counts)
         if updated and self.table_format == "delta":

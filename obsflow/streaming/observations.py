@@ -116,7 +116,9 @@ class WindAlerts(StreamView):
         with cached(latest_per_key(batch, OBSERVATION, VERSION)) as newest:
             self._winds.merge(newest, is_newer_version(VERSION))
             self._alerts.recover()
-            counts = self._recount(self._winds.partitions_of(newest.select(reach.alias("weather_time"))))
+            counts = self._recount(
+                self._winds.partitions_of(newest.select(reach.alias("weather_time")))
+            )
             self._alerts.put(counts.join(self._in_windows(newest), list(self._WINDOW), "left_semi"))
 
     def read(self) -> DataFrame:

@@ -96,7 +96,9 @@ def test_views_and_queries_run_on_a_lake(spark, lake, run, tmp_path, awkward_dat
 
 
 def test_a_bad_payload_fails_a_strict_refresh_and_holds_back_a_whole_run(spark, lake, run):
-    lake.responses.append(responses(spark, response(3, "{}"), response(4, payload(), scheduled_at=after(minutes=5))))
+    lake.responses.append(
+        responses(spark, response(3, "{}"), response(4, payload(), scheduled_at=after(minutes=5)))
+    )
     with pytest.raises(InvalidPayloadError):
         run("refresh", "--gate", "strict")
     assert lake.topic.read().isEmpty()
@@ -109,7 +111,9 @@ def test_the_audit_reports_every_duplicate(spark, lake, run, tmp_path, capsys):
     run("audit")
     assert capsys.readouterr().out.count("duplicate") == 150
     run("audit", "--report", str(tmp_path / "report"))
-    assert spark.read.parquet(str(tmp_path / "report")).where("section = 'duplicate'").count() == 150
+    assert spark.read.parquet(
+        str(tmp_path / "report")
+    ).where("section = 'duplicate'").count() == 150
 
 
 def test_a_signal_stops_the_running_streams(spark, run, monkeypatch):

@@ -125,7 +125,9 @@ def test_rows_are_numbered_across_partitions(spark):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_shares_a_hot_key_among_tasks_and_loses_no_row(spark, monkeypatch, how):
     session = spark.newSession()
-    for name, value in [("shuffle.partitions", 16), ("adaptive.enabled", False), ("autoBroadcastJoinThreshold", -1)]:
+    for name, value in [
+        ("shuffle.partitions", 16), ("adaptive.enabled", False), ("autoBroadcastJoinThreshold", -1)
+    ]:
         session.conf.set(f"spark.sql.{name}", value)
     monkeypatch.setattr(skew, "_BROADCAST_BYTES", 0)
     rows = session.range(30_000).selectExpr("id", "if(id % 3 = 0, -1, id % 1000) AS key")

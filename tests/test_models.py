@@ -176,5 +176,7 @@ def test_values_that_do_not_go_together_are_unusual_and_faults_are_ranked(spark)
 
 def test_a_code_is_told_by_temperatures_of_any_size(spark):
     rows = [reading(0, temperature_2m=15 + n / 10, weather_code=3 * (n < 100)) for n in range(200)]
-    scored = conditions.impute_weather_code(readings(spark, *rows), readings(spark, rows[5], rows[-5]))
+    scored = conditions.impute_weather_code(
+        readings(spark, *rows), readings(spark, rows[5], rows[-5])
+    )
     assert values_of(scored, "predicted_code", "weather_code") == [0, 3]

@@ -50,7 +50,9 @@ def test_a_refresh_carries_only_what_is_new(spark, tmp_path, period):
 
 
 def test_one_correction_recomputes_and_stages_one_row_of_its_day(spark, lake, monkeypatch):
-    others = [response(10 + n, payload(latitude=n % 3, time=f"2026-09-22T1{n}:00")) for n in range(9)]
+    others = [
+        response(10 + n, payload(latitude=n % 3, time=f"2026-09-22T1{n}:00")) for n in range(9)
+    ]
     lake.responses.append(responses(spark, *EARLY, *others))
     refresh_layers(lake, NOON)
 

@@ -131,7 +131,10 @@ def test_the_series_of_a_crowded_area_are_copied_only_a_few_times(spark):
 
 def test_medians_in_a_crowd_are_exact(spark):
     random = Random(6)
-    places = [{"latitude": random.uniform(0, 0.5), "longitude": random.uniform(0, 0.5)} for _ in range(200)]
+    places = [
+        {"latitude": random.uniform(0, 0.5), "longitude": random.uniform(0, 0.5)}
+        for _ in range(200)
+    ]
     rows = [
         gold_row(**place, hour_start=after(hours=hour), avg_temperature=float(random.randrange(99)))
         for place, hour in product(places, range(3))
@@ -147,7 +150,9 @@ def test_medians_in_a_crowd_are_exact(spark):
 
 def test_two_crowds_just_out_of_reach_are_compared_by_several_tasks(spark, monkeypatch):
     # Two slanting lines a little over a kilometre apart, whose bounding boxes are closer than that.
-    places = [(n / 2e5 + side * 0.0066, side * 0.0066 - n / 2e5) for side in (0, 1) for n in range(400)]
+    places = [
+        (n / 2e5 + side * 0.0066, side * 0.0066 - n / 2e5) for side in (0, 1) for n in range(400)
+    ]
     points = [dict(zip(POINT, (index, *place, 0))) for index, place in enumerate(places)]
     tiled_join, tasks = spatial.tiled_join, []
 

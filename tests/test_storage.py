@@ -154,7 +154,9 @@ def test_gold_and_the_audit_miss_no_day_while_silver_is_merged(spark, lake):
         try:
             for _ in range(2):
                 assert lake.silver.read_beside_writer(count_rows) == [3]
-                assert lake.silver.read_beside_writer(lambda rows: run_gold(rows, lake.gold)).offered == 3
+                assert lake.silver.read_beside_writer(
+                    lambda rows: run_gold(rows, lake.gold)
+                ).offered == 3
         finally:
             done.set()
         writing.result()
@@ -171,7 +173,9 @@ def test_delta_is_asked_to_merge_only_the_changed_rows(spark, tmp_path, monkeypa
         return writer
 
     # ORC stands in for Delta's files, and a join for its merge.
-    monkeypatch.setattr(DataFrameReader, "load", lambda reader, path, _format: load(reader, path, "orc"))
+    monkeypatch.setattr(
+        DataFrameReader, "load", lambda reader, path, _format: load(reader, path, "orc")
+    )
     monkeypatch.setattr(type(orc.read()), "mergeInto", merge_into)
     delta = silver_table(spark, str(tmp_path), layout=Layout(table_format="delta"))
     merge(delta, reading(4), TWO_DAYS[1], reading(5, latitude=2.0))
