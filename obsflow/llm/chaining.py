@@ -102,6 +102,13 @@ def edit_distance(text: Sequence, source: Sequence, limit: int = _MAX_GAP_EDITS)
     return math.inf
 
 
+def _share_a_run(text: Sequence, source: Sequence, length: int) -> bool:
+    def runs(words: Sequence) -> Iterator[tuple]:
+        return zip(*(words[start:] for start in range(length)))
+
+    return not set(runs(source)).isdisjoint(runs(text))
+
+
 def _extend(text: Sequence, source: Sequence, edit_cost: float) -> tuple[int, int, int]:
     """The lengths and edits of the two prefixes whose alignment scores best."""
     best_score, best = 0.0, (0, 0, 0)
@@ -111,6 +118,9 @@ def _extend(text: Sequence, source: Sequence, edit_cost: float) -> tuple[int, in
         if score > best_score:
             best_score, best = score, (wave[diagonal], wave[diagonal] + diagonal, edits)
         hopeless = min(len(text), len(source)) - edit_cost * (edits + 1) <= best_score
+        if not edits and not hopeless:
+            # Edits pay only if one of them is followed by about as many equal words as it costs.
+            hopeless = not _share_a_run(text[best[0] :], source[best[0] :], min(int(edit_cost), 4))
         if hopeless or score < best_score - edit_cost * _DROP_EDITS:
             return best
 

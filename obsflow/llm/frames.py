@@ -11,7 +11,12 @@ from obsflow.functions.columns import let
 from obsflow.operators.reuse import Hold
 from obsflow.sources.files import scratch_folder, temporary_folder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Once a table is written, nothing needs the shuffle files that led to it. Small batches keep the
+# memory of Python workers low, however long the texts are.
+_WRITE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
+}
 
 
 def text_bytes(name: str = "text") -> Column:
@@ -51,14 +56,15 @@ def byte_chunks(data: Column, size: int, overlap: int = 0) -> Column:
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
-    """Write a table and free the shuffle files that led to it, which nothing needs any more."""
     spark = rows.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: spark.conf.get(name) for name in _WRITE_SETTINGS}
     try:
+        for name, value in _WRITE_SETTINGS.items():
+            spark.conf.set(name, value)
         rows.write.mode("append").parquet(path, compression="zstd")
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -26,7 +26,7 @@ from obsflow.llm.tokenizing import Encoder, default_tokenizer_path
 from obsflow.operators.reuse import broadcast_if_few
 from obsflow.operators.skew import spread
 
-_TEXT_BYTES_AT_ONCE = 12 * 2**20
+_TEXT_BYTES_AT_ONCE = 2**24
 
 _TOKENS = "doc_id long, source string, queue int, task int, ahead long, doc_tokens long, ids binary"
 _PARTS = (

@@ -47,20 +47,30 @@ class _Search:
     seed_words: int
     window: int
 
+    def _thinned(self, hashes: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The seeds and positions without close repeats, which periodic text has at every word.
+
+        Every run of ``min_words`` words still keeps a seed that all its copies keep too.
+        """
+        block = self.min_words - self.seed_words - self.window + 2
+        seeds = hashes[positions].view(np.int64)
+        _, firsts = np.unique(seeds + positions // block, return_index=True)
+        return seeds[firsts], positions[firsts]
+
     def seed(self, texts: Iterator[tuple]) -> Iterator[tuple]:
         for row, text in texts:
             codes = np.fromiter(map(crc32, text.lower().split()), np.uint32)
             if codes.size >= self.min_words:
                 hashes = kmer_hashes(codes, self.seed_words)
                 positions, _ = minimizers(hashes, self.window)
-                yield row, codes.tobytes(), hashes[positions].view(np.int64), positions
+                yield row, codes.tobytes(), *self._thinned(hashes, positions)
 
     def reseed(self, docs: Iterator[tuple]) -> Iterator[tuple]:
         reach = np.arange(self.min_words - self.seed_words + 1)
         for number, row, codes, doubtful in docs:
-            hashes = kmer_hashes(_codes(codes), self.min_words).view(np.int64)
+            hashes = kmer_hashes(_codes(codes), self.min_words)
             positions = np.unique(np.subtract.outer(doubtful, reach).clip(0, hashes.size - 1))
-            yield number, row, hashes[positions], positions
+            yield number, row, *self._thinned(hashes, positions)
 
     def chain(self, pairs: Iterator[tuple]) -> Iterator[tuple]:
         """Each chain, with the range of the source that it and its extensions can use."""
