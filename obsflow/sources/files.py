@@ -1,5 +1,6 @@
 """Folder operations on whichever file system Spark reads and writes."""
 
+import json
 import posixpath
 import tempfile
 from collections.abc import Iterator, Sequence
@@ -87,20 +88,20 @@ def folder_bytes(spark: SparkSession, folders: Sequence[str]) -> list[int]:
     return [file_system.getContentSummary(location).getLength() for location in locations]
 
 
-def read_number(spark: SparkSession, path: str) -> int:
-    """The number that :func:`write_number` stored; 0 if the file is missing or half written."""
+def read_note[T](spark: SparkSession, path: str, default: T) -> T:
+    """What :func:`write_note` stored, or ``default`` if the file is missing or half written."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         with suppress(Py4JJavaError), closing(file_system.open(location)) as stream:
-            return stream.readLong()
-    return 0
+            return json.loads(stream.readUTF())
+    return default
 
 
-def write_number(spark: SparkSession, path: str, number: int) -> None:
-    """Store a number whose loss only costs work."""
+def write_note(spark: SparkSession, path: str, value: object) -> None:
+    """Store a small value whose loss only costs work."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location)) as stream:
-        stream.writeLong(number)
+        stream.writeUTF(json.dumps(value))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

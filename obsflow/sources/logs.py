@@ -32,10 +32,18 @@ class AppendLog:
 
         If a segment of the given name exists it is kept, which makes a retry harmless.
         """
-        folder = f"{self.path}/{segment or uuid4().hex}"
-        if not files.exists(self.spark, folder):
-            files.publish_folder(rows.select(*self.schema), folder)
-        return files.read_parquet(self.spark, self.schema, folder)
+        segment = segment or uuid4().hex
+        if not self.has(segment):
+            files.publish_folder(rows.select(*self.schema), f"{self.path}/{segment}")
+        return self.read_segment(segment)
+
+    def has(self, segment: str) -> bool:
+        """Whether the segment was appended. The empty name stands for the whole log."""
+        return files.exists(self.spark, f"{self.path}/{segment}")
+
+    def read_segment(self, segment: str) -> DataFrame:
+        """The rows of a segment that the log has."""
+        return files.read_parquet(self.spark, self.schema, f"{self.path}/{segment}")
 
     def pending(self, rows: DataFrame) -> AbstractContextManager:
         """Prepare ``rows`` now, and add them when the block ends without an error."""

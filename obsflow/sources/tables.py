@@ -154,7 +154,7 @@ class KeyedTable:
 
     def revision(self) -> int:
         """A number that rises with every finished write; 0 if it is not known."""
-        return files.read_number(self.spark, f"{self.path}/{_REVISION}")
+        return files.read_note(self.spark, f"{self.path}/{_REVISION}", 0)
 
     def read(self) -> DataFrame:
         """All rows as they are now; none if the table does not exist.
@@ -400,7 +400,7 @@ class KeyedTable:
         if unchanged:
             rows = rows.unionByName(unchanged.withColumnRenamed(_PIECE, self._partition_name))
         self._overwrite(rows)
-        files.write_number(self.spark, f"{self.path}/{_REVISION}", revision)
+        files.write_note(self.spark, f"{self.path}/{_REVISION}", revision)
 
     def _overwrite(self, rows: DataFrame) -> None:
         self.recover()

@@ -1,6 +1,7 @@
 """Message topics: a Kafka topic, or a folder with the same rows."""
 
 from typing import Protocol
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from obsflow import schemas
 from obsflow.functions.columns import floor_div
 from obsflow.operators.reuse import holding
 from obsflow.operators.series import number_rows
+from obsflow.sources import files
 from obsflow.sources.logs import AppendLog
 from obsflow.weather import TOPIC
 
@@ -99,11 +101,17 @@ class FolderTopic:
     def __init__(self, spark: SparkSession, path: str, name: str = TOPIC):
         self.name = name
         self.log = AppendLog(spark, path, schemas.MESSAGES)
+        self._last_call = f"{path}/_last_call"
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Append all of the messages or none. A repeated ``delivery`` appends nothing."""
+        segment = delivery or uuid4().hex
+        if self.log.has(segment):
+            return
+        last_turn = self._last_turn()
+        files.write_note(self.log.spark, self._last_call, [segment, last_turn])
         order = [name for name in ("message_timestamp", "message_id") if name in messages.columns]
-        turn = F.col("number") + self._last_turn()
+        turn = F.col("number") + last_turn
         envelope = {
             "message_key": F.lit(None).cast("binary"),
             "topic": F.lit(self.name),
@@ -115,7 +123,7 @@ class FolderTopic:
             envelope["message_timestamp"] = F.current_timestamp()
         with holding(self.log.spark, "messages") as hold:
             numbered = number_rows(messages, "number", order, hold)
-            self.log.append(numbered.withColumns(envelope), delivery)
+            self.log.append(numbered.withColumns(envelope), segment)
 
     def read(self) -> DataFrame:
         """The messages published so far."""
@@ -126,5 +134,10 @@ class FolderTopic:
         return self.log.read_stream()
 
     def _last_turn(self) -> int:
+        """From where the last call began and what it stored. Without a note, from all rows."""
+        segment, before = files.read_note(self.log.spark, self._last_call, ["", -1])
+        if not self.log.has(segment):
+            return before
         turn = F.col("kafka_offset") * self.partitions + F.col("kafka_partition")
-        return self.read().select(F.coalesce(F.max(turn), F.lit(-1))).first()[0]
+        stored = self.log.read_segment(segment)
+        return stored.select(F.coalesce(F.max(turn), F.lit(before))).first()[0]

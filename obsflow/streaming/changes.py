@@ -29,7 +29,7 @@ def for_changed_groups(
 
     if table.exists():
         handled, latest = f"{checkpoint}/handled-revision", table.revision()
-        written = table.read_written(files.read_number(table.spark, handled)).select(*table.key)
+        written = table.read_written(files.read_note(table.spark, handled, 0)).select(*table.key)
         run_stream(written, handle_groups, checkpoint, AVAILABLE_NOW).wait()
         if table.revision() == latest:
-            files.write_number(table.spark, handled, latest)
+            files.write_note(table.spark, handled, latest)

@@ -2,6 +2,7 @@
 
 import io
 from datetime import timedelta
+from pathlib import Path
 from unittest.mock import MagicMock
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qsl, urlsplit
@@ -189,14 +190,19 @@ def test_messages_without_ids_get_positions_of_their_own(spark, lake):
     assert lake.topic.read().select(*POSITION).distinct().count() == 10
 
 
-def test_all_publishers_share_consecutive_offsets_in_the_order_received(spark, lake):
+def test_all_publishers_share_consecutive_offsets_in_the_order_received(spark, lake, monkeypatch):
     def publish(ids):
         rows = (response(16 * n, payload(elevation=n), received_at=NOON) for n in ids)
         ingest.publish_responses(responses(spark, *rows), lake.topic, lake.failures)
 
     publish(range(19, -1, -1))
     ingest.republish_observations(readings(spark, *map(reading, range(7))), lake.topic)
-    publish(range(20, 30))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
+        patch.setattr(lake.topic.log, "append", MagicMock(side_effect=OSError("crash")))
+        publish(range(20, 25))
+    publish(range(20, 25))
+    Path(lake.topic.log.path, "_last_call").write_bytes(b"")
+    publish(range(25, 30))
     raw_rows = decode_envelope(lake.topic.read())
     assert without_copies(raw_rows).count() == 37 and offset_gaps(raw_rows).isEmpty()
     assert len(set(values_of(raw_rows, "kafka_partition"))) == lake.topic.partitions
