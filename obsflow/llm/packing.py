@@ -102,7 +102,9 @@ def _fill_stretches(
     for stretch, own_parts in groupby(parts, itemgetter(0)):
         queues = defaultdict(deque)
         for _, queue, place, *document, ids in own_parts:
-            queues[queue].append((place, *document, np.frombuffer(ids, dtype).astype("<u4").tobytes()))
+            queues[queue].append(
+                (place, *document, np.frombuffer(ids, dtype).astype("<u4").tobytes())
+            )
         for position, queue, token, due in order.turns(stretch * span, (stretch + 1) * span):
             while due:
                 place, doc_id, source, start, doc_tokens, ids = queues[queue][0]

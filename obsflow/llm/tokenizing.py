@@ -1,6 +1,8 @@
 """Turning texts into token ids with a ``tokenizers`` vocabulary file."""
 
 import os
+import re
+from collections.abc import Iterator
 from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
@@ -15,6 +17,10 @@ from tokenizers.pre_tokenizers import WhitespaceSplit
 _CACHE_BYTES = 2**25
 _WORDS_AT_ONCE = 256
 
+# A longer text is encoded in parts, which end at white space.
+_PART_BYTES = 2**22
+_SPACE = re.compile(rb"\s")
+
 # Words of ASCII letters, and of Latin-1 letters as UTF-8.
 _ASCII_WORD = r"^[a-z]+$"
 _LATIN_WORD = r"^(?:[a-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+$"
@@ -46,6 +52,14 @@ def _partition(words: pa.Array, pattern: str) -> tuple[pa.Array, pa.Array]:
     return words.filter(matches), words.filter(pc.invert(matches))
 
 
+def _parts(text: bytes) -> Iterator[bytes]:
+    start = 0
+    while space := _SPACE.search(text, start + _PART_BYTES):
+        yield text[start : space.start()]
+        start = space.end()
+    yield text[start:]
+
+
 def _cut(data: np.ndarray, edges: np.ndarray) -> pa.Array:
     """The bytes between consecutive edges, without copying."""
     buffers = [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)]
@@ -163,6 +177,11 @@ class Encoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """For each UTF-8 text, its ids and then the end id. Broken bytes count as U+FFFD."""
-        if self._word_ends:
-            return [ids + self._end for ids in self._encode_by_words(texts)]
-        return [self._encode_whole(text) + self._end for text in texts]
+        if not self._word_ends:
+            return [self._encode_whole(text) + self._end for text in texts]
+        parts = [_parts(text) for text in texts]
+        openings = self._encode_by_words([next(own) for own in parts])
+        return [
+            b"".join([ids, *(self._encode_by_words([part])[0] for part in rest), self._end])
+            for ids, rest in zip(openings, parts)
+        ]

@@ -59,6 +59,13 @@ def test_the_encoder_gives_the_tokenizers_own_ids(spark, name):
     assert encoder.encode([b""]) == [b"\x01\x00"]
 
 
+def test_a_long_text_is_encoded_alike_in_parts(spark, monkeypatch):
+    encoder, texts = Encoder(spark, default_tokenizer_path(), 1), [prose(1, 500).encode(), b"a b"]
+    whole = encoder.encode(texts)
+    monkeypatch.setattr("obsflow.llm.tokenizing._PART_BYTES", 300)
+    assert encoder.encode(texts) == whole
+
+
 def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark):
     rows = [(n, prose(n, n * 3), f"s{n % 5}") for n in range(60)] + odd_documents()
     docs = with_clashing_columns(documents(spark, rows))
