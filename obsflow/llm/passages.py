@@ -47,6 +47,11 @@ class _Search:
     seed_words: int
     window: int
 
+    @property
+    def margin(self) -> int:
+        """How many words of the source are fetched beyond a chain's ends."""
+        return 2 * self.min_words
+
     def _thinned(self, hashes: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The seeds and positions without close repeats, which periodic text has at every word.
 
@@ -74,34 +79,39 @@ class _Search:
 
     def chain(self, pairs: Iterator[tuple]) -> Iterator[tuple]:
         """Each chain, with the range of the source that it and its extensions can use."""
-        margin = 2 * self.min_words
         for number, source, packed in pairs:
             matches = [divmod(match, 2**32) for match in sorted(packed)]
             for chain in best_chains(matches, reward=2 * self.min_words):
-                start = max(chain[0][1] - margin, 0)
+                start = max(chain[0][1] - self.margin, 0)
                 relative = (np.array(chain) - [0, start]).astype(np.uint32).tobytes()
-                yield number, source, start, chain[-1][1] + self.seed_words + margin, relative
+                yield number, source, start, chain[-1][1] + self.seed_words + self.margin, relative
 
     def align(self, docs: Iterator[tuple]) -> Iterator[tuple]:
-        """Each document's passages, and the seeds of its chains that lie in none of them."""
         for row, codes, chains in docs:
-            text, passages, seeded = _codes(codes).tolist(), [], []
-            covered = np.zeros(len(text), bool)
-            for chain in sorted(chains, key=lambda c: (-len(c["matches"]), c["matches"])):
-                matches, offset = _codes(chain["matches"]).reshape(-1, 2), chain["start"]
-                seeded.append(matches[:, 0])
-                if covered[matches[0, 0] : matches[-1, 0] + self.seed_words].all():
-                    continue
-                source, limits = _codes(chain["codes"]).tolist(), (self.min_words, self.min_identity)
-                for found in align_chain(text, source, matches.tolist(), *limits):
-                    if not covered[found.start : found.stop].all():
-                        covered[found.start : found.stop] = True
-                        origin = chain["doc_id"], offset + found.source_start, offset + found.source_stop
-                        passages.append((found.start, found.stop, *origin, found.edits))
-            starts = np.concatenate(seeded)
-            idle = starts[~(covered[starts] & covered[starts + self.seed_words - 1])]
+            passages, idle = self._align_document(_codes(codes).tolist(), chains)
             yield row, passages, kmer_hashes(_codes(codes), self.seed_words)[idle].view(np.int64)
 
+    def _align_document(self, text: list[int], chains: list[dict]) -> tuple[list, list[int]]:
+        """The passages, and the positions of seeds that lie in none or in one cut short."""
+        passages, seeded, idle, covered = [], [], [], np.zeros(len(text), bool)
+        for chain in sorted(chains, key=lambda c: (-len(c["matches"]), c["doc_id"], c["matches"])):
+            matches, offset = _codes(chain["matches"]).reshape(-1, 2), chain["start"]
+            seeded.append(matches[:, 0])
+            if covered[matches[0, 0] : matches[-1, 0] + self.seed_words].all():
+                continue
+            source = _codes(chain["codes"]).tolist()
+            found = align_chain(text, source, matches.tolist(), self.min_words, self.min_identity)
+            for start, stop, source_start, source_stop, edits in found:
+                if not covered[start:stop].all():
+                    covered[start:stop] = True
+                    origin = chain["doc_id"], offset + source_start, offset + source_stop
+                    passages.append((start, stop, *origin, edits))
+                if source_stop >= matches[-1, 1] + self.seed_words + self.margin:
+                    idle.append(matches[-1, 0])
+        starts = np.concatenate(seeded)
+        is_explained = covered[starts] & covered[starts + self.seed_words - 1]
+        return passages, [*idle, *starts[~is_explained]]
+
 
 def _occurrences(seeded: DataFrame) -> DataFrame:
     return seeded.select("number", "row.doc_id", F.inline(F.arrays_zip("seed", "position")))
@@ -130,7 +140,9 @@ def _texts_of(chains: DataFrame, texts: DataFrame, hold: Hold) -> DataFrame:
 
 
 def _align(chains: DataFrame, texts: DataFrame, search: _Search, hold: Hold) -> DataFrame:
-    sources = texts.where("n_rows > 0").selectExpr("number AS source", "row.doc_id", "codes", "n_rows")
+    sources = texts.where("n_rows > 0").selectExpr(
+        "number AS source", "row.doc_id", "codes", "n_rows"
+    )
     excerpt = F.expr("substr(codes, 4 * start + 1, 4 * (stop - start))").alias("codes")
     by_document = (
         salted_join(chains, sources, "source")
@@ -204,7 +216,9 @@ def _without_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return without_spans(text, ranges).decode(errors="replace")
 
     pairs = zip(texts, spans)
-    return pa.array([cut(t.as_py(), s.as_py()) if t.is_valid else None for t, s in pairs], pa.string())
+    return pa.array(
+        [cut(t.as_py(), s.as_py()) if t.is_valid else None for t, s in pairs], pa.string()
+    )
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
