@@ -68,36 +68,40 @@ def _size_of(value: Column, kind: DataType) -> Column:
     return 8 * F.zeroifnull(F.size(value)) + 16 if isinstance(kind, ArrayType) else F.lit(8)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def _salts(table: DataFrame, key: str, share: int) -> Column:
+    """Into how many parts each key is divided: a power of two that leaves less than ``share``."""
+    # Dividing a key needlessly does no harm, and one such entry keeps the plan alike for any data.
+    by_salts = {2: [0]}
+    hot_keys = table.where(F.col("n_rows") >= share).select(F.xxhash64(key), "n_rows")
+    for hashed, n_rows in hot_keys.collect():
+        by_salts.setdefault(2 ** (n_rows // share).bit_length(), []).append(hashed)
+    cases = (
+        f"WHEN xxhash64(`{key}`) IN ({', '.join(map(str, hashes))}) THEN {salts}L"
+        for salts, hashes in by_salts.items()
+    )
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1L END")
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Join ``rows`` to a stored table of one row per key, sharing each hot key among tasks.
 
     The table's column ``n_rows`` says how many of ``rows`` have the key. A small table is
-    broadcast. Otherwise a key is divided once it has a quarter of a task's fair share, so the
-    broadcast list of hot keys has at most four entries for each shuffle partition.
+    broadcast. Otherwise a key is divided once it has a quarter of a task's fair share, so at most
+    four hashes are collected for each shuffle partition. A hot key's rows are told apart by the
+    columns ``spread_by``, or else by all.
     """
     size = _size_of(F.struct(*table.columns), table.schema)
-    table_bytes, total, most = table.agg(F.sum(size), F.sum("n_rows"), F.max("n_rows")).first()
-    if (table_bytes or 0) <= _BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), key, how)
-    share = max(_LEAST_SALT_ROWS, total // (4 * shuffle_tasks(rows)) + 1)
-    if most <= share:
-        return rows.join(table, key, how)
-
-    hot_keys = (
-        table.where(F.col("n_rows") > share)
-        .groupBy(F.xxhash64(key).alias("_hot"))
-        .agg(F.ceil(F.max("n_rows") / share).alias("_salts"))
+    table_bytes, total = (value or 0 for value in table.agg(F.sum(size), F.sum("n_rows")).first())
+    is_small = table_bytes <= _BROADCAST_BYTES
+    parts = 1 if is_small else 4 * shuffle_tasks(rows)
+    salts = _salts(table, key, max(_LEAST_SALT_ROWS, total // parts + 1))
+    left = rows.withColumn("_salt", F.pmod(F.xxhash64(*(spread_by or rows.columns)), salts))
+    right = table.withColumn("_salts", salts).select(
+        *table.columns, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
     )
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        hashed = side.withColumn("_hot", F.xxhash64(key))
-        marked = hashed.join(F.broadcast(hot_keys), "_hot", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
-
-    left = salted(rows, F.when(salts > 1, F.pmod(F.xxhash64(*rows.columns), salts)).otherwise(0))
-    right = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return left.join(right, [key, "_salt"], how).drop("_salt")
+    return left.join(F.broadcast(right) if is_small else right, [key, "_salt"], how).drop("_salt")
 
 
 def tiled_join(
