@@ -133,7 +133,8 @@ def mix_sources(
     origin = F.struct(F.col("source").cast("string").alias("source")).alias("origin")
     carried = [f"column_{number}" for number in range(len(docs.columns))]
     rows = docs.select("*", origin, F.xxhash64(F.lit(seed), row_key()))
-    counted = salted_join(rows.toDF(*carried, "origin", "draw"), tables, "origin")
+    rows = rows.toDF(*carried, "origin", "draw")
+    counted = salted_join(rows, tables, "origin", spread_by=["draw"])
     passed = F.size(F.filter("cdf", lambda mass: mass <= _uniform(F.col("draw"))))
     counted = counted.withColumn("n_copies", F.col("least") + passed).drop("cdf")
     copies = _explode_copies(counted, most_copies).select(

@@ -12,8 +12,8 @@ FOOTER = "Copyright by nobody at all"
 
 
 def corpus(spark, rows):
-    counted = {"lang": F.lit("en"), "n_chars": F.length("text").cast("long")}
-    return with_clashing_columns(documents(spark, rows).withColumns(counted))
+    added = {"n_chars": F.length("text").cast("long"), "notes": F.expr("map('lang', 'en')")}
+    return with_clashing_columns(documents(spark, rows).withColumns(added))
 
 
 @pytest.fixture(scope="module")
