@@ -6,25 +6,30 @@ both gaps in a single pass: the end marker is only reached in the second place i
 one well-formed value. Bare ``NaN`` is a number, which the VARIANT functions do not accept.
 
 Spark also reads a quoted ``"NaN"`` as a number, and lets an earlier value stand when a repeated
-name's last value is mistyped. The few members with such values are rewritten before the parse.
+name's last value is mistyped. The first shows as a number that is not finite and the second as a
+complaint of the parser. Only such texts are parsed again, with those members rewritten.
 """
 
 import re
 import secrets
 from collections.abc import Iterator, Sequence
-from functools import cache
+from functools import cache, reduce
+from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from obsflow.functions.columns import ColumnOrName, let
+from obsflow.functions.columns import ColumnOrName, is_finite, let
 from obsflow.schemas import Schema, ddl
 
 # No text can predict the marker's value, so none can end the array early with its own marker.
 _END = "_end_of_text"
 _END_VALUE = secrets.randbelow(10**18)
 _END_MARKER = f'{{"{_END}":{_END_VALUE}}}'
+_VALUES = f"values_{_END_VALUE}"
+_COMPLAINT = "complaint"
+_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _COMPLAINT}
 
 # How a value begins that a member of each type surely takes.
 _SOUND_START = {
@@ -43,7 +48,7 @@ _NUMBER_AFTER_NAME = r'":(?<=\w":) ?-?(?:0|[1-9]\d*+)(?!\d)(?:(?<point>\.)\d++)?
 
 def _parse_before_marker(text: ColumnOrName, element_type: str) -> Column:
     enclosed = F.concat(F.lit("["), text, F.lit(f",{_END_MARKER}]"))
-    return F.from_json(enclosed, f"array<{element_type}>", {"allowSingleQuotes": "false"})
+    return F.from_json(enclosed, f"array<{element_type}>", _OPTIONS)
 
 
 def is_json(text: ColumnOrName) -> Column:
@@ -55,11 +60,17 @@ def is_json(text: ColumnOrName) -> Column:
     return F.coalesce(complete, F.lit(False))
 
 
-def _fields(members: StructType) -> Iterator[StructField]:
-    for field in members:
-        yield field
-        if isinstance(field.dataType, StructType):
-            yield from _fields(field.dataType)
+@cache
+def _kinds(members: str) -> dict[tuple[str, ...], str]:
+    """The name of each member's type, by the names that lead to the member."""
+
+    def walk(struct: StructType, *above: str) -> Iterator[tuple]:
+        for field in struct:
+            yield (*above, field.name), field.dataType.typeName()
+            if isinstance(field.dataType, StructType):
+                yield from walk(field.dataType, *above, field.name)
+
+    return dict(walk(StructType.fromDDL(members)))
 
 
 def _spellings(names: Sequence[str]) -> str:
@@ -71,15 +82,14 @@ def _spellings(names: Sequence[str]) -> str:
     return rf"(?:{'|'.join(map(re.escape, names))}|(?=\w*+\\)(?:{'|'.join(escaped)}))"
 
 
-@cache
 def _doubtful_member(members: str) -> str:
     """A pattern for a name and colon before a value that may be mistyped.
 
     Its group holds the name, unless the member is a double, whose value then surely is mistyped.
     """
     names = {}
-    for field in _fields(StructType.fromDDL(members)):
-        names.setdefault(field.dataType.typeName(), []).append(field.name)
+    for path, kind in _kinds(members).items():
+        names.setdefault(kind, []).append(path[-1])
     doubtful = {
         kind: rf'{_spellings(own)}(?="\s*+:\s*+(?!null|{_SOUND_START.get(kind, "null")}))'
         for kind, own in names.items()
@@ -89,15 +99,31 @@ def _doubtful_member(members: str) -> str:
     return rf'"(?<=[{{,\s]")(?:{doubles}|({"|".join(doubtful.values()) or "(?!)"}))"\s*+:'
 
 
-def parse_marked(text: ColumnOrName, members: Schema) -> Column:
-    """The costly half of :func:`parse_object`: what was read of the text and of the marker."""
-    # The member is first set to null. Its value then follows under its name again, or under none.
+def _marked_type(members: Schema) -> str:
+    return f"struct<{ddl({**members, _END: 'bigint'})}>"
+
+
+def first_parse(text: ColumnOrName, members: Schema) -> Column:
+    """The first costly step of :func:`parse_object`: what was read, and any complaint."""
+    enclosed = F.concat(F.lit(f'{{"{_VALUES}":['), text, F.lit(f",{_END_MARKER}]}}"))
+    schema = f"{_VALUES} array<{_marked_type(members)}>, {_COMPLAINT} string"
+    return F.from_json(enclosed, schema, _OPTIONS)
+
+
+def mended_parse(first: Column, text: ColumnOrName, members: Schema) -> Column:
+    """The second step, costly for doubtful texts only: the values of the text and the marker."""
+    is_doubtful = first[_COMPLAINT].isNotNull()
+    for path, kind in _kinds(ddl(members)).items():
+        if kind == "double":
+            is_doubtful |= ~is_finite(reduce(getitem, path, F.get(first[_VALUES], 0)))
+    # A member is first set to null. Its value then follows under its name again, or under none.
     cleared = F.regexp_replace(text, _doubtful_member(ddl(members)), '$0null,"$1":')
-    return _parse_before_marker(cleared, f"struct<{ddl({**members, _END: 'bigint'})}>")
+    second = _parse_before_marker(cleared, _marked_type(members))
+    return F.when(is_doubtful, second).otherwise(first[_VALUES])
 
 
 def checked_object(marked: Column) -> Column:
-    """The cheap half of :func:`parse_object`, which may be evaluated many times."""
+    """The last step, which is cheap and may be evaluated many times."""
     return F.when((F.size(marked) == 2) & (F.get(marked, 1)[_END] == _END_VALUE), F.get(marked, 0))
 
 
@@ -106,7 +132,8 @@ def parse_object(text: ColumnOrName, members: Schema) -> Column:
 
     A member that is absent, null or a mistyped number is null and leaves its siblings intact.
     """
-    return let(parse_marked(text, members), checked_object)
+    marked = let(first_parse(text, members), lambda first: mended_parse(first, text, members))
+    return let(marked, checked_object)
 
 
 def string_value(variant: Column) -> Column:

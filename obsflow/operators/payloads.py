@@ -14,8 +14,9 @@ from obsflow.functions.columns import ColumnOrName, names_where
 from obsflow.functions.jsontext import (
     checked_object,
     encode_json,
+    first_parse,
     is_json,
-    parse_marked,
+    mended_parse,
     parse_object,
     string_value,
 )
@@ -46,7 +47,8 @@ def parse_json_payload(
     rows: DataFrame, text: ColumnOrName = "raw_json", members: schemas.Schema = schemas.PAYLOAD
 ) -> DataFrame:
     """Add the struct ``payload``, which is null unless ``text`` is a well-formed JSON object."""
-    parsed = with_column_once(spread(rows), "payload", parse_marked(text, members))
+    parsed = with_column_once(spread(rows), "payload", first_parse(text, members))
+    parsed = with_column_once(parsed, "payload", mended_parse(F.col("payload"), text, members))
     return parsed.withColumn("payload", checked_object(F.col("payload")))
 
 

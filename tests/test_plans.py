@@ -67,7 +67,9 @@ def test_pairs_of_neighbours_are_never_shuffled(plan_of, name):
 
 
 def test_filters_do_not_make_a_payload_be_parsed_again(plan_of):
-    assert plan_of("hourly_weather").count("from_json(") == 1
+    plan = plan_of("hourly_weather")
+    assert plan.count("from_json(") == 2
+    assert len(re.findall(r"WHEN .*complaint.* THEN from_json\(", plan)) == 1, "if it is doubtful"
 
 
 def test_old_versions_are_dropped_before_the_shuffle(plan_of):
