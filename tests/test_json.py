@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from random import Random
 
 import pytest
 from hypothesis import given
@@ -102,6 +103,32 @@ def test_a_payload_that_only_looks_sound_is_not_valid(spark, text, problem):
     assert values_of(validate_payload_shape(log, "raw_json"), "problem") == [problem]
 
 
+def test_of_repeated_names_at_any_depth_the_last_counts(spark):
+    random = Random(1)
+    values = ["1", "-2.5", "3e1", "NaN", '"NaN"', '""', "null", "true", "[1]", '{"a":1}', "4" * 10]
+
+    def members(*names, depth=0):
+        for name in random.choices(names, k=random.randrange(5)):
+            inner = "{" + ",".join(members("a", "b", "x", depth=1)) + "}" if not depth else "{}"
+            yield f'"{name}": {random.choice(values + [inner] * 20 * (name == "current"))}'
+
+    def typed(document):
+        a, b = document.get("a"), document.get("b")
+        is_int = type(b) is int and b < 2**31
+        return float(a) if type(a) in (int, float) else None, b if is_int else None
+
+    texts = ["{" + ", ".join(members("a", "b", "current")) + "}" for _ in range(3000)]
+    schema = {"a": "double", "b": "int", "current": "struct<a double, b int>"}
+    parsed = column_of(spark, "string", texts).withColumn("root", parse_object("value", schema))
+    for row in rows_of(parsed):
+        document = json.loads(row["value"])
+        for found, sent in [
+            (row["root"], document), (row["root"]["current"], document.get("current"))
+        ]:
+            assert (found is not None) == isinstance(sent, dict), row
+            assert not found or all(map(same_value, (found["a"], found["b"]), typed(sent))), row
+
+
 def test_a_sound_last_value_replaces_a_mistyped_one(spark):
     text = '{"current": 1, "latitude": "NaN", ' + payload()[1:]
     assert values_of(clean_observations(raw_log(spark, [text])), "latitude") == [36.8]
