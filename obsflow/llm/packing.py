@@ -10,7 +10,7 @@ import math
 from collections import Counter, defaultdict, deque
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
-from itertools import groupby
+from itertools import accumulate, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -35,7 +35,7 @@ _PARTS = (
 )
 _PIECES = (
     "doc_id long, source string, start long, length long, doc_tokens long, sequence_id long, "
-    "offset long, ids binary"
+    "offset long, ids binary, row_id long"
 )
 
 
@@ -99,12 +99,12 @@ def _route(docs: Iterator[tuple], order: RoundRobin, span: int, dtype: np.dtype)
 def _fill_stretches(
     parts: Iterator[tuple], order: RoundRobin, window: int, span: int, dtype: np.dtype
 ) -> Iterator[tuple]:
+    queue_starts = list(accumulate(order.lengths, initial=0))
     for stretch, own_parts in groupby(parts, itemgetter(0)):
         queues = defaultdict(deque)
         for _, queue, place, *document, ids in own_parts:
-            queues[queue].append(
-                (place, *document, np.frombuffer(ids, dtype).astype("<u4").tobytes())
-            )
+            widened = np.frombuffer(ids, dtype).astype("<u4").tobytes()
+            queues[queue].append((place, *document, widened))
         for position, queue, token, due in order.turns(stretch * span, (stretch + 1) * span):
             while due:
                 place, doc_id, source, start, doc_tokens, ids = queues[queue][0]
@@ -112,7 +112,8 @@ def _fill_stretches(
                 left = len(ids) // 4 - used
                 length = min(due, left, window - offset)
                 piece = ids[4 * used : 4 * (used + length)]
-                yield doc_id, source, start + used, length, doc_tokens, sequence, offset, piece
+                where = start + used, length, doc_tokens, sequence, offset
+                yield doc_id, source, *where, piece, queue_starts[queue] + place - start
                 if length == left:
                     queues[queue].popleft()
                 position, token, due = position + length, token + length, due - length
@@ -131,9 +132,9 @@ def pack_documents(
     """Pack all documents into sequences of ``window`` tokens, and return one row per piece.
 
     A document is its ids and then ``end_id``. A piece has ``doc_id``, ``source``, ``start`` (its
-    document's ids before it), ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` and ``ids``
-    (little-endian 32-bit). Every sequence but the last is full. Queues keep the input's order, so
-    shuffle the documents first if they are not shuffled.
+    document's ids before it), ``length``, ``doc_tokens``, ``sequence_id``, ``offset``, ``ids``
+    (little-endian 32-bit) and ``row_id``, which tells the copies of a document apart. Every
+    sequence but the last is full. Queues keep the input's order, so shuffle the documents first.
 
     ``weights`` gives the sources' relative shares of a window. When a queue runs dry, the others
     divide its share. Without weights, the ``max_queues`` sources with the most documents get their
@@ -150,7 +151,6 @@ def pack_documents(
     if weights and not all(0 < weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and positive, since every document is packed")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text")
-    docs = docs.toDF("doc_id", "source", "text")
     sources = list(weights or _largest_sources(docs, max_queues))
     encoder = Encoder(docs.sparkSession, tokenizer_path or default_tokenizer_path(), end_id)
     queued, by_queue = _queue_up(store(_tokenize(docs, encoder, sources), "tokens"))

@@ -87,6 +87,7 @@ def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark):
         assert 0 < piece["length"] == len(ids) <= 512 - piece["offset"]
         position += len(ids)
     assert found == expected
+    assert len({piece["row_id"] for piece in pieces}) == len(rows)
 
 
 @pytest.mark.parametrize("weights", [None, {"a": 0.5, "b": 0.3, None: 0.2}])
