@@ -21,11 +21,12 @@ def refresh_layers(lake: Lake, run_time: datetime | None = None, gate: str = "ea
     the number of serving rows affected. ``gate`` is that of :func:`start_ingest`.
     """
     checkpoint = lake.checkpoint
-    start_ingest(
-        lake.responses, lake.topic, lake.failures, checkpoint("ingest"), AVAILABLE_NOW, gate=gate
-    ).wait()
-    start_bronze(lake.topic, lake.bronze, checkpoint("bronze"), AVAILABLE_NOW).wait()
-    start_silver(lake.bronze, lake.silver, checkpoint("silver"), AVAILABLE_NOW, lake.feed).wait()
+    with lake.responses.backlog(folder := checkpoint("ingest")) as responses:
+        start_ingest(responses, lake.topic, lake.failures, folder, AVAILABLE_NOW, gate=gate).wait()
+    with lake.topic.backlog(folder := checkpoint("bronze")) as topic:
+        start_bronze(topic, lake.bronze, folder, AVAILABLE_NOW).wait()
+    with lake.bronze.backlog(folder := checkpoint("silver")) as bronze:
+        start_silver(bronze, lake.silver, folder, AVAILABLE_NOW, lake.feed).wait()
     update_gold(lake.silver, lake.gold, checkpoint("gold"), run_time, lake.feed)
     return export_changes(lake.gold, lake.serving, checkpoint("export"), lake.feed.zone)
 

@@ -2,6 +2,8 @@
 
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from copy import copy
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,10 @@ from obsflow.operators.reuse import materialize
 from obsflow.schemas import Schema, ddl
 from obsflow.sources import files
 
+# The log's folder takes this many segments, and so does each of the shelves that follow in it.
+SHELF_SEGMENTS = 256
+_SHELF_PREFIX = "shelf-"
+
 
 class AppendLog:
     """A folder of immutable Parquet segments, each of which appears whole or not at all.
@@ -26,28 +32,29 @@ class AppendLog:
         self.path = path
         self.schema = schema
         self.max_batch_files = max_batch_files
+        self._followed = path
 
     def append(self, rows: DataFrame, segment: str | None = None) -> DataFrame:
         """Add ``rows`` as one segment and return that segment as stored.
 
         If a segment of the given name exists it is kept, which makes a retry harmless.
         """
-        segment = segment or uuid4().hex
-        if not self.has(segment):
-            files.publish_folder(rows.select(*self.schema), f"{self.path}/{segment}")
-        return self.read_segment(segment)
-
-    def has(self, segment: str) -> bool:
-        """Whether the segment was appended. The empty name stands for the whole log."""
-        return files.exists(self.spark, f"{self.path}/{segment}")
-
-    def read_segment(self, segment: str) -> DataFrame:
-        """The rows of a segment that the log has."""
-        return files.read_parquet(self.spark, self.schema, f"{self.path}/{segment}")
+        if segment and (stored := self.find(segment)):
+            return stored
+        folder = self._new_folder(segment or uuid4().hex)
+        files.publish_folder(rows.select(*self.schema), folder)
+        return files.read_parquet(self.spark, self.schema, folder)
+
+    def find(self, segment: str) -> DataFrame | None:
+        """The rows of the named segment, if it was appended."""
+        for number in range(self._last_shelf(), -1, -1):
+            if files.exists(self.spark, folder := f"{self._shelf(number)}/{segment}"):
+                return files.read_parquet(self.spark, self.schema, folder)
+        return None
 
     def pending(self, rows: DataFrame) -> AbstractContextManager:
         """Prepare ``rows`` now, and add them when the block ends without an error."""
-        return files.pending_folder(rows.select(*self.schema), f"{self.path}/{uuid4().hex}")
+        return files.pending_folder(rows.select(*self.schema), self._new_folder(uuid4().hex))
 
     def read(self) -> DataFrame:
         """The rows appended so far; none if the log does not exist."""
@@ -58,7 +65,34 @@ class AppendLog:
         """The rows appended so far, then those appended later."""
         files.make_folder(self.spark, self.path)
         reader = self._stream_reader().schema(ddl(self.schema))
-        return reader.parquet(self.path, recursiveFileLookup=True)
+        return reader.parquet(self._followed, recursiveFileLookup=True)
+
+    @contextmanager
+    def backlog(self, checkpoint: str) -> Iterator[Self]:
+        """The log for a stream that the block drains, without the shelves that it drained before.
+
+        A stream lists all its files on every run, which would cost as much as the history is long.
+        """
+        note, unread = f"{checkpoint}/first-unread-shelf", copy(self)
+        first, last = files.read_note(self.spark, note, 0), self._last_shelf()
+        if first:
+            numbers = ",".join(map(str, range(first, last + 1)))
+            unread._followed = f"{self.path}/{_SHELF_PREFIX}{{{numbers}}}"
+        yield unread
+        if last > first:
+            files.write_note(self.spark, note, last)
+
+    def _last_shelf(self) -> int:
+        names = files.matching(self.spark, self.path, f"{_SHELF_PREFIX}*")
+        return max((int(name.removeprefix(_SHELF_PREFIX)) for name in names), default=0)
+
+    def _shelf(self, number: int) -> str:
+        return f"{self.path}/{_SHELF_PREFIX}{number}" if number else self.path
+
+    def _new_folder(self, segment: str) -> str:
+        last = self._last_shelf()
+        is_full = len(files.matching(self.spark, self._shelf(last), "[^_.]*")) >= SHELF_SEGMENTS
+        return f"{self._shelf(last + is_full)}/{segment}"
 
     def _stream_reader(self) -> DataStreamReader:
         limit = {"maxFilesPerTrigger": self.max_batch_files} if self.max_batch_files else {}

@@ -1,6 +1,9 @@
 """Message topics: a Kafka topic, or a folder with the same rows."""
 
-from typing import Protocol
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
+from copy import copy
+from typing import Protocol, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +55,9 @@ class Topic(Protocol):
     def read_stream(self) -> DataFrame:
         """The messages from the earliest on, as a stream."""
 
+    def backlog(self, checkpoint: str) -> AbstractContextManager[Self]:
+        """The topic for a stream that the block drains. It may skip what was drained before."""
+
 
 class KafkaTopic:
     """A topic on a broker; needs Spark's Kafka connector. Publishing is at least once."""
@@ -81,6 +87,10 @@ class KafkaTopic:
         """The messages from the earliest on, or from where a checkpoint left off."""
         return self._load(self.spark.readStream, **self._limit)
 
+    def backlog(self, checkpoint: str) -> AbstractContextManager[Self]:
+        """The topic itself, since offsets take a stream straight to what is new."""
+        return nullcontext(self)
+
     def _load(self, reader, **options) -> DataFrame:
         options.update(self._servers, subscribe=self.name, **_CONSUMER_OPTIONS)
         rows = reader.load(format="kafka", **options)
@@ -105,10 +115,9 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Append all of the messages or none. A repeated ``delivery`` appends nothing."""
-        segment = delivery or uuid4().hex
-        if self.log.has(segment):
+        if delivery and self.log.find(delivery):
             return
-        last_turn = self._last_turn()
+        segment, last_turn = delivery or uuid4().hex, self._last_turn()
         files.write_note(self.log.spark, self._last_call, [segment, last_turn])
         order = [name for name in ("message_timestamp", "message_id") if name in messages.columns]
         turn = F.col("number") + last_turn
@@ -133,11 +142,19 @@ class FolderTopic:
         """The messages published so far, then those published later."""
         return self.log.read_stream()
 
+    @contextmanager
+    def backlog(self, checkpoint: str) -> Iterator[Self]:
+        """The topic on the backlog of its log."""
+        unread = copy(self)
+        with self.log.backlog(checkpoint) as unread.log:
+            yield unread
+
     def _last_turn(self) -> int:
         """From where the last call began and what it stored. Without a note, from all rows."""
+        if not files.exists(self.log.spark, self.log.path):
+            return -1
         segment, before = files.read_note(self.log.spark, self._last_call, ["", -1])
-        if not self.log.has(segment):
+        if not (stored := self.log.find(segment) if segment else self.read()):
             return before
         turn = F.col("kafka_offset") * self.partitions + F.col("kafka_partition")
-        stored = self.log.read_segment(segment)
         return stored.select(F.coalesce(F.max(turn), F.lit(before))).first()[0]

@@ -64,6 +64,23 @@ def test_one_correction_recomputes_and_stages_one_row_of_its_day(spark, lake, mo
     assert lake.serving.upsert.call_args.args[0].count() == 1
 
 
+def test_a_refresh_no_longer_lists_the_shelves_that_it_has_drained(spark, lake, monkeypatch):
+    monkeypatch.setattr("obsflow.sources.logs.SHELF_SEGMENTS", 1)
+    for row in EARLY[:2]:
+        lake.responses.append(responses(spark, row))
+        assert refresh_layers(lake, NOON) == 1
+    # Made-up files that would fail any stream that found them.
+    for log in (lake.responses, lake.topic.log, lake.bronze):
+        Path(log.path, "unreadable.parquet").write_text("no Parquet")
+
+    for _ in range(2):
+        lake.responses.append(responses(spark, CORRECTION), "correction")
+        lake.responses.append(responses(spark, EARLY[2]))
+    assert refresh_layers(lake, after(minutes=5)) == 1
+    assert served(lake) == [(20.0, NOON), (10.0, after(minutes=5))]
+    assert len(list(Path(lake.responses.path).glob("*/correction"))) == 1
+
+
 def test_a_failed_stage_stops_the_later_ones_and_a_rerun_resumes(spark, lake, monkeypatch):
     lake.responses.append(responses(spark, *EARLY, CORRECTION))
     for done, (layer, method) in enumerate(STAGES.items()):
