@@ -1,17 +1,22 @@
 """Filling and maintaining the raw log."""
 
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from obsflow.operators import payloads
-from obsflow.plans import bronze
+from obsflow.plans import bronze, ingest
 from obsflow.plans.layers import scratch_lake
 from obsflow.queries import sql_parts as sql
 from obsflow.queries.datasets import load
 from obsflow.sources.files import scratch_folder
 from obsflow.streaming.replay import Replay, replay_with_restart
 from obsflow.streaming.runner import AVAILABLE_NOW
+from obsflow.weather import OBSERVATION, POSITION
+
+BACKFILL_TIME = datetime(2026, 11, 3, 16, 20, tzinfo=UTC)
 
 
 def decode_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +40,33 @@ def bronze_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
 BRONZE_APPEND_JOB_SQL = DECODE_ENVELOPE_SQL
 
 
+def backfill_live_topic(
+    spark: SparkSession, data_dir: str, backfill_time: datetime = BACKFILL_TIME
+) -> DataFrame:
+    """Republish silver to a filled topic between two ingests; return the raw log by step."""
+    lake = scratch_lake(spark)
+    responses = load(spark, data_dir, "api_responses")
+    is_early = F.col("received_at") < backfill_time
+    steps = (
+        partial(ingest.publish_responses, responses.where(is_early), failures=lake.failures),
+        partial(ingest.republish_observations, load(spark, data_dir, "silver_stored")),
+        partial(ingest.publish_responses, responses.where(~is_early), failures=lake.failures),
+    )
+    start = partial(bronze.start_bronze, lake.topic, lake.bronze, lake.checkpoint("bronze"))
+
+    lake.topic.log.append(load(spark, data_dir, "topic_messages"))
+    start(AVAILABLE_NOW).wait()
+    step = F.lit(0)
+    for number, publish in enumerate(steps, 1):
+        first_offset = F.get(F.lit(lake.topic.end_offsets()), "kafka_partition")
+        step = F.when(F.col("kafka_offset") >= first_offset, number).otherwise(step)
+        publish(lake.topic)
+        start(AVAILABLE_NOW).wait()
+    return payloads.flatten_observations(lake.bronze.read()).select(
+        step.alias("publish_step"), *POSITION, *OBSERVATION, "temperature_2m"
+    )
+
+
 def bronze_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append to the stored raw log the broker's messages that it lacks, and return them."""
     log = scratch_lake(spark).bronze

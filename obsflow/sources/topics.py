@@ -1,12 +1,12 @@
 """Message topics: a Kafka topic, or a folder with the same rows."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from copy import copy
 from typing import Protocol, Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow import schemas
@@ -97,11 +97,26 @@ class KafkaTopic:
         return rows.select(*(F.col(theirs).alias(ours) for ours, theirs in _KAFKA_COLUMNS.items()))
 
 
+def _free_position(rank: Column, end_offsets: Sequence[int]) -> Column:
+    """The free position with that rank, from 0, in the order of offset and then partition."""
+    position = F.lit(None)
+    for level in sorted(set(end_offsets)):
+        sharing = [partition for partition, end in enumerate(end_offsets) if end <= level]
+        turn = rank - sum(level - end_offsets[partition] for partition in sharing)
+        in_turn = F.struct(
+            F.get(F.lit(sharing), (turn % len(sharing)).cast("int")).alias("kafka_partition"),
+            (floor_div(turn, len(sharing)) + level).alias("kafka_offset"),
+        )
+        position = F.when(turn >= 0, in_turn).otherwise(position)
+    return position
+
+
 class FolderTopic:
     """A topic kept as a Parquet log, for deployments and backfills without a broker.
 
-    Messages are dealt to the partitions in turn, so each partition's offsets are consecutive and
-    later messages have greater versions. It takes one publisher at a time. A sender may pass
+    Each message goes to the shortest partition, so each partition's offsets are consecutive and
+    later messages have greater versions. The log may begin as a copy of a broker's topic, whose
+    partitions are then continued. It takes one publisher at a time. A sender may pass
     ``message_timestamp`` and ``message_id``, which become the broker time and the order within
     one call. Other messages are stamped now.
     """
@@ -117,15 +132,15 @@ class FolderTopic:
         """Append all of the messages or none. A repeated ``delivery`` appends nothing."""
         if delivery and self.log.find(delivery):
             return
-        segment, last_turn = delivery or uuid4().hex, self._last_turn()
-        files.write_note(self.log.spark, self._last_call, [segment, last_turn])
+        segment, end_offsets = delivery or uuid4().hex, self.end_offsets()
+        files.write_note(self.log.spark, self._last_call, [segment, *end_offsets])
         order = [name for name in ("message_timestamp", "message_id") if name in messages.columns]
-        turn = F.col("number") + last_turn
+        position = _free_position(F.col("number") - 1, end_offsets)
         envelope = {
             "message_key": F.lit(None).cast("binary"),
             "topic": F.lit(self.name),
-            "kafka_partition": (turn % self.partitions).cast("int"),
-            "kafka_offset": floor_div(turn, self.partitions),
+            "kafka_partition": position["kafka_partition"],
+            "kafka_offset": position["kafka_offset"],
             "timestamp_type": F.lit(0),
         }
         if "message_timestamp" not in order:
@@ -149,12 +164,19 @@ class FolderTopic:
         with self.log.backlog(checkpoint) as unread.log:
             yield unread
 
-    def _last_turn(self) -> int:
-        """From where the last call began and what it stored. Without a note, from all rows."""
+    def end_offsets(self) -> list[int]:
+        """For each partition that is published to, the offset that its next message will get.
+
+        They follow from where the last call began and what it stored, or else from all rows.
+        """
+        empty = [0] * self.partitions
         if not files.exists(self.log.spark, self.log.path):
-            return -1
-        segment, before = files.read_note(self.log.spark, self._last_call, ["", -1])
-        if not (stored := self.log.find(segment) if segment else self.read()):
+            return empty
+        segment, *before = files.read_note(self.log.spark, self._last_call, [""])
+        if len(before) != self.partitions:
+            stored, before = self.read(), empty
+        elif not (stored := self.log.find(segment)):
             return before
-        turn = F.col("kafka_offset") * self.partitions + F.col("kafka_partition")
-        return stored.select(F.coalesce(F.max(turn), F.lit(before))).first()[0]
+        own = stored.where(F.col("kafka_partition").between(0, self.partitions - 1))
+        ends = dict(own.groupBy("kafka_partition").agg(F.max("kafka_offset") + 1).collect())
+        return [ends.get(partition, end) for partition, end in enumerate(before)]
