@@ -18,10 +18,11 @@ from obsflow.weather import ZONE
 logger = logging.getLogger(__name__)
 
 OK = "ok"
+_MISSHAPEN = ("json", "shape")
 
 
 class InvalidPayloadError(ValueError):
-    """A strict gate met a response that may not be published."""
+    """A strict gate met a misshapen payload."""
 
 
 def is_answered() -> Column:
@@ -45,6 +46,11 @@ def with_outcome(responses: DataFrame) -> DataFrame:
     return checked.select(*responses.columns, outcome.alias("outcome"))
 
 
+def _is_misshapen() -> Column:
+    """The judged response brought a payload, and that fails the shape check."""
+    return F.col("outcome").isin(*_MISSHAPEN)
+
+
 def _split(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
     accepted = F.col("outcome") == OK
     return judged.where(accepted), judged.where(~accepted)
@@ -55,7 +61,8 @@ def gate_payloads(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _split(with_outcome(responses))
 
 
-def _as_messages(responses: DataFrame) -> DataFrame:
+def as_messages(responses: DataFrame) -> DataFrame:
+    """The responses' bodies for a topic, to be sent in the order in which they were received."""
     return responses.select(
         F.col("response_body").cast("binary").alias("message_value"),
         F.col("response_id").alias("message_id"),
@@ -72,20 +79,24 @@ def publish_responses(
 ) -> dict[str, int]:
     """Publish the body of every accepted response, and return the count of each outcome.
 
-    Failed fetches are stored in ``failures`` and hold up nothing, unless ``strict``: then one
-    of them stops the job before anything is published.
+    Failed fetches are stored in ``failures`` and hold up nothing. If ``strict``, one misshapen
+    payload stops the job before anything is written. A fetch that brought no payload never does,
+    as it says nothing about the feed's shape.
     """
     with cached(with_outcome(responses)) as judged:
         counts = dict(judged.groupBy("outcome").count().collect())
         failed_counts = {outcome: count for outcome, count in counts.items() if outcome != OK}
         accepted, failed = _split(judged)
+        if strict and (misshapen := sum(counts.get(outcome, 0) for outcome in _MISSHAPEN)):
+            (first,) = judged.where(_is_misshapen()).select(F.min("response_id")).first()
+            raise InvalidPayloadError(
+                f"Nothing published: {misshapen} misshapen payload(s), first in response {first}"
+            )
         if failed_counts:
             failures.append(failed, delivery)
-            if strict:
-                raise InvalidPayloadError(f"Nothing published; failed fetches: {failed_counts}")
             logger.info("Failed fetches, kept in %s: %s", failures.path, failed_counts)
         if OK in counts:
-            topic.publish(_as_messages(accepted), delivery)
+            topic.publish(as_messages(accepted), delivery)
     logger.info("Published %d message(s)", counts.get(OK, 0))
     return counts
 
@@ -98,7 +109,7 @@ def publish_whole_runs(
     A fetch that brought no payload counts neither for nor against its run. Failing payloads
     are stored in ``failures``.
     """
-    is_failing = is_answered() & (F.col("outcome") != OK)
+    is_failing = _is_misshapen()
     with cached(with_outcome(responses)) as judged:
         runs = judged.groupBy("scheduled_at").agg(
             F.count_if(is_answered()).alias("payload_count"),
@@ -109,7 +120,7 @@ def publish_whole_runs(
         verdicts = materialize(runs, "run-verdicts")
         cleared = judged.where(is_answered()).join(verdicts.where("passed"), "scheduled_at", "semi")
         failures.append(judged.where(is_failing), delivery)
-        topic.publish(_as_messages(cleared), delivery)
+        topic.publish(as_messages(cleared), delivery)
     return verdicts
 
 
@@ -131,8 +142,9 @@ def start_ingest(
 ) -> StreamJob:
     """Publish the responses that reach the log, each batch of them once.
 
-    The ``gate`` judges ``each`` response by itself, fails the job on any bad one (``strict``), or
-    holds back the ``whole-run`` of a bad payload, as far as that run is in the batch.
+    The ``gate`` judges ``each`` response by itself, fails the job on a misshapen payload
+    (``strict``), or holds back the ``whole-run`` of one, as far as that run is in the batch. A
+    batch that failed waits for the next start, which may use another gate.
     """
     publish = GATES[gate]
     return run_stream(

@@ -1,34 +1,81 @@
 """Running several layers together."""
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from obsflow.operators.checks import layer_row_counts
+from obsflow.operators.reuse import materialize
 from obsflow.plans.bronze import start_bronze
 from obsflow.plans.export import export_changes
 from obsflow.plans.gold import update_gold
-from obsflow.plans.ingest import start_ingest
+from obsflow.plans.ingest import InvalidPayloadError, start_ingest
 from obsflow.plans.layers import Lake
 from obsflow.plans.silver import start_silver
 from obsflow.streaming.runner import AT_ONCE, AVAILABLE_NOW, StreamJob
 
+logger = logging.getLogger(__name__)
+
 
-def refresh_layers(lake: Lake, run_time: datetime | None = None, gate: str = "each") -> int:
+def refresh_layers(
+    lake: Lake,
+    run_time: datetime | None = None,
+    gate: str = "each",
+    on_done: Callable[[str], object] = lambda stage: logger.info("Refreshed: %s", stage),
+) -> int:
     """Carry new responses through topic, bronze, silver and gold to the serving table.
 
     A stage that fails raises and so stops the later ones. Every stage resumes from its own
     checkpoint, so the refresh reads only what is new and can simply be run again. Returns
-    the number of serving rows affected. ``gate`` is that of :func:`start_ingest`.
+    the number of serving rows affected. ``gate`` is that of :func:`start_ingest`, and ``on_done``
+    is given the name of each stage that has finished.
     """
     checkpoint = lake.checkpoint
     with lake.responses.backlog(folder := checkpoint("ingest")) as responses:
         start_ingest(responses, lake.topic, lake.failures, folder, AVAILABLE_NOW, gate=gate).wait()
+    on_done("ingest")
     with lake.topic.backlog(folder := checkpoint("bronze")) as topic:
         start_bronze(topic, lake.bronze, folder, AVAILABLE_NOW).wait()
+    on_done("bronze")
     with lake.bronze.backlog(folder := checkpoint("silver")) as bronze:
         start_silver(bronze, lake.silver, folder, AVAILABLE_NOW, lake.feed).wait()
+    on_done("silver")
     update_gold(lake.silver, lake.gold, checkpoint("gold"), run_time, lake.feed)
-    return export_changes(lake.gold, lake.serving, checkpoint("export"), lake.feed.zone)
+    on_done("gold")
+    affected = export_changes(lake.gold, lake.serving, checkpoint("export"), lake.feed.zone)
+    on_done("serving")
+    return affected
+
+
+def refresh_with_report(
+    lake: Lake, run_time: datetime | None = None, gate: str = "each"
+) -> DataFrame:
+    """Refresh, and return each ``stage`` with its ``state`` and the ``row_count`` it has stored.
+
+    A stage is ``done``, unless the gate stops the refresh: then ingest has ``failed`` and the
+    others are ``skipped``. Any other failure is raised.
+    """
+    done = []
+    try:
+        refresh_layers(lake, run_time, gate, done.append)
+    except InvalidPayloadError as refusal:
+        logger.error("%s", refusal)
+    targets = {
+        "ingest": lake.topic,
+        "bronze": lake.bronze,
+        "silver": lake.silver,
+        "gold": lake.gold,
+        "serving": lake.serving,
+    }
+    counts = layer_row_counts({stage: table.read() for stage, table in targets.items()})
+    stage = F.col("layer")
+    state = F.when(stage.isin(done), "done").when(stage == "ingest", "failed").otherwise("skipped")
+    report = counts.select(stage.alias("stage"), state.alias("state"), "row_count")
+    return materialize(report, "refresh-report")
 
 
 @contextmanager

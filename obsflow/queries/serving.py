@@ -11,10 +11,11 @@ from obsflow.functions.clock import wall_clock
 from obsflow.operators.merge import match_rows
 from obsflow.plans import export
 from obsflow.plans.layers import scratch_lake
-from obsflow.plans.refresh import refresh_layers
+from obsflow.plans.refresh import refresh_layers, refresh_with_report
 from obsflow.queries import sql_parts as sql
 from obsflow.queries.datasets import load
 from obsflow.queries.gold import FIRST_RUN, RUN_INTERVAL
+from obsflow.queries.ingest import GATE_PAYLOAD_RUNS_SQL
 from obsflow.sources.serving import PRIMARY_KEY, FolderServingTable
 from obsflow.weather import METRICS, WEATHER, ZONE
 
@@ -209,3 +210,52 @@ SELECT {sql.clock_text("hour_start")} AS local_hour, fresh.* EXCLUDE (hour_start
 FROM {sql.hourly(sql.newest("sent"))} fresh
 LEFT JOIN {sql.hourly(sql.newest("early"))} old USING (hour_start, {sql.LOCATION})
 """
+
+
+def gated_refresh_job(
+    spark: SparkSession, data_dir: str, strict_from: datetime = FIRST_REFRESH_UNTIL
+) -> DataFrame:
+    """Refresh by whole runs, then strictly, then by whole runs again; report on every stage."""
+    lake = scratch_lake(spark)
+    responses = load(spark, data_dir, "api_responses")
+    is_early = F.col("scheduled_at") < strict_from
+
+    def refresh(number: int, gate: str) -> DataFrame:
+        report = refresh_with_report(lake, FIRST_RUN + (number - 1) * RUN_INTERVAL, gate)
+        return report.select(F.lit(number).alias("refresh_number"), "*")
+
+    lake.responses.append(responses.where(is_early))
+    first = refresh(1, "whole-run")
+    lake.responses.append(responses.where(~is_early))
+    return first.union(refresh(2, "strict")).union(refresh(3, "whole-run"))
+
+
+GATED_REFRESH_JOB_SQL = f"""
+WITH runs AS (
+    SELECT *, scheduled_at < TIMESTAMPTZ '{FIRST_REFRESH_UNTIL}' AS is_early
+    FROM ({GATE_PAYLOAD_RUNS_SQL})
+), refreshes AS (
+    SELECT *, refresh_number = 2 AND EXISTS (FROM runs WHERE NOT is_early AND NOT passed) AS failed
+    FROM (VALUES (1), (2), (3)) numbers (refresh_number)
+), published AS (
+    SELECT refresh_number, response_id AS kafka_offset
+    FROM {sql.ACCEPTED_RESPONSES} JOIN runs USING (scheduled_at)
+    JOIN refreshes ON is_early OR (refresh_number > 1 AND NOT failed)
+    WHERE passed
+), counts AS (
+    SELECT refresh_number, count(*) AS messages,
+           count(DISTINCT ({sql.OBSERVATION})) FILTER (topic IS NOT NULL) AS observations,
+           count(DISTINCT ({sql.LOCATION}, {sql.local_hour("weather_time")}))
+               FILTER (topic IS NOT NULL) AS location_hours
+    FROM published LEFT JOIN {sql.valid(_RESPONSES_AS_LOG)} USING (kafka_offset)
+    GROUP BY refresh_number
+)
+SELECT refresh_number, stage,
+       CASE WHEN NOT failed THEN 'done'
+            WHEN stage = 'ingest' THEN 'failed' ELSE 'skipped' END AS state,
+       coalesce(CASE WHEN stage IN ('ingest', 'bronze') THEN messages
+                     WHEN stage = 'silver' THEN observations
+                     ELSE location_hours END, 0) AS row_count
+FROM (SELECT *, unnest(['ingest', 'bronze', 'silver', 'gold', 'serving']) AS stage FROM refreshes)
+LEFT JOIN counts USING (refresh_number)
+"""

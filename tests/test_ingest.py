@@ -23,6 +23,7 @@ from tests.building import (
     NOON,
     after,
     frame,
+    message,
     payload,
     reading,
     readings,
@@ -157,6 +158,11 @@ def test_a_strict_gate_publishes_nothing_if_one_response_fails(spark, lake):
     assert published(lake) == []
 
 
+def test_a_strict_gate_lets_fetches_without_a_payload_go_by(spark, lake):
+    ingest.publish_responses(responses(spark, *MIXED[:4]), lake.topic, lake.failures, strict=True)
+    assert (len(published(lake)), lake.failures.read().count()) == (2, 2)
+
+
 def test_a_repeated_delivery_is_published_once(spark, lake):
     for _ in range(2):
         ingest.publish_responses(responses(spark, *MIXED), lake.topic, lake.failures, "batch-0")
@@ -210,6 +216,20 @@ def test_all_publishers_share_consecutive_offsets_in_the_order_received(spark, l
     assert values_of(fetched, "raw_json", *VERSION) == [payload(elevation=n) for n in range(30)]
 
 
+def test_uneven_partitions_are_each_continued_without_gaps(spark, lake):
+    last_offsets = {0: 2**40, 1: 0, 3: 2, 4: 2, 11: 5}
+    copied = (message(last, None, kafka_partition=n) for n, last in last_offsets.items())
+    lake.topic.log.append(frame(spark, schemas.MESSAGES, copied))
+    for ids in (range(3), range(3, 40)):
+        rows = (response(n, payload(elevation=n), received_at=NOON) for n in ids)
+        ingest.publish_responses(responses(spark, *rows), lake.topic, lake.failures)
+    raw_rows = decode_envelope(lake.topic.read())
+    assert without_copies(raw_rows).count() == 45 and offset_gaps(raw_rows).isEmpty()
+    assert lake.topic.end_offsets() == [2**40 + 1, 7, 7, 7, 7, 7, 6, 6]
+    added = raw_rows.dropna(subset="raw_json")
+    assert values_of(added, "raw_json", *VERSION) == [payload(elevation=n) for n in range(40)]
+
+
 def test_the_broker_gets_keyless_values_with_full_acknowledgement(spark):
     messages = MagicMock()
     KafkaTopic(spark, "broker.invalid:9092").publish(messages)

@@ -6,7 +6,7 @@ from unittest.mock import MagicMock
 import pytest
 
 from obsflow.plans.layers import Lake, Layout
-from obsflow.plans.refresh import refresh_layers
+from obsflow.plans.refresh import refresh_layers, refresh_with_report
 from tests.building import NOON, after, data_files, payload, response, responses, rows_of, values_of
 
 EARLY = [
@@ -93,3 +93,17 @@ def test_a_failed_stage_stops_the_later_ones_and_a_rerun_resumes(spark, lake, mo
     assert refresh_layers(lake, after(minutes=5)) == 2
     assert served(lake) == [(20.0, NOON), (10.0, NOON)]
     assert values_of(lake.bronze.read(), "kafka_timestamp") == [after(seconds=n) for n in (1, 2, 4)]
+
+
+def test_a_refresh_stopped_by_its_gate_writes_nothing_and_keeps_its_input(spark, lake):
+    def refresh(gate):
+        report = rows_of(refresh_with_report(lake, NOON, gate))
+        return {row["stage"]: (row["state"], row["row_count"]) for row in report}
+
+    misshapen = response(9, "{}", scheduled_at=after(minutes=5))
+    lake.responses.append(responses(spark, *EARLY, misshapen))
+    written, later_stages = data_files(lake.root), list(STAGES)[1:]
+    skipped = dict.fromkeys(later_stages, ("skipped", 0))
+    assert refresh("strict") == {"ingest": ("failed", 0), **skipped}
+    assert data_files(lake.root) == written
+    assert refresh("whole-run") == dict.fromkeys(["ingest", *later_stages], ("done", 2))
