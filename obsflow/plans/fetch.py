@@ -2,13 +2,16 @@
 
 import logging
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from obsflow import schemas
+from obsflow.operators.reuse import materialize
 from obsflow.plans.ingest import OK, gate_payloads, with_outcome
 from obsflow.sources.logs import AppendLog
 from obsflow.sources.web import HttpSession, Transport, request_urls
@@ -60,40 +63,109 @@ def _request_url(service: WeatherService) -> Column:
     return F.concat(F.lit(service.url + separator), F.concat_ws("&", *encoded))
 
 
-def fetch_observations(
-    sites: DataFrame, service: WeatherService, responses: AppendLog, scheduled_at: datetime
-) -> DataFrame:
-    """Request every site's current weather, and store and return one row per attempt.
+@dataclass(frozen=True)
+class Responder:
+    """What answers polls, and how patiently it is asked.
 
-    Attempts go out in waves: all sites first, then after a pause those that brought no
-    publishable payload. Each wave is stored before it is judged, so looking at the answers
-    repeats no request, and neither does running the same scheduled minute again.
+    ``answer`` takes rows of ``schemas.POLLS`` and the number of their attempt, and gives a row of
+    ``schemas.RESPONSES`` for each.
     """
-    minute = int(scheduled_at.timestamp()) // 60
+
+    answer: Callable[[DataFrame, int], DataFrame]
+    retries: int
+    retry_delay_seconds: float = 0
+
+
+def live_responder(sites: DataFrame, service: WeatherService) -> Responder:
+    """Answers a poll by requesting the current weather at its site."""
     tasks = service.tasks or sites.sparkSession.sparkContext.defaultParallelism
     urls = sites.select("site_id", _request_url(service).alias("url"))
+
+    def answer(polls: DataFrame, attempt: int) -> DataFrame:
+        response_id = F.shiftleft("poll_id", _ATTEMPT_BITS) + attempt
+        numbered = polls.withColumns({"attempt": F.lit(attempt), "response_id": response_id})
+        requests = numbered.join(urls, "site_id").repartition(tasks, "poll_id")
+        return request_urls(requests, service.transport, service.timeout_seconds, service.threads)
+
+    return Responder(answer, service.retries, service.retry_delay_seconds)
+
+
+def recorded_responder(responses: DataFrame, retries: int = WeatherService.retries) -> Responder:
+    """Answers from history and without waiting, to see what a retry policy would have done.
+
+    A poll's nth request gets its nth response by ``attempt`` and ``response_id``. If none is left,
+    it gets a connection failure, which has no ``response_id``.
+    """
+    in_order = Window.partitionBy(*schemas.POLLS).orderBy("attempt", "response_id")
+    numbered = responses.withColumn("attempt", F.row_number().over(in_order))
+    recorded = materialize(numbered.where(F.col("attempt") <= retries + 1), "recorded")
+
+    def answer(polls: DataFrame, attempt: int) -> DataFrame:
+        found = polls.join(recorded.where(F.col("attempt") == attempt), list(schemas.POLLS), "left")
+        error_kind = F.when(F.isnull("response_id"), "connection").otherwise(F.col("error_kind"))
+        return found.withColumns(
+            {
+                "attempt": F.lit(attempt),
+                "received_at": F.coalesce("received_at", "scheduled_at"),
+                "error_kind": error_kind,
+            }
+        )
+
+    return Responder(answer, retries)
+
+
+def run_name(scheduled_at: datetime) -> str:
+    """The name under which the run of that minute is stored."""
+    return f"run-{_minute(scheduled_at)}"
+
+
+def _minute(instant: datetime) -> int:
+    return int(instant.timestamp()) // 60
+
+
+def scheduled_polls(sites: DataFrame, scheduled_at: datetime) -> DataFrame:
+    """One poll for every site, with an id that no other site or minute has."""
+    tasks = sites.sparkSession.sparkContext.defaultParallelism
+    # In a fixed order, a task that is run again gives its sites the same numbers.
+    ordered = sites.select("site_id").repartition(tasks, "site_id").sortWithinPartitions("site_id")
     site_number = F.monotonically_increasing_id() % 2**_SITE_BITS * tasks + F.spark_partition_id()
-    poll_id = site_number + (minute << _SITE_BITS)
-    waves, pending = [], urls.repartition(tasks, "site_id").withColumn("poll_id", poll_id)
-    for attempt in range(1, service.retries + 2):
+    poll_id = site_number + (_minute(scheduled_at) << _SITE_BITS)
+    return ordered.withColumns({"scheduled_at": F.lit(scheduled_at), "poll_id": poll_id})
+
+
+def ask_with_retries(
+    polls: DataFrame, responder: Responder, responses: AppendLog, name: str
+) -> DataFrame:
+    """Ask until each poll has a publishable payload or no try left; return a row per attempt.
+
+    Attempts go out in waves: all polls first, then after a pause those that failed. Each wave is
+    stored before it is judged, so looking at the answers repeats no request, and neither does
+    asking again under the same ``name``.
+    """
+    waves = []
+    for attempt in range(1, responder.retries + 2):
         if waves:
             _, failed = gate_payloads(waves[-1])
             if failed.isEmpty():
                 break
-            pending = urls.join(failed.select("site_id", "poll_id"), "site_id").repartition(tasks)
-            time.sleep(service.retry_delay_seconds)
-        requests = pending.withColumns(
-            {
-                "scheduled_at": F.lit(scheduled_at),
-                "attempt": F.lit(attempt),
-                "response_id": F.shiftleft("poll_id", _ATTEMPT_BITS) + attempt,
-            }
-        )
-        wave = request_urls(requests, service.transport, service.timeout_seconds, service.threads)
-        waves.append(responses.append(wave, f"run-{minute}-attempt-{attempt}"))
+            polls = failed.select(*schemas.POLLS)
+            time.sleep(responder.retry_delay_seconds)
+        wave = responder.answer(polls, attempt)
+        waves.append(responses.append(wave, f"{name}-attempt-{attempt}"))
     return reduce(lambda earlier, later: earlier.union(later), waves)
 
 
+def fetch_observations(
+    sites: DataFrame, service: WeatherService, responses: AppendLog, scheduled_at: datetime
+) -> DataFrame:
+    """Request every site's current weather, and store and return one row per attempt.
+
+    Running the same scheduled minute again repeats no request.
+    """
+    polls, responder = scheduled_polls(sites, scheduled_at), live_responder(sites, service)
+    return ask_with_retries(polls, responder, responses, run_name(scheduled_at))
+
+
 def check_fetch(attempts: DataFrame, failing_share: float = 1.0) -> dict[str, int]:
     """Report the sites of a run that no attempt got a payload for, counted by their last outcome.
 

@@ -139,10 +139,14 @@ class Lake:
         self.layout = layout
         self.responses = AppendLog(spark, f"{root}/responses", schemas.RESPONSES)
         self.failures = AppendLog(spark, f"{root}/failed_responses", schemas.FAILED_RESPONSES)
+        self.attempts = AppendLog(spark, f"{root}/attempts", schemas.RESPONSES)
+        self.alerts = AppendLog(spark, f"{root}/alerts", schemas.ALERTS)
+        self.runs = AppendLog(spark, f"{root}/runs", schemas.RUNS)
         self.topic = topic or FolderTopic(spark, f"{root}/topic")
         self.bronze = raw_log(spark, f"{root}/bronze", layout, max_batch_files)
         self.quarantine = quarantine_table(spark, f"{root}/quarantine")
         self.silver = silver_table(spark, f"{root}/silver", feed, layout)
+        self.silver_changes = AppendLog(spark, f"{root}/silver_changes", schemas.SILVER_CHANGES)
         self.gold = gold_table(spark, f"{root}/gold", feed, layout)
         self.serving = serving or FolderServingTable(spark, f"{root}/serving")
 

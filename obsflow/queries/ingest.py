@@ -1,16 +1,22 @@
 """Checking fetched payloads and publishing them."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obsflow import schemas
 from obsflow.operators import payloads
 from obsflow.plans import ingest
+from obsflow.plans.fetch import FetchFailedError, WeatherService, recorded_responder
 from obsflow.plans.layers import scratch_lake
+from obsflow.plans.runs import run_polls
 from obsflow.queries import sql_parts as sql
 from obsflow.queries.datasets import load
 from obsflow.weather import LOCATION, MEASUREMENTS, OBSERVATION
 
+logger = logging.getLogger(__name__)
+
 
 def ingest_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the responses with a good status and shape, and return the topic read back."""
@@ -37,6 +43,41 @@ FROM {sql.ACCEPTED_RESPONSES}
 """
 
 
+def fetch_run_alerts_job(
+    spark: SparkSession, data_dir: str, retries: int = WeatherService.retries
+) -> DataFrame:
+    """Poll against the recorded answers, publishing and alerting, and return the run log."""
+    lake = scratch_lake(spark)
+    responses = load(spark, data_dir, "api_responses")
+    polls = responses.select(*schemas.POLLS).distinct()
+    responder = recorded_responder(responses, retries)
+    try:
+        run_polls(polls, responder, lake.topic, lake.alerts, lake.runs, lake.attempts, "recorded")
+    except FetchFailedError as outage:
+        logger.error("%s", outage)
+    return lake.runs.read()
+
+
+FETCH_RUN_ALERTS_JOB_SQL = f"""
+WITH answers AS (
+    SELECT *, {sql.RESPONSE_OUTCOME} AS outcome, row_number() OVER (
+        PARTITION BY scheduled_at, site_id, poll_id ORDER BY attempt, response_id
+    ) AS request
+    FROM api_responses
+), polls AS (
+    SELECT scheduled_at, min(request) FILTER (outcome = 'ok' AND request <= 3) AS accepted_at
+    FROM answers GROUP BY scheduled_at, site_id, poll_id
+)
+SELECT scheduled_at, count(*) AS poll_count,
+       CAST(sum(coalesce(accepted_at, 3)) AS BIGINT) AS request_count,
+       count(accepted_at) AS published_count,
+       poll_count - published_count AS alert_count,
+       CASE WHEN alert_count = 0 THEN 'ok'
+            WHEN published_count = 0 THEN 'failed' ELSE 'partial' END AS status
+FROM polls GROUP BY scheduled_at
+"""
+
+
 def validate_payload_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each response, whether its body may be published and otherwise what is wrong."""
     responses = load(spark, data_dir, "api_responses")

@@ -43,6 +43,16 @@ RESPONSES = {
     "response_body": "string",
 }
 FAILED_RESPONSES = {**RESPONSES, "outcome": "string"}
+POLLS = {"scheduled_at": "timestamp", "site_id": "bigint", "poll_id": "bigint"}
+ALERTS = {**POLLS, "attempt": "int", "last_error": "string"}
+RUNS = {
+    "scheduled_at": "timestamp",
+    "poll_count": "bigint",
+    "request_count": "bigint",
+    "published_count": "bigint",
+    "alert_count": "bigint",
+    "status": "string",
+}
 MESSAGES = {
     "message_key": "binary",
     "message_value": "binary",
@@ -59,6 +69,7 @@ QUARANTINE = {
     "failed_rules": "string",
 }
 SILVER = {**PLACE, "weather_time": "timestamp", **MEASUREMENTS, **LINEAGE}
+SILVER_CHANGES = {"batch_number": "int", "change_type": "string", **SILVER}
 
 _HOURLY = {
     **LOCATION,
