@@ -14,6 +14,9 @@ ACTION = "action"
 INSERTED = "inserted"
 UPDATED = "updated"
 
+# The struct in which a judged row can carry the stored row that it matched.
+MATCHED = "_matched"
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """For each key, the one whole row with the greatest version.
@@ -58,6 +61,22 @@ def is_written() -> Column:
     return F.col(ACTION).isin(INSERTED, UPDATED)
 
 
+def change_records(written: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """What a merge does with the rows it writes, which carry ``MATCHED``, by ``change_type``.
+
+    A new key gives an ``insert``. A replaced row gives an ``update_before`` with the stored values
+    and an ``update_after`` with the new ones.
+    """
+
+    def record(change_type: str, prefix: str = "") -> Column:
+        values = (F.col(prefix + name).alias(name) for name in columns)
+        return F.struct(F.lit(change_type).alias("change_type"), *values)
+
+    insert = F.array(record("insert"))
+    update = F.array(record("update_before", f"{MATCHED}."), record("update_after"))
+    return written.select(F.inline(F.when(F.col(ACTION) == INSERTED, insert).otherwise(update)))
+
+
 def with_actions(merged: DataFrame, actions: DataFrame, key: Sequence[str]) -> DataFrame:
     """The merged table with each row's ``action``, which is ``untouched`` if none was offered."""
     joined = merged.join(actions, list(key), "left")

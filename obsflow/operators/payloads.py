@@ -32,6 +32,13 @@ _HEADLINE = {
 }
 _NAMES = {"current": "map<string,string>"}
 
+_PLACE_NUMBERS = (*schemas.LOCATION, "elevation")
+_NUMBERS_AS_TEXT = {
+    **dict.fromkeys(_PLACE_NUMBERS, "string"),
+    "current": f"struct<{schemas.ddl(dict.fromkeys(MEASUREMENTS, 'string'))}>",
+}
+_JSON_NUMBER = r"\A-?(0|[1-9]\d*+)(\.\d++)?([eE][+-]?\d++)?\z"
+
 
 def decode_envelope(messages: DataFrame) -> DataFrame:
     """Broker rows as rows of the raw log: key and value as text, with their position."""
@@ -75,6 +82,26 @@ def clean_observations(raw_log: DataFrame, feed: Feed = WEATHER, strict: bool =
     return filter_valid(flat, feed.rules).select(*schemas.SILVER)
 
 
+def repair_numbers(flat: DataFrame, text: ColumnOrName = "raw_json") -> DataFrame:
+    """Fill in the numbers of flattened rows that are null only because of how they were written.
+
+    A string that holds exactly a JSON number counts as that number, and a whole value such as
+    ``60.0`` as an integer. Padded digits, a quoted ``NaN`` and a true fraction stay null.
+    """
+    paths = {name: name for name in _PLACE_NUMBERS}
+    paths |= {name: f"current.{name}" for name in MEASUREMENTS}
+
+    def repaired(name: str) -> Column:
+        written = F.col(f"payload.{paths[name]}")
+        number = F.when(written.rlike(_JSON_NUMBER), written.try_cast("double"))
+        if schemas.SILVER[name] == "int":
+            number = F.when(number == F.rint(number), number.try_cast("int"))
+        return F.coalesce(name, number)
+
+    parsed = parse_json_payload(flat, text, _NUMBERS_AS_TEXT)
+    return parsed.withColumns({name: repaired(name) for name in paths}).drop("payload")
+
+
 def with_headline(rows: DataFrame, text: ColumnOrName) -> DataFrame:
     """Add where and when a payload says it is from, and its measurements, without judging them.
 

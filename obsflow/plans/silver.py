@@ -1,6 +1,7 @@
 """From the raw log to the table of observations."""
 
 import logging
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from obsflow import schemas
 from obsflow.feed import Feed
 from obsflow.functions.compare import has_changed, is_newer_version
-from obsflow.operators.merge import latest_per_key
-from obsflow.operators.payloads import clean_observations, flatten_observations
+from obsflow.operators.merge import ACTION, latest_per_key
+from obsflow.operators.payloads import clean_observations, flatten_observations, repair_numbers
 from obsflow.operators.quality import broken_rules, is_valid
+from obsflow.operators.reuse import materialize
 from obsflow.sources.logs import AppendLog
 from obsflow.sources.tables import KeyedTable, MergeResult
 from obsflow.streaming.runner import (
@@ -19,16 +21,21 @@ from obsflow.streaming.runner import (
     AVAILABLE_NOW,
     CONTINUOUS,
     StreamJob,
+    batch_number,
     check_run_mode,
     run_stream,
 )
-from obsflow.weather import WEATHER
+from obsflow.weather import POSITION, WEATHER
 
 logger = logging.getLogger(__name__)
 
 
 def upsert_observations(
-    observations: DataFrame, silver: KeyedTable, feed: Feed = WEATHER, report: bool = False
+    observations: DataFrame,
+    silver: KeyedTable,
+    feed: Feed = WEATHER,
+    report: bool = False,
+    record: Callable[[DataFrame], object] | None = None,
 ) -> MergeResult:
     """Merge valid observations into silver so that the newest version of each wins.
 
@@ -37,14 +44,35 @@ def upsert_observations(
 
     With ``report``, the result's ``actions`` tell for each observation whether it was ``inserted``
     or ``updated``, or was offered in the stored version (``replayed``) or older ones (``stale``).
+    ``record`` is that of :meth:`KeyedTable.merge`.
     """
     newest = latest_per_key(observations, feed.key, feed.version)
     kept = F.when(has_changed(feed.version), "stale").otherwise("replayed") if report else None
-    merged = silver.merge(newest, is_newer_version(feed.version), kept)
+    merged = silver.merge(newest, is_newer_version(feed.version), kept, record)
     logger.info("Silver: %d inserted, %d updated", merged.inserted, merged.updated)
     return merged
 
 
+def upsert_with_changes(
+    observations: DataFrame,
+    silver: KeyedTable,
+    changes: AppendLog,
+    batch: str,
+    feed: Feed = WEATHER,
+) -> MergeResult:
+    """Merge a batch into silver, and append each row it changes, before and after, to ``changes``.
+
+    ``batch`` is a writer's name, a hyphen and the batch's number. The changes are stored whole
+    under that name before silver is touched, and are never stored again. A batch that is repeated
+    after a crash at any point thus neither loses nor doubles one.
+    """
+
+    def record(rows: DataFrame) -> None:
+        changes.append(rows.withColumn("batch_number", F.lit(batch_number(batch))), batch)
+
+    return upsert_observations(observations, silver, feed, record=record)
+
+
 def start_silver(
     bronze: AppendLog,
     silver: KeyedTable,
@@ -53,16 +81,22 @@ def start_silver(
     feed: Feed = WEATHER,
     strict: bool = False,
     interval: timedelta = AT_ONCE,
+    changes: AppendLog | None = None,
 ) -> StreamJob:
     """Follow the raw log and upsert its valid messages. No message is too late.
 
     A fresh ``checkpoint`` replays the whole log onto the table, which is safe. An unreadable
-    time rejects its message, or stops the stream if ``strict``.
+    time rejects its message, or stops the stream if ``strict``. ``changes`` takes what each batch
+    changed; a checkpoint numbers its batches from 0.
     """
     check_run_mode(mode)
 
-    def upsert_batch(raw_rows: DataFrame, _name: str) -> None:
-        upsert_observations(clean_observations(raw_rows, feed, strict), silver, feed)
+    def upsert_batch(raw_rows: DataFrame, name: str) -> None:
+        observations = clean_observations(raw_rows, feed, strict)
+        if changes:
+            upsert_with_changes(observations, silver, changes, name, feed)
+        else:
+            upsert_observations(observations, silver, feed)
 
     return run_stream(bronze.read_stream(), upsert_batch, checkpoint, mode, interval)
 
@@ -92,3 +126,31 @@ def quarantine_new(
         quarantine_rejected(raw_rows, quarantine, feed)
 
     run_stream(bronze.read_stream(), quarantine_batch, checkpoint, AVAILABLE_NOW).wait()
+
+
+def recovered_observations(raw_rows: DataFrame, feed: Feed = WEATHER) -> DataFrame:
+    """Once each, the rejected messages that are valid after :func:`repair_numbers`.
+
+    Only the rejects are parsed a second time, and only the recovered ones are shuffled.
+    """
+    rejected = flatten_observations(raw_rows, zone=feed.zone).where(~is_valid(feed.rules))
+    recovered = repair_numbers(rejected).where(is_valid(feed.rules))
+    return recovered.select(*schemas.SILVER).dropDuplicates(list(POSITION))
+
+
+def redrive_rejected(raw_rows: DataFrame, silver: KeyedTable, feed: Feed = WEATHER) -> DataFrame:
+    """Merge the recoverable rejects into silver under their own versions, and return them.
+
+    Each one's ``action`` is ``inserted`` or ``updated``; ``superseded`` if silver or another of
+    them has a newer version; or ``replayed`` if an earlier run has merged it.
+    """
+    recovered = materialize(recovered_observations(raw_rows, feed), "recovered")
+    merged = upsert_observations(recovered, silver, feed, report=True)
+    winners = (
+        latest_per_key(recovered, feed.key, feed.version)
+        .join(merged.actions.where(F.col(ACTION) != "stale"), list(feed.key))
+        .select(*POSITION, ACTION)
+    )
+    return recovered.join(winners, list(POSITION), "left").select(
+        *schemas.SILVER, F.coalesce(ACTION, F.lit("superseded")).alias(ACTION)
+    )

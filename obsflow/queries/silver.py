@@ -1,8 +1,10 @@
 """Parsing, cleaning and merging observations."""
 
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from obsflow import schemas
 from obsflow.functions import clock, compare
@@ -16,6 +18,10 @@ from obsflow.streaming.replay import Replay, replay_with_restart
 from obsflow.streaming.runner import AVAILABLE_NOW
 from obsflow.weather import OBSERVATION, POSITION, VERSION, WEATHER, ZONE
 
+# The broker times from which readings belong to the second and to the third batch.
+SECOND_BATCH_FROM = datetime(2026, 11, 1, tzinfo=UTC)
+THIRD_BATCH_FROM = datetime(2026, 11, 3, tzinfo=UTC)
+
 
 def parse_json_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row's position with the members that the fixed schema reads from its payload."""
@@ -161,6 +167,51 @@ def create_or_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 CREATE_OR_MERGE_SQL = f"SELECT * FROM {sql.merged_silver('readings')}"
 
 
+def silver_change_feed(
+    spark: SparkSession,
+    data_dir: str,
+    second_from: datetime = SECOND_BATCH_FROM,
+    third_from: datetime = THIRD_BATCH_FROM,
+) -> DataFrame:
+    """Merge the readings into stored silver in three batches, and return what each changed."""
+    lake = scratch_lake(spark)
+    lake.silver.write(load(spark, data_dir, "silver_stored"))
+    readings, sent = load(spark, data_dir, "readings"), F.col("kafka_timestamp")
+    spans = sent < second_from, (sent >= second_from) & (sent < third_from), sent >= third_from
+    for number, span in enumerate(spans, 1):
+        batch = readings.where(span)
+        silver.upsert_with_changes(batch, lake.silver, lake.silver_changes, f"batch-{number}")
+    return lake.silver_changes.read()
+
+
+SILVER_CHANGE_FEED_SQL = f"""
+WITH offers AS (
+    SELECT 0 AS batch_number, {sql.SILVER_COLUMNS} FROM silver_stored
+    UNION ALL
+    SELECT CASE WHEN kafka_timestamp < TIMESTAMPTZ '{SECOND_BATCH_FROM}' THEN 1
+                WHEN kafka_timestamp < TIMESTAMPTZ '{THIRD_BATCH_FROM}' THEN 2
+                ELSE 3 END AS batch_number, {sql.SILVER_COLUMNS}
+    FROM readings
+    QUALIFY row_number() OVER (
+        PARTITION BY {sql.OBSERVATION}, batch_number ORDER BY {sql.NEWEST_FIRST}
+    ) = 1
+), writes AS (
+    SELECT * FROM offers
+    WINDOW earlier AS (PARTITION BY {sql.OBSERVATION} ORDER BY batch_number
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    QUALIFY count(*) OVER earlier = 0 OR ({sql.VERSION}) > max(({sql.VERSION})) OVER earlier
+), lives AS (
+    SELECT *, row_number() OVER history = 1 AS is_new, lead(batch_number) OVER history AS ended_in
+    FROM writes WINDOW history AS (PARTITION BY {sql.OBSERVATION} ORDER BY batch_number)
+)
+SELECT batch_number, CASE WHEN is_new THEN 'insert' ELSE 'update_after' END AS change_type,
+       {sql.SILVER_COLUMNS}
+FROM lives WHERE batch_number > 0
+UNION ALL
+SELECT ended_in, 'update_before', {sql.SILVER_COLUMNS} FROM lives WHERE ended_in IS NOT NULL
+"""
+
+
 def silver_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw log into a new silver table, across a restart, and return the table."""
     lake = scratch_lake(spark)
@@ -173,6 +224,42 @@ def silver_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 SILVER_UPSERT_JOB_SQL = f"SELECT * FROM {sql.newest(sql.valid('bronze_log'))}"
 
 
+def redrive_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge into silver what it dropped for how numbers were written; return those messages."""
+    table, raw_rows = scratch_lake(spark).silver, load(spark, data_dir, "bronze_log")
+    silver.upsert_observations(payloads.clean_observations(raw_rows), table)
+    return silver.redrive_rejected(raw_rows, table)
+
+
+_REPAIRED_NUMBERS = ", ".join(
+    f"{sql.repaired_member('doc', path, sql_type)} AS {path.removeprefix('current.')}"
+    for path, sql_type in {
+        "latitude": "DOUBLE",
+        "longitude": "DOUBLE",
+        "elevation": "DOUBLE",
+        "current.temperature_2m": "DOUBLE",
+        "current.relative_humidity_2m": "INTEGER",
+        "current.wind_speed_10m": "DOUBLE",
+        "current.weather_code": "INTEGER",
+    }.items()
+)
+
+REDRIVE_REJECTED_MESSAGES_SQL = f"""
+WITH messages AS {sql.flat(sql.DISTINCT_BRONZE)},
+repaired AS (SELECT * REPLACE ({_REPAIRED_NUMBERS}) FROM (FROM messages WHERE NOT {sql.IS_VALID})),
+versions AS (
+    SELECT {sql.SILVER_COLUMNS}, false AS is_recovered FROM messages WHERE {sql.IS_VALID}
+    UNION ALL SELECT {sql.SILVER_COLUMNS}, true FROM repaired WHERE {sql.IS_VALID}
+)
+SELECT {sql.SILVER_COLUMNS},
+       CASE WHEN row_number() OVER (observation ORDER BY {sql.NEWEST_FIRST}) > 1 THEN 'superseded'
+            WHEN bool_and(is_recovered) OVER observation THEN 'inserted'
+            ELSE 'updated' END AS action
+FROM versions WINDOW observation AS (PARTITION BY {sql.OBSERVATION})
+QUALIFY is_recovered
+"""
+
+
 def silver_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the whole raw log onto stored silver twice, from fresh checkpoints; return silver."""
     lake = scratch_lake(spark)

@@ -84,6 +84,17 @@ def member(doc: str, path: str, sql_type: str) -> str:
         THEN TRY_CAST(json_extract_string({doc}, '$.{path}') AS {sql_type}) END)"""
 
 
+def repaired_member(doc: str, path: str, sql_type: str) -> str:
+    """A JSON member as DOUBLE or INTEGER, also if it is quoted or has a fraction of zero."""
+    text = f"json_extract_string({doc}, '$.{path}')"
+    number = rf"""coalesce({member(doc, path, "DOUBLE")}, CASE
+        WHEN regexp_full_match({text}, '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?')
+        THEN TRY_CAST({text} AS DOUBLE) END)"""
+    if sql_type == "DOUBLE":
+        return number
+    return f"(CASE WHEN {number} = floor({number}) THEN TRY_CAST({number} AS INTEGER) END)"
+
+
 def event_time(text: str, zone: str = "'Africa/Tunis'") -> str:
     """The instant of a readable time."""
     minutes = r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d"

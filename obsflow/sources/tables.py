@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from obsflow.functions.clock import format_wall_clock, local_date
 from obsflow.functions.columns import ColumnOrName
 from obsflow.functions.compare import SOURCE, has_changed, source, target
-from obsflow.operators.merge import ACTION, is_written, judge_rows
+from obsflow.operators.merge import ACTION, MATCHED, change_records, is_written, judge_rows
 from obsflow.operators.reuse import MAX_BROADCAST_KEYS, cached, holding, materialize
 from obsflow.operators.skew import estimated_bytes, shuffle_tasks
 from obsflow.schemas import Schema, ddl
@@ -242,30 +242,40 @@ class KeyedTable:
         return self.merge(rows, has_changed([name for name in self.schema if name not in self.key]))
 
     def merge(
-        self, rows: DataFrame, replace_when: Column, kept: Column | None = None
+        self,
+        rows: DataFrame,
+        replace_when: Column,
+        kept: Column | None = None,
+        record: Callable[[DataFrame], object] | None = None,
     ) -> MergeResult:
         """Insert new keys and replace stored rows for which ``replace_when`` holds.
 
         ``rows`` has one row per key. A missing table is created. Pieces in which nothing changes
         keep their files, so repeating a merge writes nothing. Give ``kept``, the action of a row
-        that is not written, to get every row's action back.
+        that is not written, to get every row's action back. ``record`` is given the merge's
+        :func:`change_records` before any of them is applied.
         """
         self.recover()
         with cached(rows):
             offered = self.partitions_of(rows)
             sizes, inserted, updated = self._sizes(offered), Counter(), Counter()
-            if not sizes and kept is None:
+            if not sizes and kept is None and not record:
                 self._store_changes(rows.withColumn(_PIECE, F.lit(None)), offered, updated, sizes)
                 return MergeResult(offered.total(), offered.total(), 0, frozenset(offered))
 
             stored, actions = self._possible_matches(rows, offered, sizes), None
-            judged = judge_rows(stored, rows, self.key, replace_when, kept, [target(_PIECE)])
+            carried = [target(_PIECE)]
+            if record:
+                carried.append(F.struct(*map(target, self.schema)).alias(MATCHED))
+            judged = judge_rows(stored, rows, self.key, replace_when, kept, carried)
             with cached(judged.where(is_written()) if kept is None else judged) as judged:
                 changes = judged.where(is_written())
                 for partition, piece, n_rows in self._count_by_partition(changes, _PIECE):
                     (updated if piece else inserted)[piece or partition] = n_rows
                 if kept is not None:
                     actions = materialize(judged.select(*self.key, ACTION), "actions")
+                if record:
+                    record(change_records(changes, list(self.schema)))
                 self._store_changes(changes, inserted, updated, sizes)
         totals = offered.total(), inserted.total(), updated.total()
         return MergeResult(*totals, frozenset(offered), actions)

@@ -19,6 +19,11 @@ BatchHandler = Callable[[DataFrame, str], object]
 """Takes a batch and its name. After a crash it gets the same batch under the same name."""
 
 
+def batch_number(name: str) -> int:
+    """The number at the end of a batch's name."""
+    return int(name.rpartition("-")[2])
+
+
 def check_run_mode(mode: str) -> None:
     """Refuse anything but the two run modes."""
     if mode not in RUN_MODES:
