@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from obsflow.operators.checks import duplicate_keys, layer_row_counts, ordered_preview
 from obsflow.operators.series import number_rows
+from obsflow.sources.tables import KeyedTable
 from obsflow.weather import LOCATION, MEASUREMENTS, OBSERVATION
 
 logger = logging.getLogger(__name__)
@@ -36,3 +37,16 @@ def audit_layers(bronze: DataFrame, silver: DataFrame) -> DataFrame:
         .unionByName(duplicates.withColumn("section", F.lit("duplicate")), allowMissingColumns=True)
         .select("section", "line_number", "row_count", *OBSERVATION, *MEASUREMENTS)
     )
+
+
+def count_beside_writer(table: KeyedTable) -> tuple[int, int]:
+    """Report the numbers of rows and of duplicated keys, from one scan beside a running merge."""
+
+    def count(rows: DataFrame) -> tuple[int, int]:
+        copies = rows.groupBy(*table.key).count()
+        n_rows, n_duplicated = copies.select(F.sum("count"), F.count_if(F.col("count") > 1)).first()
+        return n_rows or 0, n_duplicated
+
+    counts = table.read_beside_writer(count)
+    logger.info("%s holds %d row(s) and %d duplicated key(s)", table.path, *counts)
+    return counts

@@ -14,7 +14,7 @@ from obsflow.functions.compare import has_changed, is_newer_version
 from obsflow.operators.checks import as_text, ordered_preview
 from obsflow.operators.merge import latest_per_key
 from obsflow.operators.payloads import flatten_observations
-from obsflow.operators.reuse import cached
+from obsflow.operators.reuse import cached, holding
 from obsflow.operators.rollup import hourly_metrics, stamp_updated_at, summarise_feed
 from obsflow.sources.tables import KeyedTable, MergeResult
 from obsflow.streaming.changes import for_changed_groups
@@ -43,7 +43,13 @@ def merge_hours(
     Only new rows and rows with a changed metric get the run time as ``updated_at``. With
     ``report``, the result's ``actions`` call each hour ``inserted``, ``updated`` or ``unchanged``.
     """
-    stamped = stamp_updated_at(hourly_metrics(observations, feed), run_time)
+    return _merge_metrics(hourly_metrics(observations, feed), gold, run_time, feed, report)
+
+
+def _merge_metrics(
+    hours: DataFrame, gold: KeyedTable, run_time: datetime | None, feed: Feed, report: bool = False
+) -> MergeResult:
+    stamped = stamp_updated_at(hours, run_time)
     kept = F.lit("unchanged") if report else None
     merged = gold.merge(stamped, has_changed(list(feed.metrics), TOLERANCE), kept)
     logger.info("Gold: %d inserted, %d updated", merged.inserted, merged.updated)
@@ -65,10 +71,29 @@ def run_gold(
 ) -> MergeResult:
     """Bring gold up to date with all of silver, and show its earliest rows in the log."""
     merged = merge_hours(silver, gold, run_time, feed)
-    logger.info("Earliest gold rows:\n%s", as_text(ordered_preview(gold.read(), feed.hourly_key)))
+    show_earliest(gold, feed)
     return merged
 
 
+def show_earliest(gold: KeyedTable, feed: Feed = WEATHER) -> None:
+    """Write gold's earliest rows to the log."""
+    logger.info("Earliest gold rows:\n%s", as_text(ordered_preview(gold.read(), feed.hourly_key)))
+
+
+def merge_hours_beside_writer(
+    silver: KeyedTable, gold: KeyedTable, run_time: datetime | None = None, feed: Feed = WEATHER
+) -> MergeResult:
+    """Bring gold up to date with all of silver, while a stream may be merging into that.
+
+    The metrics are stored before gold is touched. Only the scan of silver is then ever repeated,
+    and all steps of the merge see the same rows, which a cache would not ensure: Spark refreshes
+    one when its own application writes to the folder.
+    """
+    with holding(gold.spark, "hours") as hold:
+        hours = silver.read_beside_writer(lambda rows: hold(hourly_metrics(rows, feed)))
+        return _merge_metrics(hours, gold, run_time, feed)
+
+
 def update_gold(
     silver: KeyedTable,
     gold: KeyedTable,

@@ -9,9 +9,12 @@ from obsflow import events
 from obsflow.functions import clock
 from obsflow.operators import merge, rollup
 from obsflow.plans import gold
+from obsflow.plans.audit import count_beside_writer
 from obsflow.plans.layers import scratch_lake
+from obsflow.plans.silver import start_silver
 from obsflow.queries import sql_parts as sql
 from obsflow.queries.datasets import load
+from obsflow.streaming.replay import Replay
 from obsflow.weather import METRICS, OBSERVATION, WEATHER, ZONE
 
 # Fixed run times, which make the stamps of these queries repeatable.
@@ -85,6 +88,22 @@ def gold_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
 GOLD_HOURLY_JOB_SQL = f"SELECT * EXCLUDE (action) FROM ({UPSERT_CHANGED_SQL})"
 
 
+def gold_beside_silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh gold and audit silver while the silver stream merges the raw log; return gold."""
+    lake = scratch_lake(spark)
+    lake.silver.write(load(spark, data_dir, "silver_stored"))
+    lake.gold.write(load(spark, data_dir, "gold_stored"))
+    raw_rows = Replay(load(spark, data_dir, "bronze_log"), "kafka_timestamp", lake.bronze)
+    with start_silver(lake.bronze, lake.silver, lake.checkpoint("silver")) as stream:
+        while raw_rows.portions_left:
+            raw_rows.deliver()
+            count_beside_writer(lake.silver)
+            gold.merge_hours_beside_writer(lake.silver, lake.gold)
+        stream.catch_up()
+        gold.merge_hours_beside_writer(lake.silver, lake.gold)
+    return lake.gold.read()
+
+
 def hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's hourly weather, from the newest valid version of every raw observation."""
     return gold.hourly_metrics_of_log(load(spark, data_dir, "bronze_log"))

@@ -9,8 +9,10 @@ import pytest
 
 from obsflow import schemas
 from obsflow.queries import sql_parts
+from obsflow.queries.bronze import BACKFILL_TIME
 from obsflow.queries.catalog import all_queries, equivalent_sql
 from obsflow.queries.datasets import load
+from obsflow.weather import POSITION
 from tests.building import rows_of, values_of
 from tests.comparing import assert_matches_sql, assert_same_rows, assert_same_tables, connect
 
@@ -73,6 +75,39 @@ def test_republished_messages_give_back_every_stored_value(spark, awkward_datase
         assert sent["current"]["weather_code"] == row["weather_code"] and row["has_code_member"]
 
 
+@pytest.mark.parametrize("dataset", ["small", "awkward"])
+def test_gold_refreshed_beside_the_stream_ends_with_final_silver(spark, datasets, dataset):
+    gold = QUERIES["gold_beside_silver_stream"](spark, datasets[dataset])
+    metrics = f"""
+        WITH fresh AS {sql_parts.hourly(sql_parts.merged_silver(sql_parts.valid("bronze_log")))}
+        SELECT * FROM fresh UNION ALL
+        SELECT * EXCLUDE (updated_at)
+        FROM gold_stored ANTI JOIN fresh USING (hour_start, {sql_parts.LOCATION})
+    """
+    assert_matches_sql(gold.drop("updated_at"), metrics, _connect_once(datasets[dataset]))
+
+
+@pytest.mark.parametrize("dataset", ["small", "awkward"])
+def test_a_backfill_logs_every_message_once_at_the_next_free_offset(spark, datasets, dataset):
+    log = QUERIES["backfill_live_topic"](spark, datasets[dataset])
+    values = f"{sql_parts.OBSERVATION}, temperature_2m"
+    fetched = f"(SELECT *, response_body AS raw_json FROM {sql_parts.ACCEPTED_RESPONSES})"
+    messages = f"""
+        SELECT 0 AS publish_step, {values} FROM {sql_parts.flat(sql_parts.DECODED_TOPIC)}
+        UNION ALL SELECT 2, {values} FROM silver_stored
+        UNION ALL SELECT if(received_at < TIMESTAMPTZ '{BACKFILL_TIME}', 1, 3), {values}
+        FROM {sql_parts.flat(fetched)}
+    """
+    assert_matches_sql(log.drop(*POSITION), messages, _connect_once(datasets[dataset]))
+
+    latest = {}
+    for row in rows_of(log.select("publish_step", *POSITION), *POSITION):
+        step, partition, offset = row.values()
+        last_step, last_offset = latest.get(partition, (0, -1))
+        assert step >= last_step and (step == 0 or offset == last_offset + 1)
+        latest[partition] = step, offset
+
+
 def test_every_query_says_what_it_does():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []
 
