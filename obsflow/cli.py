@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from obsflow import schemas
 from obsflow.operators.reuse import materialize
-from obsflow.plans import bronze, export, gold, ingest, silver
+from obsflow.plans import bronze, export, fetch, gold, ingest, silver
 from obsflow.plans.audit import audit_layers
-from obsflow.plans.fetch import WeatherService, check_fetch, fetch_observations
 from obsflow.plans.layers import PERIODS, Lake, lake_settings
 from obsflow.plans.refresh import refresh_layers, topic_to_silver
+from obsflow.plans.runs import run_polls
 from obsflow.plans.views import VIEWS, start_view
 from obsflow.queries.catalog import all_queries, settings_of
 from obsflow.queries.datasets import run_beside_writers
@@ -87,9 +87,17 @@ def _report(rows: DataFrame, output: str | None) -> None:
 def _fetch(spark: SparkSession, args: Arguments) -> None:
     """Poll the weather service for every site, store the responses, and fail on an outage."""
     sites = read_parquet(spark, schemas.SITES, args.sites)
-    service = WeatherService(args.url, tasks=args.tasks)
-    attempts = fetch_observations(sites, service, _lake(spark, args).responses, args.run_time)
-    check_fetch(attempts, args.failing_share)
+    service = fetch.WeatherService(args.url, tasks=args.tasks)
+    attempts = fetch.fetch_observations(sites, service, _lake(spark, args).responses, args.run_time)
+    fetch.check_fetch(attempts, args.failing_share)
+
+
+def _poll(spark: SparkSession, args: Arguments) -> None:
+    """Poll every site and publish at once; store alerts and a run log, and fail on an outage."""
+    lake, sites = _lake(spark, args), read_parquet(spark, schemas.SITES, args.sites)
+    responder = fetch.live_responder(sites, fetch.WeatherService(args.url, tasks=args.tasks))
+    polls, name = fetch.scheduled_polls(sites, args.run_time), fetch.run_name(args.run_time)
+    run_polls(polls, responder, lake.topic, lake.alerts, lake.runs, lake.attempts, name)
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
@@ -115,7 +123,14 @@ def _silver(spark: SparkSession, args: Arguments) -> None:
     lake = _lake(spark, args)
     checkpoint = args.checkpoint or lake.checkpoint("silver")
     with silver.start_silver(
-        lake.bronze, lake.silver, checkpoint, args.mode, lake.feed, args.strict, args.interval
+        lake.bronze,
+        lake.silver,
+        checkpoint,
+        args.mode,
+        lake.feed,
+        args.strict,
+        args.interval,
+        changes=lake.silver_changes if args.change_feed else None,
     ) as job:
         _supervise(job)
 
@@ -129,9 +144,8 @@ def _follow(spark: SparkSession, args: Arguments) -> None:
 def _gold(spark: SparkSession, args: Arguments) -> None:
     """Merge the hourly metrics of all of silver into gold."""
     lake = _lake(spark, args)
-    lake.silver.read_beside_writer(
-        lambda rows: gold.run_gold(rows, lake.gold, args.run_time, lake.feed)
-    )
+    gold.merge_hours_beside_writer(lake.silver, lake.gold, args.run_time, lake.feed)
+    gold.show_earliest(lake.gold, lake.feed)
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
@@ -184,6 +198,12 @@ def _quarantine(spark: SparkSession, args: Arguments) -> None:
     silver.quarantine_new(lake.bronze, lake.quarantine, lake.checkpoint("quarantine"), lake.feed)
 
 
+def _redrive(spark: SparkSession, args: Arguments) -> None:
+    """Merge into silver the messages that it rejected only for how their numbers were written."""
+    lake = _lake(spark, args)
+    _report(silver.redrive_rejected(lake.bronze.read(), lake.silver, lake.feed), args.report)
+
+
 def _repair(spark: SparkSession, args: Arguments) -> None:
     """Merge late observations into silver and repair the gold hours they fall in."""
     lake = _lake(spark, args)
@@ -314,10 +334,11 @@ def _parser() -> argparse.ArgumentParser:
         help="a fresh folder replays the raw log (default: $SILVER_CHECKPOINT_PATH)",
     )
     replay.add_argument("--strict", action="store_true", help="fail on an unreadable time")
+    replay.add_argument("--change-feed", action="store_true", help="log what each batch changes")
     service = _option("--url", required=True, help="the forecast endpoint of the service")
     service.add_argument("--sites", required=True, help="Parquet table of the sites to poll")
     service.add_argument("--tasks", type=int, help="parallel tasks (default: one for each core)")
-    service.add_argument(
+    outage = _option(
         "--failing-share", type=float, default=1.0, help="fail if so many sites do (default: 1)"
     )
     gate = _option(
@@ -337,7 +358,8 @@ def _parser() -> argparse.ArgumentParser:
         "--set", dest="settings", action="append", metavar="NAME=VALUE", help="a query's setting"
     )
 
-    command("fetch", _fetch, lake, service, run_time)
+    command("fetch", _fetch, lake, service, outage, run_time)
+    command("poll", _poll, lake, kafka, service, run_time)
     command("ingest", _ingest, lake, kafka, gate, pace, _mode("INGEST_RUN_MODE"))
     command("bronze", _bronze, lake, kafka, pace, _mode("BRONZE_RUN_MODE"))
     command("silver", _silver, lake, replay, pace, _mode("SILVER_RUN_MODE"))
@@ -350,6 +372,7 @@ def _parser() -> argparse.ArgumentParser:
     command("catch-up", _catch_up, lake, kafka)
     command("compact", _compact, lake, daily, report)
     command("quarantine", _quarantine, lake)
+    command("redrive", _redrive, lake, report)
     command("repair", _repair, lake, run_time, readings)
     command("rebuild-gold", _rebuild_gold, lake, run_time)
     command("load-exports", _load_exports, lake, database, backlog)

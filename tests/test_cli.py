@@ -2,17 +2,21 @@
 
 import signal
 from datetime import datetime
+from functools import partial
 
 import pytest
 
-from obsflow import cli
+from obsflow import cli, schemas
+from obsflow.plans import fetch
 from obsflow.plans.ingest import InvalidPayloadError
 from obsflow.plans.views import VIEWS
 from obsflow.queries.datasets import load
 from tests.building import (
     after,
     data_files,
+    frame,
     payload,
+    raw_log,
     reading,
     readings,
     response,
@@ -106,6 +110,35 @@ def test_a_bad_payload_fails_a_strict_refresh_and_holds_back_a_whole_run(spark,
     assert values_of(lake.topic.read(), "message_timestamp") == [after(seconds=4)]
 
 
+def test_a_poll_publishes_what_it_gets_and_alerts_on_the_rest(
+    spark, lake, run, tmp_path, monkeypatch
+):
+    good = payload()
+    service = partial(
+        fetch.WeatherService,
+        retry_delay_seconds=0,
+        transport=lambda url, timeout: (503 if "latitude=1." in url else 200, good),
+    )
+    monkeypatch.setattr(fetch, "WeatherService", service)
+    sites = ({"site_id": n, "latitude": n, "longitude": 5, "timezone": "UTC"} for n in range(3))
+    frame(spark, schemas.SITES, sites).write.parquet(str(tmp_path / "sites"))
+    run("poll", "--url", "https://weather.invalid/now", "--sites", str(tmp_path / "sites"))
+    assert lake.topic.read().count() == 2
+    assert values_of(lake.alerts.read(), "site_id") == [1]
+    assert values_of(lake.runs.read(), "status") == ["partial"]
+
+
+def test_silver_logs_its_changes_and_rejects_are_redriven(spark, lake, run, capsys):
+    for offset, text in enumerate([payload(), payload(elevation=2), payload(elevation="3")]):
+        lake.bronze.append(raw_log(spark, [text], offset))
+        run("silver", *NOW, "--change-feed")
+    changes = values_of(lake.silver_changes.read(), "change_type", "batch_number", "kafka_offset")
+    assert changes == ["insert", "update_before", "update_after"]
+    run("redrive")
+    assert "updated" in capsys.readouterr().out
+    assert values_of(lake.silver.read(), "elevation") == [3.0]
+
+
 def test_the_audit_reports_every_duplicate(spark, lake, run, tmp_path, capsys):
     lake.silver.write(readings(spark, *(reading(n, latitude=float(n % 150)) for n in range(300))))
     run("audit")
