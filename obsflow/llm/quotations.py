@@ -3,6 +3,9 @@
 In mail and forums, a reply repeats what it answers behind ``>`` marks. Those repeats are noise in
 training data, but they tell which message answers which. Each quoted passage is hashed whole, by
 sentence and by line, and joined to the message that first said those words itself.
+
+Texts are parsed where they lie. Linking and ordering move only hashes and numbers, and a text is
+shuffled once, without its quotes, to meet its position.
 """
 
 import re
@@ -32,9 +35,10 @@ _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|schrieb\b[^:]{0,200}|a écrit|escr
 _MIN_UNIT_CHARS = 12
 
 _PARSED = (
-    "message long, root long, n_messages long, conv_id long, turn long, role string, text string, "
+    "row_id long, conv_id long, turn long, role string, text_hash long, text string, "
     "said array<long>, quoted array<struct<level: int, unit: long, chars: long>>"
 )
+_PLACE = ("position", "depth", "parent_turn", "linked_by_quote")
 
 
 def _levelled_lines(text: str) -> list[tuple[int, str]]:
@@ -56,6 +60,8 @@ def split_quotes(text: str) -> tuple[str, list[tuple[int, str]]]:
 
     The line that introduces a quote goes with it. Lines in a fenced code block are never quotes.
     """
+    if ">" not in text:
+        return text, []
     blocks = groupby(_levelled_lines(text), itemgetter(0))
     passages = [(level, "\n".join(line for _, line in lines)) for level, lines in blocks]
     if not any(level for level, _ in passages):
@@ -74,34 +80,54 @@ def passage_units(passage: str, salt: int) -> dict[int, int]:
 
 
 def _parse(messages: Iterator[tuple]) -> Iterator[tuple]:
-    """Hashes are salted by conversation, so that a quote can only match within its own."""
-    for message, root, *details, text in messages:
+    for salt, *details, text in messages:
         own, quotes = split_quotes(text.decode(errors="replace"))
         quoted = {
-            (n, *unit) for n, passage in quotes for unit in passage_units(passage, root).items()
+            (n, *unit) for n, passage in quotes for unit in passage_units(passage, salt).items()
         }
-        yield message, root, *details, own, list(passage_units(own, root)), list(quoted)
+        yield *details, own, list(passage_units(own, salt)), list(quoted)
+
 
+def _parse_messages(messages: DataFrame) -> DataFrame:
+    """Each row with a ``row_id``, its own text, and the units that it has ``said`` and ``quoted``.
 
-def _number_messages(messages: DataFrame, hold: Hold) -> DataFrame:
+    Hashes are salted by conversation, so that a quote can only match within its own.
+    """
+    conv_id, turn = (F.col(name).cast("long") for name in ("conv_id", "turn"))
+    columns = {
+        "salt": F.shiftrightunsigned(F.xxhash64(conv_id), 1),
+        "row_id": F.monotonically_increasing_id(),
+        "conv_id": conv_id,
+        "turn": turn,
+        "role": F.col("role").cast("string"),
+        "text_hash": F.xxhash64(text_bytes()),
+        "text": text_bytes(),
+    }
+    rows = messages.select(*(value.alias(name) for name, value in columns.items()))
+    return store(map_rows(rows, _parse, _PARSED), "parsed-messages")
+
+
+def _number_messages(parsed: DataFrame, hold: Hold) -> DataFrame:
     """Distinct messages, numbered so that a conversation's are consecutive from its ``root``."""
-    columns = [F.col(name).cast("long").alias(name) for name in ("conv_id", "turn")]
-    distinct = messages.select(*columns, F.col("role").cast("string"), text_bytes()).distinct()
-    order = ["conv_id", F.asc_nulls_last("turn"), "role", F.xxhash64("text")]
+    copies = parsed.groupBy("conv_id", "turn", "role", "text_hash")
+    distinct = copies.agg(F.min("row_id").alias("row_id"))
+    order = ["conv_id", F.asc_nulls_last("turn"), "role", "text_hash"]
     rows = number_rows(distinct, "message", order, hold).withColumn("conv", F.struct("conv_id"))
     extents = rows.groupBy("conv").agg(F.min("message").alias("root"), F.count("*").alias("n_rows"))
-    joined = salted_join(rows, hold(extents), "conv")
-    return joined.select("message", "root", "n_rows", "conv_id", "turn", "role", "text")
+    joined = salted_join(rows, hold(extents), "conv", spread_by=["message"])
+    return hold(joined.selectExpr("row_id", "message", "root", "n_rows AS n_messages", "turn"))
 
 
-def _link_quotes(parsed: DataFrame, hold: Hold) -> DataFrame:
+def _link_quotes(parsed: DataFrame, numbered: DataFrame, hold: Hold) -> DataFrame:
     """For each ``message`` and ``level``, the ``original`` that most of the quoted text is from."""
-    quoted = parsed.select("message", F.inline("quoted"))
+    messages = parsed.join(numbered.select("row_id", "message"), "row_id")
+    quoted = messages.select("message", F.inline("quoted"))
+    sought = parsed.select(F.explode("quoted.unit").alias("unit"))
     first_said = (
-        parsed.select("message", F.explode("said").alias("unit"))
+        messages.select("message", F.explode("said").alias("unit"))
         .groupBy("unit")
         .agg(F.min("message").alias("original"))
-        .join(quoted.groupBy("unit").agg(F.count("*").alias("n_rows")), "unit")
+        .join(sought.groupBy("unit").agg(F.count("*").alias("n_rows")), "unit")
     )
     return (
         salted_join(quoted, hold(first_said), "unit")
@@ -141,26 +167,24 @@ def thread_messages(messages: DataFrame, task_messages: int = 50_000) -> DataFra
     and a hash of the text. Rows with a null ``conv_id`` are one conversation, and other columns are
     ignored. No rows give no rows.
     """
+    parsed = _parse_messages(messages)
     with workspace(messages.sparkSession, "quotations") as hold:
-        parsed = hold(map_rows(_number_messages(messages, hold), _parse, _PARSED))
+        numbered = _number_messages(parsed, hold)
+        parents = _quoted_parents(hold(_link_quotes(parsed, numbered, hold)))
         previous = F.when(F.col("message") > F.col("root"), F.col("message") - 1)
-        links = hold(
-            parsed.select("message", "root", "n_messages")
-            .join(_quoted_parents(hold(_link_quotes(parsed, hold))), "message", "left")
-            .withColumn("parent", F.coalesce("quoted", previous))
-        )
-        replies = links.dropna(subset="parent").select("message", "parent", "quoted")
-        answered = parsed.selectExpr("message AS parent", "turn AS parent_turn").join(
+        parent = F.coalesce("quoted", previous)
+        links = hold(numbered.join(parents, "message", "left").withColumn("parent", parent))
+        replies = links.dropna(subset="parent").select("message", "parent")
+        answered = links.selectExpr("message AS parent", "turn AS parent_turn").join(
             replies.groupBy("parent").agg(F.count("*").alias("n_rows")), "parent"
         )
-        threaded = (
-            parsed.drop("quoted")
+        placed = (
+            links.selectExpr("message", "row_id", "quoted IS NOT NULL AS linked_by_quote")
             .join(reading_order(links, task_messages, hold), "message")
             .join(salted_join(replies, hold(answered), "parent"), "message", "left")
-            .withColumn("linked_by_quote", F.col("quoted").isNotNull())
         )
-        places = "position", "depth", "parent_turn", "linked_by_quote"
-        return store(threaded.select("conv_id", "turn", "role", "text", *places), "threads")
+        places = store(placed.select("row_id", *_PLACE), "thread-places")
+    return parsed.join(places, "row_id").select("conv_id", "turn", "role", "text", *_PLACE)
 
 
 def format_chats(threaded: DataFrame, part_messages: int = 1000) -> DataFrame:
