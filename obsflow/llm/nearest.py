@@ -27,8 +27,12 @@ from obsflow.operators.skew import shuffle_tasks
 # Rounding moves a distance on the unit sphere by far less than this.
 _SLACK = 1e-6
 
+# The queries and candidates of the smallest tile worth a task, and the most components of a side.
+_LEAST_TILE = (1024, 8192)
+_SIDE_COMPONENTS = 2**22
+
 _SAMPLE_PER_PIVOT = 8
-_QUERIES_AT_ONCE = 256
+_SCORES_AT_ONCE = 2**22
 _EXCLUDED = np.iinfo(np.int64).min
 _TILE = ("group", "query_block", "data_block")
 _PLACES = "query_cell long, query_distance double, data_cell long, data_distance double"
@@ -108,6 +112,18 @@ def _summarise(cells: DataFrame, n_cells: int, n_nearest: int) -> tuple[np.ndarr
     return sizes, radii, nearest
 
 
+def tile_for(n_queries: int, n_data: int, width: int, tasks: int) -> tuple[int, int]:
+    """How many queries and candidates a task compares at a time.
+
+    A row is copied once for each block of the other side, so tiles of a fixed size would make the
+    shuffle grow with the square of the input. They grow instead until each task has one, as far as
+    a side fits in memory. Of all tiles with one area, the square one takes the fewest rows.
+    """
+    side, most = math.isqrt(n_queries * n_data // tasks), _SIDE_COMPONENTS // (width + 1) + 1
+    queries, data = (min(max(side, least), most) for least in _LEAST_TILE)
+    return queries, data
+
+
 def _group_cells(pivots: np.ndarray, sizes: np.ndarray, group_size: int) -> Iterator[np.ndarray]:
     """Neighbouring query cells that together have at most ``group_size`` queries, or are one."""
     free = np.flatnonzero(sizes)
@@ -153,24 +169,20 @@ def _to_tiles(side: DataFrame, routes: list[tuple], own: str, other: str) -> Dat
     )
 
 
-def _inner_products(queries: np.ndarray, data: np.ndarray, largest: float) -> np.ndarray:
-    """Doubles are much faster than integers, and exact while every sum stays below 2**53."""
-    if largest < 2**52:
-        return (queries.astype(float) @ data.T.astype(float)).astype(np.int64)
-    return queries @ data.T
-
-
 def _solve_tile(queries: pa.Table, data: pa.Table, width: int, largest: float, k: int) -> pa.Table:
+    # Doubles are much faster than integers, and exact while every sum stays below 2**53.
+    exact = float if largest < 2**52 else np.int64
     # In this order, the first of equal scores has the smallest id.
     data = data.sort_by("vec_id")
-    candidates, ids, numbers = _matrix(data["vector"], width), data["vec_id"], data["number"]
+    candidates = _matrix(data["vector"], width).T.astype(exact)
+    ids, numbers = data["vec_id"].to_numpy(), data["number"].to_numpy()
     found = [np.empty((4, 0), np.int64)]
-    for some in queries.to_batches(_QUERIES_AT_ONCE):
-        scores = _inner_products(_matrix(some["vector"], width), candidates, largest)
-        scores[some["number"].to_numpy()[:, None] == numbers.to_numpy()] = _EXCLUDED
+    for some in queries.to_batches(_SCORES_AT_ONCE // (len(data) + 1) + 1):
+        scores = (_matrix(some["vector"], width).astype(exact) @ candidates).astype(np.int64)
+        scores[some["number"].to_numpy()[:, None] == numbers] = _EXCLUDED
         for _ in range(min(k, len(data))):
             best = np.arange(len(some)), scores.argmax(axis=1)
-            hits = np.stack([some["number"], some["vec_id"], ids.to_numpy()[best[1]], scores[best]])
+            hits = np.stack([some["number"], some["vec_id"], ids[best[1]], scores[best]])
             found.append(hits[:, scores[best] != _EXCLUDED])
             scores[best] = _EXCLUDED
     return pa.table(dict(zip(("number", "query_id", "vec_id", "score"), np.hstack(found))))
@@ -201,21 +213,22 @@ def top_inner_products(
     k: int = 5,
     is_candidate: Column | None = None,
     max_pivots: int = 512,
-    tile: tuple[int, int] = (1024, 8192),
+    tile: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Each query's ``k`` best rows: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
     ``vectors`` has ``vec_id`` and an integer array ``vector``; see :func:`quantize`. Every row is
     a candidate unless ``is_candidate`` says otherwise, but never for itself. Ties go to the smaller
     id. Each side has at most ``max_pivots`` pivots, which bounds all that is collected or
-    broadcast, and a task compares about ``tile`` queries and candidates at a time.
+    broadcast, and a task compares about ``tile`` queries and candidates at a time; by default
+    those of :func:`tile_for`.
 
     Rows take no part if their id, their vector or a component is null, or if their squared length
     does not fit 63 bits. Short and empty vectors count as filled up with zeros. Repeated rows are
     separate queries and candidates, also for each other. A query with fewer than ``k`` candidates
     gets them all, and no rows give no rows.
     """
-    if min(k, max_pivots, *tile) < 1:
+    if min(k, max_pivots, *(tile or ())) < 1:
         raise ValueError("k, max_pivots and the tile's sides must be positive")
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     rows = vectors.select(
@@ -235,6 +248,7 @@ def top_inner_products(
     def solve(queries: pa.Table, data: pa.Table) -> pa.Table:
         return _solve_tile(queries, data, width, largest, k)
 
+    tile = tile or tile_for(n_queries, n_data, width, shuffle_tasks(rows))
     sphere = _Sphere(width, math.sqrt(largest) or 1.0)
     counts = {"query": n_queries, "data": n_data}
     n_pivots = {role: min(max_pivots, 2 * math.isqrt(count)) for role, count in counts.items()}

@@ -4,11 +4,12 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from obsflow.llm import nearest
-from obsflow.llm.nearest import quantize, top_inner_products
+from obsflow.llm.nearest import quantize, tile_for, top_inner_products
 from tests.llm.corpus import table, tally, tuples, with_clashing_columns
 
 
@@ -49,6 +50,33 @@ def test_ties_crowds_and_odd_rows_are_searched_exactly(spark):
     assert_matches_brute_force(spark, rows, tile=(8, 64))
 
 
+def test_tiles_grow_with_the_input_so_that_copies_per_row_do_not():
+    def copies(n_data):
+        n_queries = n_data // 50
+        queries, data = tile_for(n_queries, n_data, width=64, tasks=1000)
+        return math.ceil(n_queries / queries), math.ceil(n_data / data)
+
+    assert copies(2_000_000) == copies(10_000_000) == (5, 224)
+
+
+@pytest.mark.parametrize("width", [0, 64, 4096])
+def test_a_tile_fits_in_memory_at_any_size(width):
+    assert 8 * (width + 1) * max(tile_for(10**9, 10**11, width, tasks=1000)) < 2**26
+
+
+def test_scores_are_the_same_when_few_are_computed_at_once(monkeypatch):
+    vectors = np.random.default_rng(2).integers(-3, 4, (50, 4)).tolist()
+    rows = pa.table({"number": range(50), "vec_id": range(50), "vector": vectors})
+
+    def solved():
+        found = nearest._solve_tile(rows, rows, width=4, largest=36, k=3)
+        return sorted(tuple(row.values()) for row in found.to_pylist())
+
+    at_once = solved()
+    monkeypatch.setattr(nearest, "_SCORES_AT_ONCE", 120)
+    assert solved() == at_once and len(at_once) == 150
+
+
 def test_scores_beyond_a_doubles_precision_are_exact(spark):
     assert_matches_brute_force(spark, [(n, [2**30 + 1, n % 7, 2**30 - 1]) for n in range(30)], k=3)
 
