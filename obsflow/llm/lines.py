@@ -43,7 +43,10 @@ def _hashes(keys: Iterable[bytes]) -> np.ndarray:
 def _find_suspects(
     rows: DataFrame, hold: Hold, min_length: int, max_filter_bytes: int
 ) -> tuple[DataFrame, Column]:
-    """The rows, and an expression on them for the keys and line numbers of suspected repeats."""
+    """The rows, and an expression on them for the keys and line numbers of suspected repeats.
+
+    If the filter is too large to broadcast, the rows come back joined to their ``hits`` in it.
+    """
 
     def hash_lines(texts: Iterator[tuple]) -> Iterator[tuple]:
         for row, text in texts:
@@ -93,6 +96,12 @@ def _confirm(suspects: DataFrame, hold: Hold) -> DataFrame:
     return lost.groupBy("row").agg(F.flatten(F.collect_set("numbers")).alias("dropped"))
 
 
+def _join_suspected(rows: DataFrame, losses: DataFrame, suspects: Column) -> DataFrame:
+    """A left join with ``losses`` that shuffles only the rows that have a suspect."""
+    suspected = rows.where(F.size(suspects) > 0).join(losses, "row", "left")
+    return suspected.unionByName(rows.where(F.size(suspects) == 0), allowMissingColumns=True)
+
+
 def drop_repeated_lines(
     docs: DataFrame, min_length: int = 10, max_filter_bytes: int = 2**26
 ) -> DataFrame:
@@ -108,15 +117,17 @@ def drop_repeated_lines(
     empty. Rows that share an id count as one document, and each is returned. Rows with a null id
     count as one document that comes last. Texts may have any length. No rows give no rows.
     """
+    rows = wrapped(docs, row_key())
     with workspace(docs.sparkSession, "line-dedup") as hold:
-        rows, suspects = _find_suspects(
-            wrapped(docs, row_key()), hold, min_length, max_filter_bytes
-        )
-        suspected_lines = hold(rows.select("row", F.inline_outer(suspects)).dropna(subset="key"))
+        probed, suspects = _find_suspects(rows, hold, min_length, max_filter_bytes)
+        suspected_lines = hold(probed.select("row", F.inline_outer(suspects)).dropna(subset="key"))
         losses = store(_confirm(suspected_lines, hold), "dropped-lines")
 
-    suspected = rows.where(F.size(suspects) > 0).join(losses, "row", "left")
-    all_rows = suspected.unionByName(rows.where(F.size(suspects) == 0), allowMissingColumns=True)
+    if "hits" in probed.columns:
+        # Singling out the suspected rows would itself shuffle all of them.
+        all_rows = rows.join(losses, "row", "left")
+    else:
+        all_rows = _join_suspected(rows, losses, suspects)
     split = all_rows.select(
         "doc", "dropped", F.split(F.coalesce("doc.text", F.lit("")), "\n").alias("lines")
     )
