@@ -26,7 +26,8 @@ from obsflow.llm.tokenizing import Encoder, default_tokenizer_path
 from obsflow.operators.reuse import broadcast_if_few
 from obsflow.operators.skew import spread
 
-_TEXT_BYTES_AT_ONCE = 2**24
+# Encoding takes many times the memory of the text that it works on.
+_TEXT_BYTES_AT_ONCE = 2**22
 
 _TOKENS = "doc_id long, source string, queue int, task int, ahead long, doc_tokens long, ids binary"
 _PARTS = (
@@ -52,6 +53,8 @@ def _tokenize(docs: DataFrame, encoder: Encoder, sources: list[str | None]) -> D
         task, totals = TaskContext.get().partitionId(), Counter()
         for batch in slices(batches, _TEXT_BYTES_AT_ONCE):
             ids = encoder.encode(python_values(batch["text"]))
+            # A worker outlives its task, and would keep the freed memory from later stages.
+            pa.default_memory_pool().release_unused()
             lengths = [len(own) // encoder.dtype.itemsize for own in ids]
             queues = [queue_of.get(source, len(sources)) for source in batch["source"].to_pylist()]
             ahead = []
