@@ -6,10 +6,13 @@ diagonals of Ukkonen (1985), with the X-drop rule of Zhang et al. (JCB 2000) at
 
 import math
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import pairwise, product
 from typing import NamedTuple
 
+import numpy as np
+
 Match = tuple[int, int]
 
 # Words between two seeds that need more edits than this end one passage and start another.
@@ -102,6 +105,18 @@ def edit_distance(text: Sequence, source: Sequence, limit: int = _MAX_GAP_EDITS)
     return math.inf
 
 
+def common_length(text: Sequence, source: Sequence) -> int:
+    """The length of the longest common subsequence, bit-parallel (Crochemore et al., IPL 2001)."""
+    places = defaultdict(int)
+    for at, symbol in enumerate(text):
+        places[symbol] |= 1 << at
+    row = full = (1 << len(text)) - 1
+    for mask in filter(None, map(places.get, source)):
+        matched = row & mask
+        row = (row + matched | row - matched) & full
+    return len(text) - row.bit_count()
+
+
 def _share_a_run(text: Sequence, source: Sequence, length: int) -> bool:
     def runs(words: Sequence) -> Iterator[tuple]:
         return zip(*(words[start:] for start in range(length)))
@@ -164,3 +179,71 @@ def align_chain(
         if first < last:
             worst = max(range(first, last), key=gaps.__getitem__)
             parts += [(worst + 1, last), (first, worst)]
+
+
+def most_edits(length: int, min_words: int, min_identity: float) -> int:
+    """How many edits a passage of ``length`` words may have; negative if it is too short."""
+    return min(length - min_words, math.floor((1 - min_identity) * length + 1e-9))
+
+
+def may_run_through(
+    text: np.ndarray, source: np.ndarray, at: int, min_words: int, min_identity: float
+) -> bool:
+    """Whether a passage could hold position ``at``, if each side lay anywhere in the source."""
+
+    def reaches(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
+        # A row of Sellers' table, less the column numbers, so that dropping words is a running min.
+        columns = np.arange(other.size + 1, dtype=np.int32)
+        row, found = -columns, [(0, 0)]
+        for words, word in enumerate(own, 1):
+            row[1:] = np.minimum(row[1:] + 1, row[:-1] - (other == word))
+            row[0] = words
+            edits = int((np.minimum.accumulate(row, out=row) + columns).min())
+            if edits > most_edits(text.size, min_words, min_identity):
+                break
+            if words - edits == len(found):
+                found.append((words, edits))
+        return found
+
+    sides = product(reaches(text[:at][::-1], source[::-1]), reaches(text[at:], source))
+    return any(a[1] + b[1] <= most_edits(a[0] + b[0], min_words, min_identity) for a, b in sides)
+
+
+def align_through(
+    text: list, source: list, match: Match, min_words: int, min_identity: float
+) -> Iterator[Passage]:
+    """The best passage whose alignment runs through ``match``, if there is any.
+
+    Every division of the edits between the two sides is tried, whether they pay or not.
+    """
+    at, place = match
+    sides = (text[:at][::-1], source[:place][::-1]), (text[at:], source[place:])
+    unchanged, limit = len(text), most_edits(len(text), min_words, min_identity)
+    # The words in common bound the edits, and both bound how far a passage reaches.
+    while True:
+        sides = [(a[: unchanged + limit], b[: min(len(a), unchanged) + limit]) for a, b in sides]
+        before, unchanged = unchanged, sum(common_length(*side) for side in sides)
+        if unchanged < min_words:
+            return
+        limit = min(limit, math.floor(unchanged / min_identity - unchanged + 1e-9))
+        if unchanged + limit >= before:
+            break
+
+    def reaches(own: list, other: list) -> list[tuple[int, int, int]]:
+        found = []
+        for edits, wave in zip(range(limit + 1), _waves(own, other)):
+            words = max(wave.values())
+            if not found or words - edits > found[-1][0] - found[-1][2]:
+                diagonal = min((k for k in wave if wave[k] == words), key=abs)
+                found.append((words, words + diagonal, edits))
+            if words == len(own):
+                break
+        return found
+
+    passages = [
+        Passage(at - back[0], at + on[0], place - back[1], place + on[1], back[2] + on[2])
+        for back, on in product(*(reaches(*side) for side in sides))
+        if back[2] + on[2] <= most_edits(back[0] + on[0], min_words, min_identity)
+    ]
+    if passages:
+        yield max(passages, key=lambda p: (1 - min_identity) * (p.stop - p.start) - p.edits)

@@ -4,14 +4,14 @@
 2. A seed that several documents have is joined to its first occurrence only. A passage with many
    copies thus gives one match for each copy, and never their pairs.
 3. The matches of a document and a source are chained, and the texts are aligned along the chains.
-4. A seed that led to no passage may be a stock phrase whose first holder is unrelated. Around it,
-   every run of ``min_words`` words becomes a seed for a second pass.
+4. That finds most copies cheaply, but not one whose edits break all its minimizers, or whose seeds
+   first occur in an unrelated text. :mod:`obsflow.llm.sweep` searches what is left, with all k-mers
+   of a length that follows from the identity, and with all their earlier holders.
 """
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from zlib import crc32
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +23,11 @@ from obsflow.llm.chaining import align_chain, best_chains
 from obsflow.llm.frames import row_key, store, text_bytes, unwrapped, workspace, wrapped
 from obsflow.llm.minimizers import kmer_hashes, minimizers
 from obsflow.llm.suffixes import merge_spans, without_spans
+from obsflow.llm.sweep import PASSAGE, further_passages, word_codes
 from obsflow.operators.reuse import Hold
 from obsflow.operators.skew import salted_join, spread
 
 _SEEDS = "seed array<long>, position array<long>"
-_PASSAGE = (
-    "start_word: long, stop_word: long, source_doc_id: long, source_start_word: long, "
-    "source_stop_word: long, edits: long"
-)
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 
 
@@ -63,19 +60,10 @@ class _Search:
         return seeds[firsts], positions[firsts]
 
     def seed(self, texts: Iterator[tuple]) -> Iterator[tuple]:
-        for row, text in texts:
-            codes = np.fromiter(map(crc32, text.lower().split()), np.uint32)
-            if codes.size >= self.min_words:
-                hashes = kmer_hashes(codes, self.seed_words)
-                positions, _ = minimizers(hashes, self.window)
-                yield row, codes.tobytes(), *self._thinned(hashes, positions)
-
-    def reseed(self, docs: Iterator[tuple]) -> Iterator[tuple]:
-        reach = np.arange(self.min_words - self.seed_words + 1)
-        for number, row, codes, doubtful in docs:
-            hashes = kmer_hashes(_codes(codes), self.min_words)
-            positions = np.unique(np.subtract.outer(doubtful, reach).clip(0, hashes.size - 1))
-            yield number, row, *self._thinned(hashes, positions)
+        for row, codes in word_codes(texts, self.min_words):
+            hashes = kmer_hashes(codes, self.seed_words)
+            positions, _ = minimizers(hashes, self.window)
+            yield row, codes.tobytes(), *self._thinned(hashes, positions)
 
     def chain(self, pairs: Iterator[tuple]) -> Iterator[tuple]:
         """Each chain, with the range of the source that it and its extensions can use."""
@@ -88,15 +76,12 @@ class _Search:
 
     def align(self, docs: Iterator[tuple]) -> Iterator[tuple]:
         for row, codes, chains in docs:
-            passages, idle = self._align_document(_codes(codes).tolist(), chains)
-            yield row, passages, kmer_hashes(_codes(codes), self.seed_words)[idle].view(np.int64)
+            yield row, self._align_document(_codes(codes).tolist(), chains)
 
-    def _align_document(self, text: list[int], chains: list[dict]) -> tuple[list, list[int]]:
-        """The passages, and the positions of seeds that lie in none or in one cut short."""
-        passages, seeded, idle, covered = [], [], [], np.zeros(len(text), bool)
+    def _align_document(self, text: list[int], chains: list[dict]) -> list[tuple]:
+        passages, covered = [], np.zeros(len(text), bool)
         for chain in sorted(chains, key=lambda c: (-len(c["matches"]), c["doc_id"], c["matches"])):
             matches, offset = _codes(chain["matches"]).reshape(-1, 2), chain["start"]
-            seeded.append(matches[:, 0])
             if covered[matches[0, 0] : matches[-1, 0] + self.seed_words].all():
                 continue
             source = _codes(chain["codes"]).tolist()
@@ -106,11 +91,7 @@ class _Search:
                     covered[start:stop] = True
                     origin = chain["doc_id"], offset + source_start, offset + source_stop
                     passages.append((start, stop, *origin, edits))
-                if source_stop >= matches[-1, 1] + self.seed_words + self.margin:
-                    idle.append(matches[-1, 0])
-        starts = np.concatenate(seeded)
-        is_explained = covered[starts] & covered[starts + self.seed_words - 1]
-        return passages, [*idle, *starts[~is_explained]]
+        return passages
 
 
 def _occurrences(seeded: DataFrame) -> DataFrame:
@@ -136,7 +117,7 @@ def _texts_of(chains: DataFrame, texts: DataFrame, hold: Hold) -> DataFrame:
     """The texts at either end of a chain, with the number of chains that have them as source."""
     ends = chains.selectExpr("stack(2, number, 0, source, 1) AS (number, as_source)")
     counts = ends.groupBy("number").agg(F.sum("as_source").alias("n_rows"))
-    return hold(texts.drop("n_rows").join(counts, "number"))
+    return hold(texts.select("number", "row", "codes").join(counts, "number"))
 
 
 def _align(chains: DataFrame, texts: DataFrame, search: _Search, hold: Hold) -> DataFrame:
@@ -150,16 +131,26 @@ def _align(chains: DataFrame, texts: DataFrame, search: _Search, hold: Hold) ->
         .agg(F.collect_list(F.struct("doc_id", "start", "matches", excerpt)).alias("chains"))
     )
     rows = texts.join(by_document, "number").select("row", "codes", "chains")
-    schema = f"{ROW_KEY}, passages array<struct<{_PASSAGE}>>, idle array<long>"
-    return hold(map_rows(rows, search.align, schema))
+    aligned = map_rows(rows, search.align, f"{ROW_KEY}, passages array<struct<{PASSAGE}>>")
+    return hold(aligned.select("row", F.inline("passages")))
 
 
-def _reseed(texts: DataFrame, aligned: DataFrame, search: _Search, hold: Hold) -> DataFrame:
-    idle = hold(aligned.select(F.explode("idle").alias("seed")).distinct())
-    places = _occurrences(texts).join(idle, "seed", "left_semi")
-    doubtful = places.groupBy("number").agg(F.collect_list("position").alias("doubtful"))
-    rows = texts.select("number", "row", "codes").join(doubtful, "number")
-    return hold(map_rows(rows, search.reseed, f"number long, {ROW_KEY}, {_SEEDS}"))
+def _adding_words(further: DataFrame, known: DataFrame) -> DataFrame:
+    """The further passages that hold a word beyond the known ones and those of earlier sources."""
+
+    def keep(docs: Iterator[tuple]) -> Iterator[tuple]:
+        for row, passages, spans in docs:
+            covered = np.zeros(max(p["stop_word"] for p in passages), bool)
+            for start, stop in spans or []:
+                covered[start:stop] = True
+            for passage in sorted(passages, key=lambda p: (p["source_doc_id"], *p.values())):
+                if not (words := covered[passage["start_word"] : passage["stop_word"]]).all():
+                    words[:] = True
+                    yield row, passage
+
+    spans = known.groupBy("row").agg(F.collect_set(F.array("start_word", "stop_word")))
+    docs = further.groupBy("row").agg(F.collect_set("passage")).join(spans, "row", "left")
+    return map_rows(docs, keep, f"{ROW_KEY}, passage struct<{PASSAGE}>").select("row", "passage.*")
 
 
 def find_copied_passages(
@@ -176,9 +167,11 @@ def find_copied_passages(
     ``identity``, one minus the edits per word, is at least ``min_identity``. It is given by
     ``doc_id``, ``start_word`` and ``stop_word`` (half-open, from 0), and the same of its source.
 
-    A document that shares ``min_words`` consecutive words with an earlier one always gets a passage
-    there. An edited copy needs one seed in common with its source, which is certain if
-    ``seed_words + window - 1`` consecutive words are unchanged and likely with fewer.
+    Wherever a stretch of a document meets these limits against any earlier one, a passage is
+    reported, though its ends may differ: it takes in edits only while they pay, or to reach
+    ``min_words``. Words that have one source are not searched for others. ``seed_words`` and
+    ``window`` tune the first, cheap pass, and do not decide whether a copy is found. The time
+    grows with the square of the number of documents that share nearly enough words for a passage.
 
     Null, empty and short texts have no passages, and long ones are searched whole. Rows with a null
     id take no part. Rows that share an id are not compared, and repeated rows count once. No rows
@@ -188,23 +181,17 @@ def find_copied_passages(
         raise ValueError("Need an identity from 0.5 to 1, and a seed and window that fit a passage")
     search = _Search(min_words, min_identity, seed_words, window)
     named = spread(docs.select("doc_id", "text")).dropna(subset="doc_id")
+    named = named.select(row_key(), text_bytes())
     with workspace(docs.sparkSession, "passages") as hold:
-        with workspace(docs.sparkSession, "seeds") as briefly:
-            schema = f"{ROW_KEY}, codes binary, {_SEEDS}"
-            seeded = map_rows(named.select(row_key(), text_bytes()), search.seed, schema)
-            seeded = briefly(seeded.withColumn("number", F.monotonically_increasing_id()))
-            chains = _find_chains(seeded, search, hold)
-            texts = _texts_of(chains, seeded, hold)
-        aligned = _align(chains, texts, search, hold)
-        long_seeds = replace(search, seed_words=min_words)
-        chains = _find_chains(_reseed(texts, aligned, search, hold), long_seeds, hold)
-        realigned = _align(chains, _texts_of(chains, texts, hold), long_seeds, hold)
-
-        known = "exists(passages, p -> p.start_word <= start_word AND stop_word <= p.stop_word)"
-        further = realigned.select("row", F.inline("passages"))
-        further = further.join(aligned.select("row", "passages").distinct(), "row", "left")
-        new = further.where(f"NOT coalesce({known}, false)").drop("passages")
-        found = store(aligned.select("row", F.inline("passages")).union(new).distinct(), "passages")
+        with workspace(docs.sparkSession, "chains") as for_now:
+            with workspace(docs.sparkSession, "seeds") as briefly:
+                seeded = map_rows(named, search.seed, f"{ROW_KEY}, codes binary, {_SEEDS}")
+                seeded = briefly(seeded.withColumn("number", F.monotonically_increasing_id()))
+                chains = _find_chains(seeded, search, for_now)
+                texts = _texts_of(chains, seeded, for_now)
+            known = _align(chains, texts, search, hold)
+        further = further_passages(named, known, min_words, min_identity, hold)
+        found = store(known.union(_adding_words(further, known)).distinct(), "passages")
     identity = F.expr("1 - edits / (stop_word - start_word)").alias("identity")
     return found.select("row.doc_id", *found.columns[1:], identity, "row")
 

@@ -130,5 +130,25 @@ def test_removing_passages_leaves_the_first_copy(spark, rows, passages):
     assert texts[2] == f"{prose(102, 30)} {prose(202, 30)}"
 
 
+def test_an_edited_copy_is_found_although_its_seeds_first_occur_in_excerpts(spark):
+    rows = []
+    for n in range(0, 200, 10):
+        words = prose(300 + n, 60).split()
+        texts = words[:49], words[11:], words[5:54], words, [*words[:49], "NEW", *words[50:]]
+        for doc_id, text in enumerate(texts, n):
+            rows.append((doc_id, " ".join([prose(500 + doc_id, 30), *text]), "a"))
+    found = find_copied_passages(documents(spark, rows))
+    columns = "doc_id", "source_doc_id", "start_word", "stop_word", "edits"
+    assert sorted(tuples(found, *columns)) == [(n, n - 1, 30, 90, 1) for n in range(4, 200, 10)]
+
+
+def test_a_source_is_found_behind_many_excerpts_in_other_partitions(spark):
+    words = prose(5, 60).split()
+    texts = [words[:49], words[11:]] * 20 + [words, [*words[:49], "NEW", *words[50:]]]
+    rows = [(n, " ".join([f"own{n}"] * 9 + text), "a") for n, text in enumerate(texts)]
+    found = find_copied_passages(documents(spark, rows).repartitionByRange(8, "doc_id"))
+    assert tuples(found, "doc_id", "source_doc_id", "start_word", "stop_word") == [(41, 40, 9, 69)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_copied_passages(documents(spark, [])).isEmpty()
