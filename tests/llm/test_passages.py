@@ -142,6 +142,31 @@ def test_an_edited_copy_is_found_although_its_seeds_first_occur_in_excerpts(spar
     assert sorted(tuples(found, *columns)) == [(n, n - 1, 30, 90, 1) for n in range(4, 200, 10)]
 
 
+def planted_copy(seed):
+    """An original of 60 to 100 words, and a copy at an identity of 0.8 to 0.9."""
+    chance = random.Random(seed)
+    words = prose(10_000 + seed, length := chance.randint(60, 100)).split()
+    edits = chance.randint(-(-length // 10), min(length // 5, length - 50))
+    evenly = [(2 * n + 1) * length // (2 * edits) for n in range(edits)]
+    original = list(words)
+    for at in sorted(chance.sample(range(length), edits) if seed % 2 else evenly, reverse=True):
+        original[at : at + 1] = chance.choice([["OLD"], [], [words[at], "OLD"]][: 1 + seed % 3])
+    return " ".join(original), " ".join(words)
+
+
+def test_every_copy_down_to_the_least_identity_is_found(spark):
+    texts = [text for seed in range(600) for text in planted_copy(seed)]
+    texts = [f"{prose(20_000 + n, 40)} {t} {prose(30_000 + n, 40)}" for n, t in enumerate(texts)]
+    docs = documents(spark, [(n, text, "a") for n, text in enumerate(texts)])
+    found = find_copied_passages(docs.repartition(5)).collect()
+    assert len({passage.doc_id for passage in found}) == 600
+    for doc_id, start, stop, source_id, source_start, source_stop, edits, *_ in found:
+        own, source = texts[doc_id].split()[start:stop], texts[source_id].split()
+        assert doc_id % 2 and source_id == doc_id - 1
+        distance = levenshtein(own, source[source_start:source_stop])
+        assert distance <= edits <= min(len(own) // 5, len(own) - 50)
+
+
 def test_a_source_is_found_behind_many_excerpts_in_other_partitions(spark):
     words = prose(5, 60).split()
     texts = [words[:49], words[11:]] * 20 + [words, [*words[:49], "NEW", *words[50:]]]
