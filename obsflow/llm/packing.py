@@ -1,16 +1,19 @@
 """Packing documents into token windows that each hold the target mixture of sources.
 
 Each source is a queue of its documents' tokens, and deficit round-robin serves the queues, one
-window a round. Texts are tokenised once, where they lie. Counts by task and queue then give every
+window a round. Texts are tokenised once, where they lie. Counts by task and source then give every
 document its place in its queue, and so its windows. The ids are shuffled once, to the stretch of
 windows that they fill. Stretches have equal sizes, however large a source or a document is.
+
+Only a bounded number of queues is known to every task. All further sources share the last of them,
+whose order is a second deficit round-robin among those sources, laid out by a sort.
 """
 
 import math
 from collections import Counter, defaultdict, deque
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
-from itertools import accumulate, groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -20,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsflow.llm.batches import map_rows, python_values, slices
-from obsflow.llm.frames import store, text_bytes
+from obsflow.llm.frames import store, text_bytes, workspace
 from obsflow.llm.round_robin import RoundRobin
 from obsflow.llm.tokenizing import Encoder, default_tokenizer_path
 from obsflow.operators.reuse import broadcast_if_few
@@ -29,25 +32,17 @@ from obsflow.operators.skew import spread
 # Encoding takes many times the memory of the text that it works on.
 _TEXT_BYTES_AT_ONCE = 2**22
 
-_TOKENS = "doc_id long, source string, queue int, task int, ahead long, doc_tokens long, ids binary"
-_PARTS = (
-    "stretch long, queue int, place long, doc_id long, source string, start long, "
-    "doc_tokens long, ids binary"
-)
+_TOKENS = "doc_id long, source string, task int, ahead long, doc_tokens long, ids binary"
+_PART = "row_id long, doc_id long, source string, doc_tokens long, start long, ids binary"
+_PART_COLUMNS = ("row_id", "doc_id", "source", "doc_tokens", "start", "ids")
 _PIECES = (
     "doc_id long, source string, start long, length long, doc_tokens long, sequence_id long, "
     "offset long, ids binary, row_id long"
 )
 
 
-def _largest_sources(docs: DataFrame, limit: int) -> list[str | None]:
-    counts = docs.groupBy("source").count().orderBy(F.desc("count"), "source")
-    return [row.source for row in counts.take(limit)]
-
-
-def _tokenize(docs: DataFrame, encoder: Encoder, sources: list[str | None]) -> DataFrame:
-    """Each document's ids and queue, with the tokens ``ahead`` of it in that queue and task."""
-    queue_of = {source: queue for queue, source in enumerate(sources)}
+def _tokenize(docs: DataFrame, encoder: Encoder) -> DataFrame:
+    """Each document's ids, with the tokens ``ahead`` of it in its source and task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, totals = TaskContext.get().partitionId(), Counter()
@@ -56,16 +51,14 @@ def _tokenize(docs: DataFrame, encoder: Encoder, sources: list[str | None]) -> D
             # A worker outlives its task, and would keep the freed memory from later stages.
             pa.default_memory_pool().release_unused()
             lengths = [len(own) // encoder.dtype.itemsize for own in ids]
-            queues = [queue_of.get(source, len(sources)) for source in batch["source"].to_pylist()]
             ahead = []
-            for queue, length in zip(queues, lengths):
-                ahead.append(totals[queue])
-                totals[queue] += length
+            for source, length in zip(batch["source"].to_pylist(), lengths):
+                ahead.append(totals[source])
+                totals[source] += length
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "source": batch["source"],
-                    "queue": pa.array(queues, pa.int32()),
                     "task": np.full(len(batch), task, np.int32),
                     "ahead": ahead,
                     "doc_tokens": lengths,
@@ -73,36 +66,77 @@ def _tokenize(docs: DataFrame, encoder: Encoder, sources: list[str | None]) -> D
                 }
             )
 
-    return spread(docs).withColumn("text", text_bytes()).mapInArrow(run, _TOKENS)
+    tokens = spread(docs).withColumn("text", text_bytes()).mapInArrow(run, _TOKENS)
+    return tokens.withColumn("row_id", F.monotonically_increasing_id())
+
+
+def _line_up(tokens: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents with their ``place`` among their source's ``total`` tokens, and the totals."""
+    by_task = tokens.groupBy("source", "task").agg(F.sum("doc_tokens").alias("tokens"))
+    in_source = Window.partitionBy("source")
+    before = F.sum("tokens").over(in_source.orderBy("task")) - F.col("tokens")
+    sums = {"before": before, "total": F.sum("tokens").over(in_source)}
+    by_task = store(by_task.withColumns(sums), "source-counts")
+    key = F.struct("source", "task").alias("key")
+    placed = tokens.select("*", key).join(broadcast_if_few(by_task.select(key, *sums)), "key")
+    where = {"place": F.col("before") + F.col("ahead"), "start": F.lit(0).cast("long")}
+    return placed.withColumns(where), by_task.where("before = 0").select("source", "total")
+
 
+def _turns(docs: Iterator[tuple], rounds: float, unit: int, width: int) -> Iterator[tuple]:
+    """Cut each document's ids by the round in which its source's deficit pays for them."""
+    for phase, total, place, *document, _, ids in docs:
+        length = len(ids) // width
+        units = np.arange(place - place % unit, place + length, unit)
+        due = (units + phase * np.minimum(unit, total - units)) * (rounds / total)
+        numbers, firsts = np.unique(due.astype(np.int64), return_index=True)
+        cuts = [0, *(units[firsts[1:]] - place).tolist(), length]
+        for number, (start, stop) in zip(numbers.tolist(), pairwise(cuts)):
+            yield number, place + start, *document, start, ids[start * width : stop * width]
 
-def _queue_up(tokens: DataFrame) -> tuple[DataFrame, dict[int, int]]:
-    """The documents with their ``place`` in their queue, and the length of each queue."""
-    by_task = tokens.groupBy("queue", "task").agg(F.sum("doc_tokens").alias("tokens"))
-    so_far = F.sum("tokens").over(Window.partitionBy("queue").orderBy("task"))
-    by_task = store(by_task.withColumn("before", so_far - F.col("tokens")), "queue-counts")
-    lengths = dict(by_task.groupBy("queue").sum("tokens").collect())
-    placed = tokens.join(broadcast_if_few(by_task), ["queue", "task"])
-    return placed.withColumn("place", F.col("before") + F.col("ahead")), lengths
+
+def _interleave(docs: DataFrame, rounds: float, unit: int, width: int) -> DataFrame:
+    """The parts of documents, with their ``place`` in one queue that serves their sources in turn.
+
+    Sources start with different deficits, or many small ones would all send in the same rounds.
+    """
+
+    def count_off(turns: Iterator[tuple]) -> Iterator[tuple]:
+        task, ahead = TaskContext.get().partitionId(), 0
+        for _, _, *part in turns:
+            length = len(part[-1]) // width
+            yield task, ahead, length, *part
+            ahead += length
+
+    phase = F.pmod(F.xxhash64("source"), F.lit(2**30)) / 2**30
+    rows = docs.select(phase.alias("phase"), "total", "place", *_PART_COLUMNS)
+    with workspace(docs.sparkSession, "turns") as hold:
+        schema = f"round long, place long, {_PART}"
+        turns = hold(map_rows(rows, lambda own: _turns(own, rounds, unit, width), schema))
+        schema = f"task int, ahead long, length long, {_PART}"
+        parts = map_rows(turns.orderBy("round", "source", "place"), count_off, schema)
+        parts = store(parts, "shared-queue")
+    sizes = dict(parts.groupBy("task").sum("length").collect())
+    before = np.cumsum([0, *(sizes.get(task, 0) for task in range(max(sizes)))]).tolist()
+    return parts.withColumn("place", F.lit(before)[F.col("task")] + F.col("ahead"))
 
 
 def _route(docs: Iterator[tuple], order: RoundRobin, span: int, dtype: np.dtype) -> Iterator[tuple]:
     """Cut each document's ids by the stretch of ``span`` output tokens that they land in."""
     sent_before = lru_cache(4096)(order.sent_before)
-    for queue, place, doc_id, source, doc_tokens, ids in docs:
-        start = 0
-        while start < doc_tokens:
+    for queue, place, *document, first, ids in docs:
+        start, length = 0, len(ids) // dtype.itemsize
+        while start < length:
             stretch = order.position_of(queue, place + start) // span
-            stop = min(doc_tokens, sent_before((stretch + 1) * span)[queue] - place)
+            stop = min(length, sent_before((stretch + 1) * span)[queue] - place)
             part = ids[start * dtype.itemsize : stop * dtype.itemsize]
-            yield stretch, queue, place + start, doc_id, source, start, doc_tokens, part
+            yield stretch, queue, place + start, *document, first + start, part
             start = stop
 
 
 def _fill_stretches(
     parts: Iterator[tuple], order: RoundRobin, window: int, span: int, dtype: np.dtype
 ) -> Iterator[tuple]:
-    queue_starts = list(accumulate(order.lengths, initial=0))
     for stretch, own_parts in groupby(parts, itemgetter(0)):
         queues = defaultdict(deque)
         for _, queue, place, *document, ids in own_parts:
@@ -110,13 +144,13 @@ def _fill_stretches(
             queues[queue].append((place, *document, widened))
         for position, queue, token, due in order.turns(stretch * span, (stretch + 1) * span):
             while due:
-                place, doc_id, source, start, doc_tokens, ids = queues[queue][0]
+                place, row_id, doc_id, source, doc_tokens, start, ids = queues[queue][0]
                 used, (sequence, offset) = token - place, divmod(position, window)
                 left = len(ids) // 4 - used
                 length = min(due, left, window - offset)
                 piece = ids[4 * used : 4 * (used + length)]
                 where = start + used, length, doc_tokens, sequence, offset
-                yield doc_id, source, *where, piece, queue_starts[queue] + place - start
+                yield doc_id, source, *where, piece, row_id
                 if length == left:
                     queues[queue].popleft()
                 position, token, due = position + length, token + length, due - length
@@ -140,10 +174,14 @@ def pack_documents(
     sequence but the last is full. Queues keep the input's order, so shuffle the documents first.
 
     ``weights`` gives the sources' relative shares of a window. When a queue runs dry, the others
-    divide its share. Without weights, the ``max_queues`` sources with the most documents get their
-    share of the corpus, so that all queues end together. The remaining sources have one queue,
-    which gets its share of the corpus. A queue sends whole multiples of ``unit`` tokens: a larger
-    unit cuts documents less often, and meets the shares over several windows instead of in each.
+    divide its share. A source without a weight gets its share of the corpus, so that without any
+    all queues end together. A source sends whole multiples of ``unit`` tokens: a larger unit cuts
+    documents less often, and meets the shares over several windows instead of in each.
+
+    The weighted sources, or else the ``max_queues`` with the most tokens, have a queue each. The
+    others take turns in one more queue, and after each of its rounds are within ``unit`` tokens of
+    their share. Those rounds only roughly end with the windows, so a turn may fall into a window
+    nearby.
 
     A null or empty text is ``end_id`` alone, and a long one spans as many sequences as it needs. A
     null source is a source of its own, named None in ``weights``. Every row is packed, also one
@@ -154,18 +192,30 @@ def pack_documents(
     if weights and not all(0 < weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and positive, since every document is packed")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text")
-    sources = list(weights or _largest_sources(docs, max_queues))
     encoder = Encoder(docs.sparkSession, tokenizer_path or default_tokenizer_path(), end_id)
-    queued, by_queue = _queue_up(store(_tokenize(docs, encoder, sources), "tokens"))
-
-    shares = lengths = [by_queue.get(queue, 0) for queue in range(len(sources) + 1)]
+    placed, totals = _line_up(store(_tokenize(docs, encoder), "tokens"))
+    largest = totals.orderBy(F.desc("total"), "source")
+    sources = list(weights or (row.source for row in largest.take(max_queues)))
+    queue = F.when(F.lit(False), 0)
+    for number, source in enumerate(sources):
+        queue = queue.when(F.col("source").eqNullSafe(source), number)
+    queue = queue.otherwise(len(sources)).alias("queue")
+    queued, by_queue = placed.select("*", queue), dict(totals.groupBy(queue).sum("total").collect())
+
+    shares = lengths = [by_queue.get(number, 0) for number in range(len(sources) + 1)]
     if weights:
         scale = sum(lengths[:-1]) / sum(weights.values())
         shares = [*(weight * scale for weight in weights.values()), lengths[-1]]
     order = RoundRobin.weighted(lengths, shares, window, unit)
     span, dtype = window * stretch_windows, encoder.dtype
-    rows = queued.select("queue", "place", "doc_id", "source", "doc_tokens", "ids")
-    parts = map_rows(rows, lambda own: _route(own, order, span, dtype), _PARTS)
+    rows = queued.select("queue", "place", *_PART_COLUMNS)
+    if lengths[-1]:
+        is_shared = F.col("queue") == len(sources)
+        shared = _interleave(queued.where(is_shared), sum(lengths) / window, unit, dtype.itemsize)
+        shared = shared.select(F.lit(len(sources)), "place", *_PART_COLUMNS)
+        rows = rows.where(~is_shared).union(shared)
+    schema = f"stretch long, queue int, place long, {_PART}"
+    parts = map_rows(rows, lambda own: _route(own, order, span, dtype), schema)
     return map_rows(
         parts.repartition("stretch").sortWithinPartitions("stretch", "place"),
         lambda own: _fill_stretches(own, order, window, span, dtype),

@@ -111,6 +111,21 @@ def test_every_window_holds_the_target_mixture_until_a_queue_runs_dry(spark, wei
     assert number > len(windows) * (0.6 if weights else 0.97)
 
 
+def test_sources_beyond_the_queues_keep_their_share_of_every_window(spark):
+    rows = [(n, prose(n, 20), f"s{n // 2}") for n in range(160)] + [(160, prose(160, 900), "long")]
+    pieces = pack_documents(documents(spark, rows), window=1024, stretch_windows=3)
+    windows = defaultdict(Counter)
+    for sequence, source, length in tuples(pieces, "sequence_id", "source", "length"):
+        windows[sequence][source] += length
+    totals = sum(windows.values(), Counter())
+    assert len(totals) == 81 and len(windows) > 10
+    for number in range(len(windows) - 1):
+        for source, tokens in totals.items():
+            share = 1024 * tokens / totals.total()
+            slack = 0.2 * share if source == "long" else share + 2
+            assert windows[number][source] == pytest.approx(share, abs=slack), (number, source)
+
+
 @pytest.mark.parametrize("n_words, last_length", [(18, 16), (19, 4)])
 def test_the_last_sequence_is_padded_unless_it_is_a_power_of_two(spark, n_words, last_length):
     pieces = pack_documents(documents(spark, [(1, "the " * n_words, "a")]), window=16)
