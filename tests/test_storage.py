@@ -1,6 +1,7 @@
 """Keyed tables, append-only logs and the scratch space."""
 
 import os
+import re
 from concurrent.futures import ThreadPoolExecutor
 from itertools import count, takewhile
 from pathlib import Path
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from obsflow import schemas
 from obsflow.functions.compare import is_newer_version
-from obsflow.operators.reuse import lookup_table, materialize
+from obsflow.operators.reuse import cached_unless_stored, lookup_table, materialize
 from obsflow.plans.audit import audit_layers
 from obsflow.plans.gold import run_gold
 from obsflow.plans.layers import Lake, Layout, silver_table
@@ -94,6 +95,36 @@ def test_a_large_partition_that_only_gains_rows_keeps_its_files(spark, table, la
     assert_same_rows(table.read(), [*TWO_DAYS[:2], new, correction])
 
 
+def test_the_late_rows_of_a_large_batch_do_not_shuffle_their_days(
+    spark, table, large_partitions, monkeypatch
+):
+    stored = [*TWO_DAYS, reading(4, latitude=1.0, weather_time=after(days=1))]
+    offered = [{**row, "kafka_offset": 9} for row in TWO_DAYS]
+    table.write(readings(spark, *stored))
+    save, plans = DataFrameWriter.save, []
+
+    def record_plan(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().analyzed().toString())
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", 1)
+    monkeypatch.setattr(DataFrameWriter, "save", record_plan)
+    assert merge(table, *offered).updated == 3
+    (plan,) = plans
+    assert "Join LeftSemi" in plan
+    assert len(re.findall("Join Left(?:Semi|Anti)", plan)) == plan.count("strategy=broadcast") + 1
+    assert_same_rows(table.read(), [*offered, stored[3]])
+
+
+def test_only_rows_that_are_not_stored_as_they_are_get_cached(spark):
+    stored = materialize(readings(spark, *TWO_DAYS), "rows")
+    with cached_unless_stored(stored.withColumn("topic", F.lit("other"))) as rows:
+        assert not rows.is_cached
+    for computed in (stored.distinct(), stored.withColumn("latitude", F.rand())):
+        with cached_unless_stored(computed) as rows:
+            assert rows.is_cached
+
+
 def test_small_inserts_do_not_pile_up_small_files(spark, table, monkeypatch):
     table.write(readings(spark, *(reading(n, latitude=n / 7) for n in range(20_000))))
     (large_file,) = data_files(table.path)
@@ -137,6 +168,21 @@ def test_a_reader_outlasts_a_writer_that_never_stops(table, large_day):
     assert silver_table(table.spark, table.path).read_beside_writer(count_places) == 1000
 
 
+@pytest.mark.parametrize("n_rewrites", [1, 3])
+def test_a_rewritten_table_is_copied_only_if_it_is_rewritten_again(spark, table, n_rewrites):
+    table.write(readings(spark, *TWO_DAYS))
+    used_copies = []
+
+    def count_places(rows):
+        used_copies.append(any("/snapshot-" in name for name in rows.inputFiles()))
+        if len(used_copies) <= n_rewrites:
+            merge(table, *({**row, "kafka_offset": 10 + len(used_copies)} for row in TWO_DAYS))
+        return rows.select("latitude").distinct().count()
+
+    assert silver_table(spark, table.path).read_beside_writer(count_places) == 2
+    assert used_copies == [False, False, True][: n_rewrites + 1]
+
+
 def test_gold_and_the_audit_miss_no_day_while_silver_is_merged(spark, lake):
     lake.silver.write(readings(spark, *TWO_DAYS))
     writer, done = silver_table(spark, lake.silver.path), Event()
