@@ -6,7 +6,8 @@ from collections import defaultdict
 import pytest
 
 from obsflow.llm.chaining import align_chain, best_chains, chain_scores, edit_distance
-from obsflow.llm.passages import find_copied_passages, remove_passages
+from obsflow.llm.passages import _Search, find_copied_passages, remove_passages
+from obsflow.operators.skew import tiled_join
 from tests.llm.corpus import (
     ascii_lower,
     documents,
@@ -175,5 +176,31 @@ def test_a_source_is_found_behind_many_excerpts_in_other_partitions(spark):
     assert tuples(found, "doc_id", "source_doc_id", "start_word", "stop_word") == [(41, 40, 9, 69)]
 
 
+def test_a_frequent_probe_is_not_joined_to_each_shard_that_holds_it(spark, monkeypatch):
+    sizes = []
+
+    def counting_join(probes, *others):
+        joined = tiled_join(probes, *others)
+        sizes.append((probes.count(), joined.count()))
+        return joined
+
+    monkeypatch.setattr("obsflow.llm.sweep.tiled_join", counting_join)
+    rows = [(n, f"{f'own{n} ' * 20}{prose(6, 48)}", "a") for n in range(40)]
+    assert find_copied_passages(documents(spark, rows).repartitionByRange(8, "doc_id")).isEmpty()
+    [(n_probes, n_joined)] = sizes
+    assert 0 < n_joined <= n_probes
+
+
+def test_texts_get_the_same_seeds_together_as_alone():
+    texts = [prose(n % 7, 45 + n) for n in range(40)] + ["again and " * 80] * 2
+    rows = list(enumerate(text.encode() for text in texts))
+
+    def seeded(own):
+        found = _Search(50, 0.8, 8, 12).seed(iter(own))
+        return [(row, codes, list(zip(places, seeds))) for row, codes, seeds, places in found]
+
+    assert seeded(rows) == [found for row in rows for found in seeded([row])]
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_copied_passages(documents(spark, [])).isEmpty()

@@ -5,10 +5,13 @@ import random
 import numpy as np
 import pytest
 
-from obsflow.llm.chaining import align_through
+from obsflow.llm.batches import ROW_KEY
+from obsflow.llm.chaining import align_through, common_length, common_lengths_through
+from obsflow.llm.frames import workspace
 from obsflow.llm.minimizers import kmer_hashes
-from obsflow.llm.shards import Shard
-from obsflow.llm.sweep import _OPEN, _PROBE, _Sweep
+from obsflow.llm.shards import Counts, Shard
+from obsflow.llm.sweep import _OPEN, _PROBE, _Sweep, further_passages, pack_shards
+from tests.llm.corpus import table, tuples
 
 
 def codes_of(*texts):
@@ -69,3 +72,57 @@ def test_a_shard_orders_the_seeds_within_its_texts():
     shard, hashes = Shard([4, 9], [100, 200], codes_of(words), 3), kmer_hashes(words, 3)
     expected = sorted((hashes[place], place) for place in range(298) if place not in (98, 99))
     assert list(zip(shard.seeds, shard.places)) == expected
+
+
+def test_one_pass_gives_the_common_lengths_through_all_places():
+    chance = random.Random(2)
+    for _ in range(50):
+        text, source = stutter(chance), stutter(chance)
+        at, places = chance.randrange(len(text)), sorted(chance.sample(range(len(source)), 5))
+        assert common_lengths_through(text, source, at, places) == [
+            common_length(text[:at], source[:place]) + common_length(text[at:], source[place:])
+            for place in places
+        ]
+
+
+@pytest.mark.parametrize("n_sought", [20, 5000])
+def test_few_and_many_keys_are_looked_up_alike(n_sought):
+    chance = np.random.default_rng(3)
+    keys = chance.integers(2**62, size=5000)
+    values, sought = np.sort(chance.choice(keys, 5000)), keys[:n_sought]
+    expected = [(at, n) for at, key in enumerate(sought) if (n := (values == key).sum())]
+    assert list(zip(*Counts(values).look_up(sought))) == expected
+
+
+def test_documents_get_the_same_regions_together_as_alone(monkeypatch):
+    chance = np.random.default_rng(4)
+    sizes = chance.integers(50, 300, size=60)
+    shard = Shard(range(60), sizes, codes_of(np.arange(sizes.sum())), 3)
+    is_held = chance.random(sizes.sum()) < chance.random(60).repeat(sizes) + 0.2
+    levels = (chance.integers(1, 9, size=sizes.sum()) * is_held).astype(np.int8)
+    levels[shard.bounds[1:] - 1] = levels[shard.bounds[1:] - 2] = 0
+    spans = [[(0, 127 + n)] if size > 200 else [] for n, size in enumerate(sizes)]
+
+    def regions():
+        found = _Sweep(50, 0.8, 3)._probed(shard, levels, spans)
+        return [(start, marks.tobytes()) for start, _, marks, _ in found]
+
+    together = regions()
+    monkeypatch.setattr("obsflow.llm.shards._STEP_NUMBERS", 1)
+    assert together and regions() == together
+
+
+def test_sources_are_found_in_every_block_of_shards(spark):
+    texts = [[*range(45), *range(100 * n, 100 * n + 15)] for n in range(1, 136)]
+    copies = {131: 5, 132: 60, 133: 61, 134: 130}
+    for copy, source in copies.items():
+        texts[copy] = texts[source]
+    rows = [(n, (n, 0), codes_of(text)) for n, text in enumerate(texts)]
+    # Earlier shards hold the copies' rare seeds too, so no source is among the first visits.
+    ends = [word for source in copies.values() for word in [*texts[source][40:], *[99] * 30]]
+    rows += [(n, (n, 0), codes_of(ends)) for n in range(-3, 0)]
+    shards = pack_shards(table(spark, f"part int, {ROW_KEY}, codes binary", rows))
+    known = table(spark, f"{ROW_KEY}, start_word long, stop_word long", [])
+    with workspace(spark, "test") as hold:
+        found = further_passages(hold(shards), known, 50, 0.8, hold).where("row.doc_id >= 0")
+        assert dict(tuples(found, "row.doc_id", "passage.source_doc_id")) == copies
