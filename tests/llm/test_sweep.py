@@ -1,16 +1,32 @@
 """The bounds that spare the exhaustive search most alignments. All texts here are made up."""
 
 import random
+from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from obsflow.llm.batches import ROW_KEY
-from obsflow.llm.chaining import align_through, common_length, common_lengths_through
+from obsflow.llm.chaining import (
+    CommonWords,
+    align_chain,
+    align_through,
+    common_length,
+    common_lengths_through,
+)
 from obsflow.llm.frames import workspace
 from obsflow.llm.minimizers import kmer_hashes
-from obsflow.llm.shards import Counts, Shard
-from obsflow.llm.sweep import _OPEN, _PROBE, _Sweep, further_passages, pack_shards
+from obsflow.llm.shards import Counts, Shard, in_order
+from obsflow.llm.sweep import (
+    _OPEN,
+    _PROBE,
+    _disjoint,
+    _Sweep,
+    _total,
+    further_passages,
+    pack_shards,
+)
 from tests.llm.corpus import table, tuples
 
 
@@ -58,6 +74,59 @@ def test_the_bounds_lose_no_passage_of_repetitive_text(seed):
     assert bool(search([source], [text])) == exists
 
 
+def test_matches_deep_in_a_long_run_are_not_aligned_one_by_one(monkeypatch):
+    chains, matches = Mock(wraps=align_chain), Mock(wraps=align_through)
+    monkeypatch.setattr("obsflow.llm.sweep.align_chain", chains)
+    monkeypatch.setattr("obsflow.llm.sweep.align_through", matches)
+    found = search([[1] * 28 + [2] * 28], [[1] * 900 + [2] * 900])
+    assert (1, 872, 928, 0, 0, 56, 0) in found
+    assert chains.call_count + matches.call_count < 300
+
+
+def test_a_search_orders_only_the_seeds_that_it_seeks(monkeypatch):
+    ordering = Mock(wraps=in_order)
+    monkeypatch.setattr("obsflow.llm.shards.in_order", ordering)
+    sources = list(np.arange(20_000).reshape(-1, 100))
+    assert search(sources, [sources[7]]) == [(200, 0, 100, 7, 0, 100, 0)]
+    assert sum(call.args[1].size for call in ordering.call_args_list) < 6000
+
+
+@pytest.mark.parametrize("table_bits", [2**9, 2**26])
+def test_common_words_allow_every_match_that_has_a_passage(monkeypatch, table_bits):
+    monkeypatch.setattr("obsflow.llm.chaining._TABLE_BITS", table_bits)
+    chance, outcomes = random.Random(5), Counter()
+    for _ in range(60):
+        text, source = stutter(chance), stutter(chance)
+        common = CommonWords(text, source)
+        for _ in range(20):
+            match = at, place = chance.randrange(len(text)), chance.randrange(len(source))
+            sides = (text[:at], source[:place]), (text[at:], source[place:])
+            assert common.around(*match) == tuple(common_length(*side) for side in sides)
+            exists = any(align_through(text, source, match, 30, 0.8))
+            outcomes[exists, common.allow(*match, 30, 0.8)] += 1
+    assert outcomes[True, True] and outcomes[False, False] and not outcomes[True, False]
+
+
+@pytest.mark.parametrize("width", [1, 2, 3, 7])
+def test_disjoint_positions_are_taken_from_the_left(width):
+    chance = np.random.default_rng(width)
+    for share in np.linspace(0, 1, 30):
+        mask, taken = chance.random(200) < share, []
+        for at in np.flatnonzero(mask):
+            if not taken or at >= taken[-1] + width:
+                taken.append(at)
+        assert _disjoint(mask, width).tolist() == taken
+
+
+def test_tallies_keep_large_counts_and_distant_ids():
+    shards = [
+        (0, [-(2**63), 2**63 - 1], [3, 302], codes_of([1, 2, 3], [7] * 302)),
+        (1, [5], [3], codes_of([7] * 3)),
+    ]
+    totals = _total(_Sweep(50, 0.8, 3).tally(iter(shards), 1))
+    assert [sorted(np.frombuffer(levels, np.int8)) for *_, levels in totals] == [[-1, 9], [-9]]
+
+
 def test_the_size_of_the_steps_does_not_change_the_passages(monkeypatch):
     chance = random.Random(1)
     sources, texts = ([stutter(chance) for _ in range(12)] for _ in range(2))

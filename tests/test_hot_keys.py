@@ -136,3 +136,16 @@ def test_a_salted_join_shares_a_hot_key_among_tasks_and_loses_no_row(spark, monk
     assert_same_rows(joined, rows.join(counts, "key", how))
     tasks = Counter(values_of(joined.selectExpr("spark_partition_id() AS task", "n_rows"), "task"))
     assert max(tasks.values()) < 5000
+
+
+@pytest.mark.parametrize("limit, method", [(2**20, "ShuffledHashJoin"), (100, "SortMergeJoin")])
+def test_a_salted_join_hashes_only_a_table_that_fits(spark, monkeypatch, limit, method):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(skew, "_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "_HASHED_BYTES", limit)
+    rows = session.range(3000).selectExpr("id", "if(id % 3 = 0, -1, id % 100) AS key")
+    counts = rows.where("key != 7").groupBy("key").count().toDF("key", "n_rows")
+    joined = skew.salted_join(rows, counts, "key", hashed=True)
+    assert method in joined._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(joined, rows.join(counts, "key"))
