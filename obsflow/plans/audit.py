@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from obsflow.operators.checks import duplicate_keys, layer_row_counts, ordered_preview
 from obsflow.operators.series import number_rows
+from obsflow.operators.skew import small_splits
 from obsflow.sources.tables import KeyedTable
 from obsflow.weather import LOCATION, MEASUREMENTS, OBSERVATION
 
@@ -47,6 +48,7 @@ def count_beside_writer(table: KeyedTable) -> tuple[int, int]:
         n_rows, n_duplicated = copies.select(F.sum("count"), F.count_if(F.col("count") > 1)).first()
         return n_rows or 0, n_duplicated
 
-    counts = table.read_beside_writer(count)
+    with small_splits(table.spark):
+        counts = table.read_beside_writer(count)
     logger.info("%s holds %d row(s) and %d duplicated key(s)", table.path, *counts)
     return counts

@@ -16,6 +16,7 @@ from obsflow.operators.merge import latest_per_key
 from obsflow.operators.payloads import flatten_observations
 from obsflow.operators.reuse import cached, holding
 from obsflow.operators.rollup import hourly_metrics, stamp_updated_at, summarise_feed
+from obsflow.operators.skew import small_splits
 from obsflow.sources.tables import KeyedTable, MergeResult
 from obsflow.streaming.changes import for_changed_groups
 from obsflow.weather import WEATHER
@@ -90,7 +91,8 @@ def merge_hours_beside_writer(
     one when its own application writes to the folder.
     """
     with holding(gold.spark, "hours") as hold:
-        hours = silver.read_beside_writer(lambda rows: hold(hourly_metrics(rows, feed)))
+        with small_splits(silver.spark):
+            hours = silver.read_beside_writer(lambda rows: hold(hourly_metrics(rows, feed)))
         return _merge_metrics(hours, gold, run_time, feed)
 
 

@@ -5,12 +5,18 @@ from uuid import uuid4
 
 import pytest
 
+from obsflow.operators import skew
+from obsflow.operators.rollup import hourly_metrics
+from obsflow.plans.audit import count_beside_writer
+from obsflow.plans.gold import merge_hours_beside_writer
 from obsflow.session import temporary_setting
 from obsflow.sources import tables
+from obsflow.weather import WEATHER
 from tests.building import NAN, after, data_files, reading, readings
 from tests.comparing import assert_same_rows
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 ODD_ROWS = [
     reading(1, latitude=None),
@@ -37,6 +43,14 @@ def stages_of(spark, action) -> list:
     return [stage for stage in stages if stage.numCompleteTasks()]
 
 
+@pytest.fixture
+def large_scans(spark, monkeypatch):
+    """Let Spark put several files in one split, while one file is all that a task should hold."""
+    monkeypatch.setattr(skew, "_HELD_BYTES", 2**20)
+    with temporary_setting(spark, "spark.sql.files.minPartitionNum", 1):
+        yield
+
+
 def test_rows_are_written_without_being_held_for_a_sort(spark, lake):
     rows = readings(spark, *(reading(n, weather_time=after(days=n % 3)) for n in range(30)))
     *_, writing = stages_of(spark, lambda: lake.silver.write(rows))
@@ -59,3 +73,28 @@ def test_a_setting_holds_until_the_last_of_overlapping_blocks_ends(spark):
             raise OSError("the earlier block fails")
         assert spark.conf.get(OPEN_FILES) == "4"
     assert spark.conf.get(OPEN_FILES, None) is None
+
+
+def test_the_audit_and_the_refresh_group_silver_in_small_splits(spark, lake, large_scans):
+    later_days = (reading(n, weather_time=after(days=n)) for n in (5, 6))
+    lake.silver.write(rows := readings(spark, *ODD_ROWS, *later_days))
+    assert lake.silver.read().rdd.getNumPartitions() == 1
+
+    audit, *_ = stages_of(spark, lambda: count_beside_writer(lake.silver))
+    refresh, *_ = stages_of(spark, lambda: merge_hours_beside_writer(lake.silver, lake.gold))
+    assert (audit.numTasks(), refresh.numTasks()) == (3, 3)
+    assert count_beside_writer(lake.silver) == (7, 1)
+    assert_same_rows(lake.gold.read().drop("updated_at"), hourly_metrics(rows, WEATHER))
+    assert spark.conf.get(SPLIT_BYTES, None) is None
+
+
+def test_an_empty_table_is_audited_and_refreshed(lake):
+    assert count_beside_writer(lake.silver) == (0, 0)
+    assert merge_hours_beside_writer(lake.silver, lake.gold) == tables.MergeResult()
+
+
+def test_splits_that_are_smaller_already_stay_so(spark):
+    with temporary_setting(spark, SPLIT_BYTES, 1000):
+        with skew.small_splits(spark):
+            assert spark.conf.get(SPLIT_BYTES) == "1000"
+        assert spark.conf.get(SPLIT_BYTES) == "1000"
