silver_change_feed: pick newest versions from small splits

Symptom: To drop old versions before the shuffle, each task sorts its whole split of the batch, which takes many times the split's stored size.
Evidence: On 2.3 million readings that sort held up to 101 MB for 500,000 rows in a task. Only the sort before rewriting silver held more (126 MB), and keyed tables no longer do that one.
Fix: A merge computes its input from splits of at most 8 MB. Old versions are still dropped before the shuffle, so a hot key stays spread over tasks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1141 -> 1060 s, shuffle 2.23 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 11.88 -> 11.87 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 1124 -> 84 MB; at 6 GB of input CPU 4486 -> 3990 s, shuffle 14.70 -> 14.77 GB, spill 5.37 -> 0.00 GB, read 71.96 -> 71.86 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 822 -> 84 MB; with hot keys, at 1 GB of input CPU 1111 -> 1054 s, shuffle 2.23 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 11.84 -> 11.85 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 1124 -> 84 MB.

@@ -25,7 +25,7 @@ from obsflow.operators.reuse import (
     holding,
     materialize,
 )
-from obsflow.operators.skew import estimated_bytes, shuffle_tasks
+from obsflow.operators.skew import estimated_bytes, shuffle_tasks, small_splits
 from obsflow.schemas import Schema, ddl
 from obsflow.session import temporary_setting
 from obsflow.sources import files
@@ -278,7 +278,9 @@ class KeyedTable:
         """
         self.recover()
         with cached_unless_stored(rows):
-            offered = self.partitions_of(rows)
+            # This first use computes the rows, and to get one per key each task holds its input.
+            with small_splits(rows.sparkSession):
+                offered = self.partitions_of(rows)
             sizes, inserted, updated = self._sizes(offered), Counter(), Counter()
             if not sizes and kept is None and not record:
                 self._store_changes(rows.withColumn(_PIECE, F.lit(None)), offered, updated, sizes)

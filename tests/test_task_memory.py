@@ -5,12 +5,15 @@ from uuid import uuid4
 
 import pytest
 
+from obsflow import schemas
 from obsflow.operators import skew
 from obsflow.operators.rollup import hourly_metrics
 from obsflow.plans.audit import count_beside_writer
 from obsflow.plans.gold import merge_hours_beside_writer
+from obsflow.plans.silver import upsert_with_changes
 from obsflow.session import temporary_setting
 from obsflow.sources import tables
+from obsflow.sources.logs import AppendLog
 from obsflow.weather import WEATHER
 from tests.building import NAN, after, data_files, reading, readings
 from tests.comparing import assert_same_rows
@@ -98,3 +101,28 @@ def test_splits_that_are_smaller_already_stay_so(spark):
         with skew.small_splits(spark):
             assert spark.conf.get(SPLIT_BYTES) == "1000"
         assert spark.conf.get(SPLIT_BYTES) == "1000"
+
+
+def test_a_batch_is_sorted_for_its_newest_versions_in_small_splits(
+    spark, lake, tmp_path, large_scans
+):
+    old, newest = reading(0, latitude=2.0), reading(9, latitude=2.0)
+    lake.silver.write(readings(spark, old))
+    batch = AppendLog(spark, str(tmp_path / "batch"), schemas.SILVER)
+    for rows in (ODD_ROWS, [newest], ODD_ROWS):
+        batch.append(readings(spark, *rows).coalesce(1))
+    assert batch.read().rdd.getNumPartitions() == 1
+
+    def merge(rows, name):
+        upsert_with_changes(rows, lake.silver, lake.silver_changes, name)
+
+    sorting, *_ = stages_of(spark, lambda: merge(batch.read(), "batch-1"))
+    merge(readings(spark), "batch-2")
+    changes = [("insert", row) for row in ODD_ROWS[:3]]
+    changes += [("update_before", old), ("update_after", newest)]
+    assert_same_rows(
+        lake.silver_changes.read(),
+        [{"batch_number": 1, "change_type": kind, **row} for kind, row in changes],
+    )
+    assert_same_rows(lake.silver.read(), [*ODD_ROWS[:3], newest])
+    assert (sorting.inputRecords(), sorting.numTasks()) == (11, 3)
