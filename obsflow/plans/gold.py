@@ -1,6 +1,7 @@
 """From observations to the table of hourly metrics."""
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -38,21 +39,28 @@ def merge_hours(
     run_time: datetime | None = None,
     feed: Feed = WEATHER,
     report: bool = False,
+    record: Callable[[DataFrame], object] | None = None,
 ) -> MergeResult:
     """Merge the metrics of whole hours of silver into gold, which is created if missing.
 
     Only new rows and rows with a changed metric get the run time as ``updated_at``. With
     ``report``, the result's ``actions`` call each hour ``inserted``, ``updated`` or ``unchanged``.
+    ``record`` is that of :meth:`KeyedTable.merge`.
     """
-    return _merge_metrics(hourly_metrics(observations, feed), gold, run_time, feed, report)
+    return _merge_metrics(hourly_metrics(observations, feed), gold, run_time, feed, report, record)
 
 
 def _merge_metrics(
-    hours: DataFrame, gold: KeyedTable, run_time: datetime | None, feed: Feed, report: bool = False
+    hours: DataFrame,
+    gold: KeyedTable,
+    run_time: datetime | None,
+    feed: Feed,
+    report: bool = False,
+    record: Callable[[DataFrame], object] | None = None,
 ) -> MergeResult:
     stamped = stamp_updated_at(hours, run_time)
     kept = F.lit("unchanged") if report else None
-    merged = gold.merge(stamped, has_changed(list(feed.metrics), TOLERANCE), kept)
+    merged = gold.merge(stamped, has_changed(list(feed.metrics), TOLERANCE), kept, record)
     logger.info("Gold: %d inserted, %d updated", merged.inserted, merged.updated)
     return merged
 
@@ -114,16 +122,19 @@ def apply_late_data(
     gold: KeyedTable,
     run_time: datetime | None = None,
     feed: Feed = WEATHER,
+    record: Callable[[DataFrame], object] | None = None,
 ) -> MergeResult:
     """Merge observations of any age into silver and repair the gold hours they fall in.
 
     A minimum or maximum cannot be taken back, so those hours are recomputed from silver. They
     are chosen by the input and not by what changed in silver, so that a rerun after a crash
-    between the two merges still repairs them.
+    between the two merges still repairs them. ``record`` is given what changes in gold, before
+    and after, as by :meth:`KeyedTable.merge`.
     """
     with cached(latest_per_key(observations, feed.key, feed.version)) as newest:
-        silver.merge(newest, is_newer_version(feed.version))
-        return merge_hours(silver.read_groups(newest, *_hour_of(feed)), gold, run_time, feed)
+        merged = silver.merge(newest, is_newer_version(feed.version))
+        same_hours = silver.read_groups(newest, *_hour_of(feed), merged=merged)
+        return merge_hours(same_hours, gold, run_time, feed, record=record)
 
 
 def hourly_metrics_of_log(raw_rows: DataFrame, feed: Feed = WEATHER) -> DataFrame:

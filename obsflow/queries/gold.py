@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from obsflow import events
 from obsflow.functions import clock
 from obsflow.operators import merge, rollup
+from obsflow.operators.reuse import materialize
 from obsflow.plans import gold
 from obsflow.plans.audit import count_beside_writer
 from obsflow.plans.layers import scratch_lake
@@ -129,13 +130,19 @@ def repair_late_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.silver.write(stored)
     gold.build_gold(stored, lake.gold, FIRST_RUN)
 
-    repair_time = FIRST_RUN + RUN_INTERVAL
-    gold.apply_late_data(load(spark, data_dir, "readings"), lake.silver, lake.gold, repair_time)
+    key, replaced = list(WEATHER.hourly_key), []
+
+    def keep_counts(changes: DataFrame) -> None:
+        before = changes.where(F.col("change_type") == "update_before")
+        counts = before.select(*key, F.col("observation_count").alias("previous_count"))
+        replaced.append(materialize(counts, "previous"))
 
-    key = list(WEATHER.hourly_key)
-    previous = rollup.hourly_metrics(stored, WEATHER).select(
-        *key, F.col("observation_count").alias("previous_count")
+    repair_time = FIRST_RUN + RUN_INTERVAL
+    gold.apply_late_data(
+        load(spark, data_dir, "readings"), lake.silver, lake.gold, repair_time, record=keep_counts
     )
+
+    (previous,) = replaced
     action = F.when(F.isnull("previous_count"), merge.INSERTED).otherwise(merge.UPDATED)
     return (
         lake.gold.read()
